@@ -1,10 +1,12 @@
-"""Turn delivered text cells into typed values. A cell that does not parse gives null."""
+"""Turn the text cells of a named column into typed values. A cell that does not parse is null."""
 
-import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fluebook.functions.text import literal, quoted
+
 # What spreadsheets and data tools write for "no value". Matched exactly.
 MISSING_TOKENS = (
     "",
@@ -31,37 +33,45 @@ MISSING_TOKENS = (
 # Spark's casts are more forgiving than a registry can be: they take "1d", "0x1p3" and "2020-1".
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# Nearly every year cell is one of these, and a set lookup is six times as fast as parsing.
+_USUAL_YEARS = [str(year) for year in range(2000, 2051)]
+
+
+def cell_of(column: str) -> Column:
+    """A column as text, so that input which is already typed passes through the same rules."""
+    return F.expr(_cell(column))
 
 
-def is_missing(cell: Column) -> Column:
+def is_missing(column: str) -> Column:
     """Whether the cell is null or one of ``MISSING_TOKENS``."""
-    return F.isnull(cell) | cell.isin(*MISSING_TOKENS)
+    return F.expr(f"coalesce({_is_one_of(column, MISSING_TOKENS)}, true)")
 
 
-def to_text(cell: Column) -> Column:
+def to_text(column: str) -> Column:
     """The cell unchanged, or null if it is missing."""
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
+    return F.expr(f"if({_is_one_of(column, MISSING_TOKENS)}, NULL, {_cell(column)})")
 
 
-def to_number(cell: Column) -> Column:
+def to_number(column: str) -> Column:
     """A finite decimal or scientific number as a double; spaces around it are allowed."""
-    number = F.when(cell.rlike(_NUMBER), cell).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    number = _cast_if_like(column, _NUMBER, "double")
+    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
 
 
-def to_year(cell: Column) -> Column:
+def to_year(column: str) -> Column:
     """A number truncated toward zero, if that fits 32 bits: ``2019.7`` is 2019."""
-    return to_number(cell).try_cast("int")
+    any_year = f"try_cast({_cast_if_like(column, _NUMBER, 'double')} AS int)"
+    return F.expr(f"if({_is_one_of(column, _USUAL_YEARS)}, int({_cell(column)}), {any_year})")
 
 
-def to_whole_number(cell: Column) -> Column:
+def to_whole_number(column: str) -> Column:
     """Decimal digits as a bigint, without a detour through floating point."""
-    return cell.try_cast("bigint")
+    return cell_of(column).try_cast("bigint")
 
 
-def to_date(cell: Column) -> Column:
+def to_date(column: str) -> Column:
     """A real calendar day written exactly as ``yyyy-MM-dd``."""
-    return F.when(cell.rlike(_DATE), cell).try_cast("date")
+    return F.expr(_cast_if_like(column, _DATE, "date"))
 
 
 _PARSERS = {
@@ -73,11 +83,19 @@ _PARSERS = {
 }
 
 
-def cell_of(column: str) -> Column:
-    """A column as text, so that input which is already typed passes through the same rules."""
-    return F.col(column).cast("string")
-
-
 def parse_as(column: str, kind: str) -> Column:
     """Parse a column as the Spark SQL type ``kind``."""
-    return _PARSERS[kind](cell_of(column))
+    return _PARSERS[kind](column)
+
+
+def _cell(column: str) -> str:
+    return f"string({quoted(column)})"
+
+
+def _is_one_of(column: str, tokens: Iterable[str]) -> str:
+    return f"{_cell(column)} IN ({', '.join(map(literal, tokens))})"
+
+
+def _cast_if_like(column: str, pattern: str, kind: str) -> str:
+    cell = _cell(column)
+    return f"try_cast(if({cell} RLIKE {literal(pattern)}, {cell}, NULL) AS {kind})"

@@ -39,3 +39,8 @@ def row_as_json(columns: Sequence[str]) -> Column:
 def quoted(name: str) -> str:
     """A name as a Spark SQL identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def literal(text: str) -> str:
+    """Text as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,7 +1,7 @@
 """Predict each installation's next annual total with one model learnt across all of them."""
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluebook.learning.training import as_inputs, clipped, with_features
@@ -12,6 +12,9 @@ from fluebook.sources.scratch import materialize
 MIN_EXAMPLES = 100
 # No prediction is further from the last figure than a factor of e to this power.
 _MAX_LOG_STEP = 10.0
+# Steps in log tonnes beyond this are outliers, and have coefficients of their own.
+_ORDINARY_STEP = 0.5
+_LAGS = 4
 
 
 def predict_next_year(annual: DataFrame, last_year: int) -> DataFrame:
@@ -26,7 +29,7 @@ def predict_next_year(annual: DataFrame, last_year: int) -> DataFrame:
     latest = with_features(steps.where(F.col("year") == last_year))
     count, spread = examples.agg(F.count("*"), F.stddev("label")).first()
     if count >= MIN_EXAMPLES and spread > 0:
-        regression = LinearRegression(loss="huber", epsilon=1.1, regParam=1e-4, maxIter=30)
+        regression = LinearRegression(loss="huber", epsilon=1.1, regParam=1e-4, maxIter=20)
         stepped = regression.fit(examples).transform(latest)
     else:
         stepped = latest.withColumn("prediction", F.lit(0.0))
@@ -45,19 +48,24 @@ def predict_next_year(annual: DataFrame, last_year: int) -> DataFrame:
 def _steps(history: DataFrame) -> DataFrame:
     """Each year with what was known then and, as ``label``, the step to the next calendar year."""
     years = in_year_order(["installation_id"])
-    recent = years.rowsBetween(-7, 0)
+    so_far = years.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     level = F.col("level")
-    back = [F.lag(level, rows).over(years) - level for rows in (1, 2, 3)]
-    usual = F.avg(level).over(recent) - level
-    # The middle of the last three figures: far from zero only if the last one is an outlier.
-    middle = F.greatest(F.least(*back[:2]), F.least(F.greatest(*back[:2]), F.lit(0.0)))
+    gaps = {f"gap_{rows}": F.lag(level, rows).over(years) - level for rows in range(1, _LAGS + 1)}
+    follows = F.lead("year").over(years) == F.col("year") + 1
+    known = history.withColumn("level", F.log(TOTAL)).withColumns(
+        {
+            **{name: F.coalesce(gap, F.lit(0.0)) for name, gap in gaps.items()},
+            "usual_gap": F.avg(level).over(so_far) - level,
+            "drift": F.regr_slope(level, "year").over(so_far),
+            "label": F.when(follows, F.lead(level).over(years) - level),
+        }
+    )
+    # The way back to the middle one of the last three figures: long only after an outlier.
+    way_back = F.expr("greatest(least(gap_1, gap_2), least(greatest(gap_1, gap_2), 0))")
     features = [
-        *(clipped(gap, 0.5) for gap in (*back, usual)),
-        clipped(F.regr_slope(level, "year").over(recent), 0.1),
-        F.greatest(middle - 0.5, F.lit(0.0)),
-        F.least(middle + 0.5, F.lit(0.0)),
+        *(clipped(F.col(gap), _ORDINARY_STEP) for gap in (*gaps, "usual_gap")),
+        clipped(F.col("drift"), _ORDINARY_STEP / _LAGS),
+        F.greatest(way_back - _ORDINARY_STEP, F.lit(0.0)),
+        F.least(way_back + _ORDINARY_STEP, F.lit(0.0)),
     ]
-    follows = F.lead("year").over(years) == F.col("year") + 1
-    label = F.when(follows, F.lead(level).over(years) - level).alias("label")
-    logged = history.withColumn("level", F.log(TOTAL))
-    return logged.select("installation_id", "year", TOTAL, as_inputs(features), label)
+    return known.select("installation_id", "year", TOTAL, as_inputs(features), "label")

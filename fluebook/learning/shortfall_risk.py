@@ -40,17 +40,25 @@ def _cases(accounts: DataFrame) -> DataFrame:
     record = years.rowsBetween(Window.unboundedPreceding, -1)
     verified = F.col("verified_tonnes")
     uncovered = verified - F.col("surrendered_tonnes")
-    cases, shortfalls = F.count("*").over(record), F.count_if("was_short").over(record)
-    # Odds of a shortfall, as if every record began with one short case in ten at a third the weight.
-    odds = (shortfalls + 0.3) / (cases - shortfalls + 3.0)
+    coverage = {
+        "usual_deficit": clipped(safe_divide(uncovered, F.abs(verified)), 1.0),
+        "usual_allocation": clipped(safe_divide(F.col("allocated_tonnes"), F.abs(verified)), 2.0),
+    }
+    known = accounts.withColumn("was_short", uncovered > TONNES_TOLERANCE).withColumns(
+        {
+            "cases": F.count("*").over(record),
+            "shortfalls": F.count_if("was_short").over(record),
+            "short_last_time": F.lag("was_short").over(years),
+            **{name: F.avg(share).over(record) for name, share in coverage.items()},
+        }
+    )
     features = [
-        F.log(odds),
-        safe_divide(shortfalls, cases),
-        shortfalls > 1,
-        F.lag("was_short").over(years),
-        F.log1p(cases),
-        F.avg(clipped(safe_divide(uncovered, F.abs(verified)), 1.0)).over(record),
-        F.avg(clipped(safe_divide(F.col("allocated_tonnes"), F.abs(verified)), 2.0)).over(record),
+        # The record's log odds, drawn toward one in ten while the record is short.
+        "ln((shortfalls + 0.3D) / (cases - shortfalls + 3))",
+        "try_divide(shortfalls, cases)",
+        "shortfalls > 1",
+        "short_last_time",
+        "log1p(cases)",
+        *coverage,
     ]
-    judged = accounts.withColumn("was_short", uncovered > TONNES_TOLERANCE)
-    return judged.select("installation_id", "year", "was_short", as_inputs(features))
+    return known.select("installation_id", "year", "was_short", as_inputs(map(F.expr, features)))

@@ -21,5 +21,5 @@ def with_features(rows: DataFrame) -> DataFrame:
 
 
 def clipped(value: Column, limit: float) -> Column:
-    """``value`` held within ``±limit``; null stays null."""
-    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
+    """``value`` held within ``±limit``; null counts as zero."""
+    return F.greatest(F.least(F.coalesce(value, F.lit(0.0)), F.lit(limit)), F.lit(-limit))

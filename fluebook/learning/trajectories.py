@@ -20,7 +20,10 @@ def trajectory_clusters(
     if profiles.isEmpty():
         grouped = profiles.withColumn("cluster_id", F.lit(0))
     else:
-        k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster_id")
+        # The block solver fails if there are fewer distinct profiles than clusters.
+        k_means = KMeans(
+            k=clusters, seed=seed, maxIter=50, tol=1e-3, solver="row", predictionCol="cluster_id"
+        )
         grouped = k_means.fit(with_features(profiles)).transform(with_features(profiles))
 
     positions = range(last_year - first_year + 1)

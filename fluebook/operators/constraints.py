@@ -1,12 +1,12 @@
 """Primary keys, not-null rules and column types, which Parquet itself does not enforce."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluebook.errors import ConstraintViolation
-from fluebook.functions.cells import cell_of, is_missing
+from fluebook.functions.cells import is_missing
 from fluebook.operators.parsing import parsed, with_parsed
 from fluebook.tables import Table
 
@@ -17,15 +17,15 @@ def count_violations(rows: DataFrame, table: Table) -> DataFrame:
     Gives one row per constraint: ``constraint_kind``, ``column_name``, ``violations`` and the
     ``row_count`` of the input. The key's violations are the distinct keys that repeat.
     """
-    values = {name: F.col(name).try_cast(kind) for name, kind in table.columns.items()}
-    return _tally(rows, table, values, {name: F.isnull(name) for name in table.columns})
+    types = dict(rows.dtypes)
+    casts = {n: F.col(n).try_cast(kind) for n, kind in table.columns.items() if types[n] != kind}
+    return _tally(rows, table, casts, F.isnull)
 
 
 def count_cell_violations(cells: DataFrame, table: Table) -> DataFrame:
     """``count_violations`` for delivered text, in which ``NA`` is missing and ``2019.0`` a year."""
     values = {name: parsed(name) for name in table.columns}
-    missing = {name: is_missing(cell_of(name)) for name in table.columns}
-    return _tally(with_parsed(cells, table.columns), table, values, missing)
+    return _tally(with_parsed(cells, table.columns), table, values, is_missing)
 
 
 def require_constraints(rows: DataFrame, table: Table) -> int:
@@ -42,15 +42,19 @@ def require_constraints(rows: DataFrame, table: Table) -> int:
 
 
 def _tally(
-    rows: DataFrame, table: Table, values: Mapping[str, Column], missing: Mapping[str, Column]
+    rows: DataFrame, table: Table, typed: Mapping[str, Column], missing: Callable[[str], Column]
 ) -> DataFrame:
-    """Count all violations in one scan: first per key, then over the keys."""
-    broken = {("not_null", name): missing[name] for name in table.required}
-    for name, kind in table.columns.items():
-        if kind != "string":
-            broken["type", name] = F.isnull(values[name]) & ~missing[name]
+    """Count all violations in one scan: first per key, then over the keys.
 
-    per_key = rows.groupBy(*(values[name].alias(name) for name in table.key)).agg(
+    ``typed`` has the values of those columns that are not of their stored type yet.
+    """
+    broken = {("not_null", name): missing(name) for name in table.required}
+    for name in (name for name, kind in table.columns.items() if kind != "string"):
+        untypable = F.isnull(typed[name]) & ~missing(name) if name in typed else F.lit(False)
+        broken["type", name] = untypable
+
+    key = (typed[name].alias(name) if name in typed else name for name in table.key)
+    per_key = rows.groupBy(*key).agg(
         F.count("*").alias("_copies"),
         *(F.count_if(test).alias(f"_{kind}_{name}") for (kind, name), test in broken.items()),
     )

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluebook.functions.cells import cell_of, is_missing, parse_as
+from fluebook.functions.cells import is_missing, parse_as
 
 # The struct column in which ``with_parsed`` puts the typed values.
 PARSED = "_parsed"
@@ -54,7 +54,7 @@ def coercion_loss(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, how many cells are missing, are numbers, or are lost in ``coerce_numeric``."""
 
     def profile(name: str) -> Column:
-        missing, numbers = F.count_if(is_missing(cell_of(name))), F.count(parsed(name))
+        missing, numbers = F.count_if(is_missing(name)), F.count(parsed(name))
         return F.struct(
             F.lit(name).alias("column_name"),
             missing.alias("missing"),

@@ -164,7 +164,7 @@ class FeedContract:
         for column, kind in types.items():
             value = parsed(column)
             untyped = F.isnull(value)
-            missing = untyped if kind == "string" else untyped & is_missing(cell_of(column))
+            missing = untyped if kind == "string" else untyped & is_missing(column)
             if column not in self.table.nullable:
                 checks.append(_Check(column, "not_null", missing))
             if kind != "string":

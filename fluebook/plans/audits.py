@@ -70,7 +70,7 @@ def reporting_gaps(emissions: DataFrame, allowances: DataFrame) -> DataFrame:
             "installation_id",
             (F.lag("year").over(years) + 1).alias("first_missing_year"),
             (F.col("year") - 1).alias("last_missing_year"),
-            (F.col("year") - F.lag("year").over(years) - 1).alias("missing_years"),
+            F.expr("last_missing_year - first_missing_year + 1").alias("missing_years"),
             F.lag(TOTAL).over(years).alias("tonnes_before"),
             F.col(TOTAL).alias("tonnes_after"),
         )

@@ -57,6 +57,10 @@ class DataTest:
     offenders: Callable[[Relations], DataFrame]
     offends: Column | None = None
 
+    @property
+    def label(self) -> str:
+        return f"{self.relation}.{self.column}.{self.name}"
+
 
 def row_test(relation: str, column: str, name: str, offends: Column) -> DataTest:
     """Offenders are the rows for which ``offends`` is true."""
@@ -161,7 +165,7 @@ def run_tests(tests: Sequence[DataTest], relations: Relations) -> DataFrame:
 def require_passed(results: DataFrame) -> None:
     """The gate: raise ``DataTestsFailed`` if any row of ``run_tests`` did not pass."""
     failed = [
-        f"{test.test_name} on {test.relation}.{test.column_name} ({test.failures})"
+        f"{test.relation}.{test.column_name}.{test.test_name} ({test.failures})"
         for test in results.where("NOT passed").collect()
     ]
     if failed:

@@ -9,6 +9,7 @@ from fluebook.functions.instants import instant
 from fluebook.operators.cleaning import standing_rows
 from fluebook.operators.dedupe import LINES_PER_CHUNK, line_chunk, report_precedence
 from fluebook.operators.validation import EMISSION_CONTRACT, contract_for
+from fluebook.sources.scratch import materialize
 from fluebook.tables import REPORT_KEY
 
 
@@ -92,7 +93,7 @@ def report_revisions(feed: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) ->
     chunks = Window.partitionBy(*REPORT_KEY).orderBy("chunk")
     all_chunks = chunks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier_chunks = chunks.rowsBetween(Window.unboundedPreceding, -1)
-    resubmitted = (
+    resubmitted = materialize(
         reports.groupBy(*key_chunk)
         .agg(F.count("*").alias("copies"), F.max("reporting_date").alias("newest"))
         .select(
@@ -101,6 +102,7 @@ def report_revisions(feed: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) ->
             F.max("newest").over(earlier_chunks).alias("newest_before_chunk"),
         )
         .where("report_count > 1")
+        .drop("report_count")
     )
     lines = Window.partitionBy(*key_chunk).orderBy("line_no")
     newest_so_far = F.greatest(F.max("reporting_date").over(lines), "newest_before_chunk")

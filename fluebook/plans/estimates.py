@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluebook.functions.cells import cell_of, is_missing
+from fluebook.functions.cells import is_missing
 from fluebook.operators.series import TOTAL, in_year_order
 
 PERCENTILES = (10, 50, 90, 99)
@@ -52,7 +52,7 @@ def frequent_reporters(feed: DataFrame, share: float = 0.005) -> DataFrame:
 
     The counts are exact: each task counts its own rows first, so the heavy senders cost least.
     """
-    senders = feed.where(~is_missing(cell_of("installation_id")))
+    senders = feed.where(~is_missing("installation_id"))
     return (
         senders.groupBy("installation_id")
         .agg(F.count("*").alias("row_estimate"))

@@ -43,12 +43,12 @@ def payload_cells(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
     all cells of a payload that is not exactly one JSON object.
     """
     fields = ", ".join(f"{name}: variant" for name in columns)
-    # The parser stops at the end of the first value. Inside brackets, trailing text is an error.
-    objects = F.from_json(
-        F.concat(F.lit("["), "payload", F.lit("]")), f"array<struct<{fields}>>", _STRICT_JSON
-    )
+    # The parser ignores whatever follows the first value. As the first of a list of two, the
+    # payload has to be read to its very end.
+    listed = F.concat(F.lit("["), "payload", F.lit(", null]"))
+    objects = F.from_json(listed, f"array<struct<{fields}>>", _STRICT_JSON)
     cells = (
-        f"""CASE WHEN size(objects) = 1
+        f"""CASE WHEN size(objects) = 2
                  AND schema_of_variant(objects[0].{name}) RLIKE '^(STRING|BIGINT|DECIMAL|DOUBLE)'
             THEN CAST(objects[0].{name} AS STRING) END AS {name}"""
         for name in columns
@@ -61,7 +61,9 @@ def recoverable_reports(rejected_rows: DataFrame, emissions: DataFrame) -> DataF
 
     ``reject_id`` is its entry; ``already_stored`` tells whether ``emissions`` has the key.
     """
-    entries = rejected_rows.where(F.col("source_table") == EMISSIONS.qualified_name)
+    of_emissions = rejected_rows.where(F.col("source_table") == EMISSIONS.qualified_name)
+    # Parsing a payload costs far more than moving it, and payloads compress into very few splits.
+    entries = of_emissions.select("id", "payload").hint("rebalance", "id")
     columns = list(EMISSION_CONTRACT.types)
     sound = keep_latest_report(EMISSION_CONTRACT.loadable(payload_cells(entries, columns)))
     stored = emissions.selectExpr(*REPORT_KEY, "true AS stored")

@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fluebook.functions.text import quoted
+from fluebook.functions.text import literal, quoted
 from fluebook.sources.files import Folder
 from fluebook.tables import Table
 
@@ -34,10 +34,10 @@ class Catalog:
         if self.has_namespaces():
             return
         for layer in LAYERS:
-            location = _literal(f"{self._root}/_namespaces/{layer}")
+            location = literal(f"{self._root}/_namespaces/{layer}")
             self._spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {self.namespace(layer)} "
-                f"COMMENT {_literal(self._root)} LOCATION {location}"
+                f"COMMENT {literal(self._root)} LOCATION {location}"
             )
         if not self.has_namespaces():
             raise ValueError(f"{self.namespace(LAYERS[-1])} is taken; choose another prefix")
@@ -51,12 +51,12 @@ class Catalog:
         """Point the table's name at ``folders`` below ``base``, or at ``base`` itself."""
         name, base = self.name_of(table), Folder(self._spark, base).path
         selection = "{" + ",".join(folders) + "}" if len(folders) > 1 else "".join(folders)
-        location = _literal(f"{base}/{selection}".rstrip("/"))
+        location = literal(f"{base}/{selection}".rstrip("/"))
         if self._spark.catalog.tableExists(name):
             self._spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
             return
         options = read_options(table, base) if folders else {}
-        listed = ", ".join(f"{option} {_literal(value)}" for option, value in options.items())
+        listed = ", ".join(f"{option} {literal(value)}" for option, value in options.items())
         clause = f"OPTIONS ({listed})" if listed else ""
         self._spark.sql(
             f"CREATE TABLE {name} ({table.ddl}) USING parquet {clause} LOCATION {location}"
@@ -78,7 +78,3 @@ def read_options(table: Table, base: str) -> dict[str, str]:
     if table.partition_column is None:
         return {}
     return {"basePath": base, "ignoreInvalidPartitionPaths": "true"}
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -35,7 +35,8 @@ def scan_files(
     columns = list(dict.fromkeys(column for name in names for column in EXPECTED_COLUMNS[name]))
     files = archive.where(F.col("source_table").isin(names))
     size = F.octet_length("csv_text")
-    small = _records(files.where(size.between(1, large_file_bytes)), columns)
+    # CSV compresses so well that one input split can hold gigabytes of text; hence the rebalance.
+    small = _records(files.where(size.between(1, large_file_bytes)).hint("rebalance"), columns)
     large = _records(files.where(size > large_file_bytes), columns)
     values = {
         column: csv_text.unquote(F.expr(f"get(fields, places[{number}] - 1)"))
@@ -49,7 +50,7 @@ def scan_files(
             "file_id",
             F.col("record_no").cast("bigint"),
             "source_table",
-            *(to_text(F.col(column)).alias(column) for column in columns),
+            *(to_text(column).alias(column) for column in columns),
         )
     )
 

@@ -87,7 +87,7 @@ def read_feed(spark: SparkSession, name: str, path: str, multiline: bool = True)
 def scan_folder(spark: SparkSession, name: str, path: str, multiline: bool = True) -> DataFrame:
     """``read_feed`` cut down to the table's own columns, with missing tokens as null."""
     columns = source_table(name).without_lineage().columns
-    cells = (to_text(F.col(column)).alias(column) for column in columns)
+    cells = (to_text(column).alias(column) for column in columns)
     return read_feed(spark, name, path, multiline).select("line_no", *cells, "source_file")
 
 

@@ -1,11 +1,18 @@
 """Build small tables and compare results."""
 
 import math
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fluebook.tables import LINEAGE, Table, source_table
+
+NOW = datetime(2025, 4, 14, 6, tzinfo=UTC)
+EARLIER = datetime(2025, 1, 6, 6, tzinfo=UTC)
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -28,6 +35,26 @@ def frame(spark: SparkSession, ddl: str, rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(ddl, rows))
 
 
+def stored(spark: SparkSession, table: Table, rows) -> DataFrame:
+    """Rows of a stored table, given without their lineage."""
+    lineage = (EARLIER, "earlier.csv") if LINEAGE.keys() <= table.columns.keys() else ()
+    return frame(spark, table.ddl, [(*row, *lineage) for row in rows])
+
+
+def feed(spark: SparkSession, name: str, rows, files: list[str] | None = None) -> DataFrame:
+    """A feed of the given cells, with line numbers from 1."""
+    cells = ", ".join(f"{column} string" for column in source_table(name).without_lineage().columns)
+    lines = enumerate(zip(rows, files or ["feed.csv"] * len(rows), strict=True), 1)
+    numbered = [(number, *row, file) for number, (row, file) in lines]
+    return frame(spark, f"line_no bigint, {cells}, source_file string", numbered)
+
+
+def failing(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows, except that any task which computes ``column`` fails."""
+    failure = F.raise_error(F.concat(F.lit("made-up task failure "), F.spark_partition_id()))
+    return rows.withColumn(column, F.when(F.isnotnull(column), failure).otherwise(F.col(column)))
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted by their exact values first and their floats last."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
