@@ -156,7 +156,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.job == "sectors":
         raw = warehouse.read(EMISSIONS), warehouse.read(INSTALLATIONS)
         changes = data.stream("emission_changes", options.files_per_batch)
-        query = change_log.maintain_mart(changes, IncrementalMart.of_sectors(warehouse, *raw), trigger)
+        mart = IncrementalMart.of_sectors(warehouse, *raw)
+        if options.after_reload:
+            mart.start()
+        query = change_log.maintain_mart(changes, mart, trigger)
     else:
         start, names = _STREAMS[options.job]
         inputs = (data.stream(name, options.files_per_batch) for name in names)
@@ -263,7 +266,10 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = add(_stream, warehouse, folder)
     stream.add_argument("job", choices=[*_STREAMS, "sectors"])
-    stream.add_argument("--every", help="keep running, such as '5 minutes'; default: until caught up")
+    stream.add_argument("--every", help="such as '5 minutes'; by default, stop when caught up")
+    stream.add_argument(
+        "--after-reload", action="store_true", help="sectors: start again from the raw tables"
+    )
     stream.add_argument("--files-per-batch", type=int)
 
     add(_run, folder, output).add_argument("name", choices=sorted(ready_made_runs()))

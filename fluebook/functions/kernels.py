@@ -14,7 +14,7 @@ _MAX_BISECTIONS = 128
 
 
 def smallest_connected(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes of the edges ``first[i]``-``second[i]``, and the smallest node that each reaches."""
+    """The nodes of the edges ``first[i]``-``second[i]``, and the smallest that each reaches."""
     nodes, ends = np.unique(np.concatenate([first, second]), return_inverse=True)
     ends = ends.reshape(2, -1)
     root = np.arange(len(nodes))

@@ -33,7 +33,8 @@ def surrogate_key(*columns: str) -> Column:
 
 def row_as_json(columns: Sequence[str]) -> Column:
     """The columns as one JSON object, with explicit nulls."""
-    return F.to_json(F.struct(*map(quoted, columns)), {"ignoreNullFields": "false"})
+    options = {"ignoreNullFields": "false", "timeZone": "UTC"}
+    return F.to_json(F.struct(*map(quoted, columns)), options)
 
 
 def quoted(name: str) -> str:

@@ -51,7 +51,7 @@ def build_models(warehouse: Warehouse, run_at: datetime, strict: bool = False) -
     input_tests = [test for test in tests if test.relation in relations]
     mart_tests = [test for test in tests if test.relation not in relations]
 
-    drafts, (history, marks), input_results = in_parallel(
+    drafts, history, input_results = in_parallel(
         spark,
         lambda: _stage_marts(warehouse, relations),
         lambda: stage_history(warehouse, as_extract(relations["installations"], run_at)),
@@ -62,7 +62,7 @@ def build_models(warehouse: Warehouse, run_at: datetime, strict: bool = False) -
     results = warehouse.replace(DATA_TEST_RESULTS, outcome)
     if strict:
         require_passed(results)
-    warehouse.publish(*drafts, history, marks=marks)
+    warehouse.publish(*drafts, history)
     return results
 
 

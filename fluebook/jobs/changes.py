@@ -10,9 +10,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluebook.operators.combining import touched_by
+from fluebook.operators.combining import stack_labelled, touched_by
 from fluebook.plans import changes as log
 from fluebook.plans.marts import describe_countries
+from fluebook.session import in_parallel
 from fluebook.sources.upserts import UpsertTable
 from fluebook.sources.warehouse import Draft, Warehouse
 from fluebook.tables import COUNTRY_MART, EMISSIONS, SECTOR_MART, Table
@@ -53,9 +54,10 @@ def current_emissions(warehouse: Warehouse) -> DataFrame:
 class IncrementalMart:
     """A mart that is moved along by changes instead of being rebuilt.
 
-    ``emissions`` and ``installations`` are the tables that it starts from; they are only read, and
-    must stay as they are until the next ``start``. Beside the mart it keeps running totals and the
-    changes seen so far. A batch re-sums just the installation-years that it touches.
+    ``emissions`` and ``installations`` are the tables that it starts from; they are only read. Once
+    they have been reloaded, the mart refuses changes until the next ``start``. Beside the mart it
+    keeps running totals and the changes seen so far. A batch re-sums just the installation-years
+    that it touches.
     """
 
     warehouse: Warehouse
@@ -89,16 +91,18 @@ class IncrementalMart:
     def start(self) -> None:
         """Publish the mart as it is before any change, and forget all changes seen so far."""
         totals = log.running_totals(self.emissions, self.installations)
-        drafts = self._stage_totals(totals)
+        drafts, basis = in_parallel(
+            self.warehouse.spark, lambda: self._stage_totals(totals), lambda: self._basis
+        )
         seen = self._seen.table
         if self.warehouse.has(seen):
             drafts.append(self.warehouse.stage(seen, seen.empty(self.warehouse.spark)))
-        self.warehouse.publish(*drafts)
+        self.warehouse.publish(*drafts, marks={self._totals.name: basis})
 
     def stage(self, changes: DataFrame) -> list[Draft]:
         """Stage the effect of a batch of changes, to be published in one step."""
-        if not self.is_started:
-            raise RuntimeError(f"{self.mart.name} must be started before it takes changes")
+        if self.warehouse.mark(self._totals.name) != self._basis:
+            raise RuntimeError(f"{self.mart.name} must be started from these very tables first")
         drafts = self._seen.stage(self.warehouse, log.changed_versions(changes))
         batch, years = drafts[0].rows, drafts[0].partitions
         loaded = log.loaded_versions(self.emissions.where(F.col("year").isin(years)))
@@ -112,6 +116,14 @@ class IncrementalMart:
         self.warehouse.publish(*self.stage(changes))
         return self.warehouse.read(self.mart)
 
+    @cached_property
+    def _basis(self) -> dict[str, list]:
+        """The size and the newest load time of both inputs, by which a reload is noticed."""
+        inputs = {"emissions": self.emissions, "installations": self.installations}
+        measures = F.count("*"), F.max(F.unix_micros("_loaded_at"))
+        found = stack_labelled("input", {name: of.agg(*measures) for name, of in inputs.items()})
+        return {name: [size, newest] for name, size, newest in found.collect()}
+
     @cached_property
     def _seen(self) -> UpsertTable:
         return _version_table(f"{self.mart.name}_changes")

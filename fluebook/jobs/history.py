@@ -1,6 +1,7 @@
 """Keep the type-2 history of the installation register."""
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -32,8 +33,8 @@ def start_history(warehouse: Warehouse, installations: DataFrame) -> DataFrame:
     return draft.rows
 
 
-def stage_history(warehouse: Warehouse, extracts: DataFrame) -> tuple[Draft, dict[str, int]]:
-    """Stage the stored history extended by ``extracts``, with the marks to publish beside it.
+def stage_history(warehouse: Warehouse, extracts: DataFrame) -> Draft:
+    """Stage the stored history extended by ``extracts``.
 
     An extract older than the newest run already applied cannot be slotted in, since the history
     does not record the runs that saw no change. It is skipped with a warning.
@@ -48,16 +49,17 @@ def stage_history(warehouse: Warehouse, extracts: DataFrame) -> tuple[Draft, dic
         extracts.agg(F.min(taken), F.max(taken)).first,
     )
     if newest is None:
-        return draft, {}
+        return draft
     if last_run is not None and oldest < last_run:
         logger.warning("skipped extracts that are older than the history's newest run")
-    return draft, {_LAST_RUN: newest if last_run is None else max(newest, last_run)}
+        newest = max(newest, last_run)
+    return replace(draft, marks={_LAST_RUN: newest})
 
 
 def update_history(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
     """Apply one snapshot run per distinct ``extracted_at``, and return the published history."""
-    draft, marks = stage_history(warehouse, extracts)
-    warehouse.publish(draft, marks=marks)
+    draft = stage_history(warehouse, extracts)
+    warehouse.publish(draft)
     return draft.rows
 
 

@@ -58,8 +58,9 @@ def load_feeds(
 
     counts = {}
     with started(warehouse.spark, *(partial(stage_table, name) for name in feeds)) as writes:
+        all_rejects = stage_rejects(warehouse, feeds, run_at)
         for (name, feed), write in zip(feeds.items(), writes, strict=True):
-            rejects = stage_rejects(warehouse, {name: feed}, run_at)
+            rejects = [all_rejects[name]] if name in all_rejects else []
             if strict:
                 _refuse_if_faulty(warehouse, name, feed, rejects)
             draft, counts[name] = write.result()

@@ -2,18 +2,20 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluebook.functions.instants import instant
 from fluebook.functions.text import row_as_json
-from fluebook.operators.combining import stack_labelled
+from fluebook.operators.combining import stack
 from fluebook.operators.validation import contract_for
 from fluebook.plans.rejects import recoverable_reports
+from fluebook.session import in_parallel
 from fluebook.sources.scratch import materialize
 from fluebook.sources.warehouse import Draft, Warehouse
-from fluebook.tables import EMISSIONS, REJECTED_ROWS, Table, source_table
+from fluebook.tables import EMISSIONS, REJECTED_ROWS, SOURCE_TABLES, Table, source_table
 
 RECOVERED_REPORTS = Table(
     "staging",
@@ -23,18 +25,20 @@ RECOVERED_REPORTS = Table(
     nullable=EMISSIONS.nullable,
 )
 
-_ID_LANES = 1 << 16
+_LANES_PER_SOURCE = 1 << 16
 
 
 def stage_rejects(
     warehouse: Warehouse, feeds: Mapping[str, DataFrame], run_at: datetime
-) -> list[Draft]:
-    """Stage an entry for each unloadable row of the feeds; without any, nothing is written."""
+) -> dict[str, Draft]:
+    """Stage an entry per unloadable row, feed by feed. For a sound feed nothing is written."""
     rejects = {
-        source_table(name).qualified_name: contract_for(name).unloadable(feed)
+        name: contract_for(name)
+        .unloadable(feed)
+        .withColumn("source_table", F.lit(source_table(name).qualified_name))
         for name, feed in feeds.items()
     }
-    return _stage_entries(warehouse, stack_labelled("source_table", rejects), run_at)
+    return _stage_entries(warehouse, rejects, run_at)
 
 
 def quarantine_unloadable(
@@ -53,7 +57,7 @@ def quarantine(
         row_as_json(rows.columns).alias("payload"),
         F.lit(error).alias("error"),
     )
-    return _publish(warehouse, _stage_entries(warehouse, entries, run_at))
+    return _publish(warehouse, _stage_entries(warehouse, {source: entries}, run_at))
 
 
 def replay_rejects(warehouse: Warehouse, rejected: DataFrame, emissions: DataFrame) -> DataFrame:
@@ -63,25 +67,39 @@ def replay_rejects(warehouse: Warehouse, rejected: DataFrame, emissions: DataFra
     return recovered
 
 
-def _stage_entries(warehouse: Warehouse, entries: DataFrame, run_at: datetime) -> list[Draft]:
-    """Number entries above all earlier ids, in lanes that tasks can count independently."""
-    if entries.isEmpty():
-        return []
+def _stage_entries(
+    warehouse: Warehouse, sources: Mapping[str, DataFrame], run_at: datetime
+) -> dict[str, Draft]:
+    """Write the sources' entries side by side, with ids above all earlier ones.
+
+    Ids are dealt out in interleaved lanes, which tasks can count through independently. They rise
+    from one call to the next, so the highest is found without reading the whole quarantine.
+    """
     last_id = 0
     if warehouse.has(REJECTED_ROWS):
-        last_id = warehouse.read(REJECTED_ROWS).agg(F.max("id")).first()[0] or 0
-    place = F.row_number().over(Window.partitionBy("lane").orderBy("fingerprint")).cast("bigint")
-    numbered = (
-        entries.withColumn("fingerprint", F.xxhash64("payload"))
-        .withColumn("lane", F.pmod("fingerprint", F.lit(_ID_LANES)))
-        .withColumn("id", (place - 1) * _ID_LANES + F.col("lane") + last_id + 1)
-        .withColumn("_loaded_at", instant(run_at))
-    )
-    return [warehouse.stage_append(REJECTED_ROWS, numbered)]
-
-
-def _publish(warehouse: Warehouse, drafts: list[Draft]) -> DataFrame:
+        newest = warehouse.read_newest(REJECTED_ROWS, writes=len(SOURCE_TABLES))
+        last_id = newest.agg(F.max("id")).first()[0] or 0
+    lane_count = _LANES_PER_SOURCE * len(sources)
+
+    def stage(first_lane: int, entries: DataFrame) -> Draft | None:
+        if entries.isEmpty():
+            return None
+        place = F.row_number().over(Window.partitionBy("lane").orderBy("hash")).cast("bigint")
+        numbered = (
+            entries.withColumn("hash", F.xxhash64("payload"))
+            .withColumn("lane", first_lane + F.pmod("hash", F.lit(_LANES_PER_SOURCE)))
+            .withColumn("id", last_id + 1 + (place - 1) * lane_count + F.col("lane"))
+            .withColumn("_loaded_at", instant(run_at))
+        )
+        return warehouse.stage_append(REJECTED_ROWS, numbered)
+
+    writes = (partial(stage, n * _LANES_PER_SOURCE, of) for n, of in enumerate(sources.values()))
+    drafts = zip(sources, in_parallel(warehouse.spark, *writes), strict=True)
+    return {name: draft for name, draft in drafts if draft}
+
+
+def _publish(warehouse: Warehouse, drafts: Mapping[str, Draft]) -> DataFrame:
     if not drafts:
         return REJECTED_ROWS.empty(warehouse.spark)
-    warehouse.publish(*drafts)
-    return drafts[0].rows
+    warehouse.publish(*drafts.values())
+    return stack(draft.rows for draft in drafts.values())

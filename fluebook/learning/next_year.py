@@ -18,7 +18,7 @@ _LAGS = 4
 
 
 def predict_next_year(annual: DataFrame, last_year: int) -> DataFrame:
-    """``predicted_tonnes`` for the year after ``last_year``, wherever that year's total is positive.
+    """``predicted_tonnes`` of the year after ``last_year``, for each positive total of that year.
 
     The model is a Huber regression of the next step in log tonnes. It learns how much of a year's
     departure from the installation's own recent level and drift goes away again. Later years are

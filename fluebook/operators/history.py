@@ -49,8 +49,8 @@ def attribute_changes(
 ) -> DataFrame:
     """One row per key, run and ``tracked`` column that differs from the key's run before.
 
-    Adds ``attribute``, ``previous_<taken_at>``, ``old_value`` and ``new_value``. ``snapshots``
-    must have at most one row per key and run.
+    Adds ``attribute``, ``previous_<taken_at>``, ``old_value`` and ``new_value``. A repeated row
+    adds nothing, but all rows of a key meet in one task, so reduce masses of copies beforehand.
     """
     timeline = Window.partitionBy(key).orderBy(taken_at)
     comparisons = (

@@ -59,21 +59,24 @@ def group_nearby(places: DataFrame, key: str, radius_metres: float) -> DataFrame
 
 def _linked_cells(points: DataFrame, reach: float, side: float) -> DataFrame:
     """The pairs of cells, ``first`` and ``second``, that have two points within ``reach``."""
-    cells = [F.col("a.cell").alias("first"), F.col("b.cell").alias("second")]
+    cells = ["first", "second"]
     points = points.select(*_AXES, "cell", F.array("cell").alias("box"))
     pairs = _judged(_nearby_cells(_boxes(points), reach, side), reach)
     links = []
     while True:
         links.append(pairs.where("certain").select(*cells).distinct())
-        unsure = pairs.where("NOT certain").select("a.box", F.col("b.box").alias("other"), *cells)
-        unsure = materialize(unsure.join(links[-1], ["first", "second"], "left_anti"))
+        unsure = pairs.where("NOT certain").join(links[-1], cells, "left_anti")
         if unsure.isEmpty():
             return stack(links)
-        in_doubt = unsure.select(F.explode(F.array("box", "other")).alias("box"))
-        points = _split(points, _boxes(points).join(in_doubt, "box", "left_semi"))
+        in_doubt = unsure.select(F.explode(F.array("a", "b"))).distinct().select("col.*")
+        points = _split(points, in_doubt)
         parts = _boxes(points).selectExpr("slice(box, 1, size(box) - 1)", "struct(*)")
-        both = unsure.join(parts.toDF("box", "a"), "box").join(parts.toDF("other", "b"), "other")
-        pairs = _judged(both, reach)
+        parts_of_both = (
+            unsure.selectExpr("a.box AS whole_a", "b.box AS whole_b")
+            .join(parts.toDF("whole_a", "a"), "whole_a")
+            .join(parts.toDF("whole_b", "b"), "whole_b")
+        )
+        pairs = _judged(parts_of_both, reach)
 
 
 def _boxes(points: DataFrame) -> DataFrame:
@@ -106,7 +109,8 @@ def _judged(pairs: DataFrame, reach: float) -> DataFrame:
         f"pow(greatest(a.max_{a} - b.min_{a}, b.max_{a} - a.min_{a}), 2)" for a in _AXES
     )
     possible = pairs.where(f"{nearest} <= {reach**2}D")
-    return materialize(possible.selectExpr("a", "b", f"{farthest} <= {reach**2}D AS certain"))
+    certain = f"{farthest} <= {reach**2}D AS certain"
+    return materialize(possible.selectExpr("a", "b", "a.cell first", "b.cell second", certain))
 
 
 def _split(points: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -117,7 +121,7 @@ def _split(points: DataFrame, boxes: DataFrame) -> DataFrame:
         f"{slices} - 1)"
         for a in _AXES
     ]
-    members = points.join(materialize(boxes), ["cell", "box"])
+    members = points.join(boxes, ["cell", "box"])
     smaller = F.array_append("box", _packed(part)).alias("box")
     return materialize(members.select(*_AXES, "cell", smaller))
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluebook.errors import DataTestsFailed
+from fluebook.functions.text import row_as_json
 from fluebook.operators.combining import stack
 from fluebook.operators.validation import ACCEPTED_COUNTRIES, FIRST_YEAR
 from fluebook.tables import REPORT_KEY
@@ -103,9 +104,11 @@ def accepted_values(relation: str, column: str, accepted: Sequence[str]) -> Data
 
 def no_orphans(relation: str, column: str, parent: str) -> DataTest:
     """Offenders are the rows whose value is absent from the same column of ``parent``."""
-    return DataTest(
-        relation, column, "no_orphans", lambda found: orphans(found[relation], found[parent], column)
-    )
+
+    def offenders(found: Relations) -> DataFrame:
+        return orphans(found[relation], found[parent], column)
+
+    return DataTest(relation, column, "no_orphans", offenders)
 
 
 def orphans(rows: DataFrame, parent: DataFrame, column: str = "installation_id") -> DataFrame:
@@ -162,6 +165,22 @@ def run_tests(tests: Sequence[DataTest], relations: Relations) -> DataFrame:
     )
 
 
+def list_offenders(tests: Sequence[DataTest], relations: Relations) -> DataFrame:
+    """Every failure that ``run_tests`` counts, with the ``offender`` as JSON: a repair list."""
+
+    def listed(test: DataTest) -> DataFrame:
+        offenders = test.offenders(relations)
+        return offenders.select(
+            F.lit(test.relation).alias("relation"),
+            F.lit(test.column).alias("column_name"),
+            F.lit(test.name).alias("test_name"),
+            F.col(test.column).cast("string").alias("value"),
+            row_as_json(offenders.columns).alias("offender"),
+        )
+
+    return stack(map(listed, tests))
+
+
 def require_passed(results: DataFrame) -> None:
     """The gate: raise ``DataTestsFailed`` if any row of ``run_tests`` did not pass."""
     failed = [

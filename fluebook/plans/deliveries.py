@@ -27,7 +27,7 @@ def with_lineage(rows: DataFrame, run_at: datetime, source_file: str | None = No
 
 
 def reload_diff(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The reports that a full reload would leave ``added``, ``removed``, ``restated``, ``redated``."""
+    """What a full reload would leave ``added``, ``removed``, ``restated`` or ``redated``."""
     difference = (
         F.when(F.isnull("old"), "added")
         .when(F.isnull("new"), "removed")

@@ -71,7 +71,7 @@ def sector_trends(annual: DataFrame) -> DataFrame:
 
 
 def ranked_emitters(annual: DataFrame, count: int = TOP_EMITTER_COUNT) -> DataFrame:
-    """Each year's ``count`` largest totals with their ``rank_in_year``; the smaller id wins ties."""
+    """Each year's ``count`` largest totals with ``rank_in_year``; the smaller id wins a tie."""
     top = top_per_group(annual, ["year"], F.col(TOTAL), "installation_id", count, "rank_in_year")
     return top.withColumn("rank_in_year", F.col("rank_in_year").cast("bigint"))
 

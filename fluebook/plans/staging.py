@@ -47,7 +47,7 @@ MODELS = {
 
 
 def staged(name: str, raw: Mapping[str, DataFrame]) -> DataFrame:
-    """The model called ``name`` over the given raw tables, of which it reads only those it needs."""
+    """The model called ``name``. Of the raw tables it asks only for those that it needs."""
     if name not in MODELS:
         return raw[name]
     needed = {field for _, field, _, _ in Formatter().parse(MODELS[name]) if field}

@@ -60,7 +60,7 @@ def industrial_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_year_emissions_model(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
-    """Each installation's total for ``year`` as predicted from the years before, and as reported."""
+    """Each installation's total for ``year``, as predicted from earlier years and as reported."""
     return next_year.predict_next_year(annual_totals(Dataset(spark, data_dir)), year - 1)
 
 

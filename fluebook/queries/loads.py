@@ -139,10 +139,10 @@ def database_roundtrip(
     Without ``database`` or one in the environment, an embedded one serves, in local mode only.
     """
     database = database or Database.from_environment() or Database.embedded(spark)
-    emissions = Dataset(spark, data_dir)["emissions"]
+    emissions, name = Dataset(spark, data_dir)["emissions"], "trial_emissions"
     for _ in range(2):
-        database.replace_rows(EMISSIONS, emissions)
-    return database.read(spark, EMISSIONS)
+        database.replace_rows(EMISSIONS, emissions, name)
+    return database.read(spark, EMISSIONS, name)
 
 
 def country_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,6 +125,14 @@ def data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_tests.run_tests(tests, _relations(Dataset(spark, data_dir)))
 
 
+def data_test_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row or value that fails one of the tests on the staging views."""
+    data = Dataset(spark, data_dir)
+    tests = [t for t in data_tests.warehouse_tests(RUN_AT.date()) if t.relation in staging.MODELS]
+    views = {name: staging.staged(name, data) for name in {test.relation for test in tests}}
+    return data_tests.list_offenders(tests, views)
+
+
 def orphan_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emission rows whose installation is not in the register."""
     data = Dataset(spark, data_dir)

@@ -1,3 +1,4 @@
+-- The five largest moves behind each flagged country-year.
 WITH moves AS (
     SELECT *, coalesce(later, 0) - coalesce(earlier, 0) AS change_tonnes
     FROM ${installation_steps} AS s

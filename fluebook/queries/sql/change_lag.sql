@@ -1,3 +1,4 @@
+-- Distinct changes in 24-hour windows that start every six hours.
 WITH changes AS (
     SELECT DISTINCT change_id, change_kind, changed_at,
            (epoch_us(captured_at) - epoch_us(changed_at)) // 1000000 AS lag_seconds

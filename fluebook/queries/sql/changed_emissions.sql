@@ -1,3 +1,4 @@
+-- The stored emissions after each key's last valid change.
 WITH deciding AS (
     SELECT * FROM emission_changes
     WHERE change_kind = 'delete'

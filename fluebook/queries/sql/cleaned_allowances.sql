@@ -1,3 +1,4 @@
+-- The last usable allowance row per installation and year.
 SELECT line_no, installation_id, year, allocated_tonnes, surrendered_tonnes
 FROM ${typed_feed_rows}
 WHERE feed = 'allowances' AND installation_id IS NOT NULL AND year IS NOT NULL

@@ -1,3 +1,4 @@
+-- The latest usable report per key. Dates are compared as text.
 SELECT line_no, installation_id, year, activity_type, verified_tonnes, date_text AS reporting_date
 FROM ${typed_feed_rows}
 WHERE feed = 'emissions' AND installation_id IS NOT NULL AND year IS NOT NULL

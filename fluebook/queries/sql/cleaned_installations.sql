@@ -1,3 +1,4 @@
+-- The last row per installation, typed and repaired but not validated.
 SELECT line_no, installation_id, if(r.name IS NULL, NULL, n.name) AS name, country_code, sector,
        latitude, longitude
 FROM ${typed_feed_rows} AS r

@@ -1,3 +1,4 @@
+-- How many cells of each numeric feed column are missing, parse, or are lost.
 SELECT table_name, column_name,
        count(line_no) - count(as_text) AS missing,
        count(as_number) AS parsed,

@@ -1,3 +1,4 @@
+-- The violations of each constraint if the feeds and the lookup were stored as they are.
 WITH declared AS (
     SELECT feed, constraint_kind, unnest(string_split(names, ' ')) AS column_name
     FROM (VALUES ('installations', 'not_null', 'installation_id name country_code sector'),

@@ -1,3 +1,4 @@
+-- An installation's distinct changes, split at pauses of more than 30 minutes.
 WITH pauses AS (
     SELECT *, epoch_us(changed_at) - lag(epoch_us(changed_at)) OVER (
         PARTITION BY installation_id ORDER BY changed_at) > 1800e6 AS after_pause

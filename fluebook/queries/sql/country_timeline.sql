@@ -1,3 +1,4 @@
+-- Actuals, forecast and anomalies of all countries.
 SELECT country_code, 'actual' AS series, year, tonnes FROM ${country_totals}
 UNION ALL BY NAME
 SELECT country_code, 'forecast' AS series, year, forecast_tonnes AS tonnes, lower_band, upper_band

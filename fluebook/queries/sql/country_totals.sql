@@ -1,3 +1,4 @@
+-- Tonnes per country and year, beside those of the country's previous row.
 SELECT country_code, year, sum(verified_tonnes) AS tonnes,
        count(DISTINCT installation_id) AS installation_count,
        lag(year) OVER years AS previous_year,

@@ -1,3 +1,4 @@
+-- The 36 data tests, each applied to the distinct values of its column and their counts.
 WITH tests AS (
     SELECT test_name, relation, unnest(string_split(names, ' ')) AS column_name
     FROM (VALUES ('not_null', 'installations', 'installation_id country_code sector'),

@@ -1,3 +1,4 @@
+-- Each emission row once per range test that it fails, as of 2025.
 SELECT installation_id, year, activity_type, test_name, verified_tonnes, reporting_date
 FROM emissions,
      LATERAL (VALUES ('between', verified_tonnes NOT BETWEEN 0 AND 1e8),

@@ -1,3 +1,4 @@
+-- Totals under the last extract up to each year, or the first if all are later.
 WITH attributed AS (
     SELECT installation_id, year, tonnes,
            coalesce(arg_max([sector, country_code], extracted_at)

@@ -1,3 +1,4 @@
+-- A file is accepted if it has no failure, and a feed if all its files are.
 SELECT feed AS table_name, source_file,
        count(DISTINCT line_no) AS row_count,
        count(DISTINCT line_no) FILTER (check_name IS NOT NULL) AS failed_rows,

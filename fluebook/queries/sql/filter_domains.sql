@@ -1,3 +1,4 @@
+-- The choices of each report filter, in the order in which they are offered.
 WITH totals AS ${registered_totals}
 SELECT 'year' AS domain_name, (row_number() OVER (ORDER BY year))::INTEGER AS position,
        year::VARCHAR AS choice

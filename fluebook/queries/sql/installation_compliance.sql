@@ -1,3 +1,4 @@
+-- Gap, shortfall and status per registered installation and year.
 SELECT installation_id, year, country_code,
        coalesce(a.allocated_tonnes, 0) AS allocated_tonnes,
        coalesce(a.surrendered_tonnes, 0) AS surrendered_tonnes,

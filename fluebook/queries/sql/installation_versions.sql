@@ -1,3 +1,4 @@
+-- A version for each extract that differs from the installation's extract before.
 WITH openings AS (
     SELECT * FROM (SELECT DISTINCT * FROM installation_extracts)
     QUALIFY [name, country_code, sector] IS DISTINCT FROM

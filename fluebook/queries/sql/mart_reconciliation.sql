@@ -1,3 +1,4 @@
+-- Each year's emission rows by the marts that they reach.
 SELECT year,
        CASE WHEN i.sector IS NULL THEN 'unknown_installation'
             WHEN a.allocated_tonnes IS NULL THEN 'no_allowance'

@@ -1,3 +1,4 @@
+-- The stored reports with the delivered ones merged in. No date counts as the latest.
 WITH compared AS (
     SELECT installation_id, year, activity_type, o, n,
            CASE WHEN o.verified_tonnes IS NULL THEN 'inserted'

@@ -1,3 +1,4 @@
+-- A version per stored installation, and another for each delivered one that differs.
 WITH openings AS (
     SELECT *, 1 AS run FROM installations
     UNION ALL BY NAME

@@ -1,3 +1,4 @@
+-- The headline figures of the newest year in each of four ranges.
 WITH years AS (
     SELECT year_min, year_max, year, sum(verified_tonnes) AS tonnes,
            count(DISTINCT country_code) AS country_count,

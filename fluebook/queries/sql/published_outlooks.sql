@@ -1,3 +1,4 @@
+-- The two outlook tables after a usual run, and after one with no horizon and threshold 4.
 WITH anomalies AS ${country_anomalies}, runs(run_no, table_name, row_count, country_count, total_tonnes) AS (
     SELECT 1, 'mart_emissions_forecast', count(*), count(DISTINCT country_code), sum(forecast_tonnes)
     FROM ${country_forecast}

@@ -1,3 +1,4 @@
+-- Each name, country or sector that differs from the installation's extract before.
 WITH cells AS (
     SELECT DISTINCT installation_id, extracted_at, attribute, new_value
     FROM installation_extracts UNPIVOT (new_value FOR attribute IN (name, country_code, sector))

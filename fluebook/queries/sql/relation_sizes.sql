@@ -1,3 +1,4 @@
+-- The row count of every relation that a build publishes.
 SELECT 'stg_installations' AS relation, 'staging' AS layer, 'view' AS kind, count(*) AS row_count
 FROM installations
 UNION ALL SELECT 'stg_emissions', 'staging', 'view', count(*) FROM emissions

@@ -1,3 +1,4 @@
+-- Where the delivered reports differ from the stored ones.
 SELECT installation_id, year, activity_type,
        CASE WHEN o.verified_tonnes IS NULL THEN 'added'
             WHEN n.verified_tonnes IS NULL THEN 'removed'

@@ -1,3 +1,4 @@
+-- Delivered names, decoded once if their characters are the bytes of valid UTF-8.
 WITH as_bytes AS (
     SELECT line_no, name AS delivered,
            CASE WHEN regexp_full_match(name, '[\x00-\xFF]+') THEN unhex(array_to_string(

@@ -1,3 +1,4 @@
+-- The reports that were sent more than once.
 WITH copies AS (
     SELECT *,
            reporting_date < max(reporting_date) OVER by_line AS late,

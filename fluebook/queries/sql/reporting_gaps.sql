@@ -1,3 +1,4 @@
+-- The years between two consecutive reports of an installation.
 WITH totals AS ${installation_totals}
 SELECT b.installation_id, b.year + 1 AS first_missing_year, a.year - 1 AS last_missing_year,
        a.year - b.year - 1 AS missing_years, b.tonnes AS tonnes_before, a.tonnes AS tonnes_after,

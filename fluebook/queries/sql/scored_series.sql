@@ -1,3 +1,4 @@
+-- Each annual change, scored against the finite ones among the three before it.
 WITH changes AS (
     SELECT *, lag(tonnes) OVER (PARTITION BY level, labels ORDER BY year) AS previous,
            CASE WHEN previous <> 0 THEN (tonnes / previous - 1) * 100

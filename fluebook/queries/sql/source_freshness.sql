@@ -1,3 +1,4 @@
+-- The age of each raw table's newest load.
 WITH newest(table_name, newest_loaded_at) AS (
     SELECT 'installations', max(_loaded_at) FROM installations
     UNION ALL SELECT 'emissions', max(_loaded_at) FROM emissions

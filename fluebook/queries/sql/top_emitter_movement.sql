@@ -1,3 +1,4 @@
+-- Each year's top 100 with their rank in the calendar year before.
 WITH ranked AS ${ranked_emitters}
 SELECT r.installation_id, r.year, r.total_emissions_tonnes, r.rank_in_year,
        p.rank_in_year AS previous_rank,

@@ -1,3 +1,4 @@
+-- Quarantine entries per table and week, with weeks starting on Monday at 06:00 UTC.
 WITH errors AS (
     SELECT source_table, error, count(*) AS entries,
            (date_trunc('week', (_loaded_at AT TIME ZONE 'UTC') - INTERVAL 6 HOUR)::TIMESTAMP

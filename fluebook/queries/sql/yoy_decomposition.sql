@@ -1,3 +1,4 @@
+-- Each country's annual change by installations that entered, left or stayed.
 SELECT country_code, year, previous_year,
        count(*) FILTER (earlier IS NULL) AS entered_count,
        coalesce(sum(later) FILTER (earlier IS NULL), 0) AS entered_tonnes,

@@ -23,7 +23,7 @@ logger = logging.getLogger(__name__)
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
-    # A token that no file holds, so that a quoted empty field stays text and only a bare one is null.
+    # A token that no file holds: a quoted empty field stays text, and only a bare one is null.
     "nullValue": "\ufffenull\ufffe",
 }
 _USUAL_WIDTH = 16
@@ -36,7 +36,7 @@ def read_csv(
     """The records of a file, folder or glob as text columns, plus ``line_no`` and ``source_file``.
 
     ``line_no`` counts records from 1, over the files in the order of their paths. Files that bring
-    either column themselves keep it. A file without a ``required`` column raises ``MissingColumns``.
+    either column keep it. A file without a ``required`` column raises ``MissingColumns``.
 
     A file whose quoted fields may hold line breaks has to be read by one task. Switch
     ``multiline`` off for feeds without them, and Spark splits large files.
@@ -99,7 +99,7 @@ def read_feed_with_fallback(
     local_only: bool = True,
     multiline: bool = True,
 ) -> DataFrame:
-    """Read the ``live`` copy if there is one and ``local_only`` is off; else, or if it fails, ``local``."""
+    """Read the ``local`` copy; with ``local_only`` off, only if ``live`` is absent or fails."""
     if live and not local_only:
         try:
             return read_feed(spark, name, live, multiline)

@@ -12,7 +12,7 @@ all of those changes or none, and a job that dies earlier leaves only folders th
 
 import json
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -32,13 +32,14 @@ class Draft:
     """Rows that are written but not yet published; ``rows`` reads them back.
 
     ``replaces`` holds the partitions whose stored rows give way: none for an append, and ``None``
-    for the whole table.
+    for the whole table. ``marks`` are progress notes that are published with the draft.
     """
 
     table: Table
     folders: tuple[str, ...]
     replaces: frozenset[int] | None
     rows: DataFrame
+    marks: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def partitions(self) -> list[int]:
@@ -62,6 +63,7 @@ class Warehouse:
         self.folder = Folder(spark, root)
         self.catalog = Catalog(spark, self.folder.path, namespace_prefix)
         self._publishing = Lock()
+        self._last_seen = 0
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -83,6 +85,10 @@ class Warehouse:
         folders = self._folders(table)
         return self._scan(table, folders), _partitions_of(folders)
 
+    def read_newest(self, table: Table, writes: int) -> DataFrame:
+        """The rows that the last few ``writes`` added to an unpartitioned table."""
+        return self._scan(table, self._folders(table)[-writes:])
+
     def has(self, table: Table) -> bool:
         """Whether the table was ever published, with or without rows."""
         return bool(self._folders(table))
@@ -125,8 +131,10 @@ class Warehouse:
                 for draft in drafts:
                     home = _home(draft.table)
                     tables[home] = draft.applied_to(tables.get(home, []))
-                name = f"{_MANIFESTS}/{manifest['number']:010d}.json"
+                    manifest["marks"].update(draft.marks)
+                name = _manifest_name(manifest["number"])
                 published = self.folder.create_text(name, json.dumps(manifest, indent=1))
+            self._last_seen = manifest["number"]
             if drafts and self.catalog.has_namespaces():
                 self._bind({draft.table for draft in drafts}, manifest)
 
@@ -165,10 +173,14 @@ class Warehouse:
                 self.catalog.bind_table(table, self._base(table), folders)
 
     def _newest_manifest(self) -> dict[str, Any]:
-        name = self.folder.last_name(f"{_MANIFESTS}/*.json")
-        if name is None:
-            return {"number": 0, "tables": {}, "marks": {}}
-        return json.loads(self.folder.read_text(f"{_MANIFESTS}/{name}"))
+        """A stream leaves a manifest per batch, so list them only if another job has published."""
+        number, exists = self._last_seen, self.folder.exists
+        if exists(_manifest_name(number + 1)) or not exists(_manifest_name(number)):
+            name = self.folder.last_name(f"{_MANIFESTS}/*.json")
+            if name is None:
+                return {"number": 0, "tables": {}, "marks": {}}
+            number = self._last_seen = int(name.removesuffix(".json"))
+        return json.loads(self.folder.read_text(_manifest_name(number)))
 
     def _folders(self, table: Table) -> list[str]:
         return self._newest_manifest()["tables"].get(_home(table), [])
@@ -194,6 +206,10 @@ def clustered_by(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column) if adaptive else rows
 
 
+def _manifest_name(number: int) -> str:
+    return f"{_MANIFESTS}/{number:010d}.json"
+
+
 def _home(table: Table) -> str:
     return f"{table.layer}/{table.name}"
 

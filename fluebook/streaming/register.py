@@ -61,7 +61,7 @@ def watch_register(
         first_year = min(arrived.partitions)
         years = [known for known in warehouse.partitions(REGISTER_CHANGES) if known >= first_year]
         earlier = touched_by(warehouse.read(SEEN_EXTRACTS.table), arrived.rows, key)
-        runs = SEEN_EXTRACTS.combine(earlier.unionByName(arrived.rows))
+        runs = earlier.unionByName(arrived.rows)
         compared = (
             attribute_changes(runs, "installation_id", _WATCHED, "extracted_at")
             .withColumn("extract_year", year)

@@ -64,7 +64,7 @@ def ingest_reports(
             lambda: INGESTED_REPORTS.stage(warehouse, reports),
             lambda: stage_rejects(warehouse, {EMISSIONS.name: batch}, clock()),
         )
-        return upserts + rejects
+        return [*upserts, *rejects.values()]
 
     return publish_stream(feed, warehouse, "ingest_reports", stage_batch, trigger)
 
@@ -106,6 +106,8 @@ def _stage_shortfalls(warehouse: Warehouse, reports: Draft, allowances: Draft) -
         versions = state.versions(warehouse, batch, years)
         return state.combine(touched_by(versions, arrived, INSTALLATION_YEAR))
 
-    judged = shortfalls(standing(MATCHED_ALLOWANCES, allowances), standing(MATCHED_REPORTS, reports))
+    judged = shortfalls(
+        standing(MATCHED_ALLOWANCES, allowances), standing(MATCHED_REPORTS, reports)
+    )
     kept = untouched_by(warehouse.read(SHORTFALLS, years), arrived, INSTALLATION_YEAR)
     return warehouse.stage(SHORTFALLS, kept.unionByName(judged), years)

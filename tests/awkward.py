@@ -25,7 +25,10 @@ SCHEMAS = {
 IDS = [f"EU{number:06d}" for number in range(1, 19)] + ["EU1000000", "eu000001", "EU000002 "]
 CODES = ["DE", "DE", "FR", "IE", "LU", "de", "XA", ""]
 SECTORS = ["Power", "power", "Power ", "Builders' Materials", "Zement, Kalk", "\U0001f3ed", "Ａ"]
-NAMES = ["Köln", "KÃ¶ln", "KÃ\x83Â¶ln", "a â€“ b", " pad ", 'say "hi"', "a\\", "x\r\ny", "x\ry", "", "#1"]
+NAMES = [
+    *("Köln", "KÃ¶ln", "KÃ\x83Â¶ln", "a â€“ b"),
+    *(" pad ", 'say "hi"', "a\\", "x\r\ny", "x\ry", "", "#1"),
+]
 ACTIVITIES = ["kiln", "kiln ", "Kiln", "route 7"]
 DATES = [None, date(2021, 3, 31), date(2021, 4, 1), date(1500, 2, 28), date(9999, 12, 31)]
 MISSING = [None, "", "NA", "n/a", "#N/A N/A", "null", "NaN", "-1.#IND"]
@@ -129,7 +132,8 @@ def _rejected_rows(pick: Random) -> list[tuple]:
         cells = _cells(pick, "emissions")
         cells[pick.choice([*cells, "extra"])] = pick.choice([2019, 12.5, True, [1], {"a": 1}, None])
         whole = json.dumps(_cells(pick, "emissions"))
-        payload = pick.choice([whole, whole, json.dumps(cells), f"[{whole}]", whole[:-1], whole + "x"])
+        broken = [f"[{whole}]", whole[:-1], whole + "x"]
+        payload = pick.choice([whole, whole, json.dumps(cells), *broken])
         at = datetime(2024, 12, 30, 6, tzinfo=UTC) + timedelta(
             weeks=pick.randrange(-2, 12), microseconds=pick.choice([-1, 0, 0, 10**11])
         )

@@ -24,6 +24,13 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def no_outside_database():
+    with pytest.MonkeyPatch.context() as environment:
+        environment.delenv("FLUEBOOK_JDBC_URL", raising=False)
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

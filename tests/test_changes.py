@@ -1,10 +1,13 @@
+from dataclasses import replace
+
 import pytest
 
+from fluebook.functions.instants import instant
 from fluebook.jobs.changes import IncrementalMart, apply_changes
 from fluebook.queries.expected import expected_sql
 from fluebook.sources.dataset import Dataset
 from fluebook.tables import COUNTRY_CODES, COUNTRY_MART, EMISSIONS, INSTALLATIONS
-from tests.helpers import assert_same_table, frame, rows_of, run_sql, stored
+from tests.helpers import NOW, assert_same_table, frame, rows_of, run_sql, stored
 
 CHANGES = (
     "change_id bigint, change_kind string, installation_id string, year int, "
@@ -39,14 +42,15 @@ def test_batches_in_any_order_give_the_mart_of_a_full_rebuild(spark, warehouse,
     assert_same_table(warehouse.read(COUNTRY_MART), unchanged)
     for batch in newest_first_and_then_again(data["emission_changes"]):
         updated = mart.apply(batch)
-    assert_same_table(updated, run_sql(folders["awkward"], expected_sql("changed_country_emissions")))
+    rebuilt = run_sql(folders["awkward"], expected_sql("changed_country_emissions"))
+    assert_same_table(updated, rebuilt)
 
 
 def test_corrections_leave_no_trace_in_the_totals(spark, warehouse):
-    reports = [("a", 2019, "x", 0.1), ("a", 2019, "y", 0.2), ("a", 2020, "x", 1e30), ("a", 2021, "x", 1.0)]
+    reports = [(2019, "x", 0.1), (2019, "y", 0.2), (2020, "x", 1e30), (2021, "x", 1.0)]
     mart = IncrementalMart.of_countries(
         warehouse,
-        stored(spark, EMISSIONS, [(*report, None) for report in reports]),
+        stored(spark, EMISSIONS, [("a", *report, None) for report in reports]),
         stored(spark, INSTALLATIONS, [("a", "Plant", "DE", "Power", None, None)]),
         COUNTRY_CODES.empty(spark),
     )
@@ -61,5 +65,8 @@ def test_corrections_leave_no_trace_in_the_totals(spark, warehouse):
     columns = "year", "total_emissions_tonnes", "installation_count", "yoy_pct_change"
     assert rows_of(updated, *columns) == [(2019, 0.0, 1, None), (2020, 0.3, 1, None)]
 
+    reloaded = replace(mart, emissions=mart.emissions.withColumn("_loaded_at", instant(NOW)))
+    with pytest.raises(RuntimeError, match="must be started"):
+        reloaded.apply(frame(spark, CHANGES, second))
     mart.start()
     assert rows_of(mart.apply(frame(spark, CHANGES, second)), *columns)[0] == (2019, 0.1, 1, None)

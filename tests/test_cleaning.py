@@ -56,7 +56,7 @@ def test_an_unknown_feed_cannot_be_cleaned(spark):
 
 def test_units_are_converted_to_tonnes_and_dropped(spark):
     units = ["kt", "t", "Mt", "tonnes", "KT", None]
-    rows = frame(spark, "n int, amount double, unit string", [(n, 2.0, u) for n, u in enumerate(units)])
+    rows = frame(spark, "n int, unit string", enumerate(units)).withColumn("amount", F.lit(2.0))
     converted = parsing.normalize_units(rows, "amount")
     assert rows_of(converted) == list(enumerate([2e3, 2, 2e6, 2, 2, 2]))
     assert parsing.normalize_units(converted, "amount") is converted
@@ -69,7 +69,8 @@ def test_coercion_tells_lost_values_from_missing_ones(spark):
 
 
 def test_repeats_are_found_across_line_chunks(spark):
-    rows = frame(spark, "line_no bigint, x string", enumerate(["a", "b", None, None, "a", "c", "c"]))
+    values = ["a", "b", None, None, "a", "c", "c"]
+    rows = frame(spark, "line_no bigint, x string", enumerate(values))
     flagged = dedupe.flag_repeated(rows, F.col("x"), "repeated", lines_per_chunk=2)
     assert rows_of(flagged.where("repeated"), "line_no") == [(0,), (4,), (5,), (6,)]
     assert flagged.count() == 7

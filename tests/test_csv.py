@@ -59,7 +59,8 @@ def test_archived_files_are_read_by_header(spark, folders, tables):
 def test_header_drift(spark, folders, tables):
     expected = []
     for file in (file for file in archived(folders[tables]) if file["csv_text"]):
-        header, wanted = set(parse(file["csv_text"])[0]), set(EXPECTED_COLUMNS[file["source_table"]])
+        header = set(parse(file["csv_text"])[0])
+        wanted = set(EXPECTED_COLUMNS[file["source_table"]])
         for name in header ^ wanted:
             where = file["file_id"], name, file["source_table"], file["file_name"]
             expected.append((*where, "absent" if name in wanted else "extra", not wanted <= header))

@@ -71,7 +71,8 @@ def test_any_misread_text_is_restored(spark, texts):
 
 
 def test_surrogate_keys_tell_where_a_null_stands(spark):
-    keys = evaluate(spark, surrogate_key("a", "b"), [("1", 2), ("1", None), (None, 1)], "a string, b int")
+    fields = [("1", 2), ("1", None), (None, 1)]
+    keys = evaluate(spark, surrogate_key("a", "b"), fields, "a string, b int")
     texts = ["1-2", "1-_dbt_utils_surrogate_key_null_", "_dbt_utils_surrogate_key_null_-1"]
     assert keys == [hashlib.md5(text.encode()).hexdigest() for text in texts]
 

@@ -13,7 +13,8 @@ from tests.helpers import EARLIER, NOW, assert_same_table, failing, rows_of, run
 
 
 def register(spark, **entries):
-    rows = [(key, "Plant", "DE", sector, latitude, None) for key, (sector, latitude) in entries.items()]
+    """Installations by id, each given as its sector and latitude."""
+    rows = [(key, "Plant", "DE", *entry, None) for key, entry in entries.items()]
     return stored(spark, INSTALLATIONS, rows)
 
 
@@ -22,7 +23,8 @@ def test_only_a_tracked_change_opens_a_version(spark, warehouse):
     after = register(spark, changed=("power", 2.0), moved=("Power", 2.0), new=("Power", 2.0))
     history.start_history(warehouse, before)
     merged = history.update_history(warehouse, history.as_extract(after, NOW))
-    assert rows_of(merged, "installation_id", "version_no", "valid_from", "valid_to", "latitude") == [
+    columns = "installation_id", "version_no", "valid_from", "valid_to", "latitude"
+    assert rows_of(merged, *columns) == [
         ("changed", 1, EARLIER, NOW, 1.0),
         ("changed", 2, NOW, None, 2.0),
         ("gone", 1, EARLIER, None, 1.0),
@@ -43,10 +45,12 @@ def test_run_by_run_gives_the_same_history_as_all_at_once(spark, warehouse, fold
 
 
 def test_a_failed_or_backdated_run_leaves_the_history_as_it_was(spark, warehouse, caplog):
-    first = history.update_history(warehouse, history.as_extract(register(spark, a=("x", 1.0)), NOW))
+    extract = history.as_extract(register(spark, a=("x", 1.0)), NOW)
+    first = history.update_history(warehouse, extract)
     changed = materialize(register(spark, a=("y", 1.0)))
     with pytest.raises(Exception, match="made-up task failure"):
         broken = history.as_extract(failing(changed, "sector"), NOW + timedelta(days=1))
         history.update_history(warehouse, broken)
-    assert_same_table(history.update_history(warehouse, history.as_extract(changed, EARLIER)), first)
+    backdated = history.as_extract(changed, EARLIER)
+    assert_same_table(history.update_history(warehouse, backdated), first)
     assert "older than the history" in caplog.text

@@ -89,7 +89,11 @@ def test_trajectory_groups_are_tight_and_distances_refer_to_their_means(spark, d
 
 def test_paths_of_one_shape_share_a_group_whatever_their_size(spark):
     shapes = {"rise": (1, 2), "big rise": (1000, 2000), "fall": (6, 3), "stops": (1, 0)}
-    rows = [(n, 2020 + y, "x", float(t), None) for n, path in shapes.items() for y, t in enumerate(path)]
+    rows = [
+        (name, year, "kiln", float(tonnes), None)
+        for name, path in shapes.items()
+        for year, tonnes in enumerate(path, 2020)
+    ]
     found = trajectory_clusters(stored(spark, EMISSIONS, rows), 2020, 2021)
     groups = dict(rows_of(found, "installation_id", "cluster_id"))
     assert groups["rise"] == groups["big rise"] != groups["fall"] and "stops" not in groups

@@ -45,7 +45,8 @@ def test_a_load_replaces_the_table_and_quarantines_the_rest(spark, warehouse):
 
 def test_a_sound_csv_feed_loads_strictly_and_writes_no_quarantine(spark, warehouse, tmp_path):
     path = tmp_path / "allowances.csv"
-    path.write_text(f"note,surrendered_tonnes,year,installation_id,allocated_tonnes\nx,2,2020,{ONE},1")
+    header = "note,surrendered_tonnes,year,installation_id,allocated_tonnes"
+    path.write_text(f"{header}\nx,2,2020,{ONE},1")
     load.load_feeds(warehouse, {"allowances": read_feed(spark, "allowances", str(path))}, NOW, True)
     assert rows_of(warehouse.read(ALLOWANCES)) == [(ONE, 2020, 1.0, 2.0, NOW, "allowances.csv")]
     assert not warehouse.folder.exists("raw/rejected_rows")

@@ -1,3 +1,5 @@
+import json
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
@@ -6,9 +8,10 @@ from fluebook.errors import DataTestsFailed
 from fluebook.operators import enrich
 from fluebook.plans import audits, compliance, data_tests, marts, movements, reports
 from fluebook.plans.reports import Selection
-from fluebook.queries import dashboard
+from fluebook.queries import dashboard, models
+from fluebook.queries.expected import expected_sql
 from fluebook.tables import ALLOWANCES, COUNTRY_CODES, EMISSIONS, INSTALLATIONS
-from tests.helpers import NOW, frame, rows_of, stored
+from tests.helpers import NOW, frame, rows_of, run_sql, stored
 
 ANNUAL = (
     "installation_id string, year int, total_emissions_tonnes double, country_code string, "
@@ -65,7 +68,8 @@ def test_previous_ranks_are_exact_however_far_down_and_however_tied(spark):
     for year in (2019, 2020, 2021):
         ordered = sorted((-row[2], row[0]) for row in rows if row[1] == year)
         ranks |= {(name, year): rank for rank, (_, name) in enumerate(ordered, 1)}
-    expected = [(*key, ranks.get((key[0], key[1] - 1))) for key, rank in ranks.items() if rank <= 16]
+    top = [key for key, rank in ranks.items() if rank <= 16]
+    expected = [(name, year, ranks.get((name, year - 1))) for name, year in top]
     moved = movements.top_emitter_movement(frame(spark, ANNUAL, rows), count=16)
     assert rows_of(moved, "installation_id", "year", "previous_rank") == sorted(expected)
 
@@ -93,7 +97,12 @@ def test_rollups_and_ratios_take_any_columns(spark):
     rows = frame(
         spark,
         "sector string, year int, cost double, staff int",
-        [("a", 2020, 6.0, 3), ("a", 2020, float("nan"), 0), ("b", 2020, None, 1), (None, 2020, 1.0, None)],
+        [
+            ("a", 2020, 6.0, 3),
+            ("a", 2020, float("nan"), 0),
+            ("b", 2020, None, 1),
+            (None, 2020, 1.0, None),
+        ],
     )
     assert rows_of(enrich.sector_rollup(rows, "cost")) == [("a", 2020, 6.0), ("b", 2020, 0.0)]
     per_head = enrich.add_per_capita(rows, "cost", "staff", out="each")
@@ -109,13 +118,14 @@ def test_the_bank_is_spent_before_anything_is_bought(spark):
 
 def test_freshness_changes_one_second_after_each_limit(spark):
     ages = {"a": (7, 0), "b": (7, 1), "c": (30, 0), "d": (30, 1), "e": (-1, 0)}
-    loads = {n: frame(spark, "_loaded_at timestamp", [(NOW - timedelta(*a),)]) for n, a in ages.items()}
+    times = {name: NOW - timedelta(days, seconds) for name, (days, seconds) in ages.items()}
+    loads = {name: frame(spark, "_loaded_at timestamp", [(at,)]) for name, at in times.items()}
     found = rows_of(audits.source_freshness(loads, NOW), "table_name", "status")
     assert [status for _, status in found] == ["pass", "warn", "warn", "error", "pass"]
 
 
 def test_each_kind_of_data_test_finds_its_planted_faults(spark):
-    rows = [("a", -1.0), ("a", 0.0), ("z", 10.0), ("z", 11.0), ("z", None), (None, 1.0), (None, 1.0)]
+    rows = [("a", -1), ("a", 0), ("z", 10), ("z", 11), ("z", None), (None, 1), (None, 1)]
     relations = {
         "child": frame(spark, "id string, amount double", rows),
         "parent": frame(spark, "id string", [("a",)]),
@@ -131,7 +141,8 @@ def test_each_kind_of_data_test_finds_its_planted_faults(spark):
     }
     results = data_tests.run_tests(list(expected), relations)
     assert rows_of(results) == sorted(
-        (test.relation, test.column, test.name, count, count == 0) for test, count in expected.items()
+        (test.relation, test.column, test.name, count, count == 0)
+        for test, count in expected.items()
     )
     assert {test: test.offenders(relations).count() for test in expected} == expected
     with pytest.raises(DataTestsFailed, match=r"child.id.no_orphans \(5\)"):
@@ -139,6 +150,17 @@ def test_each_kind_of_data_test_finds_its_planted_faults(spark):
     data_tests.require_passed(results.where("passed"))
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_the_repair_list_has_one_entry_per_counted_failure(spark, folders, tables):
+    listed = rows_of(models.data_test_offenders(spark, folders[tables]))
+    results = rows_of(run_sql(folders[tables], expected_sql("data_test_results")))
+    failures = {result[:3]: result[3] for result in results if result[3]}
+    assert Counter(entry[:3] for entry in set(listed)) == failures
+    for _, column, _, value, offender in listed:
+        in_json = json.loads(offender)[column]
+        assert in_json == type(in_json)(value)
+
+
 def test_reports_may_run_one_year_ahead_of_the_given_day(spark):
     emissions = stored(spark, EMISSIONS, [("a", year, "x", 0.0, None) for year in (2011, 2012)])
     found = data_tests.emission_range_violations(emissions, date(2010, 12, 31))

@@ -22,7 +22,9 @@ DELIVERY = {
     ),
     "emissions.csv": "installation_id,year,activity_type,verified_tonnes,reporting_date\n"
     + "".join(f"EU000001,{year},kiln,{100 + 10 * n},NA\n" for n, year in enumerate(YEARS)),
-    "allowances.csv": "installation_id,year,allocated_tonnes,surrendered_tonnes\nEU000001,2019,150,1",
+    "allowances.csv": (
+        "installation_id,year,allocated_tonnes,surrendered_tonnes\nEU000001,2019,150,1"
+    ),
 }
 
 
@@ -45,7 +47,8 @@ def test_a_refresh_publishes_every_layer_by_name(spark, site):
     assert rows_of(spark.table("mart.mart_compliance_gap")) == [("DE", 2019, 150, 1, 140, 10)]
     forecast = rows_of(spark.table("mart.mart_emissions_forecast"), "year", "forecast_tonnes")
     assert forecast[0] == (2020, pytest.approx(150))
-    assert rows_of(spark.table("staging.snap_installations"), "valid_from", "valid_to") == [(NOW, None)]
+    versions = spark.table("staging.snap_installations")
+    assert rows_of(versions, "valid_from", "valid_to") == [(NOW, None)]
     assert rows_of(spark.table("staging.data_test_results"), "passed") == [(True,)] * 36
     assert set(rows_of(spark.table("raw.emissions"), "_source_file")) == {("emissions.csv",)}
     assert spark.catalog.getTable("staging.int_emissions_joined").tableType == "VIEW"
@@ -54,8 +57,8 @@ def test_a_refresh_publishes_every_layer_by_name(spark, site):
 @pytest.mark.parametrize(
     ("arguments", "printed"),
     [
-        (["sql", "SELECT sum(verified_tonnes) FROM staging.stg_emissions WHERE year > ?", "2017"], "270"),
-        (["sql", "SELECT count(*) AS n FROM raw.installations WHERE name = ?", "' OR ''='"], "  0|"),
+        (["sql", "SELECT sum(verified_tonnes) FROM raw.emissions WHERE year > ?", "2017"], "270"),
+        (["sql", "SELECT count(*) n FROM raw.installations WHERE name = ?", "' OR ''='"], "  0|"),
         (["build", "--strict"], "failures"),
         (["test"], "all 36 data tests passed"),
         (["test", "--offenders", "stg_emissions.year.year_range"], "emission_id"),
@@ -128,7 +131,8 @@ def test_a_broken_refresh_is_finished_from_storage_alone(spark, warehouse, folde
 
 def test_forecast_and_anomalies_are_published_together_or_not_at_all(spark, warehouse):
     def publish_history(years):
-        rows = [("DE", None, None, year, 10.0 + n**3, 1, None, None) for n, year in enumerate(years)]
+        totals = [(year, 10.0 + n**3) for n, year in enumerate(years)]
+        rows = [("DE", None, None, *total, 1, None, None) for total in totals]
         warehouse.replace(tables.COUNTRY_MART, frame(spark, tables.COUNTRY_MART.ddl, rows))
 
     publish_history(YEARS)

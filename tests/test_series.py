@@ -80,7 +80,8 @@ def test_yoy_over_any_columns_with_null_values_and_keys(spark, carry, changes):
     rows = [(None, 1, 1.0), (None, 2, 2.0), ("a", 1, 100.0), ("a", 2, None), ("a", 9, 150.0)]
     series = frame(spark, "site string, period int, cost double", rows)
     found = add_yoy(series, ["site"], "cost", "period", carry_forward=carry)
-    assert [row[2] for row in rows_of(found, "site", "period", "cost_yoy_pct")] == [None, None, *changes]
+    in_order = rows_of(found, "site", "period", "cost_yoy_pct")
+    assert [change for _, _, change in in_order] == [None, None, *changes]
 
 
 def huber_loss(residuals, delta):

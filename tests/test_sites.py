@@ -30,7 +30,7 @@ def brute_force_groups(places, radius=200.0):
 
 
 def assert_grouped_like_brute_force(spark, places, radius=200.0):
-    rows = [(n, float(latitude), float(longitude)) for n, (latitude, longitude) in enumerate(places)]
+    rows = [(number, *map(float, place)) for number, place in enumerate(places)]
     located, groups = frame(spark, "n int, latitude double, longitude double", rows), {}
     for number, group in rows_of(group_nearby(located, "n", radius), "n", "group"):
         groups.setdefault(group, set()).add(number)
@@ -56,7 +56,8 @@ def test_two_dense_rows_are_one_site_only_if_they_come_within_reach(spark):
         along = longitude + np.arange(300) * DEGREES_PER_METRE
         return [(side * metres * DEGREES_PER_METRE, at) for side in (-0.5, 0.5) for at in along]
 
-    assert assert_grouped_like_brute_force(spark, rows_apart(200.01, 30) + rows_apart(199.99, 31)) == 3
+    places = rows_apart(200.01, 30) + rows_apart(199.99, 31)
+    assert assert_grouped_like_brute_force(spark, places) == 3
 
 
 def test_a_chain_holds_together_across_tiles_of_every_size(spark):

@@ -15,7 +15,8 @@ def test_sound_rows_and_extra_columns_pass(spark):
 
 
 def test_every_failure_of_a_row_is_listed(spark):
-    sent = feed(spark, "installations", [("EU1", "NA", "ZZ", "Power", "91", "e"), ("EU1", *PLANT[1:])])
+    rows = [("EU1", "NA", "ZZ", "Power", "91", "e"), ("EU1", *PLANT[1:])]
+    sent = feed(spark, "installations", rows)
     assert rows_of(INSTALLATION_CONTRACT.failures(sent)) == [
         (1, "country_code", "accepted_values", "ZZ"),
         (1, "installation_id", "pattern", "EU1"),

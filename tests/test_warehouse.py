@@ -98,8 +98,9 @@ def test_upserts_append_until_a_partition_is_crowded(warehouse, rows):
 
     totals = UpsertTable(BY_YEAR, add_up, max_writes=2)
     layouts = []
-    for batch in (rows((2020, 1), (2020, 1), (2021, 5)), rows((2020, 10)), rows((2020, 100), (2021, 1))):
-        warehouse.publish(*totals.stage(warehouse, batch))
+    batches = [(2020, 1), (2020, 1), (2021, 5)], [(2020, 10)], [(2020, 100), (2021, 1)]
+    for batch in batches:
+        warehouse.publish(*totals.stage(warehouse, rows(*batch)))
         layouts.append(warehouse.partitions(BY_YEAR))
     assert layouts == [[2020, 2021], [2020, 2020, 2021], [2020, 2021, 2021]]
     assert rows_of(totals.read(warehouse)) == [(2020, 112), (2021, 6)]
