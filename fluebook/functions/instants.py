@@ -23,19 +23,12 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros(in_utc(moment) - EPOCH)))
 
 
-def period_number(at: Column, length: timedelta, origin: datetime = EPOCH) -> Column:
-    """The number of the fixed-length period that holds ``at``; period 0 starts at ``origin``."""
-    elapsed = F.unix_micros(at) - micros(origin - EPOCH)
-    step = F.lit(micros(length))
+def period_number(at: Column, length: timedelta) -> Column:
+    """The number of the fixed-length period that holds ``at``; period 0 starts at ``EPOCH``."""
+    elapsed, step = F.unix_micros(at), F.lit(micros(length))
     return F.call_function("div", elapsed - F.pmod(elapsed, step), step)
 
 
-def period_start(at: Column, length: timedelta, origin: datetime = EPOCH) -> Column:
-    """The start of the fixed-length period that holds ``at``."""
-    number = period_number(at, length, origin)
-    return F.timestamp_micros(number * micros(length) + micros(origin - EPOCH))
-
-
 def utc_year(at: Column) -> Column:
     """The calendar year of ``at`` in UTC."""
     return F.year(F.date_from_unix_date(period_number(at, timedelta(days=1))))

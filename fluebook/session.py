@@ -15,24 +15,19 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # A refresh compiles more stages than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start a session with ``SETTINGS``. They affect speed only; results do not depend on them."""
     builder = SparkSession.builder.appName("fluebook").config(map=SETTINGS | (settings or {}))
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    if not is_local(spark) and not spark.conf.get(_STATE_STORE, None):
-        # On a cluster the streams' state outgrows the executors' heaps.
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-    return spark
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -36,7 +36,8 @@ def scan_files(
     files = archive.where(F.col("source_table").isin(names))
     size = F.octet_length("csv_text")
     # CSV compresses so well that one input split can hold gigabytes of text; hence the rebalance.
-    small = _records(files.where(size.between(1, large_file_bytes)).hint("rebalance"), columns)
+    small_files = files.where(size.between(1, large_file_bytes)).hint("rebalance", "file_id")
+    small = _records(small_files, columns)
     large = _records(files.where(size > large_file_bytes), columns)
     values = {
         column: csv_text.unquote(F.expr(f"get(fields, places[{number}] - 1)"))

@@ -7,7 +7,9 @@ then tells where its cells are.
 
 import logging
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,11 +17,15 @@ from pyspark.sql import functions as F
 
 from fluebook.errors import MissingColumns
 from fluebook.functions.cells import to_text
+from fluebook.functions.text import quoted
 from fluebook.sources.scratch import materialize
 from fluebook.tables import source_table
 
 logger = logging.getLogger(__name__)
 
+Header = tuple[str | None, ...]
+
+LINES_PER_FILE = 10**12
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
@@ -27,7 +33,6 @@ _DIALECT = {
     "nullValue": "\ufffenull\ufffe",
 }
 _USUAL_WIDTH = 16
-_SPLIT = ["path", "split_start"]
 
 
 def read_csv(
@@ -35,46 +40,33 @@ def read_csv(
 ) -> DataFrame:
     """The records of a file, folder or glob as text columns, plus ``line_no`` and ``source_file``.
 
-    ``line_no`` counts records from 1, over the files in the order of their paths. Files that bring
-    either column keep it. A file without a ``required`` column raises ``MissingColumns``.
+    ``line_no`` counts a file's records from 1, and starts ``LINES_PER_FILE`` higher with each next
+    file in the order of their paths. Files that bring either column themselves keep it. A file
+    without a ``required`` column raises ``MissingColumns``.
 
     A file whose quoted fields may hold line breaks has to be read by one task. Switch
     ``multiline`` off for feeds without them, and Spark splits large files.
     """
-    width = _USUAL_WIDTH
-    while True:
-        records = materialize(_records(spark, path, width, multiline))
-        splits = materialize(_describe_splits(records))
-        layouts = splits.groupBy("header").agg(F.min("path").alias("example")).collect()
-        if all(layout.header[-1] is None for layout in layouts):
-            break
-        width *= 4
-
-    if not layouts:
+    records, headers = _records_and_headers(spark, path, multiline)
+    if not headers:
         raise MissingColumns(f"{path} holds no file with a header")
-    for layout in layouts:
-        if absent := [name for name in required if name not in layout.header]:
-            raise MissingColumns(f"{layout.example} lacks {', '.join(absent)}")
-
-    headers = [layout.header for layout in layouts]
-    names = _column_names(required, headers)
-    places = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int"))
-    cells = {name: F.expr(f"get(cells, places[{n}] - 1)") for n, name in enumerate(names)}
-    own = {
-        "line_no": F.expr("line_offset + sequence"),
-        "source_file": F.expr("url_decode(replace(substring_index(path, '/', -1), '+', '%2B'))"),
-    }
-    for name in own:
-        delivered = cells.pop(name, None)
-        if all(name in header for header in headers):
-            own[name] = delivered
+    for file, header in headers.items():
+        if absent := [name for name in required if name not in header]:
+            raise MissingColumns(f"{file} lacks {', '.join(absent)}")
+
+    names = _column_names(required, set(headers.values()))
+    columns = {name: f"get(cells, places[{number}])" for number, name in enumerate(names)}
+    for name, own in {"line_no": "first_line + record_no", "source_file": "file_name"}.items():
+        if not all(name in header for header in headers.values()):
+            columns[name] = own
+    line_no, source_file = columns.pop("line_no"), columns.pop("source_file")
     return (
-        records.join(splits.withColumn("places", places), _SPLIT)
-        .where("sequence >= first_data_sequence")
-        .select(
-            own["line_no"].cast("bigint").alias("line_no"),
-            *(cell.alias(name) for name, cell in cells.items()),
-            own["source_file"].alias("source_file"),
+        records.where("record_no > 0")
+        .join(_describe_files(spark, headers, names), "path")
+        .selectExpr(
+            f"bigint({line_no}) AS line_no",
+            *(f"{cell} AS {quoted(name)}" for name, cell in columns.items()),
+            f"{source_file} AS source_file",
         )
     )
 
@@ -108,6 +100,22 @@ def read_feed_with_fallback(
     return read_feed(spark, name, local, multiline)
 
 
+def _records_and_headers(
+    spark: SparkSession, path: str, multiline: bool
+) -> tuple[DataFrame, dict[str, Header]]:
+    """The numbered records, and each file's header: no more than the file listing already holds."""
+    width = _USUAL_WIDTH
+    while True:
+        records = _numbered(materialize(_records(spark, path, width, multiline)))
+        layouts = records.where("record_no = 0").groupBy("cells").agg(F.collect_list("path"))
+        headers = {}
+        for header, files in layouts.collect():
+            headers |= dict.fromkeys(files, tuple(header))
+        if all(header[-1] is None for header in headers.values()):
+            return records, headers
+        width *= 4
+
+
 def _records(spark: SparkSession, path: str, width: int, multiline: bool) -> DataFrame:
     """Every record as an array of ``width`` cells, with its file, split and order in the split."""
     names = [f"c{number}" for number in range(width)]
@@ -132,28 +140,36 @@ def _records(spark: SparkSession, path: str, width: int, multiline: bool) -> Dat
     )
 
 
-def _describe_splits(records: DataFrame) -> DataFrame:
-    """One row per input split, with its file's header and what turns a sequence into a line."""
-    in_file = Window.partitionBy("path").orderBy("split_start")
-    # One row stands for a whole split, so this single window is as small as the file listing.
-    in_delivery = Window.orderBy(*_SPLIT)
-    opens_file = (F.row_number().over(in_file) == 1).cast("int")
-    lines_so_far = F.sum(F.expr("last_sequence - first_data_sequence + 1")).over(in_delivery)
-    spans = records.groupBy(*_SPLIT).agg(
-        F.min("sequence").alias("sequence"), F.max("sequence").alias("last_sequence")
-    )
-    return (
-        records.join(materialize(spans), [*_SPLIT, "sequence"])
-        .withColumn("header", F.first("cells").over(in_file))
-        .withColumn("first_data_sequence", F.col("sequence") + opens_file)
-        .withColumn("line_offset", lines_so_far - F.col("last_sequence"))
-        .select(*_SPLIT, "header", "first_data_sequence", "line_offset")
+def _numbered(records: DataFrame) -> DataFrame:
+    """Add ``record_no``, 0 for a header, by adding up the sizes of a file's earlier splits."""
+    split = ["path", "split_start"]
+    so_far = F.sum("size").over(Window.partitionBy("path").orderBy("split_start"))
+    splits = (
+        records.groupBy(*split)
+        .agg(F.count("*").alias("size"), F.max("sequence").alias("last"))
+        .select(*split, (so_far - 1 - F.col("last")).alias("shift"))
     )
+    shifted = records.join(materialize(splits), split)
+    return shifted.selectExpr("path", "sequence + shift AS record_no", "cells")
 
 
-def _column_names(required: Sequence[str], headers: Sequence[Sequence[str | None]]) -> list[str]:
+def _column_names(required: Sequence[str], headers: set[Header]) -> list[str]:
     """The required names and then all others, but for those that differ from one in case alone."""
     names = {name.lower(): name for name in (*required, "line_no", "source_file")}
     for name in sorted({name for header in headers for name in header if name}):
         names.setdefault(name.lower(), name)
     return list(names.values())
+
+
+def _describe_files(spark: SparkSession, headers: dict[str, Header], names: list[str]) -> DataFrame:
+    """A row per file, with the ``places`` of the named columns in it; -1 where it has none."""
+    files = [
+        {
+            "path": path,
+            "file_name": unquote(path.rpartition("/")[2]),
+            "first_line": number * LINES_PER_FILE,
+            "places": [header.index(name) if name in header else -1 for name in names],
+        }
+        for number, (path, header) in enumerate(sorted(headers.items()))
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(files))

@@ -1,16 +1,19 @@
 """Streams over the upstream change log: the sector mart, capture delays and editing sessions.
 
-Changes are captured days late and delivered more than once, and every one must count. So there is
-no watermark, and the streams that count changes remember each ``change_id`` in Spark's state store.
+Changes are captured days late and delivered more than once, and every one must count exactly once.
+A watermark would drop some. ``dropDuplicates`` without one would hold every id on the executors for
+good, and send all copies of a change to one task. So the streams that count changes keep those
+already seen in a table, by week, and look up only the weeks that a batch touches.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fluebook.functions.instants import micros, period_number, seconds_between
+from fluebook.functions.instants import period_number, seconds_between
 from fluebook.jobs.changes import IncrementalMart
 from fluebook.operators.sessions import merge_sessions
 from fluebook.sources.warehouse import Draft, Warehouse
@@ -67,24 +70,28 @@ def monitor_lag(
     late_after: timedelta = timedelta(hours=1),
 ) -> StreamingQuery:
     """Keep ``CHANGE_LAG``: volume and capture delay per kind of change, in sliding windows."""
+    seen = _seen_changes("lag_seen_changes")
     lag = seconds_between(F.col("changed_at"), F.col("captured_at"))
-    windows = (
-        changes.select("change_id", "change_kind", "changed_at", lag.alias("lag"))
-        .dropDuplicates(["change_id"])
-        .groupBy(F.window("changed_at", length, every), "change_kind")
-        .agg(
-            F.count("*").alias("change_count"),
-            F.count_if(F.col("lag") > late_after.total_seconds()).alias("late_count"),
-            F.max("lag").alias("max_lag_seconds"),
-        )
-        .withColumn("window_start", F.col("window.start"))
-    )
 
-    def stage_batch(all_windows: DataFrame) -> list[Draft]:
-        return [warehouse.stage(CHANGE_LAG, all_windows)]
+    def stage_batch(batch: DataFrame) -> list[Draft]:
+        unseen = _stage_unseen(warehouse, seen, batch)
+        arrived = unseen.rows.select(
+            F.window("changed_at", length, every)["start"].alias("window_start"),
+            "change_kind",
+            F.lit(1).alias("change_count"),
+            (lag > late_after.total_seconds()).cast("int").alias("late_count"),
+            lag.alias("max_lag_seconds"),
+        )
+        # A dozen rows a day, whatever the volume: small enough to be replaced whole.
+        windows = warehouse.read(CHANGE_LAG).unionByName(arrived).groupBy(*CHANGE_LAG.key)
+        updated = windows.agg(
+            F.sum("change_count").alias("change_count"),
+            F.sum("late_count").alias("late_count"),
+            F.max("max_lag_seconds").alias("max_lag_seconds"),
+        )
+        return [unseen, warehouse.stage(CHANGE_LAG, updated)]
 
-    # A dozen rows a day, whatever the volume: small enough to be replaced whole.
-    return publish_stream(windows, warehouse, "monitor_lag", stage_batch, trigger, "complete")
+    return publish_stream(changes, warehouse, "monitor_lag", stage_batch, trigger)
 
 
 def track_sessions(
@@ -98,9 +105,18 @@ def track_sessions(
     A late change may extend or unite stored sessions, but none that ended more than ``pause``
     before it. So a batch rewrites only the weeks from its earliest change on.
     """
-    events = (
-        changes.selectExpr(
-            "change_id",
+    seen = _seen_changes("session_seen_changes")
+    measures = {
+        "change_count": F.sum("change_count"),
+        "delete_count": F.sum("delete_count"),
+        "earliest_year": F.min("earliest_year"),
+    }
+
+    def stage_batch(batch: DataFrame) -> list[Draft]:
+        unseen = _stage_unseen(warehouse, seen, batch)
+        if not unseen.partitions:
+            return []
+        events = unseen.rows.selectExpr(
             "installation_id",
             "changed_at AS session_start",
             "changed_at AS session_end",
@@ -108,32 +124,34 @@ def track_sessions(
             "bigint(change_kind = 'delete') AS delete_count",
             "year AS earliest_year",
         )
-        .dropDuplicates(["change_id"])
-        .drop("change_id")
-    )
+        first_week = min(unseen.partitions) - math.ceil(pause / _WEEK)
+        weeks = [week for week in warehouse.partitions(CORRECTION_SESSIONS) if week >= first_week]
+        spans = warehouse.read(CORRECTION_SESSIONS, weeks).drop("end_week").unionByName(events)
+        sessions = merge_sessions(spans, "installation_id", pause, measures)
+        dated = sessions.withColumn("end_week", period_number(F.col("session_end"), _WEEK))
+        return [unseen, warehouse.stage(CORRECTION_SESSIONS, dated, weeks)]
 
-    def stage_batch(batch: DataFrame) -> list[Draft]:
-        batch.persist()
-        try:
-            return _stage_sessions(warehouse, batch, pause)
-        finally:
-            batch.unpersist()
-
-    return publish_stream(events, warehouse, "track_sessions", stage_batch, trigger)
-
-
-def _stage_sessions(warehouse: Warehouse, events: DataFrame, pause: timedelta) -> list[Draft]:
-    (earliest,) = events.agg(F.min(F.unix_micros("session_start"))).first()
-    if earliest is None:
-        return []
-    first_week = (earliest - micros(pause)) // micros(_WEEK)
-    weeks = [week for week in warehouse.partitions(CORRECTION_SESSIONS) if week >= first_week]
-    spans = warehouse.read(CORRECTION_SESSIONS, weeks).drop("end_week").unionByName(events)
-    measures = {
-        "change_count": F.sum("change_count"),
-        "delete_count": F.sum("delete_count"),
-        "earliest_year": F.min("earliest_year"),
+    return publish_stream(changes, warehouse, "track_sessions", stage_batch, trigger)
+
+
+def _seen_changes(name: str) -> Table:
+    columns = {
+        "change_id": "bigint",
+        "change_kind": "string",
+        "installation_id": "string",
+        "year": "int",
+        "changed_at": "timestamp",
+        "captured_at": "timestamp",
+        "week": "int",
     }
-    sessions = merge_sessions(spans, "installation_id", pause, measures)
-    dated = sessions.withColumn("end_week", period_number(F.col("session_end"), _WEEK))
-    return [warehouse.stage(CORRECTION_SESSIONS, dated, weeks)]
+    return Table("state", name, columns, key=("change_id",), partition_column="week")
+
+
+def _stage_unseen(warehouse: Warehouse, seen: Table, batch: DataFrame) -> Draft:
+    """Stage the changes that ``seen`` lacks, each once. Copies of a change share its week."""
+    changes = seen.conform(batch.withColumn("week", period_number(F.col("changed_at"), _WEEK)))
+    unseen = changes.distinct()
+    if warehouse.has(seen):
+        weeks = [row.week for row in changes.select("week").distinct().collect()]
+        unseen = unseen.join(warehouse.read(seen, weeks), "change_id", "left_anti")
+    return warehouse.stage_append(seen, unseen)

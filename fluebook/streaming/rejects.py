@@ -1,26 +1,25 @@
 """A stream over the quarantine."""
 
-from datetime import UTC, datetime, timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fluebook.functions.instants import period_start, utc_year
+from fluebook.functions.instants import utc_year
 from fluebook.operators.combining import touched_by, untouched_by
 from fluebook.sources.upserts import UpsertTable
 from fluebook.sources.warehouse import Draft, Warehouse
 from fluebook.streaming.runner import UNTIL_CAUGHT_UP, Trigger, publish_stream
 from fluebook.tables import Table
 
-# Refresh cycles begin on Mondays at 06:00 UTC, as this one did.
-A_CYCLE_START = datetime(1970, 1, 5, 6, tzinfo=UTC)
+# Refresh cycles begin on Mondays at 06:00 UTC; windows count from a Thursday at midnight.
+_CYCLE, _CYCLE_OFFSET = "7 days", "4 days 6 hours"
 _WEEK = {"source_table": "string", "week_start": "timestamp"}
 
 
-def _add_counts(counts: DataFrame) -> DataFrame:
-    total = F.sum("rejected_count").alias("rejected_count")
-    return counts.groupBy(*_WEEK, "error", "week_year").agg(total)
+def _newest_counts(counts: DataFrame) -> DataFrame:
+    """A count only ever grows, so the newest is the greatest."""
+    greatest = F.max("rejected_count").alias("rejected_count")
+    return counts.groupBy(*_WEEK, "error", "week_year").agg(greatest)
 
 
 ERROR_COUNTS = UpsertTable(
@@ -31,7 +30,7 @@ ERROR_COUNTS = UpsertTable(
         key=(*_WEEK, "error"),
         partition_column="week_year",
     ),
-    _add_counts,
+    _newest_counts,
 )
 
 WEEKLY_REJECTS = Table(
@@ -50,16 +49,19 @@ def monitor_rejects(
     An entry counts for the week of its ``_loaded_at``, however late it arrives.
     """
     week = list(_WEEK)
-    start = period_start(F.col("_loaded_at"), timedelta(weeks=1), A_CYCLE_START)
-    placed = entries.withColumns(
-        {"week_start": start, "week_year": utc_year(start), "rejected_count": F.lit(1)}
+    cycle = F.window("_loaded_at", _CYCLE, _CYCLE, _CYCLE_OFFSET)
+    start = F.col("window.start")
+    counted = (
+        entries.groupBy("source_table", cycle, "error")
+        .agg(F.count("*").alias("rejected_count"))
+        .withColumns({"week_start": start, "week_year": utc_year(start)})
     )
 
     def stage_batch(batch: DataFrame) -> list[Draft]:
         drafts = ERROR_COUNTS.stage(warehouse, batch)
         arrived = drafts[0]
         earlier = warehouse.read(ERROR_COUNTS.table, arrived.partitions)
-        counts = _add_counts(touched_by(earlier, arrived.rows, week).unionByName(arrived.rows))
+        counts = _newest_counts(touched_by(earlier, arrived.rows, week).unionByName(arrived.rows))
         recounted = counts.groupBy(*week).agg(
             F.sum("rejected_count").alias("rejected_count"),
             F.min_by("error", F.struct(-F.col("rejected_count"), "error")).alias("top_error"),
@@ -71,4 +73,4 @@ def monitor_rejects(
         weeks = kept.drop("total_so_far").unionByName(recounted).withColumn("total_so_far", so_far)
         return [*drafts, warehouse.stage(WEEKLY_REJECTS, weeks)]
 
-    return publish_stream(placed, warehouse, "monitor_rejects", stage_batch, trigger)
+    return publish_stream(counted, warehouse, "monitor_rejects", stage_batch, trigger, "update")

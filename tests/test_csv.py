@@ -117,9 +117,11 @@ def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
         name, text = f"plants {number:02d}+ü.csv", csv_file(pick, "installations", complete=True)
         (tmp_path / name).write_bytes(text.encode())
         header, records = parse(text)
-        expected += [(*cells(header, r, EXPECTED_COLUMNS["installations"]), name) for r in records]
+        for line_no, record in enumerate(records, number * csv_files.LINES_PER_FILE + 1):
+            found = cells(header, record, EXPECTED_COLUMNS["installations"])
+            expected.append((line_no, *found, name))
     scanned = csv_files.scan_folder(spark, "installations", str(tmp_path))
-    assert rows_of(scanned) == [(number, *row) for number, row in enumerate(expected, 1)]
+    assert rows_of(scanned) == expected
 
 
 def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path):
@@ -128,7 +130,8 @@ def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path):
     splitting = spark.newSession()
     splitting.conf.set("spark.sql.files.maxPartitionBytes", 1000)
     read = csv_files.read_feed(splitting, "allowances", str(tmp_path), multiline=False)
-    expected = [(n + 1, "ab"[n // 500], str(n % 500)) for n in range(1000)]
+    first_lines = {"a": 1, "b": csv_files.LINES_PER_FILE + 1}
+    expected = [(first + n, of, str(n)) for of, first in first_lines.items() for n in range(500)]
     assert rows_of(read, "line_no", "installation_id", "year") == expected
 
 
