@@ -180,14 +180,8 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 def _feed(spark: SparkSession, options: argparse.Namespace, name: str) -> DataFrame:
     if options.format == "parquet":
         return Dataset(spark, options.input).feed(name)
-    return csv_files.read_feed_with_fallback(
-        spark,
-        name,
-        local=f"{options.input}/{name}*",
-        live=f"{options.live}/{name}*",
-        local_only=options.live is None,
-        multiline=not options.single_line,
-    )
+    local, live = f"{options.input}/{name}*", options.live and f"{options.live}/{name}*"
+    return csv_files.read_feed_with_fallback(spark, name, local, live, local_only=not live)
 
 
 def _lookup(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -222,9 +216,6 @@ def _parser() -> argparse.ArgumentParser:
     delivery = argparse.ArgumentParser(add_help=False, parents=[folder])
     delivery.add_argument("--format", choices=["csv", "parquet"], default="csv")
     delivery.add_argument("--live", help="a CSV folder to try before falling back on --input")
-    delivery.add_argument(
-        "--single-line", action="store_true", help="no cell has a line break, so split large files"
-    )
 
     strict = argparse.ArgumentParser(add_help=False)
     strict.add_argument("--strict", action="store_true", help="fail on any bad row or failed test")

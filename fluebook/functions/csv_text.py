@@ -12,6 +12,8 @@ _BYTE_ORDER_MARK = "\ufeff"
 # All repetition is possessive: matching takes linear time and no stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_OPEN_FIELD = r'"(?:[^"]++|"")*+\z'
+_UNFINISHED = rf"\A(?:(?!{_OPEN_FIELD}){_FIELD},)*+{_OPEN_FIELD}"
 
 
 def records(text: Column) -> Column:
@@ -24,6 +26,11 @@ def first_record(text: Column) -> Column:
     return F.regexp_substr(_without_mark(text), F.lit(_RECORD))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open."""
+    return line.contains('"') & line.rlike(_UNFINISHED)
+
+
 def fields(record: Column) -> Column:
     """The fields of a record, still in their quotes."""
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fluebook.functions.cells import to_year
 from fluebook.functions.instants import instant
 from fluebook.operators.cleaning import standing_rows
 from fluebook.operators.dedupe import LINES_PER_CHUNK, line_chunk, report_precedence
@@ -82,32 +83,19 @@ def report_revisions(feed: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) ->
     is taken within line chunks and then across them, so a report that is resent without end is
     never sorted by one task.
     """
-    reports = EMISSION_CONTRACT.loadable(feed).select(
-        *REPORT_KEY,
-        line_chunk(lines_per_chunk).alias("chunk"),
-        "line_no",
-        "verified_tonnes",
-        "reporting_date",
-    )
+    reports = _possibly_resubmitted(feed).withColumn("chunk", line_chunk(lines_per_chunk))
     key_chunk = [*REPORT_KEY, "chunk"]
     chunks = Window.partitionBy(*REPORT_KEY).orderBy("chunk")
-    all_chunks = chunks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier_chunks = chunks.rowsBetween(Window.unboundedPreceding, -1)
-    resubmitted = materialize(
+    carried = (
         reports.groupBy(*key_chunk)
-        .agg(F.count("*").alias("copies"), F.max("reporting_date").alias("newest"))
-        .select(
-            *key_chunk,
-            F.sum("copies").over(all_chunks).alias("report_count"),
-            F.max("newest").over(earlier_chunks).alias("newest_before_chunk"),
-        )
-        .where("report_count > 1")
-        .drop("report_count")
+        .agg(F.max("reporting_date").alias("newest"))
+        .select(*key_chunk, F.max("newest").over(earlier_chunks).alias("newest_before_chunk"))
     )
     lines = Window.partitionBy(*key_chunk).orderBy("line_no")
     newest_so_far = F.greatest(F.max("reporting_date").over(lines), "newest_before_chunk")
     summary = (
-        reports.join(resubmitted, key_chunk)
+        reports.join(carried, key_chunk)
         .withColumn("late", F.col("reporting_date") < newest_so_far)
         .groupBy(*REPORT_KEY)
         .agg(
@@ -117,10 +105,19 @@ def report_revisions(feed: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) ->
             F.min_by("verified_tonnes", "line_no").alias("first_tonnes"),
             F.max_by("verified_tonnes", report_precedence()).alias("final_tonnes"),
         )
+        .where("report_count > 1")
     )
     return summary.withColumn("revision_tonnes", F.expr("final_tonnes - first_tonnes"))
 
 
+def _possibly_resubmitted(feed: DataFrame) -> DataFrame:
+    """The loadable rows whose key is in the feed more than once. The rest are not even parsed."""
+    keyed = feed.withColumn("year", to_year("year"))
+    repeated = materialize(keyed.groupBy(*REPORT_KEY).count().where("count > 1"))
+    reports = EMISSION_CONTRACT.loadable(keyed.join(repeated, REPORT_KEY, "left_semi"))
+    return materialize(reports.select(*EMISSION_CONTRACT.types, "line_no"))
+
+
 def _side_by_side(stored: DataFrame, delivered: DataFrame, values: list[str]) -> DataFrame:
     old = stored.select(*REPORT_KEY, F.struct(*values).alias("old"))
     new = delivered.select(*REPORT_KEY, F.struct(*values).alias("new"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fluebook.operators.dedupe import keep_latest_report
 from fluebook.operators.parsing import computed_once
 from fluebook.operators.validation import EMISSION_CONTRACT
+from fluebook.sources.scratch import materialize
 from fluebook.tables import EMISSIONS, REPORT_KEY
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -65,8 +66,10 @@ def recoverable_reports(rejected_rows: DataFrame, emissions: DataFrame) -> DataF
     # Parsing a payload costs far more than moving it, and payloads compress into very few splits.
     entries = of_emissions.select("id", "payload").hint("rebalance", "id")
     columns = list(EMISSION_CONTRACT.types)
-    sound = keep_latest_report(EMISSION_CONTRACT.loadable(payload_cells(entries, columns)))
-    stored = emissions.selectExpr(*REPORT_KEY, "true AS stored")
+    loadable = EMISSION_CONTRACT.loadable(payload_cells(entries, columns))
+    sound = materialize(keep_latest_report(loadable))
+    # Cutting the emissions down first spares them a shuffle, as long as few reports are recovered.
+    stored = emissions.join(sound, REPORT_KEY, "left_semi").selectExpr(*REPORT_KEY, "true stored")
     return sound.join(stored, REPORT_KEY, "left").selectExpr(
         *columns, "line_no AS reject_id", "stored IS NOT NULL AS already_stored"
     )

@@ -2,11 +2,12 @@
 
 Spark's CSV source binds columns by position and takes their names from one file only. Deliveries
 reorder their columns, so the records are read without a header and each file's own first record
-then tells where its cells are.
+then tells where its cells are. What is collected here is a line per file, like the file listing.
 """
 
 import logging
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 
 from fluebook.errors import MissingColumns
 from fluebook.functions.cells import to_text
+from fluebook.functions.csv_text import ends_inside_quotes
 from fluebook.functions.text import quoted
+from fluebook.operators.combining import stack
 from fluebook.sources.scratch import materialize
 from fluebook.tables import source_table
 
@@ -29,30 +32,31 @@ LINES_PER_FILE = 10**12
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
+    # Left to guess the line end, the parser misreads files that mix LF and CRLF and rewrites line
+    # breaks inside quotes. So lines end at LF, and a record's last field sheds its CR afterwards.
+    "lineSep": "\n",
     # A token that no file holds: a quoted empty field stays text, and only a bare one is null.
-    "nullValue": "\ufffenull\ufffe",
+    "nullValue": "\N{NULL}null\N{NULL}",
 }
 _USUAL_WIDTH = 16
+_SPLIT = ["path", "split_start"]
+# Up to this many input splits are broadcast, which spares all records a shuffle.
+_MAX_BROADCAST_SPLITS = 1_000_000
 
 
-def read_csv(
-    spark: SparkSession, path: str, required: Sequence[str], multiline: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
     """The records of a file, folder or glob as text columns, plus ``line_no`` and ``source_file``.
 
     ``line_no`` counts a file's records from 1, and starts ``LINES_PER_FILE`` higher with each next
     file in the order of their paths. Files that bring either column themselves keep it. A file
     without a ``required`` column raises ``MissingColumns``.
 
-    A file whose quoted fields may hold line breaks has to be read by one task. Switch
-    ``multiline`` off for feeds without them, and Spark splits large files.
+    A large file is split over tasks, unless it has a line break inside quotes.
     """
-    records, headers = _records_and_headers(spark, path, multiline)
-    if not headers:
-        raise MissingColumns(f"{path} holds no file with a header")
+    records, splits, headers = _load(spark, path)
     for file, header in headers.items():
         if absent := [name for name in required if name not in header]:
-            raise MissingColumns(f"{file} lacks {', '.join(absent)}")
+            raise MissingColumns(f"{unquote(file)} lacks {', '.join(absent)}")
 
     names = _column_names(required, set(headers.values()))
     columns = {name: f"get(cells, places[{number}])" for number, name in enumerate(names)}
@@ -60,79 +64,79 @@ def read_csv(
         if not all(name in header for header in headers.values()):
             columns[name] = own
     line_no, source_file = columns.pop("line_no"), columns.pop("source_file")
-    return (
-        records.where("record_no > 0")
-        .join(_describe_files(spark, headers, names), "path")
-        .selectExpr(
-            f"bigint({line_no}) AS line_no",
-            *(f"{cell} AS {quoted(name)}" for name, cell in columns.items()),
-            f"{source_file} AS source_file",
-        )
+    numbered = _numbered(records, splits.join(_describe_files(spark, headers, names), "path"))
+    return numbered.where("record_no > 0").selectExpr(
+        f"bigint({line_no}) AS line_no",
+        *(f"{cell} AS {quoted(name)}" for name, cell in columns.items()),
+        f"{source_file} AS source_file",
     )
 
 
-def read_feed(spark: SparkSession, name: str, path: str, multiline: bool = True) -> DataFrame:
+def read_feed(spark: SparkSession, name: str, path: str) -> DataFrame:
     """The files of the source table called ``name`` as a feed, every cell as it was delivered."""
-    return read_csv(spark, path, list(source_table(name).without_lineage().columns), multiline)
+    return read_csv(spark, path, list(source_table(name).without_lineage().columns))
 
 
-def scan_folder(spark: SparkSession, name: str, path: str, multiline: bool = True) -> DataFrame:
+def scan_folder(spark: SparkSession, name: str, path: str) -> DataFrame:
     """``read_feed`` cut down to the table's own columns, with missing tokens as null."""
     columns = source_table(name).without_lineage().columns
     cells = (to_text(column).alias(column) for column in columns)
-    return read_feed(spark, name, path, multiline).select("line_no", *cells, "source_file")
+    return read_feed(spark, name, path).select("line_no", *cells, "source_file")
 
 
 def read_feed_with_fallback(
-    spark: SparkSession,
-    name: str,
-    local: str,
-    live: str | None = None,
-    local_only: bool = True,
-    multiline: bool = True,
+    spark: SparkSession, name: str, local: str, live: str | None = None, local_only: bool = True
 ) -> DataFrame:
     """Read the ``local`` copy; with ``local_only`` off, only if ``live`` is absent or fails."""
     if live and not local_only:
         try:
-            return read_feed(spark, name, live, multiline)
+            return read_feed(spark, name, live)
         except (MissingColumns, PySparkException, Py4JJavaError) as error:
             logger.warning("live source of %s failed, reading %s instead: %s", name, local, error)
-    return read_feed(spark, name, local, multiline)
+    return read_feed(spark, name, local)
 
 
-def _records_and_headers(
-    spark: SparkSession, path: str, multiline: bool
-) -> tuple[DataFrame, dict[str, Header]]:
-    """The numbered records, and each file's header: no more than the file listing already holds."""
+def _load(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, dict[str, Header]]:
+    """Parse the files into scratch space; returns their records, splits and headers."""
+    groups = _files_by_line_breaks(spark, path)
+    if not groups:
+        raise MissingColumns(f"{path} holds no file with a header")
     width = _USUAL_WIDTH
     while True:
-        records = _numbered(materialize(_records(spark, path, width, multiline)))
-        layouts = records.where("record_no = 0").groupBy("cells").agg(F.collect_list("path"))
+        records = materialize(
+            stack(_records(spark, files, width, multiline) for multiline, files in groups.items())
+        )
+        splits = materialize(_describe_splits(records))
+        first_records = _numbered(records, splits).where("record_no = 0")
         headers = {}
-        for header, files in layouts.collect():
+        for header, files in first_records.groupBy("cells").agg(F.collect_list("path")).collect():
             headers |= dict.fromkeys(files, tuple(header))
         if all(header[-1] is None for header in headers.values()):
-            return records, headers
+            return records, splits, headers
         width *= 4
 
 
-def _records(spark: SparkSession, path: str, width: int, multiline: bool) -> DataFrame:
+def _files_by_line_breaks(spark: SparkSession, path: str) -> dict[bool, list[str]]:
+    """The files that are not blank, by whether a quoted field of theirs runs over a line end."""
+    lines = spark.read.text(path, lineSep="\n").where(F.col("value").rlike(r"[^\x00-\x20]"))
+    files = lines.groupBy(F.col("_metadata.file_path").alias("path")).agg(
+        F.bool_or(ends_inside_quotes(F.col("value"))).alias("multiline")
+    )
+    return dict(files.groupBy("multiline").agg(F.collect_list("path")).collect())
+
+
+def _records(spark: SparkSession, files: list[str], width: int, multiline: bool) -> DataFrame:
     """Every record as an array of ``width`` cells, with its file, split and order in the split."""
     names = [f"c{number}" for number in range(width)]
-    reader = spark.read.schema(", ".join(f"{name} string" for name in names)).options(**_DIALECT)
-    if multiline:
-        # Left to guess the line end, the parser misreads files that mix LF and CRLF and rewrites
-        # line breaks inside quotes. So lines end at LF, and a last field sheds its CR here.
-        rows = reader.options(multiLine=True, lineSep="\n").csv(path)
-        cells = [
-            rf"if({after} IS NULL AND endswith({name}, '\r'), "
-            rf"nullif(left({name}, length({name}) - 1), ''), {name})"
-            for name, after in zip(names, [*names[1:], "NULL"], strict=True)
-        ]
-        rows = rows.where(r"NOT (c0 <=> '\r' AND c1 IS NULL)")
-    else:
-        rows, cells = reader.csv(path), names
-    return rows.selectExpr(
+    cells = [
+        rf"if({after} IS NULL AND endswith({name}, '\r'), "
+        rf"if({name} = '\r', NULL, left({name}, length({name}) - 1)), {name})"
+        for name, after in zip(names, [*names[1:], "NULL"], strict=True)
+    ]
+    exact_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file)) for file in files]
+    reader = spark.read.schema(", ".join(f"{name} string" for name in names))
+    rows = reader.options(**_DIALECT, multiLine=multiline).csv(exact_paths)
+    return rows.where(r"NOT (c0 <=> '\r' AND c1 IS NULL)").selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS sequence",
@@ -140,17 +144,21 @@ def _records(spark: SparkSession, path: str, width: int, multiline: bool) -> Dat
     )
 
 
-def _numbered(records: DataFrame) -> DataFrame:
-    """Add ``record_no``, 0 for a header, by adding up the sizes of a file's earlier splits."""
-    split = ["path", "split_start"]
+def _describe_splits(records: DataFrame) -> DataFrame:
+    """Per split, the ``shift`` from its sequence numbers to record numbers within its file."""
     so_far = F.sum("size").over(Window.partitionBy("path").orderBy("split_start"))
-    splits = (
-        records.groupBy(*split)
+    return (
+        records.groupBy(*_SPLIT)
         .agg(F.count("*").alias("size"), F.max("sequence").alias("last"))
-        .select(*split, (so_far - 1 - F.col("last")).alias("shift"))
+        .select(*_SPLIT, (so_far - 1 - F.col("last")).alias("shift"))
     )
-    shifted = records.join(materialize(splits), split)
-    return shifted.selectExpr("path", "sequence + shift AS record_no", "cells")
+
+
+def _numbered(records: DataFrame, splits: DataFrame) -> DataFrame:
+    """The records with all that is known of their splits, and ``record_no``: 0 for a header."""
+    if splits.count() <= _MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    return records.join(splits, _SPLIT).withColumn("record_no", F.expr("sequence + shift"))
 
 
 def _column_names(required: Sequence[str], headers: set[Header]) -> list[str]:
@@ -161,7 +169,9 @@ def _column_names(required: Sequence[str], headers: set[Header]) -> list[str]:
     return list(names.values())
 
 
-def _describe_files(spark: SparkSession, headers: dict[str, Header], names: list[str]) -> DataFrame:
+def _describe_files(
+    spark: SparkSession, headers: Mapping[str, Header], names: Sequence[str]
+) -> DataFrame:
     """A row per file, with the ``places`` of the named columns in it; -1 where it has none."""
     files = [
         {

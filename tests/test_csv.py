@@ -114,7 +114,8 @@ def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
     pick, expected = Random(3), []
     (tmp_path / "empty.csv").touch()
     for number in range(30):
-        name, text = f"plants {number:02d}+ü.csv", csv_file(pick, "installations", complete=True)
+        name = f"plants [{number:02d}]+ü%.csv"
+        text = csv_file(pick, "installations", complete=True)
         (tmp_path / name).write_bytes(text.encode())
         header, records = parse(text)
         for line_no, record in enumerate(records, number * csv_files.LINES_PER_FILE + 1):
@@ -126,13 +127,14 @@ def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
 
 def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path):
     for name in "ab":
-        (tmp_path / name).write_text(HEADER + "".join(f"{name},{n},1,1\r\n" for n in range(500)))
+        (tmp_path / name).write_text(HEADER + "".join(f'"{name}",{n},1,1\r\n' for n in range(500)))
     splitting = spark.newSession()
     splitting.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    read = csv_files.read_feed(splitting, "allowances", str(tmp_path), multiline=False)
+    read = csv_files.read_feed(splitting, "allowances", str(tmp_path))
     first_lines = {"a": 1, "b": csv_files.LINES_PER_FILE + 1}
     expected = [(first + n, of, str(n)) for of, first in first_lines.items() for n in range(500)]
     assert rows_of(read, "line_no", "installation_id", "year") == expected
+    assert len(read.inputFiles()) > 10, "each split should have been parsed by a task of its own"
 
 
 def test_wide_files_and_their_own_line_numbers_are_kept(spark, tmp_path):
@@ -159,7 +161,7 @@ def test_a_file_without_a_required_column_is_named(spark, tmp_path):
     ],
 )
 def test_falling_back_on_the_local_file(spark, tmp_path, caplog, live, switch, read, warned):
-    for name, text in {"live": HEADER + "1\n", "local": HEADER + "2\n", "empty": ""}.items():
+    for name, text in {"live": HEADER + "1\n", "local": HEADER + "2\n", "empty": " \n"}.items():
         (tmp_path / name).write_text(text)
     paths = str(tmp_path / "local"), str(tmp_path / live)
     with caplog.at_level(logging.WARNING):
