@@ -21,7 +21,7 @@ from fluebook.sources.dataset import Dataset
 from fluebook.sources.jdbc import Database
 from fluebook.sources.warehouse import Warehouse
 from fluebook.streaming import change_log, register, reports
-from fluebook.streaming.rejects import monitor_rejects
+from fluebook.streaming.rejects import WEEKLY_REJECTS, monitor_rejects
 from fluebook.streaming.runner import UNTIL_CAUGHT_UP
 from fluebook.tables import (
     COUNTRY_CODES,
@@ -44,6 +44,13 @@ _STREAMS = {
     "lag": (change_log.monitor_lag, ["emission_changes"]),
     "sessions": (change_log.track_sessions, ["emission_changes"]),
 }
+_STREAMED_MARTS = (
+    reports.SHORTFALLS,
+    register.REGISTER_CHANGES,
+    WEEKLY_REJECTS,
+    change_log.CHANGE_LAG,
+    change_log.CORRECTION_SESSIONS,
+)
 _TABLES = {table.name: table for table in WAREHOUSE_TABLES}
 
 
@@ -52,8 +59,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fluebook").setLevel(logging.INFO)
+    if spark is None:
+        spark = build_session(settings={"spark.ui.showConsoleProgress": "false"})
+        spark.sparkContext.setLogLevel(options.spark_log_level)
     try:
-        options.command(spark or build_session(), options)
+        options.command(spark, options)
     except DataQualityError as error:
         logger.error("%s", error)
         return 1
@@ -101,8 +111,7 @@ def _outlook(spark: SparkSession, options: argparse.Namespace) -> None:
 def _test(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the data tests as a gate, or list the offenders of one."""
     warehouse = _warehouse(spark, options)
-    relations = {name: spark.table(full) for name, full in build.publish_names(warehouse).items()}
-    relations |= {table.name: warehouse.read(table) for table in MARTS}
+    relations = build.model_inputs(warehouse) | {mart.name: warehouse.read(mart) for mart in MARTS}
     tests = {test.label: test for test in data_tests.warehouse_tests(in_utc(options.run_at).date())}
     if options.offenders is None:
         data_tests.require_passed(data_tests.run_tests(list(tests.values()), relations))
@@ -130,6 +139,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer a SQL statement over raw.*, staging.* and mart.*."""
     warehouse = _warehouse(spark, options)
     build.publish_names(warehouse)
+    warehouse.expose(*_STREAMED_MARTS)
     _show(warehouse.catalog.query(options.statement, options.parameters), options)
 
 
@@ -221,6 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     strict.add_argument("--strict", action="store_true", help="fail on any bad row or failed test")
 
     parser = argparse.ArgumentParser(prog="fluebook", description=__doc__)
+    parser.add_argument("--spark-log-level", choices=["ERROR", "WARN", "INFO"], default="ERROR")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:

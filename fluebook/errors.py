@@ -1,4 +1,8 @@
-"""The errors raised when data is not fit to be loaded or published."""
+"""The errors that keep a job from loading or publishing."""
+
+
+class ConflictingWrite(Exception):
+    """Another job changed the same rows first. Nothing was published; run the job again."""
 
 
 class DataQualityError(Exception):

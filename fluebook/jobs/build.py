@@ -28,31 +28,39 @@ from fluebook.tables import (
 def publish_names(warehouse: Warehouse) -> dict[str, str]:
     """Put the published tables and the staging views into the catalog, for SQL to use.
 
-    A raw table that the warehouse lacks must have been bound to outside files beforehand. Returns
-    the full catalog name of each raw table and view.
+    A raw table may also have been bound to outside files; views over an absent one are left out.
+    Returns the full catalog name of each raw table and view.
     """
     catalog = warehouse.catalog
     warehouse.expose(*WAREHOUSE_TABLES)
-    names = {table.name: catalog.name_of(table) for table in MODEL_INPUTS}
+    names = {table.name: catalog.name_of(table) for table in MODEL_INPUTS if catalog.knows(table)}
     for name, statement in staging.MODELS.items():
-        names[name] = catalog.bind_view("staging", name, statement.format(**names))
+        if staging.inputs_of(name) <= names.keys():
+            names[name] = catalog.bind_view("staging", name, statement.format(**names))
     return names
 
 
+def model_inputs(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The raw tables and the staging views, read through their published names."""
+    names = publish_names(warehouse)
+    if absent := [table.name for table in MODEL_INPUTS if table.name not in names]:
+        raise LookupError(f"{warehouse.folder.path} has no {', '.join(absent)}; load them first")
+    return {name: warehouse.spark.table(full_name) for name, full_name in names.items()}
+
+
 def build_models(warehouse: Warehouse, run_at: datetime, strict: bool = False) -> DataFrame:
     """Rebuild the four marts, extend the history, run the data tests and return their results.
 
     The marts are tested before anyone sees them, and published together. With ``strict`` a failed
     test raises ``DataTestsFailed``; then only the results are stored and the old marts stay.
     """
-    spark = warehouse.spark
-    relations = {name: spark.table(full) for name, full in publish_names(warehouse).items()}
+    relations = model_inputs(warehouse)
     tests = warehouse_tests(in_utc(run_at).date())
     input_tests = [test for test in tests if test.relation in relations]
     mart_tests = [test for test in tests if test.relation not in relations]
 
     drafts, history, input_results = in_parallel(
-        spark,
+        warehouse.spark,
         lambda: _stage_marts(warehouse, relations),
         lambda: stage_history(warehouse, as_extract(relations["installations"], run_at)),
         lambda: materialize(run_tests(input_tests, relations)),

@@ -46,11 +46,15 @@ MODELS = {
 }
 
 
+def inputs_of(name: str) -> set[str]:
+    """The raw tables and models that the model called ``name`` reads directly."""
+    return {field for _, field, _, _ in Formatter().parse(MODELS[name]) if field}
+
+
 def staged(name: str, raw: Mapping[str, DataFrame]) -> DataFrame:
     """The model called ``name``. Of the raw tables it asks only for those that it needs."""
     if name not in MODELS:
         return raw[name]
-    needed = {field for _, field, _, _ in Formatter().parse(MODELS[name]) if field}
-    inputs = {field: staged(field, raw) for field in needed}
+    inputs = {field: staged(field, raw) for field in inputs_of(name)}
     spark = next(iter(inputs.values())).sparkSession
     return spark.sql(MODELS[name], **inputs)

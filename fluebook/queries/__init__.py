@@ -8,3 +8,4 @@ folder is never changed. All use the same fixed clock, which makes their results
 from datetime import UTC, datetime
 
 RUN_AT = datetime(2025, 4, 14, 6, tzinfo=UTC)
+RUN_DAY = RUN_AT.date()

@@ -1,5 +1,7 @@
 """The model layers over the stored tables: staging, marts, their tests and their audits."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from fluebook.jobs.build import build_models
 from fluebook.jobs.changes import IncrementalMart
 from fluebook.operators.combining import stack
 from fluebook.plans import audits, data_tests, marts, staging
-from fluebook.queries import RUN_AT
+from fluebook.queries import RUN_AT, RUN_DAY
 from fluebook.sources.dataset import Dataset
 from fluebook.sources.scratch import materialize
 from fluebook.sources.warehouse import Warehouse
@@ -119,16 +121,16 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_test_suite(spark: SparkSession, data_dir: str, as_of: date = RUN_DAY) -> DataFrame:
     """The outcome of each of the 36 data tests."""
-    tests = data_tests.warehouse_tests(RUN_AT.date())
+    tests = data_tests.warehouse_tests(as_of)
     return data_tests.run_tests(tests, _relations(Dataset(spark, data_dir)))
 
 
-def data_test_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_test_offenders(spark: SparkSession, data_dir: str, as_of: date = RUN_DAY) -> DataFrame:
     """Every row or value that fails one of the tests on the staging views."""
     data = Dataset(spark, data_dir)
-    tests = [t for t in data_tests.warehouse_tests(RUN_AT.date()) if t.relation in staging.MODELS]
+    tests = [t for t in data_tests.warehouse_tests(as_of) if t.relation in staging.MODELS]
     views = {name: staging.staged(name, data) for name in {test.relation for test in tests}}
     return data_tests.list_offenders(tests, views)
 
@@ -140,16 +142,18 @@ def orphan_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_tests.orphans(reports, data["installations"])
 
 
-def emission_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def emission_range_violations(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DAY
+) -> DataFrame:
     """The emission rows with implausible tonnes or years, once per failed test."""
     emissions = Dataset(spark, data_dir)["emissions"]
-    return data_tests.emission_range_violations(emissions, RUN_AT.date())
+    return data_tests.emission_range_violations(emissions, as_of)
 
 
-def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = RUN_AT) -> DataFrame:
     """How stale each raw table is."""
     data = Dataset(spark, data_dir)
-    return audits.source_freshness({name: data[name] for name in SOURCE_TABLES}, RUN_AT)
+    return audits.source_freshness({name: data[name] for name in SOURCE_TABLES}, as_of)
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

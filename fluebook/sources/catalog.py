@@ -47,15 +47,17 @@ class Catalog:
         catalog, last = self._spark.catalog, self.namespace(LAYERS[-1])
         return catalog.databaseExists(last) and catalog.getDatabase(last).description == self._root
 
+    def knows(self, table: Table) -> bool:
+        return self._spark.catalog.tableExists(self.name_of(table))
+
     def bind_table(self, table: Table, base: str, folders: Sequence[str] = ()) -> None:
         """Point the table's name at ``folders`` below ``base``, or at ``base`` itself."""
-        name, base = self.name_of(table), Folder(self._spark, base).path
-        selection = "{" + ",".join(folders) + "}" if len(folders) > 1 else "".join(folders)
-        location = literal(f"{base}/{selection}".rstrip("/"))
-        if self._spark.catalog.tableExists(name):
+        name, home = self.name_of(table), Folder(self._spark, base)
+        location = literal(_location(home, folders))
+        if self.knows(table):
             self._spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
             return
-        options = read_options(table, base) if folders else {}
+        options = read_options(table, home.path) if folders else {}
         listed = ", ".join(f"{option} {literal(value)}" for option, value in options.items())
         clause = f"OPTIONS ({listed})" if listed else ""
         self._spark.sql(
@@ -78,3 +80,13 @@ def read_options(table: Table, base: str) -> dict[str, str]:
     if table.partition_column is None:
         return {}
     return {"basePath": base, "ignoreInvalidPartitionPaths": "true"}
+
+
+def _location(home: Folder, folders: Sequence[str]) -> str:
+    """A plain folder if the table consists of exactly one write, and otherwise a glob."""
+    if not folders:
+        return home.path
+    write_id = folders[0].partition("/")[0]
+    whole_write = {f"{write_id}/{part}" for part in home.names(f"{write_id}/*=*")} or {write_id}
+    selection = write_id if whole_write == set(folders) else "{" + ",".join(folders) + "}"
+    return f"{home.path}/{selection}"

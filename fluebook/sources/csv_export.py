@@ -7,6 +7,7 @@ the newest complete one, so a rerun replaces it in one step and a failed run cha
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fluebook.sources.csv_files import DIALECT
 from fluebook.sources.files import Folder
 from fluebook.sources.warehouse import clustered_by
 
@@ -20,14 +21,6 @@ COLUMNS = {
     "verified_tonnes": "double",
     "reporting_date": "date",
 }
-_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
 _PREFIX = "export-"
 
 
@@ -37,14 +30,15 @@ def export_by_country(emissions: DataFrame, installations: DataFrame, target: st
     number = int((folder.last_name(f"{_PREFIX}[0-9]*") or "0").removeprefix(_PREFIX)) + 1
     path = f"{folder.path}/{_PREFIX}{number:06d}"
 
-    # Any code but capital letters is spelt in hex, so that "de" and "DE" stay apart even on
+    # The folder of an irregular code is named by its hash, so that "de" and "DE" stay apart even on
     # storage that ignores case.
     code = F.col("country_code")
-    country = F.when(code.rlike(r"\A[A-Z]+\z"), code).otherwise(F.concat(F.lit("0x"), F.hex(code)))
+    irregular = F.concat(F.lit("other-"), F.md5(code))
+    country = F.when(code.rlike(r"\A[A-Z]{2}\z"), code).otherwise(irregular)
     register = installations.withColumns({"installation_name": F.col("name"), "country": country})
     rows = emissions.join(register, "installation_id").select(*COLUMNS, "country")
     writer = clustered_by(rows, "country").write.partitionBy("country")
-    writer.options(**_DIALECT, quoteAll=True).csv(path)
+    writer.options(**DIALECT).csv(path, header=True, quoteAll=True)
     return path
 
 
@@ -60,6 +54,6 @@ def current_export(spark: SparkSession, target: str) -> str:
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The typed rows of an export, or of one country's folder in it."""
     schema = ", ".join(f"{name} {kind}" for name, kind in COLUMNS.items())
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    reader = spark.read.schema(schema).options(**DIALECT, recursiveFileLookup=True)
     # No text column is ever null, so an empty field there was empty text.
-    return reader.option("recursiveFileLookup", True).csv(path).fillna("")
+    return reader.csv(path, header=True, multiLine=True, mode="FAILFAST").fillna("")

@@ -29,15 +29,20 @@ logger = logging.getLogger(__name__)
 Header = tuple[str | None, ...]
 
 LINES_PER_FILE = 10**12
-_DIALECT = {
+# The options under which Spark reads and writes standard CSV without altering any value.
+DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
+    # By default this is the NUL character, which the parser then drops from values with quotes.
+    "charToEscapeQuoteEscaping": '"',
     # Left to guess the line end, the parser misreads files that mix LF and CRLF and rewrites line
     # breaks inside quotes. So lines end at LF, and a record's last field sheds its CR afterwards.
     "lineSep": "\n",
-    # A token that no file holds: a quoted empty field stays text, and only a bare one is null.
-    "nullValue": "\N{NULL}null\N{NULL}",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
 }
+# A null token that no file holds: a quoted empty field stays text, and only a bare one is null.
+_NO_NULL_TOKEN = "\0null\0"
 _USUAL_WIDTH = 16
 _SPLIT = ["path", "split_start"]
 # Up to this many input splits are broadcast, which spares all records a shuffle.
@@ -135,7 +140,7 @@ def _records(spark: SparkSession, files: list[str], width: int, multiline: bool)
     ]
     exact_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file)) for file in files]
     reader = spark.read.schema(", ".join(f"{name} string" for name in names))
-    rows = reader.options(**_DIALECT, multiLine=multiline).csv(exact_paths)
+    rows = reader.options(**DIALECT).csv(exact_paths, multiLine=multiline, nullValue=_NO_NULL_TOKEN)
     return rows.where(r"NOT (c0 <=> '\r' AND c1 IS NULL)").selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",

@@ -19,6 +19,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fluebook.errors import ConflictingWrite
 from fluebook.sources.catalog import LAYERS, Catalog, read_options
 from fluebook.sources.files import Folder
 from fluebook.sources.scratch import scratch_folder
@@ -32,13 +33,15 @@ class Draft:
     """Rows that are written but not yet published; ``rows`` reads them back.
 
     ``replaces`` holds the partitions whose stored rows give way: none for an append, and ``None``
-    for the whole table. ``marks`` are progress notes that are published with the draft.
+    for the whole table. ``supersedes`` are the folders that held those rows when the write began.
+    ``marks`` are progress notes that are published with the draft.
     """
 
     table: Table
     folders: tuple[str, ...]
-    replaces: frozenset[int] | None
     rows: DataFrame
+    replaces: Collection[int] | None
+    supersedes: Sequence[str]
     marks: Mapping[str, Any] = field(default_factory=dict)
 
     @property
@@ -47,16 +50,14 @@ class Draft:
 
     def applied_to(self, stored: Sequence[str]) -> list[str]:
         """The table's folders once this draft is published."""
-        if self.replaces is None:
-            return list(self.folders)
-        kept = [folder for folder in stored if _partition_of(folder) not in self.replaces]
-        folders = [*kept, *self.folders]
+        gone = _within(stored, self.replaces)
+        folders = [*(folder for folder in stored if folder not in gone), *self.folders]
         # A partitioned write without rows leaves a bare folder, needed only while it stands alone.
         return [folder for folder in folders if _partition_of(folder) is not None] or folders
 
 
 class Warehouse:
-    """The tables under one root folder. Each table must have one writing job at a time."""
+    """The tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str, namespace_prefix: str = "") -> None:
         self.spark = spark
@@ -75,10 +76,7 @@ class Warehouse:
 
         A table that was never published is empty.
         """
-        folders = self._folders(table)
-        if partitions is not None:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        return self._scan(table, folders)
+        return self._scan(table, _within(self._folders(table), partitions))
 
     def read_with_partitions(self, table: Table) -> tuple[DataFrame, list[int]]:
         """``read`` and ``partitions`` of one and the same publication."""
@@ -105,33 +103,28 @@ class Warehouse:
         self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None
     ) -> Draft:
         """Write rows that are to replace the table, or only the given partitions of it."""
-        write_id = uuid4().hex
+        write_id, superseded = uuid4().hex, _within(self._folders(table), partitions)
         column = table.partition_column
         rows = table.conform(rows)
         writer = clustered_by(rows, column).write.partitionBy(column) if column else rows.write
         writer.parquet(f"{self._base(table)}/{write_id}")
         parts = self.folder.names(f"{_home(table)}/{write_id}/{column}=*") if column else []
         folders = tuple(f"{write_id}/{part}" for part in parts) or (write_id,)
-        replaces = None if partitions is None else frozenset(partitions)
-        return Draft(table, folders, replaces, self._scan(table, folders))
+        return Draft(table, folders, self._scan(table, folders), partitions, superseded)
 
     def stage_append(self, table: Table, rows: DataFrame) -> Draft:
         """Write rows that are to be added to the table."""
         return self.stage(table, rows, partitions=())
 
     def publish(self, *drafts: Draft, marks: Mapping[str, Any] | None = None) -> None:
-        """Make the drafts, in order, and the progress ``marks`` visible in one step."""
+        """Make the drafts, in order, and the progress ``marks`` visible in one step.
+
+        Raises ``ConflictingWrite`` rather than replace rows that another job published meanwhile.
+        """
         with self._publishing:
             published = False
             while not published:
-                manifest = self._newest_manifest()
-                manifest["number"] += 1
-                manifest["marks"].update(marks or {})
-                tables = manifest["tables"]
-                for draft in drafts:
-                    home = _home(draft.table)
-                    tables[home] = draft.applied_to(tables.get(home, []))
-                    manifest["marks"].update(draft.marks)
+                manifest = _next_manifest(self._newest_manifest(), drafts, marks or {})
                 name = _manifest_name(manifest["number"])
                 published = self.folder.create_text(name, json.dumps(manifest, indent=1))
             self._last_seen = manifest["number"]
@@ -206,6 +199,19 @@ def clustered_by(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column) if adaptive else rows
 
 
+def _next_manifest(
+    current: Mapping[str, Any], drafts: Sequence[Draft], marks: Mapping[str, Any]
+) -> dict[str, Any]:
+    tables, all_marks = dict(current["tables"]), {**current["marks"], **marks}
+    for draft in drafts:
+        home = _home(draft.table)
+        if _within(current["tables"].get(home, []), draft.replaces) != draft.supersedes:
+            raise ConflictingWrite(f"{draft.table.qualified_name} changed while it was rewritten")
+        tables[home] = draft.applied_to(tables.get(home, []))
+        all_marks.update(draft.marks)
+    return {"number": current["number"] + 1, "tables": tables, "marks": all_marks}
+
+
 def _manifest_name(number: int) -> str:
     return f"{_MANIFESTS}/{number:010d}.json"
 
@@ -219,5 +225,9 @@ def _partition_of(folder: str) -> int | None:
     return int(value) if separator else None
 
 
+def _within(folders: Sequence[str], partitions: Collection[int] | None) -> list[str]:
+    return [f for f in folders if partitions is None or _partition_of(f) in partitions]
+
+
 def _partitions_of(folders: Sequence[str]) -> list[int]:
     return sorted(value for value in map(_partition_of, folders) if value is not None)

@@ -15,8 +15,9 @@ from fluebook.queries import feeds
 from fluebook.sources import csv_archive, csv_export, csv_files
 from fluebook.sources.csv_archive import EXPECTED_COLUMNS
 from fluebook.sources.dataset import SCHEMAS, Dataset
+from fluebook.tables import EMISSIONS, INSTALLATIONS
 from tests.awkward import csv_file
-from tests.helpers import assert_same_table, failing, frame, rows_of
+from tests.helpers import assert_same_table, failing, frame, rows_of, stored
 
 HEADER = "installation_id,year,allocated_tonnes,surrendered_tonnes\n"
 all_tables = pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
@@ -182,6 +183,22 @@ def test_each_country_folder_holds_only_its_own_rows(spark, folders, tmp_path):
     assert all(len(found) == 1 for found in codes.values())
 
 
+def test_any_name_and_amount_survives_the_export(spark, tmp_path):
+    # The names are random strings of troublesome characters.
+    pick, letters = Random(1), '\0\ufeff\r\n",\\ \t#a\x85\u2028\U0001f3ed'
+    names = {str(n): "".join(pick.choices(letters, k=n % 6)) for n in range(2000)}
+    amounts = {key: pick.random() * 10.0 ** pick.randrange(-9, 25) for key in names}
+    register = [(key, name, "DE", "Power", None, None) for key, name in names.items()]
+    reports = [(key, 2020, "kiln", amount, None) for key, amount in amounts.items()]
+    inputs = stored(spark, EMISSIONS, reports), stored(spark, INSTALLATIONS, register)
+    path = csv_export.export_by_country(*inputs, str(tmp_path))
+    back = csv_export.read_export(spark, path)
+    found = rows_of(back, "installation_id", "installation_name", "verified_tonnes")
+    assert found == sorted((key, names[key], amounts[key]) for key in names)
+    as_delivery = csv_files.read_csv(spark, f"{path}/country=DE", [])
+    assert dict(rows_of(as_delivery, "installation_id", "installation_name")) == names
+
+
 def test_a_rerun_replaces_the_export_and_a_failed_one_does_not(spark, folders, tmp_path):
     data, target = Dataset(spark, folders["awkward"]), str(tmp_path)
     emissions, register = data["emissions"], data["installations"]

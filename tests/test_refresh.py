@@ -11,7 +11,6 @@ from fluebook.plans.outlook import Outlook
 from fluebook.sources.dataset import Dataset
 from fluebook.sources.jdbc import Database
 from fluebook.sources.warehouse import Warehouse
-from fluebook.streaming.rejects import WEEKLY_REJECTS
 from tests.helpers import EARLIER, NOW, assert_same_table, failing, feed, frame, rows_of
 
 YEARS = range(2015, 2020)
@@ -75,10 +74,17 @@ def test_commands(spark, site, capsys, arguments, printed):
     assert printed in capsys.readouterr().out
 
 
-def test_the_commands_for_streams_databases_and_ready_made_runs(spark, site, folders, monkeypatch):
-    assert command(spark, site, "stream", "rejects", "--input", folders["awkward"]) == 0
-    assert not Warehouse(spark, str(site / "warehouse")).read(WEEKLY_REJECTS).isEmpty()
+def test_a_streamed_table_can_be_queried_without_any_raw_table(spark, folders, tmp_path, capsys):
+    prefix = "--namespace-prefix=streamed_"
+    assert command(spark, tmp_path, "stream", "rejects", "--input", folders["awkward"]) == 0
+    question = "SELECT sum(rejected_count) FROM streamed_mart.mart_weekly_rejects"
+    assert command(spark, tmp_path, "sql", prefix, question) == 0
+    assert " 160|" in capsys.readouterr().out
+    with pytest.raises(LookupError, match="load them first"):
+        command(spark, tmp_path, "build", prefix)
 
+
+def test_the_commands_for_databases_and_ready_made_runs(spark, site, folders, monkeypatch):
     database = Database.embedded(spark)
     monkeypatch.setenv("FLUEBOOK_JDBC_URL", database.url)
     assert command(spark, site, "push", "country_codes") == 0
@@ -124,8 +130,11 @@ def test_a_broken_refresh_is_finished_from_storage_alone(spark, warehouse, folde
     assert load_times == [{(NOW,)}, {(EARLIER,)}, {(EARLIER,)}]
 
     assert list(refresh.resume_refresh(warehouse, delivery)) == ["emissions", "allowances"]
-    for table in (*raw, tables.REJECTED_ROWS):
+    for table in raw:
         assert_same_table(warehouse.read(table), calm.read(table))
+    entries = warehouse.read(tables.REJECTED_ROWS)
+    assert_same_table(entries.drop("id"), calm.read(tables.REJECTED_ROWS).drop("id"))
+    assert len(set(rows_of(entries, "id"))) == entries.count()
     assert refresh.resume_refresh(warehouse, delivery) == {}
 
 

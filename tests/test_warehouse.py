@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from fluebook.errors import ConflictingWrite
 from fluebook.session import in_parallel
 from fluebook.sources import scratch
 from fluebook.sources.upserts import UpsertTable
@@ -86,6 +87,17 @@ def test_concurrent_publications_of_different_tables_all_count(spark, warehouse,
     assert all(reopened(warehouse).has(table) for table in tables)
 
 
+def test_a_rewrite_cannot_undo_what_was_published_while_it_ran(warehouse, rows):
+    warehouse.replace(BY_YEAR, rows((2019, 1), (2020, 1)))
+    stale, elsewhere = (warehouse.stage(BY_YEAR, rows((year, 2)), [year]) for year in (2019, 2020))
+    other_job = reopened(warehouse)
+    other_job.publish(other_job.stage_append(BY_YEAR, rows((2019, 3))))
+    with pytest.raises(ConflictingWrite, match="mart.by_year"):
+        warehouse.publish(elsewhere, stale)
+    warehouse.publish(elsewhere)
+    assert rows_of(other_job.read(BY_YEAR)) == [(2019, 1), (2019, 3), (2020, 2)]
+
+
 def test_a_published_manifest_is_never_overwritten(warehouse):
     assert warehouse.folder.create_text("note", "first")
     assert not warehouse.folder.create_text("note", "second")
