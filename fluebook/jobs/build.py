@@ -4,10 +4,12 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fluebook.functions.instants import in_utc, instant
 from fluebook.jobs.history import as_extract, stage_history
 from fluebook.jobs.load import stage_checked
+from fluebook.operators.combining import stack
 from fluebook.plans import marts, staging
 from fluebook.plans.data_tests import require_passed, run_tests, warehouse_tests
 from fluebook.plans.outlook import Outlook
@@ -19,6 +21,7 @@ from fluebook.tables import (
     COUNTRY_MART,
     DATA_TEST_RESULTS,
     FORECAST_MART,
+    INSTALLATION_HISTORY,
     MARTS,
     MODEL_INPUTS,
     WAREHOUSE_TABLES,
@@ -74,6 +77,21 @@ def build_models(warehouse: Warehouse, run_at: datetime, strict: bool = False) -
     return results
 
 
+def model_sizes(warehouse: Warehouse) -> DataFrame:
+    """The ``row_count`` of each relation that a build publishes, read through its catalog name."""
+    relations = [(name, "staging", "view") for name in staging.MODELS]
+    relations += [(table.name, table.layer, "table") for table in (INSTALLATION_HISTORY, *MARTS)]
+    return stack(
+        warehouse.spark.table(f"{warehouse.catalog.namespace(layer)}.{name}").agg(
+            F.lit(name).alias("relation"),
+            F.lit(layer).alias("layer"),
+            F.lit(kind).alias("kind"),
+            F.count("*").alias("row_count"),
+        )
+        for name, layer, kind in relations
+    )
+
+
 def publish_outlook(
     warehouse: Warehouse, run_at: datetime, outlook: Outlook = Outlook()
 ) -> dict[str, int]:

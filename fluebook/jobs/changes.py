@@ -70,6 +70,8 @@ class IncrementalMart:
     def of_countries(
         cls, warehouse: Warehouse, emissions: DataFrame, installations: DataFrame, lookup: DataFrame
     ) -> "IncrementalMart":
+        """The country mart, with names and populations from ``lookup``."""
+
         def countries(totals: DataFrame) -> DataFrame:
             return describe_countries(log.totals_as_mart(totals, "country_code"), lookup)
 
@@ -79,6 +81,8 @@ class IncrementalMart:
     def of_sectors(
         cls, warehouse: Warehouse, emissions: DataFrame, installations: DataFrame
     ) -> "IncrementalMart":
+        """The sector mart."""
+
         def sectors(totals: DataFrame) -> DataFrame:
             return log.totals_as_mart(totals, "sector", "country_code")
 

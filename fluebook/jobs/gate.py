@@ -22,12 +22,14 @@ class GateResult:
 
 
 def accepted_rows_table(name: str) -> Table:
+    """Where the gate publishes the accepted rows of the feed called ``name``."""
     contract = contract_for(name)
     columns = {"line_no": "bigint", **contract.validated_types, "source_file": "string"}
     return Table("staging", f"accepted_{name}", columns, ("line_no",), contract.table.nullable)
 
 
 def failure_counts_table(name: str) -> Table:
+    """Where the gate publishes that feed's failures per column and check."""
     columns = {"column_name": "string", "check_name": "string", "failures": "bigint"}
     return Table("staging", f"failed_checks_{name}", columns, ("column_name", "check_name"))
 

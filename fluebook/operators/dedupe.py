@@ -9,7 +9,7 @@ from fluebook.functions.text import quoted
 from fluebook.tables import REPORT_KEY
 
 # Where the rows of one key must meet, they meet in chunks of this many consecutive line numbers.
-LINES_PER_CHUNK = 1 << 19
+LINES_PER_CHUNK = 1 << 16
 
 
 def keep_greatest(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:

@@ -18,6 +18,7 @@ CRITICAL_SCORE = 4.0
 
 
 def in_year_order(key: Sequence[str], year: str = "year") -> WindowSpec:
+    """The window over one series."""
     return Window.partitionBy(*key).orderBy(year)
 
 

@@ -90,6 +90,7 @@ class FeedContract:
 
     @property
     def validated_types(self) -> Mapping[str, str]:
+        """``types`` as validation sees them."""
         return {**self.types, **dict.fromkeys(self.typed_on_load, "string")}
 
     def failures(self, feed: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from fluebook.plans.marts import with_register
 from fluebook.tables import INSTALLATION_YEAR, REPORT_KEY
 
 CELL = ["sector", "country_code", "year"]
-# Running totals are decimals, in which taking an amount out again leaves no trace: they do not
-# drift, and a total that should be zero is zero. An amount of 1e15 tonnes or more, which can only
-# be a misreport, does not fit and is carried apart until it is corrected.
+# Running totals are decimals of ten places, in which taking an amount out again leaves no trace:
+# they do not drift, and a total that should be zero is zero. An amount of 1e15 tonnes or more,
+# which can only be a misreport, does not fit and is carried apart until it is corrected.
 RUNNING_MEASURES = {
     "exact_tonnes": "decimal(38,10)",
     "oversized_tonnes": "double",

@@ -24,11 +24,13 @@ class Outlook:
     window: int = 3
 
     def forecast(self, totals: DataFrame) -> DataFrame:
+        """The next ``horizon`` years of each series along its least-squares line, with a band."""
         return trend.forecast(
             totals, [self.key], horizon=self.horizon, min_history=self.min_history
         )
 
     def anomalies(self, totals: DataFrame) -> DataFrame:
+        """The years whose change is an outlier against the changes just before."""
         return series.flag_anomalies(
             totals, [self.key], window=self.window, threshold=self.threshold
         )

@@ -82,14 +82,12 @@ def analyst_sql(
     years: tuple[int, int] = reports.DEFAULT_YEARS,
 ) -> DataFrame:
     """A sector's share of each country's emissions, asked in SQL of the published names."""
-    warehouse = Warehouse.temporary(spark)
     annual = models.annual_totals(Dataset(spark, data_dir))
-    warehouse.replace(SECTOR_MART, marts.sector_trends(annual))
-    warehouse.expose(SECTOR_MART)
-    catalog = warehouse.catalog
-    sectors = catalog.name_of(SECTOR_MART)
-    countries = catalog.bind_view(
-        "mart", "country_totals", COUNTRY_TOTALS_VIEW.format(sectors=sectors)
-    )
-    question = SECTOR_SHARE_QUESTION.format(sectors=sectors, countries=countries)
-    return catalog.query(question, [sector, *years])
+    with Warehouse.temporary_with_names(spark) as warehouse:
+        warehouse.replace(SECTOR_MART, marts.sector_trends(annual))
+        catalog = warehouse.catalog
+        sectors = catalog.name_of(SECTOR_MART)
+        view = COUNTRY_TOTALS_VIEW.format(sectors=sectors)
+        countries = catalog.bind_view("mart", "country_totals", view)
+        question = SECTOR_SHARE_QUESTION.format(sectors=sectors, countries=countries)
+        return catalog.query(question, [sector, *years])

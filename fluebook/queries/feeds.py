@@ -137,7 +137,9 @@ def frequent_reporters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned(data: Dataset, name: str) -> DataFrame:
-    return cleaning.clean_feed(name, data.feed(name).select("line_no", *contract_for(name).types))
+    feed = data.feed(name)
+    columns = [column for column in contract_for(name).types if column in feed.columns]
+    return cleaning.clean_feed(name, feed.select("line_no", *columns))
 
 
 def _numeric_columns(name: str) -> list[str]:

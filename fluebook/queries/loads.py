@@ -29,9 +29,9 @@ from fluebook.tables import (
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a whole warehouse from the delivery; returns the size and tonnes of its tables."""
-    warehouse = Warehouse.temporary(spark)
-    refresh.refresh(warehouse, Dataset(spark, data_dir).delivery(), RUN_AT)
-    return refresh.control_totals(warehouse)
+    with Warehouse.temporary_with_names(spark) as warehouse:
+        refresh.refresh(warehouse, Dataset(spark, data_dir).delivery(), RUN_AT)
+        return refresh.control_totals(warehouse)
 
 
 def load_installations(spark: SparkSession, data_dir: str) -> DataFrame:

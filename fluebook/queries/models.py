@@ -3,11 +3,9 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fluebook.jobs.build import build_models
+from fluebook.jobs import build
 from fluebook.jobs.changes import IncrementalMart
-from fluebook.operators.combining import stack
 from fluebook.plans import audits, data_tests, marts, staging
 from fluebook.queries import RUN_AT, RUN_DAY
 from fluebook.sources.dataset import Dataset
@@ -16,8 +14,6 @@ from fluebook.sources.warehouse import Warehouse
 from fluebook.tables import (
     COMPLIANCE_MART,
     COUNTRY_MART,
-    INSTALLATION_HISTORY,
-    MARTS,
     MODEL_INPUTS,
     REPORT_KEY,
     SECTOR_MART,
@@ -101,24 +97,12 @@ def incremental_country_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test all models over the stored tables; returns each relation's row count."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    catalog = warehouse.catalog
-    catalog.create_namespaces()
-    for table in MODEL_INPUTS:
-        catalog.bind_table(table, data.path(table.name))
-    build_models(warehouse, RUN_AT)
-
-    relations = [(name, "staging", "view") for name in staging.MODELS]
-    relations += [(table.name, table.layer, "table") for table in (INSTALLATION_HISTORY, *MARTS)]
-    return stack(
-        spark.table(f"{catalog.namespace(layer)}.{name}").agg(
-            F.lit(name).alias("relation"),
-            F.lit(layer).alias("layer"),
-            F.lit(kind).alias("kind"),
-            F.count("*").alias("row_count"),
-        )
-        for name, layer, kind in relations
-    )
+    data = Dataset(spark, data_dir)
+    with Warehouse.temporary_with_names(spark) as warehouse:
+        for table in MODEL_INPUTS:
+            warehouse.catalog.bind_table(table, data.path(table.name))
+        build.build_models(warehouse, RUN_AT)
+        return build.model_sizes(warehouse)
 
 
 def data_test_suite(spark: SparkSession, data_dir: str, as_of: date = RUN_DAY) -> DataFrame:

@@ -31,6 +31,7 @@ class Catalog:
         return f"{self.namespace(table.layer)}.{table.name}"
 
     def create_namespaces(self) -> None:
+        """Create the three namespaces, marked with the root of the warehouse that owns them."""
         if self.has_namespaces():
             return
         for layer in LAYERS:
@@ -53,16 +54,16 @@ class Catalog:
     def bind_table(self, table: Table, base: str, folders: Sequence[str] = ()) -> None:
         """Point the table's name at ``folders`` below ``base``, or at ``base`` itself."""
         name, home = self.name_of(table), Folder(self._spark, base)
-        location = literal(_location(home, folders))
-        if self.knows(table):
-            self._spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-            return
-        options = read_options(table, home.path) if folders else {}
-        listed = ", ".join(f"{option} {literal(value)}" for option, value in options.items())
-        clause = f"OPTIONS ({listed})" if listed else ""
-        self._spark.sql(
-            f"CREATE TABLE {name} ({table.ddl}) USING parquet {clause} LOCATION {location}"
-        )
+        if not self.knows(table):
+            options = read_options(table, home.path) if folders else {}
+            listed = ", ".join(f"{option} {literal(value)}" for option, value in options.items())
+            clause = f"OPTIONS ({listed})" if listed else ""
+            # A metastore makes a new table's folder, so the location must not be a glob yet.
+            first = literal("/".join([home.path, *(f.partition("/")[0] for f in folders[:1])]))
+            self._spark.sql(
+                f"CREATE TABLE {name} ({table.ddl}) USING parquet {clause} LOCATION {first}"
+            )
+        self._spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(_location(home, folders))}")
 
     def bind_view(self, layer: str, name: str, statement: str) -> str:
         """Define a view and return its full name."""

@@ -17,6 +17,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._storage.exists(self._locate(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or folder."""
+        return self._storage.getContentSummary(self._locate(name)).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The last path component of everything that matches a glob."""
         return [found.getPath().getName() for found in self._glob(pattern)]

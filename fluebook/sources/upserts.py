@@ -1,7 +1,7 @@
 """Tables that take frequent small upserts without being rewritten each time."""
 
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ class UpsertTable:
 
     ``combine`` reduces any rows to one per key, and must give the same result in whatever order
     and grouping it sees them. It is applied on reading where a partition consists of several
-    writes, and for good once a partition has more than ``max_writes``.
+    writes, and for good to the small writes of a partition that has reached ``max_writes``.
     """
 
     table: Table
@@ -31,17 +31,7 @@ class UpsertTable:
         crowded = [part for part in batch.partitions if writes[part] >= self.max_writes]
         if not crowded:
             return [batch]
-        compacted = self.combine(self.versions(warehouse, batch, crowded))
-        return [batch, warehouse.stage(self.table, compacted, crowded)]
-
-    def versions(
-        self, warehouse: Warehouse, batch: Draft, partitions: Collection[int] | None = None
-    ) -> DataFrame:
-        """The published rows and those of a staged batch, not yet combined."""
-        arrived = batch.rows
-        if partitions is not None:
-            arrived = arrived.where(F.col(self.table.partition_column).isin(*partitions))
-        return warehouse.read(self.table, partitions).unionByName(arrived)
+        return [batch, warehouse.stage_compaction(self.table, crowded, self.combine)]
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The published table, one row per key."""

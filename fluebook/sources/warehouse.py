@@ -11,8 +11,9 @@ all of those changes or none, and a job that dies earlier leaves only folders th
 """
 
 import json
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -26,14 +27,15 @@ from fluebook.sources.scratch import scratch_folder
 from fluebook.tables import Table
 
 _MANIFESTS = "_published"
+_ANY_WRITE_ID = "[0-9a-f]" * 32
 
 
 @dataclass(frozen=True)
 class Draft:
     """Rows that are written but not yet published; ``rows`` reads them back.
 
-    ``replaces`` holds the partitions whose stored rows give way: none for an append, and ``None``
-    for the whole table. ``supersedes`` are the folders that held those rows when the write began.
+    ``replaces`` holds the partitions that it replaces whole: none for an append, and ``None`` for
+    all. ``supersedes`` are the stored folders that give way, as of the start of the write.
     ``marks`` are progress notes that are published with the draft.
     """
 
@@ -48,10 +50,13 @@ class Draft:
     def partitions(self) -> list[int]:
         return _partitions_of(self.folders)
 
+    def conflicts_with(self, stored: Sequence[str]) -> bool:
+        """Whether the rows that this draft replaces are no longer those that it was made from."""
+        return not set(_within(stored, self.replaces)) <= set(self.supersedes) <= set(stored)
+
     def applied_to(self, stored: Sequence[str]) -> list[str]:
         """The table's folders once this draft is published."""
-        gone = _within(stored, self.replaces)
-        folders = [*(folder for folder in stored if folder not in gone), *self.folders]
+        folders = [*(folder for folder in stored if folder not in self.supersedes), *self.folders]
         # A partitioned write without rows leaves a bare folder, needed only while it stands alone.
         return [folder for folder in folders if _partition_of(folder) is not None] or folders
 
@@ -68,9 +73,25 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in scratch space, with catalog names of its own."""
+        """An empty warehouse in scratch space, which lasts as long as the application."""
         return cls(spark, scratch_folder(spark), f"trial_{uuid4().hex[:12]}_")
 
+    @classmethod
+    @contextmanager
+    def temporary_with_names(cls, spark: SparkSession) -> Iterator["Warehouse"]:
+        """A temporary warehouse whose catalog names do not outlive its files.
+
+        In a metastore they are dropped after the block; DataFrames made inside it keep working.
+        """
+        warehouse = cls.temporary(spark)
+        warehouse.catalog.create_namespaces()
+        try:
+            yield warehouse
+        finally:
+            if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+                for layer in LAYERS:
+                    spark.sql(f"DROP DATABASE {warehouse.catalog.namespace(layer)} CASCADE")
+
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The published rows, which stay the same for this DataFrame whatever is published later.
 
@@ -116,6 +137,24 @@ class Warehouse:
         """Write rows that are to be added to the table."""
         return self.stage(table, rows, partitions=())
 
+    def stage_compaction(
+        self, table: Table, partitions: Collection[int], combine: Callable[[DataFrame], DataFrame]
+    ) -> Draft:
+        """Rewrite the small writes of each partition as one, passing them through ``combine``.
+
+        A write that outweighs all smaller ones together is left as it is, so frequent small appends
+        do not cause a large table to be rewritten again and again.
+        """
+        stored, small = self._folders(table), []
+        for partition in partitions:
+            folders = _within(stored, [partition])
+            by_size = sorted((self.folder.size(f"{_home(table)}/{f}"), f) for f in folders)
+            while len(by_size) > 2 and 2 * by_size[-1][0] > sum(size for size, _ in by_size):
+                by_size.pop()
+            small += [folder for _, folder in by_size]
+        draft = self.stage_append(table, combine(self._scan(table, small)))
+        return replace(draft, supersedes=small)
+
     def publish(self, *drafts: Draft, marks: Mapping[str, Any] | None = None) -> None:
         """Make the drafts, in order, and the progress ``marks`` visible in one step.
 
@@ -151,7 +190,7 @@ class Warehouse:
         unused = []
         for home, folders in self._newest_manifest()["tables"].items():
             live_writes = {folder.split("/")[0] for folder in folders}
-            for write_id in self.folder.names(f"{home}/*"):
+            for write_id in self.folder.names(f"{home}/{_ANY_WRITE_ID}"):
                 found = [write_id]
                 if write_id in live_writes:
                     parts = self.folder.names(f"{home}/{write_id}/*=*")
@@ -205,7 +244,7 @@ def _next_manifest(
     tables, all_marks = dict(current["tables"]), {**current["marks"], **marks}
     for draft in drafts:
         home = _home(draft.table)
-        if _within(current["tables"].get(home, []), draft.replaces) != draft.supersedes:
+        if draft.conflicts_with(tables.get(home, [])):
             raise ConflictingWrite(f"{draft.table.qualified_name} changed while it was rewritten")
         tables[home] = draft.applied_to(tables.get(home, []))
         all_marks.update(draft.marks)

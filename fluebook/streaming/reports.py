@@ -103,7 +103,7 @@ def _stage_shortfalls(warehouse: Warehouse, reports: Draft, allowances: Draft) -
     arrived = reports.rows.select(*INSTALLATION_YEAR).union(allowances.rows[INSTALLATION_YEAR])
 
     def standing(state: UpsertTable, batch: Draft) -> DataFrame:
-        versions = state.versions(warehouse, batch, years)
+        versions = warehouse.read(state.table, years).unionByName(batch.rows)
         return state.combine(touched_by(versions, arrived, INSTALLATION_YEAR))
 
     judged = shortfalls(

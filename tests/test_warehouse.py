@@ -104,18 +104,23 @@ def test_a_published_manifest_is_never_overwritten(warehouse):
     assert warehouse.folder.read_text("note") == "first"
 
 
-def test_upserts_append_until_a_partition_is_crowded(warehouse, rows):
+def test_upserts_append_and_are_compacted_without_rewriting_the_bulk(spark, warehouse):
     def add_up(amounts):
-        return amounts.groupBy("year").agg(F.sum("amount").alias("amount"))
-
-    totals = UpsertTable(BY_YEAR, add_up, max_writes=2)
-    layouts = []
-    batches = [(2020, 1), (2020, 1), (2021, 5)], [(2020, 10)], [(2020, 100), (2021, 1)]
-    for batch in batches:
-        warehouse.publish(*totals.stage(warehouse, rows(*batch)))
-        layouts.append(warehouse.partitions(BY_YEAR))
-    assert layouts == [[2020, 2021], [2020, 2020, 2021], [2020, 2021, 2021]]
-    assert rows_of(totals.read(warehouse)) == [(2020, 112), (2021, 6)]
+        return amounts.groupBy("year", "id").agg(F.sum("amount").alias("amount"))
+
+    def upsert(count):
+        batch = spark.range(count).selectExpr("2020 AS year", "id", "1 AS amount")
+        warehouse.publish(*totals.stage(warehouse, batch.union(batch)))
+        return len(warehouse.partitions(totals.table))
+
+    columns = {**BY_YEAR.columns, "id": "bigint"}
+    totals = UpsertTable(replace(BY_YEAR, columns=columns), add_up, max_writes=4)
+    upsert(20_000)
+    bulk = set(warehouse.read(totals.table).inputFiles())
+    assert [upsert(count) for count in (1, 2, 3, 1, 1)] == [2, 3, 4, 3, 4]
+    assert bulk < set(warehouse.read(totals.table).inputFiles())
+    amounts = [amount for _, amount in rows_of(totals.read(warehouse), "id", "amount")]
+    assert amounts == [12, 6, 4] + [2] * 19_997
 
 
 def test_scratch_files_go_to_the_shared_checkpoint_folder(spark, rows):
