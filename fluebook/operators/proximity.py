@@ -109,8 +109,11 @@ def _judged(pairs: DataFrame, reach: float) -> DataFrame:
         f"pow(greatest(a.max_{a} - b.min_{a}, b.max_{a} - a.min_{a}), 2)" for a in _AXES
     )
     possible = pairs.where(f"{nearest} <= {reach**2}D")
-    certain = f"{farthest} <= {reach**2}D AS certain"
-    return materialize(possible.selectExpr("a", "b", "a.cell first", "b.cell second", certain))
+    judged = possible.withColumn("certain", F.expr(f"{farthest} <= {reach**2}D"))
+    boxes_if_needed = (f"if(certain, NULL, {box}) AS {box}" for box in "ab")
+    return materialize(
+        judged.selectExpr("a.cell AS first", "b.cell AS second", "certain", *boxes_if_needed)
+    )
 
 
 def _split(points: DataFrame, boxes: DataFrame) -> DataFrame:

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from fluebook.functions.cells import to_year
 from fluebook.functions.instants import instant
 from fluebook.operators.cleaning import standing_rows
-from fluebook.operators.dedupe import LINES_PER_CHUNK, line_chunk, report_precedence
+from fluebook.operators.dedupe import (
+    LINES_PER_CHUNK,
+    keep_latest_report,
+    line_chunk,
+    report_precedence,
+)
+from fluebook.operators.parsing import TONNES_PER_UNIT, normalize_units
 from fluebook.operators.validation import EMISSION_CONTRACT, contract_for
 from fluebook.sources.scratch import materialize
 from fluebook.tables import REPORT_KEY
@@ -76,6 +82,23 @@ def merge_reports(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
+def unit_impact(feed: DataFrame) -> DataFrame:
+    """Per year and stated ``unit``, by how much a load understates the standing reports.
+
+    A load takes every amount as tonnes, so a report in kilotonnes counts a thousandth of its worth.
+    """
+    loadable = EMISSION_CONTRACT.loadable(feed).select(*EMISSION_CONTRACT.types, "line_no", "unit")
+    reports = keep_latest_report(loadable).selectExpr("*", "verified_tonnes AS converted")
+    converted = normalize_units(reports.withColumn("stated", F.col("unit")), "converted", "stated")
+    known = F.coalesce(F.col("unit").isin(*TONNES_PER_UNIT), F.lit(False))
+    return converted.groupBy("year", "unit", known.alias("unit_known")).agg(
+        F.count("*").alias("report_count"),
+        F.sum("verified_tonnes").alias("loaded_tonnes"),
+        F.sum("converted").alias("converted_tonnes"),
+        F.expr("sum(converted - verified_tonnes)").alias("understated_tonnes"),
+    )
+
+
 def report_revisions(feed: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """Per resubmitted report: how often it came, how often late, and how far its figure moved.
 

@@ -124,6 +124,11 @@ def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.report_revisions(Dataset(spark, data_dir)["emission_feed"])
 
 
+def unit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tonnes a load misses by taking amounts in other units as tonnes."""
+    return deliveries.unit_impact(Dataset(spark, data_dir)["emission_feed"])
+
+
 def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored emission rows that loading the delivery would add, remove, restate or redate."""
     data = Dataset(spark, data_dir)

@@ -11,10 +11,10 @@ from fluebook.plans import rejects
 from fluebook.plans.deliveries import delivered_rows
 from fluebook.queries import RUN_AT
 from fluebook.session import in_parallel
-from fluebook.sources import csv_export
+from fluebook.sources import csv_archive, csv_export
 from fluebook.sources.dataset import Dataset
 from fluebook.sources.jdbc import Database
-from fluebook.sources.scratch import scratch_folder
+from fluebook.sources.scratch import materialize, scratch_folder
 from fluebook.sources.warehouse import Warehouse
 from fluebook.tables import (
     ALLOWANCES,
@@ -49,6 +49,14 @@ def load_allowances(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded(Dataset(spark, data_dir), ALLOWANCES)
 
 
+def load_archived_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the emissions from the best archived copy of each file; returns the raw table."""
+    archive, warehouse = Dataset(spark, data_dir)["source_files"], Warehouse.temporary(spark)
+    feed = materialize(csv_archive.archived_feed(archive, EMISSIONS.name, local_only=False))
+    load.load_feeds(warehouse, {EMISSIONS.name: feed}, RUN_AT)
+    return warehouse.read(EMISSIONS)
+
+
 def constrained_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to store the feeds and the lookup as they are; returns every constraint's violations."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fluebook.functions import csv_text
 from fluebook.functions.cells import to_text
 from fluebook.operators.parsing import computed_once
+from fluebook.sources.scratch import materialize
 from fluebook.tables import SOURCE_TABLES, source_table
 
 logger = logging.getLogger(__name__)
@@ -21,6 +22,8 @@ EXPECTED_COLUMNS = {
 }
 # The records of a file larger than this are dealt out to other tasks before they are parsed.
 LARGE_FILE_BYTES = 8 << 20
+# A text value holds less than 2 GiB, and a record takes at least two bytes.
+_MAX_RECORDS = 1 << 30
 
 
 def scan_files(
@@ -116,6 +119,26 @@ def warn_of_failed_downloads(choices: DataFrame) -> None:
         logger.warning("downloads failed for %d files; %d have no live copy", files, not_live)
 
 
+def archived_feed(archive: DataFrame, table_name: str, local_only: bool = True) -> DataFrame:
+    """The chosen copies of one table's files as a feed, in the order in which they were fetched.
+
+    A copy whose header lacks a column is left out with a warning; its cells would pass for missing.
+    """
+    files = archive.where(F.col("source_table") == source_table(table_name).name)
+    choices = materialize(choose_copies(files, local_only))
+    warn_of_failed_downloads(choices)
+    chosen = files.join(choices, "file_id", "left_semi")
+    blocked = materialize(header_drift(chosen).where("blocks_load").select("file_id").distinct())
+    if count := blocked.count():
+        logger.warning("left out %d %s files whose header lacks a column", count, table_name)
+    records = scan_files(chosen.join(blocked, "file_id", "left_anti"), table_name)
+    return records.join(choices.select("file_id", "file_name"), "file_id").select(
+        (F.col("file_id") * _MAX_RECORDS + F.col("record_no")).alias("line_no"),
+        *EXPECTED_COLUMNS[table_name],
+        F.col("file_name").alias("source_file"),
+    )
+
+
 def _records(files: DataFrame, columns: list[str]) -> DataFrame:
     """A row per data record, with the ``places`` of the columns in its file's header."""
     places = F.transform(F.lit(columns), lambda column: F.array_position("header", column))

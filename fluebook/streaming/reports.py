@@ -80,7 +80,11 @@ def match_compliance(
     Either side may come first, and a correction may add or withdraw a row, which a stream-stream
     join could not do. Each batch judges anew just the installation-years that it touches.
     """
-    both = stack_labelled("side", {"reports": emission_feed, "allowances": allowance_feed})
+    sides = {
+        "reports": emission_feed.select("line_no", *EMISSION_CONTRACT.types),
+        "allowances": allowance_feed.select("line_no", *ALLOWANCE_CONTRACT.types),
+    }
+    both = stack_labelled("side", sides)
 
     def stage_batch(batch: DataFrame) -> list[Draft]:
         reports = EMISSION_CONTRACT.loadable(batch.where(F.col("side") == "reports"))

@@ -11,13 +11,14 @@ import pytest
 
 from fluebook.errors import MissingColumns
 from fluebook.functions.cells import MISSING_TOKENS
-from fluebook.queries import feeds
+from fluebook.queries import feeds, loads
+from fluebook.queries.expected import expected_sql
 from fluebook.sources import csv_archive, csv_export, csv_files
 from fluebook.sources.csv_archive import EXPECTED_COLUMNS
-from fluebook.sources.dataset import SCHEMAS, Dataset
+from fluebook.sources.dataset import Dataset
 from fluebook.tables import EMISSIONS, INSTALLATIONS
-from tests.awkward import csv_file
-from tests.helpers import assert_same_table, failing, frame, rows_of, stored
+from tests.awkward import SCHEMAS, csv_file, write_tables
+from tests.helpers import arrow_table, assert_same_table, failing, frame, rows_of, run_sql, stored
 
 HEADER = "installation_id,year,allocated_tonnes,surrendered_tonnes\n"
 all_tables = pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
@@ -40,6 +41,18 @@ def archived(folder):
     return [file for file in files if file["source_table"] in EXPECTED_COLUMNS]
 
 
+def copies_by_name(folder):
+    copies = {}
+    for file in archived(folder):
+        copies.setdefault((file["source_table"], file["file_name"]), []).append(file)
+    return copies
+
+
+def best_copy(copies):
+    usable = (copy for copy in copies if copy["csv_text"])
+    return max(usable, key=lambda copy: (copy["origin"] == "live", copy["file_id"]), default=None)
+
+
 def archive_of(spark, text):
     return frame(spark, SCHEMAS["source_files"], [(1, "installations", "a.csv", "live", text)])
 
@@ -70,20 +83,31 @@ def test_header_drift(spark, folders, tables):
 
 @all_tables
 def test_the_newest_usable_live_copy_is_chosen_before_any_local_one(spark, folders, tables, caplog):
-    by_name, expected = {}, []
-    for file in archived(folders[tables]):
-        by_name.setdefault((file["source_table"], file["file_name"]), []).append(file)
-    for name, copies in by_name.items():
+    expected = []
+    for name, copies in copies_by_name(folders[tables]).items():
         choice = ("none", None, 0)
-        for copy in sorted(copies, key=lambda copy: (copy["origin"] == "live", copy["file_id"])):
-            if copy["csv_text"]:
-                choice = (copy["origin"], copy["file_id"], len(parse(copy["csv_text"])[1]))
+        if best := best_copy(copies):
+            choice = (best["origin"], best["file_id"], len(parse(best["csv_text"])[1]))
         failed = sum(copy["origin"] == "live" and not copy["csv_text"] for copy in copies)
         expected.append((*name, *choice, failed))
     assert rows_of(feeds.source_fallback(spark, folders[tables])) == sorted(expected)
     assert ("downloads failed" in caplog.text) == any(row[-1] for row in expected)
 
 
+@all_tables
+def test_loading_the_archive_equals_loading_its_best_copies(spark, folders, tables, tmp_path):
+    columns, lines = EXPECTED_COLUMNS["emissions"], []
+    best = filter(None, map(best_copy, copies_by_name(folders[tables]).values()))
+    for file in sorted(best, key=lambda file: file["file_id"]):
+        header, records = parse(file["csv_text"])
+        if file["source_table"] == "emissions" and set(columns) <= set(header):
+            lines += [(*cells(header, r, columns), None, None, file["file_name"]) for r in records]
+    as_feed = arrow_table(SCHEMAS["emission_feed"], [(n, *line) for n, line in enumerate(lines)])
+    pq.write_table(as_feed, f"{write_tables(tmp_path, empty=True)}/emission_feed.parquet")
+    expected = run_sql(tmp_path, expected_sql("loaded_emissions"))
+    assert_same_table(loads.load_archived_emissions(spark, folders[tables]), expected)
+
+
 def test_live_copies_are_off_by_default(spark, folders):
     choices = csv_archive.choose_copies(Dataset(spark, folders["awkward"])["source_files"])
     assert set(rows_of(choices, "origin", "failed_downloads")) == {("local", 0), ("none", 0)}

@@ -53,6 +53,14 @@ def test_a_refresh_publishes_every_layer_by_name(spark, site):
     assert spark.catalog.getTable("staging.int_emissions_joined").tableType == "VIEW"
 
 
+def test_a_second_refresh_changes_no_count_and_opens_no_version(spark, site):
+    warehouse = Warehouse(spark, str(site / "warehouse"))
+    totals, sizes = refresh.control_totals(warehouse), build.model_sizes(warehouse).toArrow()
+    assert command(spark, site, "refresh", "--input", str(site), "--live", f"{site}/absent") == 0
+    assert_same_table(refresh.control_totals(warehouse), totals)
+    assert_same_table(build.model_sizes(warehouse), sizes)
+
+
 @pytest.mark.parametrize(
     ("arguments", "printed"),
     [
