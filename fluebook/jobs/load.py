@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluebook.errors import FeedRejected
-from fluebook.jobs.quarantine import stage_rejects
+from fluebook.jobs.quarantine import after_compaction, stage_rejects
 from fluebook.operators.constraints import (
     count_cell_violations,
     count_violations,
@@ -64,7 +64,7 @@ def load_feeds(
             if strict:
                 _refuse_if_faulty(warehouse, name, feed, rejects)
             draft, counts[name] = write.result()
-            warehouse.publish(draft, *rejects, marks=marks_after(name))
+            warehouse.publish(draft, *after_compaction(warehouse, rejects), marks=marks_after(name))
             logger.info("loaded %d rows into %s", counts[name], draft.table.qualified_name)
     return counts
 

@@ -1,6 +1,6 @@
 """The dead-letter table: put rows into it, and take the sound ones out again."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -41,6 +41,11 @@ def stage_rejects(
     return _stage_entries(warehouse, rejects, run_at)
 
 
+def after_compaction(warehouse: Warehouse, rejects: Collection[Draft]) -> list[Draft]:
+    """Staged ``rejects`` behind any compaction that is due, so that they stay the newest writes."""
+    return [*warehouse.stage_compaction(REJECTED_ROWS), *rejects] if rejects else []
+
+
 def quarantine_unloadable(
     warehouse: Warehouse, feeds: Mapping[str, DataFrame], run_at: datetime
 ) -> DataFrame:
@@ -101,5 +106,5 @@ def _stage_entries(
 def _publish(warehouse: Warehouse, drafts: Mapping[str, Draft]) -> DataFrame:
     if not drafts:
         return REJECTED_ROWS.empty(warehouse.spark)
-    warehouse.publish(*drafts.values())
+    warehouse.publish(*after_compaction(warehouse, drafts.values()))
     return stack(draft.rows for draft in drafts.values())

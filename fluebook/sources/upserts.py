@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluebook.sources.warehouse import Draft, Warehouse
+from fluebook.sources.warehouse import MAX_WRITES, Draft, Warehouse
 from fluebook.tables import Table
 
 
@@ -22,16 +22,12 @@ class UpsertTable:
 
     table: Table
     combine: Callable[[DataFrame], DataFrame]
-    max_writes: int = 32
+    max_writes: int = MAX_WRITES
 
     def stage(self, warehouse: Warehouse, rows: DataFrame) -> list[Draft]:
         """The drafts of one upsert. The first holds the batch itself, one row per key."""
         batch = warehouse.stage_append(self.table, self.combine(self.table.conform(rows)))
-        writes = Counter(warehouse.partitions(self.table))
-        crowded = [part for part in batch.partitions if writes[part] >= self.max_writes]
-        if not crowded:
-            return [batch]
-        return [batch, warehouse.stage_compaction(self.table, crowded, self.combine)]
+        return [batch, *warehouse.stage_compaction(self.table, self.combine, self.max_writes)]
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The published table, one row per key."""

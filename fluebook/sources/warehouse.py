@@ -11,6 +11,7 @@ all of those changes or none, and a job that dies earlier leaves only folders th
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
@@ -26,6 +27,7 @@ from fluebook.sources.files import Folder
 from fluebook.sources.scratch import scratch_folder
 from fluebook.tables import Table
 
+MAX_WRITES = 32
 _MANIFESTS = "_published"
 _ANY_WRITE_ID = "[0-9a-f]" * 32
 
@@ -138,22 +140,29 @@ class Warehouse:
         return self.stage(table, rows, partitions=())
 
     def stage_compaction(
-        self, table: Table, partitions: Collection[int], combine: Callable[[DataFrame], DataFrame]
-    ) -> Draft:
-        """Rewrite the small writes of each partition as one, passing them through ``combine``.
+        self,
+        table: Table,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        max_writes: int = MAX_WRITES,
+    ) -> list[Draft]:
+        """Where a partition consists of ``max_writes`` appends, rewrite the small ones as one.
 
         A write that outweighs all smaller ones together is left as it is, so frequent small appends
-        do not cause a large table to be rewritten again and again.
+        do not cause a large table to be rewritten again and again. Gives one draft or none.
         """
         stored, small = self._folders(table), []
-        for partition in partitions:
+        for partition, writes in Counter(map(_partition_of, stored)).items():
+            if writes < max_writes:
+                continue
             folders = _within(stored, [partition])
             by_size = sorted((self.folder.size(f"{_home(table)}/{f}"), f) for f in folders)
             while len(by_size) > 2 and 2 * by_size[-1][0] > sum(size for size, _ in by_size):
                 by_size.pop()
             small += [folder for _, folder in by_size]
+        if not small:
+            return []
         draft = self.stage_append(table, combine(self._scan(table, small)))
-        return replace(draft, supersedes=small)
+        return [replace(draft, supersedes=small)]
 
     def publish(self, *drafts: Draft, marks: Mapping[str, Any] | None = None) -> None:
         """Make the drafts, in order, and the progress ``marks`` visible in one step.

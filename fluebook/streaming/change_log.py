@@ -89,7 +89,7 @@ def monitor_lag(
             F.sum("late_count").alias("late_count"),
             F.max("max_lag_seconds").alias("max_lag_seconds"),
         )
-        return [unseen, warehouse.stage(CHANGE_LAG, updated)]
+        return [unseen, *warehouse.stage_compaction(seen), warehouse.stage(CHANGE_LAG, updated)]
 
     return publish_stream(changes, warehouse, "monitor_lag", stage_batch, trigger)
 
@@ -129,7 +129,8 @@ def track_sessions(
         spans = warehouse.read(CORRECTION_SESSIONS, weeks).drop("end_week").unionByName(events)
         sessions = merge_sessions(spans, "installation_id", pause, measures)
         dated = sessions.withColumn("end_week", period_number(F.col("session_end"), _WEEK))
-        return [unseen, warehouse.stage(CORRECTION_SESSIONS, dated, weeks)]
+        merged = warehouse.stage(CORRECTION_SESSIONS, dated, weeks)
+        return [unseen, *warehouse.stage_compaction(seen), merged]
 
     return publish_stream(changes, warehouse, "track_sessions", stage_batch, trigger)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fluebook.jobs.quarantine import stage_rejects
+from fluebook.jobs.quarantine import after_compaction, stage_rejects
 from fluebook.operators.cleaning import standing_rows
 from fluebook.operators.combining import stack_labelled, touched_by, untouched_by
 from fluebook.operators.validation import ALLOWANCE_CONTRACT, EMISSION_CONTRACT
@@ -64,7 +64,7 @@ def ingest_reports(
             lambda: INGESTED_REPORTS.stage(warehouse, reports),
             lambda: stage_rejects(warehouse, {EMISSIONS.name: batch}, clock()),
         )
-        return [*upserts, *rejects.values()]
+        return [*upserts, *after_compaction(warehouse, rejects.values())]
 
     return publish_stream(feed, warehouse, "ingest_reports", stage_batch, trigger)
 

@@ -1,5 +1,6 @@
 import json
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,9 +10,11 @@ from fluebook.jobs import load, merge, quarantine
 from fluebook.plans.rejects import payload_cells
 from fluebook.queries import loads
 from fluebook.queries.expected import expected_sql
+from fluebook.session import in_parallel
 from fluebook.sources.csv_files import read_feed
 from fluebook.sources.dataset import FEED_NAMES
 from fluebook.sources.scratch import materialize
+from fluebook.sources.warehouse import MAX_WRITES
 from fluebook.tables import ALLOWANCES, COUNTRY_CODES, EMISSIONS, REJECTED_ROWS, source_table
 from tests.helpers import (
     EARLIER,
@@ -176,6 +179,20 @@ def test_any_rows_can_be_quarantined_and_the_sound_ones_replayed(spark, warehous
     assert rows_of(published, "year", "verified_tonnes") == [(2021, 1.5)]
 
 
+def test_a_crowded_quarantine_is_compacted_and_its_ids_keep_rising(spark, warehouse):
+    def earlier_entry(number):
+        entry = frame(spark, REJECTED_ROWS.ddl, [(number, "raw.emissions", "{}", "old", EARLIER)])
+        return warehouse.stage_append(REJECTED_ROWS, entry)
+
+    warehouse.publish(*in_parallel(spark, *(partial(earlier_entry, n) for n in range(MAX_WRITES))))
+    for error in ("second to last", "last"):
+        quarantine.quarantine(warehouse, spark.range(1), "raw.emissions", error, NOW)
+    entries = warehouse.read(REJECTED_ROWS)
+    errors = [error for _, error in rows_of(entries, "id", "error")]
+    assert errors == ["old"] * MAX_WRITES + ["second to last", "last"]
+    assert len({file.split("/")[-2] for file in entries.inputFiles()}) == 3
+
+
 def test_only_strings_and_numbers_of_one_json_object_are_cells(spark):
     cases = {'{"a": 2019}': "2019", ' {"a": "true"}\n': "true", '{"a": 1, "a": 2}': "2"}
     others = ['{"a": true}', '{"a": [1]}', '{"A": 1}', "{'a': 1}", '{"a": 1}, {"a": 1}', "", "7"]
