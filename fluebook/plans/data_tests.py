@@ -16,6 +16,7 @@ from fluebook.errors import DataTestsFailed
 from fluebook.functions.text import row_as_json
 from fluebook.operators.combining import stack
 from fluebook.operators.validation import ACCEPTED_COUNTRIES, FIRST_YEAR
+from fluebook.sources.scratch import materialize
 from fluebook.tables import REPORT_KEY
 
 Relations = Mapping[str, DataFrame]
@@ -50,6 +51,7 @@ class DataTest:
     """A test of one column. ``offenders`` gives what it counts as failures.
 
     ``offends`` is set if a row can be judged by itself; such tests share one scan of a relation.
+    ``tally`` is set if there is a cheaper way to count the offenders than to list them.
     """
 
     relation: str
@@ -57,6 +59,7 @@ class DataTest:
     name: str
     offenders: Callable[[Relations], DataFrame]
     offends: Column | None = None
+    tally: Callable[[Relations], DataFrame] | None = None
 
     @property
     def label(self) -> str:
@@ -108,12 +111,19 @@ def no_orphans(relation: str, column: str, parent: str) -> DataTest:
     def offenders(found: Relations) -> DataFrame:
         return orphans(found[relation], found[parent], column)
 
-    return DataTest(relation, column, "no_orphans", offenders)
+    def tally(found: Relations) -> DataFrame:
+        return _unknown_values(found[relation], found[parent], column)
+
+    return DataTest(relation, column, "no_orphans", offenders, tally=tally)
 
 
 def orphans(rows: DataFrame, parent: DataFrame, column: str = "installation_id") -> DataFrame:
-    """Every row whose ``column`` has no match in ``parent``."""
-    return rows.join(parent.select(column), column, "left_anti")
+    """Every row whose ``column`` has no match in ``parent``.
+
+    The unknown values are found first. While they are few, the rows themselves need no shuffle.
+    """
+    unknown = materialize(_unknown_values(rows, parent, column).select(F.col(column).alias("_id")))
+    return rows.join(unknown, F.col(column).eqNullSafe(F.col("_id")), "left_semi")
 
 
 def emission_range_tests(as_of: date) -> list[DataTest]:
@@ -138,21 +148,24 @@ def warehouse_tests(as_of: date) -> list[DataTest]:
 
 def run_tests(tests: Sequence[DataTest], relations: Relations) -> DataFrame:
     """One row per test: ``relation``, ``column_name``, ``test_name``, ``failures``, ``passed``."""
-    numbers = {test: F.lit(number) for number, test in enumerate(tests)}
+    numbers = {test: F.lit(number).alias("test") for number, test in enumerate(tests)}
+    one = F.lit(1).alias("count")
     row_tests: dict[str, list[DataTest]] = {}
     failures = []
     for test in tests:
-        if test.offends is None:
-            failures.append(test.offenders(relations).select(numbers[test].alias("test")))
-        else:
+        if test.offends is not None:
             row_tests.setdefault(test.relation, []).append(test)
+        elif test.tally is not None:
+            failures.append(test.tally(relations).select(numbers[test], "count"))
+        else:
+            failures.append(test.offenders(relations).select(numbers[test], one))
     for relation, sharing in row_tests.items():
         labels = {test: numbers[test] for test in sharing}
-        failures.append(_per_failed_test(relations[relation], labels, "test").select("test"))
+        failures.append(_per_failed_test(relations[relation], labels, "test").select("test", one))
 
-    # One extra row per test keeps those without failures in the result.
-    roster = failures[0].sparkSession.range(len(tests), numPartitions=1).toDF("test")
-    counted = stack([roster, *failures]).groupBy("test").count()
+    every_test = failures[0].sparkSession.range(len(tests), numPartitions=1)
+    none_yet = every_test.selectExpr("id AS test", "0 AS count")
+    counted = stack([none_yet, *failures]).groupBy("test").agg(F.sum("count").alias("failures"))
     names = {
         "relation": [test.relation for test in tests],
         "column_name": [test.column for test in tests],
@@ -160,8 +173,8 @@ def run_tests(tests: Sequence[DataTest], relations: Relations) -> DataFrame:
     }
     return counted.select(
         *(F.get(F.lit(values), "test").alias(name) for name, values in names.items()),
-        F.expr("count - 1 AS failures"),
-        F.expr("count = 1 AS passed"),
+        "failures",
+        F.expr("failures = 0 AS passed"),
     )
 
 
@@ -198,6 +211,12 @@ def emission_range_violations(emissions: DataFrame, as_of: date) -> DataFrame:
     return failed.select(*REPORT_KEY, "test_name", "verified_tonnes", "reporting_date")
 
 
+def _unknown_values(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
+    """The values that ``parent`` lacks, each with its ``count`` of rows."""
+    counted = rows.groupBy(column).count()
+    return counted.join(parent.select(column), column, "left_anti")
+
+
 def _per_failed_test(rows: DataFrame, labels: Mapping[DataTest, Column], name: str) -> DataFrame:
     """Repeat each row per row test that it fails. The filter comes first, to reach the scan."""
     failed = F.array(*(F.when(test.offends, label) for test, label in labels.items()))

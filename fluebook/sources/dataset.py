@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fluebook.sources.files import Folder
 from fluebook.tables import MODEL_INPUTS, REJECTED_ROWS
 
 FEED_NAMES = {
@@ -82,6 +83,9 @@ class Dataset(Mapping[str, DataFrame]):
         reader = self.spark.readStream.schema(STREAM_SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # By default a file is skipped if it is dated a week before the newest one. The braces make
-        # the path a glob, since a file stream takes no plain path to a single file.
-        return reader.option("maxFileAge", "36500d").parquet(f"{self.folder}/{{{name}.parquet}}")
+        path = self.path(name)
+        if Folder(self.spark, self.folder).is_file(f"{name}.parquet"):
+            # A file stream takes a folder or a glob, but no plain path to a single file.
+            path = f"{self.folder}/{{{name}.parquet}}"
+        # By default a file is skipped if it is dated a week before the newest one.
+        return reader.option("maxFileAge", "36500d").parquet(path)

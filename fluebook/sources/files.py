@@ -17,6 +17,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._storage.exists(self._locate(name))
 
+    def is_file(self, name: str) -> bool:
+        return self.exists(name) and self._storage.getFileStatus(self._locate(name)).isFile()
+
     def size(self, name: str) -> int:
         """The bytes in a file or folder."""
         return self._storage.getContentSummary(self._locate(name)).getLength()

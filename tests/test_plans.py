@@ -93,7 +93,7 @@ def test_row_level_joins_let_spark_split_the_hot_key(skewed):
     touched = touched_by(loaded_versions(emissions), emissions, INSTALLATION_YEAR)
     for rows in (
         staging.staged("int_emissions_joined", skewed),
-        orphans(emissions, skewed["installations"]),
+        orphans(emissions, skewed["installations"].where("installation_id != 'EU000000'")),
         deciding_versions(touched),
     ):
         assert "skew=true" in executed_plan_of(rows)
