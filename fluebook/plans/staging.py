@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame
 
 from fluebook.functions.text import surrogate_key_sql
 
-# A name in braces is a raw table or a model further up.
+_EMISSION_ID = surrogate_key_sql("installation_id", "year", "activity_type")
+_ALLOWANCE_ID = surrogate_key_sql("installation_id", "year")
+
+# A name in braces is a raw table or a model further up. The joined models hash their keys after
+# the join: hashes do not compress, and would triple the size of its shuffle.
 MODELS = {
     "stg_installations": """
         SELECT installation_id, name AS installation_name, country_code, sector,
@@ -19,29 +23,28 @@ MODELS = {
         FROM {installations}
     """,
     "stg_emissions": f"""
-        SELECT {surrogate_key_sql("installation_id", "year", "activity_type")} AS emission_id,
-               installation_id, year, activity_type, verified_tonnes, reporting_date,
-               _loaded_at AS loaded_at
+        SELECT {_EMISSION_ID} AS emission_id, installation_id, year, activity_type,
+               verified_tonnes, reporting_date, _loaded_at AS loaded_at
         FROM {{emissions}}
     """,
     "stg_allowances": f"""
-        SELECT {surrogate_key_sql("installation_id", "year")} AS allowance_id,
-               installation_id, year, allocated_tonnes, surrendered_tonnes,
-               _loaded_at AS loaded_at
+        SELECT {_ALLOWANCE_ID} AS allowance_id, installation_id, year,
+               allocated_tonnes, surrendered_tonnes, _loaded_at AS loaded_at
         FROM {{allowances}}
     """,
-    "int_emissions_joined": """
-        SELECT emission_id, installation_id, installation_name, sector, country_code,
-               country_name, population, year, activity_type, verified_tonnes
-        FROM {stg_installations}
-        LEFT JOIN {country_codes} USING (country_code)
-        JOIN {stg_emissions} USING (installation_id)
+    "int_emissions_joined": f"""
+        SELECT {_EMISSION_ID} AS emission_id, installation_id, installation_name, sector,
+               country_code, country_name, population, year, activity_type, verified_tonnes
+        FROM {{stg_installations}}
+        LEFT JOIN {{country_codes}} USING (country_code)
+        JOIN {{stg_emissions}} USING (installation_id)
     """,
-    "int_allowances_net": """
-        SELECT allowance_id, installation_id, country_code, sector, year, allocated_tonnes,
-               surrendered_tonnes, allocated_tonnes - surrendered_tonnes AS net_position
-        FROM {stg_installations}
-        JOIN {stg_allowances} USING (installation_id)
+    "int_allowances_net": f"""
+        SELECT {_ALLOWANCE_ID} AS allowance_id, installation_id, country_code, sector, year,
+               allocated_tonnes, surrendered_tonnes,
+               allocated_tonnes - surrendered_tonnes AS net_position
+        FROM {{stg_installations}}
+        JOIN {{stg_allowances}} USING (installation_id)
     """,
 }
 

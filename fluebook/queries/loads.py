@@ -144,7 +144,8 @@ def database_roundtrip(
 ) -> DataFrame:
     """Load the stored emissions into a database twice over; returns what the database then holds.
 
-    Without ``database`` or one in the environment, an embedded one serves, in local mode only.
+    The table is called ``trial_emissions``. Without ``database`` or one in the environment, an
+    embedded one serves, in local mode only.
     """
     database = database or Database.from_environment() or Database.embedded(spark)
     emissions, name = Dataset(spark, data_dir)["emissions"], "trial_emissions"
