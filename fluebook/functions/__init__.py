@@ -1 +1 @@
-"""Column expressions: cell parsing, text repair, ratios and UTC calendar arithmetic."""
+"""Column expressions for cells, CSV text, ratios and UTC time, and two small NumPy routines."""
