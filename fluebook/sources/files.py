@@ -41,11 +41,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
+        return self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> bool:
         """Make a file appear whole or not at all. False if the name is already taken."""
         target, unfinished = self._locate(name), self._locate(f"{name}.{uuid4().hex}.tmp")
         stream = self._storage.create(unfinished, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if not self._storage.exists(target) and self._storage.rename(unfinished, target):
