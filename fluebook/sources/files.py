@@ -58,6 +58,13 @@ class Folder:
             raise OSError(f"could not create {self.path}/{name}")
         return False
 
+    def move(self, name: str, destination: "Folder") -> None:
+        """Move a file or folder to the same name, which must be free, in another folder."""
+        self._storage.mkdirs(self._path_of(destination.path))
+        source, target = self._locate(name), destination._locate(name)
+        if destination.exists(name) or not self._storage.rename(source, target):
+            raise OSError(f"could not move {self.path}/{name} to {destination.path}")
+
     def temporary_subfolder(self, prefix: str) -> str:
         """Make a new, uniquely named folder that is removed when the application ends."""
         name = f"{prefix}-{uuid4().hex}"

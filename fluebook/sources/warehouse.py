@@ -58,7 +58,8 @@ class Draft:
 
     def applied_to(self, stored: Sequence[str]) -> list[str]:
         """The table's folders once this draft is published."""
-        folders = [*(folder for folder in stored if folder not in self.supersedes), *self.folders]
+        superseded = set(self.supersedes)
+        folders = [*(folder for folder in stored if folder not in superseded), *self.folders]
         # A partitioned write without rows leaves a bare folder, needed only while it stands alone.
         return [folder for folder in folders if _partition_of(folder) is not None] or folders
 
@@ -99,24 +100,24 @@ class Warehouse:
 
         A table that was never published is empty.
         """
-        return self._scan(table, _within(self._folders(table), partitions))
+        return self._scan(table, _within(self.folders(table), partitions))
 
     def read_with_partitions(self, table: Table) -> tuple[DataFrame, list[int]]:
         """``read`` and ``partitions`` of one and the same publication."""
-        folders = self._folders(table)
+        folders = self.folders(table)
         return self._scan(table, folders), _partitions_of(folders)
 
-    def read_newest(self, table: Table, writes: int) -> DataFrame:
-        """The rows that the last few ``writes`` added to an unpartitioned table."""
-        return self._scan(table, self._folders(table)[-writes:])
+    def folders(self, table: Table) -> list[str]:
+        """The folders that make up the published table. They change whenever its rows do."""
+        return self._newest_manifest()["tables"].get(_home(table), [])
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever published, with or without rows."""
-        return bool(self._folders(table))
+        return bool(self.folders(table))
 
     def partitions(self, table: Table) -> list[int]:
         """The published partitions, each once for every write that it is made of."""
-        return _partitions_of(self._folders(table))
+        return _partitions_of(self.folders(table))
 
     def mark(self, name: str) -> Any:
         """A progress note that a job published together with its tables, or ``None``."""
@@ -126,10 +127,14 @@ class Warehouse:
         self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None
     ) -> Draft:
         """Write rows that are to replace the table, or only the given partitions of it."""
-        write_id, superseded = uuid4().hex, _within(self._folders(table), partitions)
+        write_id, superseded = uuid4().hex, _within(self.folders(table), partitions)
         column = table.partition_column
         rows = table.conform(rows)
-        writer = clustered_by(rows, column).write.partitionBy(column) if column else rows.write
+        if column:
+            rows = clustered_by(rows, column)
+        if table.sort_column:
+            rows = rows.sortWithinPartitions(column, table.sort_column)
+        writer = rows.write.partitionBy(column) if column else rows.write
         writer.parquet(f"{self._base(table)}/{write_id}")
         parts = self.folder.names(f"{_home(table)}/{write_id}/{column}=*") if column else []
         folders = tuple(f"{write_id}/{part}" for part in parts) or (write_id,)
@@ -150,7 +155,7 @@ class Warehouse:
         A write that outweighs all smaller ones together is left as it is, so frequent small appends
         do not cause a large table to be rewritten again and again. Gives one draft or none.
         """
-        stored, small = self._folders(table), []
+        stored, small = self.folders(table), []
         for partition, writes in Counter(map(_partition_of, stored)).items():
             if writes < max_writes:
                 continue
@@ -170,15 +175,19 @@ class Warehouse:
         Raises ``ConflictingWrite`` rather than replace rows that another job published meanwhile.
         """
         with self._publishing:
-            published = False
-            while not published:
-                manifest = _next_manifest(self._newest_manifest(), drafts, marks or {})
-                name = _manifest_name(manifest["number"])
-                published = self.folder.create_text(name, json.dumps(manifest, indent=1))
-            self._last_seen = manifest["number"]
+            manifest = self._advance(lambda current: _next_manifest(current, drafts, marks or {}))
             if drafts and self.catalog.has_namespaces():
                 self._bind({draft.table for draft in drafts}, manifest)
 
+    def update_mark(self, name: str, update: Callable[[Any], Any]) -> Any:
+        """Publish and return ``update`` of a mark. No two jobs update the same old value."""
+
+        def updated(current: Mapping[str, Any]) -> dict[str, Any]:
+            return _next_manifest(current, (), {name: update(current["marks"].get(name))})
+
+        with self._publishing:
+            return self._advance(updated)["marks"][name]
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Stage and publish one whole table, and return it as stored."""
         draft = self.stage(table, rows)
@@ -207,6 +216,15 @@ class Warehouse:
                 unused += [f"{self.folder.path}/{home}/{f}" for f in found if f not in folders]
         return unused
 
+    def _advance(self, successor: Callable[[dict], dict]) -> dict[str, Any]:
+        """Write the newest manifest's successor, anew if another job was quicker."""
+        while True:
+            manifest = successor(self._newest_manifest())
+            name = _manifest_name(manifest["number"])
+            if self.folder.create_text(name, json.dumps(manifest, indent=1)):
+                self._last_seen = manifest["number"]
+                return manifest
+
     def _bind(self, tables: Collection[Table], manifest: Mapping[str, Any]) -> None:
         for table in tables:
             folders = manifest["tables"].get(_home(table))
@@ -223,9 +241,6 @@ class Warehouse:
             number = self._last_seen = int(name.removesuffix(".json"))
         return json.loads(self.folder.read_text(_manifest_name(number)))
 
-    def _folders(self, table: Table) -> list[str]:
-        return self._newest_manifest()["tables"].get(_home(table), [])
-
     def _base(self, table: Table) -> str:
         return f"{self.folder.path}/{_home(table)}"
 
@@ -274,7 +289,8 @@ def _partition_of(folder: str) -> int | None:
 
 
 def _within(folders: Sequence[str], partitions: Collection[int] | None) -> list[str]:
-    return [f for f in folders if partitions is None or _partition_of(f) in partitions]
+    wanted = set(partitions or ())
+    return [f for f in folders if partitions is None or _partition_of(f) in wanted]
 
 
 def _partitions_of(folders: Sequence[str]) -> list[int]:

@@ -14,7 +14,8 @@ TONNES_TOLERANCE = 0.001
 class Table:
     """A stored table. Columns not listed in ``nullable`` must be filled.
 
-    ``partition_column``, if set, names the integer column by which the files are divided.
+    ``partition_column``, if set, names the integer column by which the files are divided, and
+    ``sort_column`` the column by which each of those files is sorted.
     """
 
     layer: str
@@ -23,6 +24,7 @@ class Table:
     key: tuple[str, ...]
     nullable: tuple[str, ...] = ()
     partition_column: str | None = None
+    sort_column: str | None = None
 
     @property
     def qualified_name(self) -> str:
@@ -209,10 +211,21 @@ FORECAST_MART = Table(
         "upper_band": "double",
         "model": "string",
         "_generated_at": "timestamp",
+        "_source_file": "string",
     },
     key=("country_code", "year", "model"),
 )
 
+INSTALLATION_FORECAST_MART = Table(
+    "mart",
+    "mart_installation_forecast",
+    {
+        "installation_id": "string",
+        **{name: kind for name, kind in FORECAST_MART.columns.items() if name != "country_code"},
+    },
+    key=(*INSTALLATION_YEAR, "model"),
+)
+
 ANOMALY_MART = Table(
     "mart",
     "mart_emissions_anomalies",
@@ -247,14 +260,15 @@ DATA_TEST_RESULTS = Table(
 SOURCE_TABLES = {table.name: table for table in (INSTALLATIONS, EMISSIONS, ALLOWANCES)}
 MODEL_INPUTS = (*SOURCE_TABLES.values(), COUNTRY_CODES)
 MARTS = (COUNTRY_MART, SECTOR_MART, TOP_EMITTER_MART, COMPLIANCE_MART)
+OUTLOOK_MARTS = (FORECAST_MART, ANOMALY_MART)
 WAREHOUSE_TABLES = (
     *MODEL_INPUTS,
     REJECTED_ROWS,
     INSTALLATION_HISTORY,
     DATA_TEST_RESULTS,
     *MARTS,
-    FORECAST_MART,
-    ANOMALY_MART,
+    *OUTLOOK_MARTS,
+    INSTALLATION_FORECAST_MART,
 )
 
 
