@@ -1,42 +1,51 @@
 """Predict each installation's next annual total with one model learnt across all of them."""
 
+import logging
+
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluebook.learning.training import as_inputs, clipped, with_features
+from fluebook.learning.training import as_inputs, clipped, warn_at_limit, with_features
 from fluebook.operators.series import TOTAL, in_year_order
 from fluebook.sources.scratch import materialize
 
-# With fewer examples of a year-on-year step than this, the last figure is simply repeated.
-MIN_EXAMPLES = 100
-# No prediction is further from the last figure than a factor of e to this power.
-_MAX_LOG_STEP = 10.0
+logger = logging.getLogger(__name__)
+
 # Steps in log tonnes beyond this are outliers, and have coefficients of their own.
 _ORDINARY_STEP = 0.5
 _LAGS = 4
 
 
-def predict_next_year(annual: DataFrame, last_year: int) -> DataFrame:
+def predict_next_year(
+    annual: DataFrame, last_year: int, max_iterations: int = 100, max_log_step: float = 10.0
+) -> DataFrame:
     """``predicted_tonnes`` of the year after ``last_year``, for each positive total of that year.
 
     The model is a Huber regression of the next step in log tonnes. It learns how much of a year's
     departure from the installation's own recent level and drift goes away again. Later years are
     read only to fill ``actual_tonnes``.
+
+    If all past steps are equal, that step is the fit, and without any it is zero. No predicted step
+    exceeds ``max_log_step``. Reaching either limit logs a warning.
     """
     steps = materialize(_steps(annual.where((F.col("year") <= last_year) & (F.col(TOTAL) > 0))))
     examples = with_features(steps.where("label IS NOT NULL"))
     latest = with_features(steps.where(F.col("year") == last_year))
-    count, spread = examples.agg(F.count("*"), F.stddev("label")).first()
-    if count >= MIN_EXAMPLES and spread > 0:
-        regression = LinearRegression(loss="huber", epsilon=1.1, regParam=1e-4, maxIter=20)
-        stepped = regression.fit(examples).transform(latest)
+    least, greatest = examples.agg(F.min("label"), F.max("label")).first()
+    if least == greatest:
+        stepped = latest.withColumn("prediction", F.lit(least or 0.0))
     else:
-        stepped = latest.withColumn("prediction", F.lit(0.0))
+        huber = LinearRegression(loss="huber", epsilon=1.1, regParam=1e-4, maxIter=max_iterations)
+        model = huber.fit(examples)
+        warn_at_limit("next-year", model.summary.totalIterations, max_iterations)
+        stepped = model.transform(latest)
+    if held_back := stepped.where(F.abs("prediction") > max_log_step).count():
+        logger.warning("%d predictions were held to a log step of %g", held_back, max_log_step)
 
     outcomes = annual.where(F.col("year") == last_year + 1)
     actual = outcomes.select("installation_id", F.col(TOTAL).alias("actual_tonnes"))
-    growth = F.exp(clipped(F.col("prediction"), _MAX_LOG_STEP))
+    growth = F.exp(clipped(F.col("prediction"), max_log_step))
     return stepped.join(actual, "installation_id", "left").select(
         "installation_id",
         F.col(TOTAL).alias("last_tonnes"),

@@ -1,19 +1,20 @@
 """Learn which installations are likely to surrender fewer allowances than they emit."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluebook.functions.ratios import safe_divide
-from fluebook.learning.training import as_inputs, clipped, with_features
+from fluebook.learning.training import INPUTS, as_inputs, clipped, warn_at_limit, with_features
 from fluebook.operators.series import in_year_order
 from fluebook.plans.marts import allowances_with_verified
 from fluebook.sources.scratch import materialize
 from fluebook.tables import TONNES_TOLERANCE
 
 
-def shortfall_risk(allowances: DataFrame, annual: DataFrame, year: int) -> DataFrame:
+def shortfall_risk(
+    allowances: DataFrame, annual: DataFrame, year: int, max_iterations: int = 100
+) -> DataFrame:
     """The ``risk`` of a shortfall in ``year`` beside the outcome, ``was_short``.
 
     A case is an installation-year with both allowances and emissions. A logistic regression is
@@ -23,12 +24,17 @@ def shortfall_risk(allowances: DataFrame, annual: DataFrame, year: int) -> DataF
     cases = materialize(_cases(accounts.where(F.col("year") <= year)))
     examples = with_features(cases.where(F.col("year") < year))
     examples = examples.withColumn("label", F.col("was_short").cast("double"))
-    current = with_features(cases.where(F.col("year") == year))
+    current = cases.where(F.col("year") == year)
 
     count, short = examples.agg(F.count("*"), F.count_if("was_short")).first()
     if 0 < short < count:
-        model = LogisticRegression(regParam=1e-3, maxIter=25).fit(examples)
-        current, risk = model.transform(current), vector_to_array(F.col("probability"))[1]
+        model = LogisticRegression(regParam=1e-3, maxIter=max_iterations).fit(examples)
+        warn_at_limit("shortfall", model.summary.totalIterations, max_iterations)
+        # A fitted model holds on to its session, which Spark 4.1 cannot send to a task once it has
+        # observed metrics. The coefficients are all that is needed.
+        weights = model.coefficients.toArray().tolist()
+        terms = (F.get(INPUTS, at) * weight for at, weight in enumerate(weights))
+        risk = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     else:
         # Nothing tells cases apart while only one outcome has been seen.
         risk = F.lit((short + 1) / (count + 2))

@@ -1,11 +1,14 @@
 """What the learnt models share: feature vectors and the handling of training rows."""
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 INPUTS = "inputs"
 
 
@@ -20,6 +23,12 @@ def with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.col(INPUTS)))
 
 
+def warn_at_limit(model: str, iterations: int, max_iterations: int) -> None:
+    """Say so if a fit ran out of iterations rather than converged."""
+    if iterations >= max_iterations:
+        logger.warning("the %s model stopped at its limit of %d iterations", model, max_iterations)
+
+
 def clipped(value: Column, limit: float) -> Column:
     """``value`` held within ``±limit``; null counts as zero."""
     return F.greatest(F.least(F.coalesce(value, F.lit(0.0)), F.lit(limit)), F.lit(-limit))

@@ -4,12 +4,17 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluebook.learning.training import INPUTS, with_features
+from fluebook.learning.training import INPUTS, warn_at_limit, with_features
 from fluebook.sources.scratch import materialize
 
 
 def trajectory_clusters(
-    emissions: DataFrame, first_year: int, last_year: int, clusters: int = 5, seed: int = 0
+    emissions: DataFrame,
+    first_year: int,
+    last_year: int,
+    clusters: int = 5,
+    seed: int = 0,
+    max_iterations: int = 50,
 ) -> DataFrame:
     """A ``cluster_id`` for each installation with a positive total in every year of the range.
 
@@ -21,10 +26,10 @@ def trajectory_clusters(
         grouped = profiles.withColumn("cluster_id", F.lit(0))
     else:
         # The block solver fails if there are fewer distinct profiles than clusters.
-        k_means = KMeans(
-            k=clusters, seed=seed, maxIter=50, tol=1e-3, solver="row", predictionCol="cluster_id"
-        )
-        grouped = k_means.fit(with_features(profiles)).transform(with_features(profiles))
+        k_means = KMeans(k=clusters, seed=seed, maxIter=max_iterations, tol=1e-3, solver="row")
+        model = k_means.setPredictionCol("cluster_id").fit(with_features(profiles))
+        warn_at_limit("trajectory", model.summary.numIter, max_iterations)
+        grouped = model.transform(with_features(profiles))
 
     positions = range(last_year - first_year + 1)
     centres = grouped.groupBy("cluster_id").agg(

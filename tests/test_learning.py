@@ -52,6 +52,20 @@ def test_later_years_influence_no_prediction(spark, folders):
     )
 
 
+@pytest.mark.parametrize("examples", [20, 99, 100])
+def test_any_number_of_examples_gives_a_fitted_model(spark, examples):
+    halving = [(f"p{n}", 2021, 100.0) for n in range(examples)]
+    halving += [(f"p{n}", 2022, 49.0 + n % 3) for n in range(examples)]
+    predicted = predict_next_year(frame(spark, ANNUAL, halving), 2022)
+    assert all(20 < tonnes < 30 for (tonnes,) in rows_of(predicted, "predicted_tonnes"))
+
+
+def test_a_model_says_when_it_reaches_a_limit(spark, folders, caplog):
+    annual = annual_totals(Dataset(spark, folders["sample"]))
+    predict_next_year(annual, 2022, max_iterations=2, max_log_step=1e-6)
+    assert "limit of 2 iterations" in caplog.text and "predictions were held" in caplog.text
+
+
 def test_without_anything_to_learn_from_the_models_still_answer(spark):
     annual = frame(spark, ANNUAL, [("a", 2022, 5.0), ("b", 2022, 0.0), ("c", 2023, 9.0)])
     assert rows_of(predict_next_year(annual, 2022)) == [("a", 5.0, None, 5.0)]
