@@ -7,7 +7,7 @@ then tells where its cells are. What is collected here is a line per file, like
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -49,44 +49,58 @@ _SPLIT = ["path", "split_start"]
 _MAX_BROADCAST_SPLITS = 1_000_000
 
 
-def read_csv(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, required: Sequence[str], trusted: Collection[str] = ()
+) -> DataFrame:
     """The records of a file, folder or glob as text columns, plus ``line_no`` and ``source_file``.
 
     ``line_no`` counts a file's records from 1, and starts ``LINES_PER_FILE`` higher with each next
-    file in the order of their paths. Files that bring either column themselves keep it. A file
-    without a ``required`` column raises ``MissingColumns``.
+    file in the order of their paths. If the files have a column of either name themselves, it is
+    kept as ``delivered_<name>``, unless it is ``trusted`` to take that place. A file without a
+    ``required`` or ``trusted`` column raises ``MissingColumns``.
 
     A large file is split over tasks, unless it has a line break inside quotes.
     """
     records, splits, headers = _load(spark, path)
     for file, header in headers.items():
-        if absent := [name for name in required if name not in header]:
+        if absent := [name for name in (*required, *trusted) if name not in header]:
             raise MissingColumns(f"{unquote(file)} lacks {', '.join(absent)}")
 
-    names = _column_names(required, set(headers.values()))
-    columns = {name: f"get(cells, places[{number}])" for number, name in enumerate(names)}
-    for name, own in {"line_no": "first_line + record_no", "source_file": "file_name"}.items():
-        if not all(name in header for header in headers.values()):
-            columns[name] = own
-    line_no, source_file = columns.pop("line_no"), columns.pop("source_file")
-    numbered = _numbered(records, splits.join(_describe_files(spark, headers, names), "path"))
-    return numbered.where("record_no > 0").selectExpr(
-        f"bigint({line_no}) AS line_no",
-        *(f"{cell} AS {quoted(name)}" for name, cell in columns.items()),
-        f"{source_file} AS source_file",
+    names = _column_names([*required, *trusted], set(headers.values()))
+    own = {"line_no": "first_line + record_no", "source_file": "file_name"}
+    cells = {}
+    for name, cell in _cells(names).items():
+        if name in trusted:
+            own[name] = cell
+        else:
+            cells[f"delivered_{name}" if name.lower() in own else name] = cell
+    return _data_records(records, splits, headers, names).selectExpr(
+        f"bigint({own['line_no']}) AS line_no",
+        *(f"{cell} AS {quoted(name)}" for name, cell in cells.items()),
+        f"{own['source_file']} AS source_file",
     )
 
 
-def read_feed(spark: SparkSession, name: str, path: str) -> DataFrame:
+def read_feed(
+    spark: SparkSession, name: str, path: str, trusted: Collection[str] = ()
+) -> DataFrame:
     """The files of the source table called ``name`` as a feed, every cell as it was delivered."""
-    return read_csv(spark, path, list(source_table(name).without_lineage().columns))
+    return read_csv(spark, path, list(source_table(name).without_lineage().columns), trusted)
 
 
 def scan_folder(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """``read_feed`` cut down to the table's own columns, with missing tokens as null."""
-    columns = source_table(name).without_lineage().columns
-    cells = (to_text(column).alias(column) for column in columns)
-    return read_feed(spark, name, path).select("line_no", *cells, "source_file")
+    """A row per record: ``source_file``, ``record_no`` from 1, and the table's columns as text.
+
+    A cell is null if it is a missing token, if the header lacks its column or if the record is
+    too short. Unlike a feed, a scan accepts any header.
+    """
+    columns = list(source_table(name).without_lineage().columns)
+    cells = _data_records(*_load(spark, path), columns).selectExpr(
+        "file_name AS source_file",
+        "record_no",
+        *(f"{cell} AS {column}" for column, cell in _cells(columns).items()),
+    )
+    return cells.withColumns({column: to_text(column) for column in columns})
 
 
 def read_feed_with_fallback(
@@ -166,9 +180,21 @@ def _numbered(records: DataFrame, splits: DataFrame) -> DataFrame:
     return records.join(splits, _SPLIT).withColumn("record_no", F.expr("sequence + shift"))
 
 
+def _data_records(
+    records: DataFrame, splits: DataFrame, headers: Mapping[str, Header], names: Sequence[str]
+) -> DataFrame:
+    """The records after the headers, on which ``_cells(names)`` can be evaluated."""
+    files = _describe_files(records.sparkSession, headers, names)
+    return _numbered(records, splits.join(files, "path")).where("record_no > 0")
+
+
+def _cells(names: Sequence[str]) -> dict[str, str]:
+    return {name: f"get(cells, places[{number}])" for number, name in enumerate(names)}
+
+
 def _column_names(required: Sequence[str], headers: set[Header]) -> list[str]:
     """The required names and then all others, but for those that differ from one in case alone."""
-    names = {name.lower(): name for name in (*required, "line_no", "source_file")}
+    names = {name.lower(): name for name in required}
     for name in sorted({name for header in headers for name in header if name}):
         names.setdefault(name.lower(), name)
     return list(names.values())
@@ -178,11 +204,13 @@ def _describe_files(
     spark: SparkSession, headers: Mapping[str, Header], names: Sequence[str]
 ) -> DataFrame:
     """A row per file, with the ``places`` of the named columns in it; -1 where it has none."""
+    # Line numbers must fit 64 bits, also for millions of files.
+    stride = min(LINES_PER_FILE, 2**63 // len(headers))
     files = [
         {
             "path": path,
             "file_name": unquote(path.rpartition("/")[2]),
-            "first_line": number * LINES_PER_FILE,
+            "first_line": number * stride,
             "places": [header.index(name) if name in header else -1 for name in names],
         }
         for number, (path, header) in enumerate(sorted(headers.items()))
