@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fluebook.operators.skew import spread_join
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name; a column that a table lacks is null."""
@@ -18,21 +20,11 @@ def stack_labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def touched_by(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of every key that occurs in ``batch``, for recomputing just those keys.
-
-    Keys are matched by a 64-bit hash, so a further key may come along, always with all its rows.
-    In return the batch side is narrow, and no later step can rely on this join's partitioning,
-    which leaves Spark free to split the rows of a hot key over many tasks.
-    """
-    return _match_hashes(rows, batch, key, "left_semi")
+    """The rows of every key that occurs in ``batch``. A hot key is spread over many tasks."""
+    keys = batch.select(*key).distinct()
+    return spread_join(rows, keys, key, "left_semi", spread_by=rows.columns).select(rows.columns)
 
 
 def untouched_by(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Exactly the rows that ``touched_by`` leaves out."""
-    return _match_hashes(rows, batch, key, "left_anti")
-
-
-def _match_hashes(rows: DataFrame, batch: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    hashed = F.xxhash64(*key).alias("_key_hash")
-    wanted = batch.select(*key).distinct().select(hashed)
-    return rows.select("*", hashed).join(wanted, "_key_hash", how).drop("_key_hash")
+    """The rows that ``touched_by`` leaves out, of a table that has few rows per key."""
+    return rows.join(batch.select(*key).distinct(), list(key), "left_anti").select(rows.columns)

@@ -21,7 +21,7 @@ def spread_join(
     spread_by: Sequence[str | Column],
     counts: DataFrame | None = None,
 ) -> DataFrame:
-    """``rows.join(lookup, key, how)`` for an inner or left join in which keys of ``rows`` are hot.
+    """``rows.join(lookup, key, how)`` for hot keys in ``rows``; not for right or full joins.
 
     If Spark estimates ``lookup`` below its broadcast threshold, nothing is shuffled. Otherwise the
     rows of the heaviest keys are salted by ``spread_by``, which should tell apart the rows of one

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fluebook.errors import MissingColumns
@@ -127,10 +127,16 @@ class FeedContract:
         """All rows, with the types that validation checks for."""
         return take_parsed(with_parsed(self._complete(feed), self.validated_types))
 
-    def loadable(self, feed: DataFrame) -> DataFrame:
-        """The rows that can be stored, typed. Other columns pass through."""
+    def loadable(self, feed: DataFrame, tally: Observation | None = None) -> DataFrame:
+        """The rows that can be stored, typed. Other columns pass through.
+
+        ``tally`` counts the ``unloadable`` rows on the way.
+        """
         unsound = _any_fails(self._checks(self.types))
-        return take_parsed(with_parsed(self._complete(feed), self.types).where(~unsound))
+        rows = with_parsed(self._complete(feed), self.types)
+        if tally:
+            rows = rows.observe(tally, F.count_if(unsound).alias("unloadable"))
+        return take_parsed(rows.where(~unsound))
 
     def unloadable(self, feed: DataFrame) -> DataFrame:
         """All other rows, as a JSON ``payload`` and an ``error`` like ``year: range; ...``."""

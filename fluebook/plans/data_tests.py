@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fluebook.errors import DataTestsFailed
 from fluebook.functions.text import row_as_json
 from fluebook.operators.combining import stack
+from fluebook.operators.skew import spread_join
 from fluebook.operators.validation import ACCEPTED_COUNTRIES, FIRST_YEAR
 from fluebook.sources.scratch import materialize
 from fluebook.tables import REPORT_KEY
@@ -122,8 +123,12 @@ def orphans(rows: DataFrame, parent: DataFrame, column: str = "installation_id")
 
     The unknown values are found first. While they are few, the rows themselves need no shuffle.
     """
-    unknown = materialize(_unknown_values(rows, parent, column).select(F.col(column).alias("_id")))
-    return rows.join(unknown, F.col(column).eqNullSafe(F.col("_id")), "left_semi")
+    # Inside a struct, null equals null.
+    value = F.struct(column).alias("_value")
+    unknown = materialize(_unknown_values(rows, parent, column)).select(value, "count")
+    keyed, spread_by = rows.select("*", value), rows.columns
+    found = spread_join(keyed, unknown, ["_value"], "semi", spread_by=spread_by, counts=unknown)
+    return found.drop("_value")
 
 
 def emission_range_tests(as_of: date) -> list[DataTest]:

@@ -1,29 +1,26 @@
 """What a delivery means for the warehouse: the rows it brings, revises or would change."""
 
+import math
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from fluebook.functions.cells import to_year
 from fluebook.functions.instants import instant
 from fluebook.operators.cleaning import standing_rows
-from fluebook.operators.dedupe import (
-    LINES_PER_CHUNK,
-    keep_latest_report,
-    line_chunk,
-    report_precedence,
-)
+from fluebook.operators.dedupe import keep_latest_report, line_chunk, report_precedence
 from fluebook.operators.parsing import TONNES_PER_UNIT, normalize_units
+from fluebook.operators.skew import spread_join
 from fluebook.operators.validation import EMISSION_CONTRACT, contract_for
 from fluebook.sources.scratch import materialize
 from fluebook.tables import REPORT_KEY
 
 
-def delivered_rows(name: str, feed: DataFrame) -> DataFrame:
+def delivered_rows(name: str, feed: DataFrame, tally: Observation | None = None) -> DataFrame:
     """The typed row that stands for each key of a feed. Unloadable rows displace nothing."""
     contract = contract_for(name)
-    loadable = contract.loadable(feed).select(*contract.types, "line_no", "source_file")
+    loadable = contract.loadable(feed, tally).select(*contract.types, "line_no", "source_file")
     return standing_rows(name, loadable)
 
 
@@ -99,14 +96,17 @@ def unit_impact(feed: DataFrame) -> DataFrame:
     )
 
 
-def report_revisions(feed: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+def report_revisions(feed: DataFrame, lines_per_chunk: int | None = None) -> DataFrame:
     """Per resubmitted report: how often it came, how often late, and how far its figure moved.
 
     A copy is late if an earlier line of the same report bears a later date. That running maximum
     is taken within line chunks and then across them, so a report that is resent without end is
-    never sorted by one task.
+    never sorted by one task. By default a chunk is as long as the square root of the number of
+    copies, which keeps both steps equally small.
     """
-    reports = _possibly_resubmitted(feed).withColumn("chunk", line_chunk(lines_per_chunk))
+    reports = _possibly_resubmitted(feed)
+    chunk = line_chunk(lines_per_chunk or math.isqrt(reports.count()) + 1)
+    reports = reports.withColumn("chunk", chunk)
     key_chunk = [*REPORT_KEY, "chunk"]
     chunks = Window.partitionBy(*REPORT_KEY).orderBy("chunk")
     earlier_chunks = chunks.rowsBetween(Window.unboundedPreceding, -1)
@@ -137,7 +137,9 @@ def _possibly_resubmitted(feed: DataFrame) -> DataFrame:
     """The loadable rows whose key is in the feed more than once. The rest are not even parsed."""
     keyed = feed.withColumn("year", to_year("year"))
     repeated = materialize(keyed.groupBy(*REPORT_KEY).count().where("count > 1"))
-    reports = EMISSION_CONTRACT.loadable(keyed.join(repeated, REPORT_KEY, "left_semi"))
+    reports = EMISSION_CONTRACT.loadable(
+        spread_join(keyed, repeated, REPORT_KEY, "semi", spread_by=["line_no"], counts=repeated)
+    )
     return materialize(reports.select(*EMISSION_CONTRACT.types, "line_no"))
 
 

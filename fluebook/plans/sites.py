@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluebook.operators.proximity import group_nearby
+from fluebook.operators.skew import spread_join
 from fluebook.sources.scratch import materialize
 
 
@@ -33,4 +34,6 @@ def industrial_sites(
     alone = members.where("group IS NULL").selectExpr(
         "installation_id", "installation_id AS site_id", "1L AS site_size", "tonnes AS site_tonnes"
     )
-    return grouped.join(sites, "group").select(*alone.columns).unionByName(alone)
+    sizes = sites.selectExpr("group", "site_size AS count")
+    placed = spread_join(grouped, sites, ["group"], spread_by=["installation_id"], counts=sizes)
+    return placed.select(*alone.columns).unionByName(alone)

@@ -8,8 +8,11 @@ from collections.abc import Mapping
 from string import Formatter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fluebook.functions.text import surrogate_key_sql
+from fluebook.operators.skew import spread_join
+from fluebook.tables import REPORT_KEY
 
 _EMISSION_ID = surrogate_key_sql("installation_id", "year", "activity_type")
 _ALLOWANCE_ID = surrogate_key_sql("installation_id", "year")
@@ -61,3 +64,16 @@ def staged(name: str, raw: Mapping[str, DataFrame]) -> DataFrame:
     inputs = {field: staged(field, raw) for field in inputs_of(name)}
     spark = next(iter(inputs.values())).sparkSession
     return spark.sql(MODELS[name], **inputs)
+
+
+def emissions_joined(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of ``int_emissions_joined``, with the largest carriers spread over many tasks.
+
+    The view does without that, because finding them would cost every filtered query a full scan.
+    """
+    register = staged("stg_installations", raw).drop("latitude", "longitude", "loaded_at")
+    joined = spread_join(raw["emissions"], register, ["installation_id"], spread_by=REPORT_KEY)
+    # The lookup has a row per country.
+    named = joined.join(F.broadcast(raw["country_codes"]), "country_code", "left")
+    keyed = named.withColumn("emission_id", F.expr(_EMISSION_ID))
+    return keyed.select(staged("int_emissions_joined", raw).columns)
