@@ -1,5 +1,8 @@
 """Build everything that derives from the raw tables: views, history, marts, tests and outlook."""
 
+import logging
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 from fluebook.functions.instants import in_utc, instant
 from fluebook.jobs.history import as_extract, stage_history
 from fluebook.jobs.load import stage_checked
-from fluebook.operators.combining import stack
+from fluebook.operators.combining import stack, stack_labelled
 from fluebook.plans import marts, staging
 from fluebook.plans.data_tests import require_passed, run_tests, warehouse_tests
 from fluebook.plans.outlook import Outlook
@@ -21,12 +24,19 @@ from fluebook.tables import (
     COUNTRY_MART,
     DATA_TEST_RESULTS,
     FORECAST_MART,
+    INSTALLATION_FORECAST_MART,
     INSTALLATION_HISTORY,
     MARTS,
     MODEL_INPUTS,
     WAREHOUSE_TABLES,
+    Table,
 )
 
+logger = logging.getLogger(__name__)
+
+# The ``_source_file`` of forecast rows.
+FORECAST_SOURCE = "forecast_task"
+
 
 def publish_names(warehouse: Warehouse) -> dict[str, str]:
     """Put the published tables and the staging views into the catalog, for SQL to use.
@@ -64,7 +74,7 @@ def build_models(warehouse: Warehouse, run_at: datetime, strict: bool = False) -
 
     drafts, history, input_results = in_parallel(
         warehouse.spark,
-        lambda: _stage_marts(warehouse, relations),
+        lambda: stage_marts(warehouse, relations),
         lambda: stage_history(warehouse, as_extract(relations["installations"], run_at)),
         lambda: materialize(run_tests(input_tests, relations)),
     )
@@ -73,7 +83,7 @@ def build_models(warehouse: Warehouse, run_at: datetime, strict: bool = False) -
     results = warehouse.replace(DATA_TEST_RESULTS, outcome)
     if strict:
         require_passed(results)
-    warehouse.publish(*drafts, history)
+    warehouse.publish(*drafts, *history)
     return results
 
 
@@ -96,18 +106,67 @@ def publish_outlook(
     warehouse: Warehouse, run_at: datetime, outlook: Outlook = Outlook()
 ) -> dict[str, int]:
     """Replace forecast and anomalies of the published country mart together; return their sizes."""
-    history = warehouse.read(COUNTRY_MART)
-    results = {FORECAST_MART: outlook.forecast(history), ANOMALY_MART: outlook.anomalies(history)}
-    writes = (
-        partial(stage_checked, warehouse, table, rows.withColumn("_generated_at", instant(run_at)))
-        for table, rows in results.items()
-    )
-    staged = in_parallel(warehouse.spark, *writes)
+    staged = stage_outlook(warehouse, warehouse.read(COUNTRY_MART), run_at, outlook)
     warehouse.publish(*(draft for draft, _ in staged))
     return {draft.table.name: count for draft, count in staged}
 
 
-def _stage_marts(warehouse: Warehouse, raw: dict[str, DataFrame]) -> list[Draft]:
+def stage_outlook(
+    warehouse: Warehouse, history: DataFrame, run_at: datetime, outlook: Outlook = Outlook()
+) -> list[tuple[Draft, int]]:
+    """Stage and check the forecast and the anomalies of country totals, and count their rows."""
+    anomalies = outlook.anomalies(history).withColumn("_generated_at", instant(run_at))
+    return in_parallel(
+        warehouse.spark,
+        partial(stage_forecast, warehouse, FORECAST_MART, history, run_at, outlook),
+        partial(stage_checked, warehouse, ANOMALY_MART, anomalies),
+    )
+
+
+def stage_forecast(
+    warehouse: Warehouse, table: Table, history: DataFrame, run_at: datetime, outlook: Outlook
+) -> tuple[Draft, int]:
+    """Stage, stamp and check a forecast. Warns if series are too short to get one."""
+    stamps = {"_generated_at": instant(run_at), "_source_file": F.lit(FORECAST_SOURCE)}
+    staged, skipped = in_parallel(
+        warehouse.spark,
+        partial(stage_checked, warehouse, table, outlook.forecast(history).withColumns(stamps)),
+        outlook.series(history).where("skipped").count,
+    )
+    if skipped:
+        message = "%s skips %d series with fewer than %d years of history"
+        logger.warning(message, table.name, skipped, outlook.min_history)
+    return staged
+
+
+def publish_forecasts(
+    warehouse: Warehouse,
+    emissions: DataFrame,
+    installations: DataFrame,
+    run_at: datetime,
+    outlook: Outlook = Outlook(),
+) -> DataFrame:
+    """Replace the country and the installation forecast together, and account for every series."""
+    totals = materialize(marts.installation_totals(emissions))
+    by_country = marts.totals_by(marts.with_register(totals, installations), "country_code")
+    levels = {
+        "country": (FORECAST_MART, materialize(by_country)),
+        "installation": (INSTALLATION_FORECAST_MART, totals),
+    }
+
+    def stage(table: Table, history: DataFrame) -> tuple[Draft, DataFrame]:
+        keyed = replace(outlook, key=table.key[0])
+        draft, _ = stage_forecast(warehouse, table, history, run_at, keyed)
+        return draft, keyed.coverage(history, draft.rows)
+
+    staged = in_parallel(warehouse.spark, *(partial(stage, *level) for level in levels.values()))
+    drafts, coverages = zip(*staged, strict=True)
+    warehouse.publish(*drafts)
+    return stack_labelled("series_level", dict(zip(levels, coverages, strict=True)))
+
+
+def stage_marts(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> list[Draft]:
+    """Stage the four marts, built afresh from the raw tables."""
     annual = materialize(marts.registered_totals(raw["emissions"], raw["installations"]))
     built = marts.all_marts(annual, raw["installations"], raw["allowances"], raw["country_codes"])
     writes = (partial(warehouse.stage, table, built[table.name]) for table in MARTS)

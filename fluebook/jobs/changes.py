@@ -3,30 +3,34 @@
 Batches may come in any order and more than once; the outcome is the same.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluebook.operators.combining import stack_labelled, touched_by
+from fluebook.jobs import rollups
+from fluebook.jobs.alerts import Alert, alerting, log_alert
+from fluebook.jobs.build import stage_outlook
+from fluebook.operators.combining import stack_labelled, untouched_by
 from fluebook.plans import changes as log
-from fluebook.plans.marts import describe_countries
+from fluebook.plans.deliveries import with_lineage
 from fluebook.session import in_parallel
-from fluebook.sources.upserts import UpsertTable
+from fluebook.sources.buckets import Footprint
+from fluebook.sources.scratch import materialize
+from fluebook.sources.upserts import UpsertTable, View
 from fluebook.sources.warehouse import Draft, Warehouse
-from fluebook.tables import COUNTRY_MART, EMISSIONS, SECTOR_MART, Table
+from fluebook.tables import COUNTRY_CODES, COUNTRY_MART, EMISSIONS, MODEL_INPUTS, REPORT_KEY, Table
 
-
-def _version_table(name: str) -> UpsertTable:
-    columns = {**EMISSIONS.without_lineage().columns, "last_change_id": "bigint"}
-    nullable = ("verified_tonnes", "reporting_date", "last_change_id")
-    table = Table("state", name, columns, EMISSIONS.key, nullable, partition_column="year")
-    return UpsertTable(table, log.deciding_versions)
-
-
-CURRENT_EMISSIONS = _version_table("current_emissions")
+CURRENT_EMISSIONS = UpsertTable(
+    log.VERSIONS,
+    log.deciding_versions,
+    view=View("current_emissions", "last_change_id DESC NULLS LAST", "verified_tonnes IS NOT NULL"),
+)
+# The ``_source_file`` of raw emission rows that the change log set.
+CHANGE_LOG_SOURCE = "emission_changes"
+_FOLLOWED_TABLES = "raw_tables_followed"
 
 
 def apply_changes(
@@ -42,6 +46,8 @@ def apply_changes(
             raise ValueError("the current emissions have been started already")
         versions = versions.unionByName(log.loaded_versions(start_from))
     warehouse.publish(*CURRENT_EMISSIONS.stage(warehouse, versions))
+    if warehouse.catalog.has_namespaces():
+        CURRENT_EMISSIONS.expose(warehouse)
     return current_emissions(warehouse)
 
 
@@ -50,19 +56,52 @@ def current_emissions(warehouse: Warehouse) -> DataFrame:
     return CURRENT_EMISSIONS.read(warehouse).where("verified_tonnes IS NOT NULL")
 
 
+def start_following(warehouse: Warehouse, run_at: datetime) -> None:
+    """Publish marts and outlook of the raw tables as they are, and forget all changes seen."""
+    if absent := [table.name for table in MODEL_INPUTS if not warehouse.has(table)]:
+        raise LookupError(f"{warehouse.folder.path} has no {', '.join(absent)}; load them first")
+    raw_folders = _raw_folders(warehouse)
+    raw = {table.name: warehouse.read(table) for table in MODEL_INPUTS}
+    drafts = _all_marts(warehouse).stage_start(raw)
+    outlook = _stage_outlook_of(warehouse, drafts, run_at)
+    warehouse.publish(*drafts, *outlook, marks={_FOLLOWED_TABLES: raw_folders})
+
+
+def refresh_from_changes(
+    warehouse: Warehouse, changes: DataFrame, run_at: datetime, alert: Alert = log_alert
+) -> None:
+    """Apply a batch to the raw emissions, the four marts and the outlook, all in one step.
+
+    The marts are updated from the touched installation-years. The raw table is divided by year, so
+    every year in which a change takes effect is rewritten. The first batch after a load calls
+    ``start_following``. A failure raises ``alert``, and the batch can simply be applied again.
+    """
+    with alerting("refresh from changes", alert):
+        if warehouse.mark(_FOLLOWED_TABLES) != _raw_folders(warehouse):
+            start_following(warehouse, run_at)
+        state, raw_folders = _all_marts(warehouse), warehouse.mark(_FOLLOWED_TABLES)
+        drafts = state.stage_changes(changes)
+        if not drafts[0].partitions:
+            return
+        emissions, outlook = in_parallel(
+            warehouse.spark,
+            lambda: _stage_changed_emissions(state, drafts[0], run_at),
+            lambda: _stage_outlook_of(warehouse, drafts, run_at),
+        )
+        raw_folders[EMISSIONS.name] = emissions.applied_to(raw_folders[EMISSIONS.name])
+        warehouse.publish(emissions, *drafts, *outlook, marks={_FOLLOWED_TABLES: raw_folders})
+
+
 @dataclass(frozen=True)
 class IncrementalMart:
-    """A mart that is moved along by changes instead of being rebuilt.
+    """A single mart that is moved along by changes instead of being rebuilt.
 
     ``emissions`` and ``installations`` are the tables that it starts from; they are only read. Once
-    they have been reloaded, the mart refuses changes until the next ``start``. Beside the mart it
-    keeps running totals and the changes seen so far. A batch re-sums just the installation-years
-    that it touches.
+    they have been reloaded, the mart refuses changes until the next ``start``.
     """
 
     warehouse: Warehouse
-    mart: Table
-    from_totals: Callable[[DataFrame], DataFrame]
+    rollup: rollups.Rollup
     emissions: DataFrame
     installations: DataFrame
 
@@ -71,73 +110,80 @@ class IncrementalMart:
         cls, warehouse: Warehouse, emissions: DataFrame, installations: DataFrame, lookup: DataFrame
     ) -> "IncrementalMart":
         """The country mart, with names and populations from ``lookup``."""
-
-        def countries(totals: DataFrame) -> DataFrame:
-            return describe_countries(log.totals_as_mart(totals, "country_code"), lookup)
-
-        return cls(warehouse, COUNTRY_MART, countries, emissions, installations)
+        return cls(warehouse, rollups.countries(lookup), emissions, installations)
 
     @classmethod
     def of_sectors(
         cls, warehouse: Warehouse, emissions: DataFrame, installations: DataFrame
     ) -> "IncrementalMart":
         """The sector mart."""
+        return cls(warehouse, rollups.SECTORS, emissions, installations)
 
-        def sectors(totals: DataFrame) -> DataFrame:
-            return log.totals_as_mart(totals, "sector", "country_code")
-
-        return cls(warehouse, SECTOR_MART, sectors, emissions, installations)
+    @property
+    def mart(self) -> Table:
+        return self.rollup.mart
 
     @property
     def is_started(self) -> bool:
-        return self.warehouse.has(self._totals)
+        return self.warehouse.mark(self._state.name) is not None
 
     def start(self) -> None:
         """Publish the mart as it is before any change, and forget all changes seen so far."""
-        totals = log.running_totals(self.emissions, self.installations)
         drafts, basis = in_parallel(
-            self.warehouse.spark, lambda: self._stage_totals(totals), lambda: self._basis
+            self.warehouse.spark, lambda: self._state.stage_start(self._raw), lambda: self._basis
         )
-        seen = self._seen.table
-        if self.warehouse.has(seen):
-            drafts.append(self.warehouse.stage(seen, seen.empty(self.warehouse.spark)))
-        self.warehouse.publish(*drafts, marks={self._totals.name: basis})
+        self.warehouse.publish(*drafts, marks={self._state.name: basis})
 
     def stage(self, changes: DataFrame) -> list[Draft]:
         """Stage the effect of a batch of changes, to be published in one step."""
-        if self.warehouse.mark(self._totals.name) != self._basis:
+        if self.warehouse.mark(self._state.name) != self._basis:
             raise RuntimeError(f"{self.mart.name} must be started from these very tables first")
-        drafts = self._seen.stage(self.warehouse, log.changed_versions(changes))
-        batch, years = drafts[0].rows, drafts[0].partitions
-        loaded = log.loaded_versions(self.emissions.where(F.col("year").isin(years)))
-        known = loaded.unionByName(self.warehouse.read(self._seen.table, years))
-        touched = touched_by(known, batch, ["installation_id", "year"])
-        moved = log.change_in_totals(touched, batch, self.installations)
-        return drafts + self._stage_totals(log.add_totals(self.warehouse.read(self._totals), moved))
+        return self._state.stage_changes(changes)
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Apply a batch of changes all-or-nothing, and return the updated mart."""
         self.warehouse.publish(*self.stage(changes))
         return self.warehouse.read(self.mart)
 
+    @property
+    def _raw(self) -> dict[str, DataFrame]:
+        return {"emissions": self.emissions, "installations": self.installations}
+
     @cached_property
     def _basis(self) -> dict[str, list]:
         """The size and the newest load time of both inputs, by which a reload is noticed."""
-        inputs = {"emissions": self.emissions, "installations": self.installations}
         measures = F.count("*"), F.max(F.unix_micros("_loaded_at"))
-        found = stack_labelled("input", {name: of.agg(*measures) for name, of in inputs.items()})
+        found = stack_labelled("input", {name: of.agg(*measures) for name, of in self._raw.items()})
         return {name: [size, newest] for name, size, newest in found.collect()}
 
     @cached_property
-    def _seen(self) -> UpsertTable:
-        return _version_table(f"{self.mart.name}_changes")
+    def _state(self) -> rollups.RollupState:
+        return rollups.RollupState(self.warehouse, f"live_{self.mart.name}", [self.rollup])
 
-    @cached_property
-    def _totals(self) -> Table:
-        cell = {name: SECTOR_MART.columns[name] for name in log.CELL}
-        columns = {**cell, **log.RUNNING_MEASURES}
-        return Table("state", f"{self.mart.name}_totals", columns, key=tuple(cell))
-
-    def _stage_totals(self, totals: DataFrame) -> list[Draft]:
-        draft = self.warehouse.stage(self._totals, totals)
-        return [draft, self.warehouse.stage(self.mart, self.from_totals(draft.rows))]
+
+def _raw_folders(warehouse: Warehouse) -> dict[str, list[str]]:
+    return {table.name: warehouse.folders(table) for table in MODEL_INPUTS}
+
+
+def _all_marts(warehouse: Warehouse) -> rollups.RollupState:
+    countries = rollups.countries(warehouse.read(COUNTRY_CODES))
+    others = [rollups.SECTORS, rollups.TOP_EMITTERS, rollups.COMPLIANCE]
+    return rollups.RollupState(warehouse, "followed", [countries, *others])
+
+
+def _stage_outlook_of(warehouse: Warehouse, drafts: list[Draft], run_at: datetime) -> list[Draft]:
+    country_mart = next(draft.rows for draft in drafts if draft.table is COUNTRY_MART)
+    return [draft for draft, _ in stage_outlook(warehouse, country_mart, run_at)]
+
+
+def _stage_changed_emissions(state: rollups.RollupState, batch: Draft, run_at: datetime) -> Draft:
+    """The raw emissions of the years in which the batch holds a version newer than any seen."""
+    warehouse = state.warehouse
+    known = Footprint(warehouse, REPORT_KEY, batch).read(state.versions.table)
+    seen = known.groupBy(*REPORT_KEY).agg(F.max("last_change_id").alias("seen_id"))
+    compared = batch.rows.join(seen, REPORT_KEY, "left")
+    news = materialize(compared.where("seen_id IS NULL OR last_change_id > seen_id"))
+    years = [row.year for row in news.select("year").distinct().collect()]
+    kept = untouched_by(warehouse.read(EMISSIONS, years), news, REPORT_KEY)
+    written = with_lineage(news.where("verified_tonnes IS NOT NULL"), run_at, CHANGE_LOG_SOURCE)
+    return warehouse.stage(EMISSIONS, kept.unionByName(EMISSIONS.conform(written)), years)

@@ -1,8 +1,12 @@
-"""Keep the type-2 history of the installation register."""
+"""Keep the type-2 history of the installation register.
+
+The history alone does not tell which runs saw no change, and an extract that is filed late can only
+be slotted in between those. So every applied extract is kept as well, in ``SIGHTINGS``.
+"""
 
-import logging
 from dataclasses import replace
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +15,19 @@ from fluebook.functions.instants import instant
 from fluebook.operators.history import extend_history
 from fluebook.session import in_parallel
 from fluebook.sources.warehouse import Draft, Warehouse
-from fluebook.tables import INSTALLATION_HISTORY
-
-logger = logging.getLogger(__name__)
+from fluebook.tables import INSTALLATION_HISTORY, Table
 
 TRACKED = ["installation_name", "country_code", "sector"]
+SIGHTINGS = Table(
+    "state",
+    "history_sightings",
+    {
+        name: INSTALLATION_HISTORY.columns[name]
+        for name in ("installation_id", "valid_from", *TRACKED, "latitude", "longitude")
+    },
+    key=("installation_id", "valid_from"),
+    nullable=("latitude", "longitude"),
+)
 _LAST_RUN = "history_last_run_micros"
 
 
@@ -26,45 +38,58 @@ def as_extract(register: DataFrame, run_at: datetime) -> DataFrame:
 
 def start_history(warehouse: Warehouse, installations: DataFrame) -> DataFrame:
     """Begin the history anew, with one open version per stored installation as of its load."""
-    first_sight = installations.withColumnRenamed("_loaded_at", "extracted_at")
-    versions = _extended(INSTALLATION_HISTORY.empty(warehouse.spark), first_sight)
-    draft = warehouse.stage(INSTALLATION_HISTORY, versions)
-    warehouse.publish(draft, marks={_LAST_RUN: None})
-    return draft.rows
+    seen = _sightings(installations, "_loaded_at")
+    versions = _extended(INSTALLATION_HISTORY.empty(warehouse.spark), seen)
+    drafts = in_parallel(
+        warehouse.spark,
+        lambda: warehouse.stage(INSTALLATION_HISTORY, versions),
+        lambda: warehouse.stage(SIGHTINGS, seen),
+    )
+    warehouse.publish(*drafts, marks={_LAST_RUN: None})
+    return drafts[0].rows
 
 
-def stage_history(warehouse: Warehouse, extracts: DataFrame) -> Draft:
-    """Stage the stored history extended by ``extracts``.
+def stage_history(warehouse: Warehouse, extracts: DataFrame) -> list[Draft]:
+    """Stage the history after ``extracts``, which is the first draft, and their sightings.
 
-    An extract older than the newest run already applied cannot be slotted in, since the history
-    does not record the runs that saw no change. It is skipped with a warning.
+    Extracts may come in any order. Newer ones extend the open versions. If one is older than the
+    newest run applied, the installations named get all their versions anew.
     """
-    last_run = warehouse.mark(_LAST_RUN)
-    taken = F.unix_micros("extracted_at")
-    current = extracts if last_run is None else extracts.where(taken >= last_run)
-    versions = _extended(warehouse.read(INSTALLATION_HISTORY), current)
-    draft, (oldest, newest) = in_parallel(
+    seen, last_run = _sightings(extracts, "extracted_at"), warehouse.mark(_LAST_RUN)
+    taken = F.unix_micros("valid_from")
+    is_late = F.bool_or(taken < last_run).alias("is_late")
+    timing = cache(seen.agg(is_late, F.greatest(F.max(taken), F.lit(last_run))).first)
+
+    def versions() -> DataFrame:
+        stored, key = warehouse.read(INSTALLATION_HISTORY), "installation_id"
+        if last_run is None or not timing().is_late:
+            return _extended(stored, seen)
+        named = seen.select(key).distinct()
+        earlier = warehouse.read(SIGHTINGS).unionByName(SIGHTINGS.conform(stored))
+        all_seen = seen.unionByName(earlier.join(named, key, "left_semi"))
+        return _extended(stored.join(named, key, "left_anti"), all_seen)
+
+    history, sightings, compaction, (_, newest) = in_parallel(
         warehouse.spark,
-        lambda: warehouse.stage(INSTALLATION_HISTORY, versions),
-        extracts.agg(F.min(taken), F.max(taken)).first,
+        lambda: warehouse.stage(INSTALLATION_HISTORY, versions()),
+        lambda: warehouse.stage_append(SIGHTINGS, seen),
+        lambda: warehouse.stage_compaction(SIGHTINGS, lambda rows: rows.distinct()),
+        lambda: timing(),
     )
-    if newest is None:
-        return draft
-    if last_run is not None and oldest < last_run:
-        logger.warning("skipped extracts that are older than the history's newest run")
-        newest = max(newest, last_run)
-    return replace(draft, marks={_LAST_RUN: newest})
+    return [replace(history, marks={_LAST_RUN: newest}), sightings, *compaction]
 
 
 def update_history(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
     """Apply one snapshot run per distinct ``extracted_at``, and return the published history."""
-    draft = stage_history(warehouse, extracts)
-    warehouse.publish(draft)
-    return draft.rows
+    drafts = stage_history(warehouse, extracts)
+    warehouse.publish(*drafts)
+    return drafts[0].rows
 
 
-def _extended(history: DataFrame, extracts: DataFrame) -> DataFrame:
-    snapshots = extracts.withColumnRenamed("name", "installation_name").select(
-        "installation_id", "extracted_at", *TRACKED, "latitude", "longitude"
-    )
-    return extend_history(history, snapshots, "installation_id", TRACKED, "extracted_at")
+def _sightings(register: DataFrame, taken_at: str) -> DataFrame:
+    renamed = register.withColumnsRenamed({"name": "installation_name", taken_at: "valid_from"})
+    return SIGHTINGS.conform(renamed)
+
+
+def _extended(history: DataFrame, sightings: DataFrame) -> DataFrame:
+    return extend_history(history, sightings, "installation_id", TRACKED, "valid_from")

@@ -96,14 +96,15 @@ def resume_refresh(
 
 
 def control_totals(
-    warehouse: Warehouse, of: Sequence[tables.Table] = tuple(_CONTROL_TOTALS)
+    warehouse: Warehouse,
+    of: Sequence[tables.Table] = tuple(_CONTROL_TOTALS),
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """``row_count`` and ``total_tonnes`` of published tables, for checking a run at a glance."""
 
     def totals(table: tables.Table) -> DataFrame:
         tonnes = F.sum(_CONTROL_TOTALS[table] or F.lit(None).cast("double"))
-        return warehouse.read(table).agg(
-            F.count("*").alias("row_count"), tonnes.alias("total_tonnes")
-        )
+        groups = warehouse.read(table).groupBy(*per)
+        return groups.agg(F.count("*").alias("row_count"), tonnes.alias("total_tonnes"))
 
     return stack_labelled("table_name", {table.name: totals(table) for table in of})

@@ -1,4 +1,4 @@
-"""The upstream change log as versions of reports, and what those versions do to totals.
+"""The upstream change log as versions of reports.
 
 A version has the report's key, ``verified_tonnes`` (null if the report is deleted),
 ``reporting_date`` and ``last_change_id`` (null for a report as it was first loaded). Per key the
@@ -8,20 +8,16 @@ greatest id decides, so versions can be combined in any order and any number of
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluebook.operators.combining import stack
-from fluebook.operators.series import TOTAL
-from fluebook.plans.marts import with_register
-from fluebook.tables import INSTALLATION_YEAR, REPORT_KEY
+from fluebook.tables import EMISSIONS, REPORT_KEY, Table
 
-CELL = ["sector", "country_code", "year"]
-# Running totals are decimals of ten places, in which taking an amount out again leaves no trace:
-# they do not drift, and a total that should be zero is zero. An amount of 1e15 tonnes or more,
-# which can only be a misreport, does not fit and is carried apart until it is corrected.
-RUNNING_MEASURES = {
-    "exact_tonnes": "decimal(38,10)",
-    "oversized_tonnes": "double",
-    "installation_count": "bigint",
-}
+VERSIONS = Table(
+    "staging",
+    "emission_versions",
+    {**EMISSIONS.without_lineage().columns, "last_change_id": "bigint"},
+    key=EMISSIONS.key,
+    nullable=("verified_tonnes", "reporting_date", "last_change_id"),
+    partition_column="year",
+)
 _BEFORE_ANY_CHANGE = -(2**63)
 
 
@@ -44,64 +40,16 @@ def changed_versions(changes: DataFrame) -> DataFrame:
 
 
 def deciding_versions(versions: DataFrame) -> DataFrame:
-    """The newest version per key. Deletions stay, so that an older change cannot revive a row."""
-    return versions.groupBy(*REPORT_KEY).agg(
+    """The newest version per key. Deletions stay, so that an older change cannot revive a row.
+
+    Any further column must follow from the key.
+    """
+    return versions.groupBy(*versions.drop(*VERSIONS.nullable).columns).agg(
         F.max_by("verified_tonnes", _log_position()).alias("verified_tonnes"),
         F.max_by("reporting_date", _log_position()).alias("reporting_date"),
         F.max("last_change_id").alias("last_change_id"),
     )
 
 
-def running_totals(emissions: DataFrame, installations: DataFrame) -> DataFrame:
-    """The ``RUNNING_MEASURES`` of stored reports, per sector, country and year."""
-    exact, oversized = _split("verified_tonnes")
-    per_installation = emissions.groupBy(*INSTALLATION_YEAR).agg(
-        F.sum(exact).alias("exact_tonnes"),
-        F.sum(oversized).alias("oversized_tonnes"),
-        F.lit(1).alias("installation_count"),
-    )
-    return add_totals(with_register(per_installation, installations))
-
-
-def change_in_totals(known: DataFrame, batch: DataFrame, installations: DataFrame) -> DataFrame:
-    """By how much a ``batch`` of versions moves the running totals, per installation-year.
-
-    ``known`` must hold all earlier versions of the installation-years that the batch touches.
-    """
-    versions = stack([known.withColumn("known_position", _log_position()), batch])
-    reports = versions.groupBy(*REPORT_KEY).agg(
-        F.max_by("verified_tonnes", "known_position").alias("before"),
-        F.max_by("verified_tonnes", _log_position()).alias("after"),
-    )
-    exact_before, oversized_before = _split("before")
-    exact_after, oversized_after = _split("after")
-    per_installation = reports.groupBy(*INSTALLATION_YEAR).agg(
-        F.sum(exact_after - exact_before).alias("exact_tonnes"),
-        F.sum(oversized_after - oversized_before).alias("oversized_tonnes"),
-        F.expr("int(count(after) > 0) - int(count(before) > 0)").alias("installation_count"),
-    )
-    return with_register(per_installation, installations)
-
-
-def add_totals(*parts: DataFrame) -> DataFrame:
-    """Add running totals up; a cell vanishes with its last installation."""
-    sums = (F.sum(measure).alias(measure) for measure in RUNNING_MEASURES)
-    return stack(parts).groupBy(*CELL).agg(*sums).where("installation_count > 0")
-
-
-def totals_as_mart(totals: DataFrame, *labels: str) -> DataFrame:
-    """Running totals as plain tonnes and installations, per ``labels`` and year."""
-    tonnes = F.sum("exact_tonnes").cast("double") + F.sum("oversized_tonnes")
-    return totals.groupBy(*labels, "year").agg(
-        tonnes.alias(TOTAL), F.sum("installation_count").alias("installation_count")
-    )
-
-
 def _log_position() -> Column:
     return F.coalesce("last_change_id", F.lit(_BEFORE_ANY_CHANGE))
-
-
-def _split(column: str) -> tuple[Column, Column]:
-    """An amount as its exact and its oversized part; null is zero in both."""
-    exact = F.expr(f"CAST(if(abs({column}) < 1e15, {column}, 0) AS decimal(25,10))")
-    return exact, F.expr(f"if(abs({column}) >= 1e15, {column}, 0)")

@@ -5,6 +5,8 @@ millions of routes to a row per year inside each task, so that no join sees a ho
 every distinct count of installations into a plain count.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +30,9 @@ def installation_totals(emissions: DataFrame) -> DataFrame:
     return emissions.groupBy(*INSTALLATION_YEAR).agg(F.sum("verified_tonnes").alias(TOTAL))
 
 
-def with_register(rows: DataFrame, installations: DataFrame) -> DataFrame:
-    """Add ``country_code`` and ``sector``; rows of unregistered installations drop out."""
-    labels = installations.select("installation_id", "country_code", "sector")
+def with_register(rows: DataFrame, installations: DataFrame, *more: str) -> DataFrame:
+    """Add ``country_code``, ``sector`` and ``more``; unregistered installations drop out."""
+    labels = installations.select("installation_id", "country_code", "sector", *more)
     return rows.join(labels, "installation_id")
 
 
@@ -70,19 +72,28 @@ def sector_trends(annual: DataFrame) -> DataFrame:
     return totals_by(annual, "sector", "country_code")
 
 
-def ranked_emitters(annual: DataFrame, count: int = TOP_EMITTER_COUNT) -> DataFrame:
-    """Each year's ``count`` largest totals with ``rank_in_year``; the smaller id wins a tie."""
-    top = top_per_group(annual, ["year"], F.col(TOTAL), "installation_id", count, "rank_in_year")
+def ranked_emitters(
+    annual: DataFrame, count: int = TOP_EMITTER_COUNT, within: Sequence[str] = ()
+) -> DataFrame:
+    """Each year's ``count`` largest totals with ``rank_in_year``; the smaller id wins a tie.
+
+    Columns named ``within`` divide the years further.
+    """
+    group = [*within, "year"]
+    top = top_per_group(annual, group, F.col(TOTAL), "installation_id", count, "rank_in_year")
     return top.withColumn("rank_in_year", F.col("rank_in_year").cast("bigint"))
 
 
 def top_emitters(
-    annual: DataFrame, installations: DataFrame, count: int = TOP_EMITTER_COUNT
+    annual: DataFrame,
+    installations: DataFrame,
+    count: int = TOP_EMITTER_COUNT,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """The top-emitter mart. Names can be long, so only the winners fetch theirs."""
     names = installations.selectExpr("installation_id", "name AS installation_name")
-    named = ranked_emitters(annual, count).join(names, "installation_id")
-    return named.select(*TOP_EMITTER_MART.columns)
+    named = ranked_emitters(annual, count, within).join(names, "installation_id")
+    return named.select(*TOP_EMITTER_MART.columns, *within)
 
 
 def allowances_with_verified(
@@ -94,14 +105,17 @@ def allowances_with_verified(
     return amounts.join(verified, INSTALLATION_YEAR, how)
 
 
-def compliance_gap(allowances: DataFrame, totals: DataFrame, installations: DataFrame) -> DataFrame:
+def compliance_gap(
+    allowances: DataFrame, totals: DataFrame, installations: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
     """The compliance mart: allocated less verified tonnes per country and year.
 
     A positive gap is a surplus. Emissions count only where there is an allowance row for the same
-    installation and year, so the verified tonnes can be below the country mart's.
+    installation and year, so the verified tonnes can be below the country mart's. Columns of
+    ``installations`` named ``within`` divide the countries further.
     """
-    accounts = with_register(allowances_with_verified(allowances, totals), installations)
-    sums = accounts.groupBy("country_code", "year").agg(
+    accounts = with_register(allowances_with_verified(allowances, totals), installations, *within)
+    sums = accounts.groupBy(*within, "country_code", "year").agg(
         F.sum("allocated_tonnes").alias("allocated_tonnes"),
         F.sum("surrendered_tonnes").alias("surrendered_tonnes"),
         F.coalesce(F.sum("verified_tonnes"), F.lit(0.0)).alias("verified_tonnes"),

@@ -29,6 +29,21 @@ class Outlook:
             totals, [self.key], horizon=self.horizon, min_history=self.min_history
         )
 
+    def series(self, totals: DataFrame) -> DataFrame:
+        """Each series' ``year_count`` and ``last_year``, and whether it is ``skipped``."""
+        return totals.groupBy(self.key).agg(
+            F.count("*").alias("year_count"),
+            F.max("year").alias("last_year"),
+            (F.count("*") < self.min_history).alias("skipped"),
+        )
+
+    def coverage(self, totals: DataFrame, published: DataFrame) -> DataFrame:
+        """``series`` by ``series_id``, with the number and the stamps of its published rows."""
+        stamps = (F.max(name).alias(name) for name in ("_source_file", "_generated_at"))
+        rows = published.groupBy(self.key).agg(F.count("*").alias("forecast_rows"), *stamps)
+        covered = self.series(totals).join(rows, self.key, "left")
+        return covered.fillna(0, "forecast_rows").withColumnRenamed(self.key, "series_id")
+
     def anomalies(self, totals: DataFrame) -> DataFrame:
         """The years whose change is an outlier against the changes just before."""
         return series.flag_anomalies(

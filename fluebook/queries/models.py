@@ -1,20 +1,27 @@
 """The model layers over the stored tables: staging, marts, their tests and their audits."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fluebook.jobs import build
-from fluebook.jobs.changes import IncrementalMart
+from fluebook.functions.instants import instant
+from fluebook.jobs import build, changes, refresh
+from fluebook.operators.combining import stack
 from fluebook.plans import audits, data_tests, marts, staging
 from fluebook.queries import RUN_AT, RUN_DAY
+from fluebook.session import in_parallel
 from fluebook.sources.dataset import Dataset
 from fluebook.sources.scratch import materialize
 from fluebook.sources.warehouse import Warehouse
 from fluebook.tables import (
     COMPLIANCE_MART,
     COUNTRY_MART,
+    EMISSIONS,
+    MARTS,
     MODEL_INPUTS,
+    OUTLOOK_MARTS,
     REPORT_KEY,
     SECTOR_MART,
     SOURCE_TABLES,
@@ -49,7 +56,7 @@ def stg_allowances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emissions_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emission rows of registered installations, with key, installation and country."""
-    return staging.staged("int_emissions_joined", Dataset(spark, data_dir))
+    return staging.emissions_joined(Dataset(spark, data_dir))
 
 
 def allowances_net(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,13 +95,28 @@ def compliance_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_country_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the country mart, bring it up to date with the change log, and return it."""
     data = Dataset(spark, data_dir)
-    mart = IncrementalMart.of_countries(
+    mart = changes.IncrementalMart.of_countries(
         Warehouse.temporary(spark), data["emissions"], data["installations"], data["country_codes"]
     )
     mart.start()
     return mart.apply(data["emission_changes"])
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the change log in two runs; returns each table's rows and tonnes per run and year."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    copies = (partial(warehouse.stage, table, data[table.name]) for table in MODEL_INPUTS)
+    warehouse.publish(*in_parallel(spark, *copies))
+    changes.start_following(warehouse, RUN_AT)
+
+    captured_by_now, totals = F.col("captured_at") < instant(RUN_AT), []
+    for run_no, batch in enumerate([captured_by_now, ~captured_by_now], 1):
+        changes.refresh_from_changes(warehouse, data["emission_changes"].where(batch), RUN_AT)
+        by_year = refresh.control_totals(warehouse, (EMISSIONS, *MARTS, *OUTLOOK_MARTS), ["year"])
+        totals.append(by_year.select(F.lit(run_no).alias("run_no"), "*"))
+    return stack(totals)
+
+
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test all models over the stored tables; returns each relation's row count."""
     data = Dataset(spark, data_dir)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fluebook.jobs.changes import IncrementalMart
 from fluebook.queries import RUN_AT
+from fluebook.sources.buckets import BUCKET
 from fluebook.sources.dataset import Dataset
 from fluebook.sources.warehouse import Warehouse
 from fluebook.streaming import change_log, register, rejects, reports
@@ -23,7 +24,7 @@ def stream_compliance_match(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     feeds = data.stream("emission_feed"), data.stream("allowance_feed")
     reports.match_compliance(*feeds, warehouse).awaitTermination()
-    return warehouse.read(reports.SHORTFALLS)
+    return warehouse.read(reports.SHORTFALLS).drop(BUCKET)
 
 
 def stream_sector_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def stream_register_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of name, country or sector, after the register's extracts have streamed in."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     register.watch_register(data.stream("installation_extracts"), warehouse).awaitTermination()
-    return warehouse.read(register.REGISTER_CHANGES).drop("extract_year")
+    return warehouse.read(register.REGISTER_CHANGES).drop(BUCKET)
 
 
 def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluebook.jobs.build import publish_outlook
+from fluebook.jobs.build import publish_forecasts, publish_outlook
 from fluebook.operators import series
 from fluebook.operators.combining import stack
 from fluebook.operators.robust_trend import fit_robust_trend
@@ -39,6 +39,12 @@ def installation_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return Outlook("installation_id").anomalies(_installation_totals(spark, data_dir))
 
 
+def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both forecasts; returns for every series whether it was skipped, or its stamps."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    return publish_forecasts(warehouse, data["emissions"], data["installations"], RUN_AT)
+
+
 def forecast_anomaly_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the usual outlook, then a day later one with only critical anomalies and no forecast.
 

@@ -11,6 +11,15 @@ from fluebook.sources.warehouse import MAX_WRITES, Draft, Warehouse
 from fluebook.tables import Table
 
 
+@dataclass(frozen=True)
+class View:
+    """A catalog name for the first row of each key in the SQL ``order``, if it meets ``shown``."""
+
+    name: str
+    order: str
+    shown: str = "true"
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A partitioned table to which an upsert just appends, so that it costs as much as its batch.
@@ -23,6 +32,7 @@ class UpsertTable:
     table: Table
     combine: Callable[[DataFrame], DataFrame]
     max_writes: int = MAX_WRITES
+    view: View | None = None
 
     def stage(self, warehouse: Warehouse, rows: DataFrame) -> list[Draft]:
         """The drafts of one upsert. The first holds the batch itself, one row per key."""
@@ -37,3 +47,15 @@ class UpsertTable:
             return rows
         unsettled = F.col(self.table.partition_column).isin(*layered)
         return rows.where(~unsettled).unionByName(self.combine(rows.where(unsettled)))
+
+    def expose(self, warehouse: Warehouse) -> None:
+        """Let SQL read the table through its ``view``, if anything has been published."""
+        if not warehouse.has(self.table):
+            return
+        warehouse.expose(self.table)
+        window = f"PARTITION BY {', '.join(self.table.key)} ORDER BY {self.view.order}"
+        stored = warehouse.catalog.name_of(self.table)
+        ranked = f"SELECT *, row_number() OVER ({window}) AS place FROM {stored}"
+        columns = ", ".join(self.table.columns)
+        statement = f"SELECT {columns} FROM ({ranked}) WHERE place = 1 AND {self.view.shown}"
+        warehouse.catalog.bind_view(self.table.layer, self.view.name, statement)

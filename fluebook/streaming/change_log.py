@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fluebook.functions.instants import period_number, seconds_between
 from fluebook.jobs.changes import IncrementalMart
+from fluebook.operators.combining import touched_by, untouched_by
 from fluebook.operators.sessions import merge_sessions
 from fluebook.sources.warehouse import Draft, Warehouse
 from fluebook.streaming.runner import UNTIL_CAUGHT_UP, Trigger, publish_stream
@@ -103,7 +104,7 @@ def track_sessions(
     """Keep ``CORRECTION_SESSIONS``: an installation's changes with at most ``pause`` between them.
 
     A late change may extend or unite stored sessions, but none that ended more than ``pause``
-    before it. So a batch rewrites only the weeks from its earliest change on.
+    before it. So a batch regroups only its own installations, from its earliest week on.
     """
     seen = _seen_changes("session_seen_changes")
     measures = {
@@ -126,10 +127,12 @@ def track_sessions(
         )
         first_week = min(unseen.partitions) - math.ceil(pause / _WEEK)
         weeks = [week for week in warehouse.partitions(CORRECTION_SESSIONS) if week >= first_week]
-        spans = warehouse.read(CORRECTION_SESSIONS, weeks).drop("end_week").unionByName(events)
+        stored, key = warehouse.read(CORRECTION_SESSIONS, weeks), ["installation_id"]
+        spans = touched_by(stored, events, key).drop("end_week").unionByName(events)
         sessions = merge_sessions(spans, "installation_id", pause, measures)
         dated = sessions.withColumn("end_week", period_number(F.col("session_end"), _WEEK))
-        merged = warehouse.stage(CORRECTION_SESSIONS, dated, weeks)
+        kept = untouched_by(stored, events, key)
+        merged = warehouse.stage(CORRECTION_SESSIONS, kept.unionByName(dated), weeks)
         return [unseen, *warehouse.stage_compaction(seen), merged]
 
     return publish_stream(changes, warehouse, "track_sessions", stage_batch, trigger)

@@ -1,32 +1,23 @@
 """A stream over extracts of the installation register."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fluebook.functions.instants import utc_year
-from fluebook.operators.combining import touched_by, untouched_by
 from fluebook.operators.history import attribute_changes
+from fluebook.sources.buckets import Footprint, bucketed_table, with_bucket
 from fluebook.sources.upserts import UpsertTable
 from fluebook.sources.warehouse import Draft, Warehouse
 from fluebook.streaming.runner import UNTIL_CAUGHT_UP, Trigger, publish_stream
-from fluebook.tables import Table
 
 _WATCHED = ["name", "country_code", "sector"]
 _RUN = {"installation_id": "string", "extracted_at": "timestamp"}
 
 SEEN_EXTRACTS = UpsertTable(
-    Table(
-        "state",
-        "seen_extracts",
-        {**_RUN, **dict.fromkeys(_WATCHED, "string"), "extract_year": "int"},
-        key=tuple(_RUN),
-        partition_column="extract_year",
-    ),
+    bucketed_table("state", "seen_extracts", {**_RUN, **dict.fromkeys(_WATCHED, "string")}, _RUN),
     lambda extracts: extracts.distinct(),
 )
 
-REGISTER_CHANGES = Table(
+REGISTER_CHANGES = bucketed_table(
     "mart",
     "mart_register_changes",
     {
@@ -35,10 +26,8 @@ REGISTER_CHANGES = Table(
         "previous_extracted_at": "timestamp",
         "old_value": "string",
         "new_value": "string",
-        "extract_year": "int",
     },
     key=(*_RUN, "attribute"),
-    partition_column="extract_year",
 )
 
 
@@ -48,26 +37,16 @@ def watch_register(
     """Keep ``REGISTER_CHANGES``: each change of name, country or sector from extract to extract.
 
     An extract that comes late falls between two others and changes what the later one is compared
-    with. So the installations of a batch are compared anew, from the year of its oldest extract on.
+    with. So all extracts of a batch's installations are compared anew.
     """
-    key = ["installation_id"]
-    year = utc_year(F.col("extracted_at"))
 
     def stage_batch(batch: DataFrame) -> list[Draft]:
-        drafts = SEEN_EXTRACTS.stage(warehouse, batch.withColumn("extract_year", year))
-        arrived = drafts[0]
-        if not arrived.partitions:
+        drafts = SEEN_EXTRACTS.stage(warehouse, with_bucket(warehouse, batch))
+        touched = Footprint(warehouse, ["installation_id"], drafts[0])
+        if not touched.buckets:
             return []
-        first_year = min(arrived.partitions)
-        years = [known for known in warehouse.partitions(REGISTER_CHANGES) if known >= first_year]
-        earlier = touched_by(warehouse.read(SEEN_EXTRACTS.table), arrived.rows, key)
-        runs = earlier.unionByName(arrived.rows)
-        compared = (
-            attribute_changes(runs, "installation_id", _WATCHED, "extracted_at")
-            .withColumn("extract_year", year)
-            .where(F.col("extract_year") >= first_year)
-        )
-        kept = untouched_by(warehouse.read(REGISTER_CHANGES, years), arrived.rows, key)
-        return [*drafts, warehouse.stage(REGISTER_CHANGES, kept.unionByName(compared), years)]
+        runs = touched.read(SEEN_EXTRACTS.table).unionByName(drafts[0].rows)
+        compared = attribute_changes(runs, "installation_id", _WATCHED, "extracted_at")
+        return [*drafts, touched.stage(REGISTER_CHANGES, compared)]
 
     return publish_stream(extracts, warehouse, "watch_register", stage_batch, trigger)

@@ -13,27 +13,38 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fluebook.jobs.quarantine import after_compaction, stage_rejects
 from fluebook.operators.cleaning import standing_rows
-from fluebook.operators.combining import stack_labelled, touched_by, untouched_by
+from fluebook.operators.combining import stack_labelled
 from fluebook.operators.validation import ALLOWANCE_CONTRACT, EMISSION_CONTRACT
 from fluebook.plans.compliance import shortfalls
 from fluebook.session import in_parallel
-from fluebook.sources.upserts import UpsertTable
+from fluebook.sources.buckets import Footprint, bucketed_table, with_bucket
+from fluebook.sources.upserts import UpsertTable, View
 from fluebook.sources.warehouse import Draft, Warehouse
 from fluebook.streaming.runner import UNTIL_CAUGHT_UP, Trigger, publish_stream
 from fluebook.tables import ALLOWANCES, EMISSIONS, INSTALLATION_YEAR, Table
 
 
-def _standing(name: str, source: Table, **more_columns: str) -> UpsertTable:
-    """A table of the row that stands for each key of a feed."""
-    columns = {**source.without_lineage().columns, "line_no": "bigint", **more_columns}
-    table = Table("state", name, columns, source.key, source.nullable, partition_column="year")
+def _matched(source: Table) -> UpsertTable:
+    """A bucketed table of the row that stands for each key of a feed."""
+    columns = {**source.without_lineage().columns, "line_no": "bigint"}
+    table = bucketed_table("state", f"standing_{source.name}", columns, source.key, source.nullable)
     return UpsertTable(table, partial(standing_rows, source.name))
 
 
-INGESTED_REPORTS = _standing("ingested_reports", EMISSIONS, _source_file="string")
-MATCHED_REPORTS = _standing("matched_reports", EMISSIONS)
-MATCHED_ALLOWANCES = _standing("matched_allowances", ALLOWANCES)
-SHORTFALLS = Table(
+INGESTED_REPORTS = UpsertTable(
+    Table(
+        "staging",
+        "ingested_report_versions",
+        {**EMISSIONS.without_lineage().columns, "line_no": "bigint", "_source_file": "string"},
+        EMISSIONS.key,
+        EMISSIONS.nullable,
+        partition_column="year",
+    ),
+    partial(standing_rows, EMISSIONS.name),
+    view=View("ingested_reports", "reporting_date DESC NULLS FIRST, line_no DESC"),
+)
+MATCHED_REPORTS, MATCHED_ALLOWANCES = _matched(EMISSIONS), _matched(ALLOWANCES)
+SHORTFALLS = bucketed_table(
     "mart",
     "mart_shortfalls",
     {
@@ -44,8 +55,7 @@ SHORTFALLS = Table(
         "surrendered_tonnes": "double",
         "shortfall_tonnes": "double",
     },
-    key=tuple(INSTALLATION_YEAR),
-    partition_column="year",
+    INSTALLATION_YEAR,
 )
 
 
@@ -64,7 +74,7 @@ def ingest_reports(
             lambda: INGESTED_REPORTS.stage(warehouse, reports),
             lambda: stage_rejects(warehouse, {EMISSIONS.name: batch}, clock()),
         )
-        return [*upserts, *after_compaction(warehouse, rejects.values())]
+        return [*upserts, *after_compaction(warehouse, rejects)]
 
     return publish_stream(feed, warehouse, "ingest_reports", stage_batch, trigger)
 
@@ -91,8 +101,8 @@ def match_compliance(
         allowances = ALLOWANCE_CONTRACT.loadable(batch.where(F.col("side") == "allowances"))
         report_drafts, allowance_drafts = in_parallel(
             warehouse.spark,
-            lambda: MATCHED_REPORTS.stage(warehouse, reports),
-            lambda: MATCHED_ALLOWANCES.stage(warehouse, allowances),
+            lambda: MATCHED_REPORTS.stage(warehouse, with_bucket(warehouse, reports)),
+            lambda: MATCHED_ALLOWANCES.stage(warehouse, with_bucket(warehouse, allowances)),
         )
         listed = _stage_shortfalls(warehouse, report_drafts[0], allowance_drafts[0])
         return [*report_drafts, *allowance_drafts, listed]
@@ -101,17 +111,12 @@ def match_compliance(
 
 
 def _stage_shortfalls(warehouse: Warehouse, reports: Draft, allowances: Draft) -> Draft:
-    years = {*reports.partitions, *allowances.partitions}
-    if not warehouse.has(SHORTFALLS):
-        return warehouse.stage(SHORTFALLS, shortfalls(allowances.rows, reports.rows))
-    arrived = reports.rows.select(*INSTALLATION_YEAR).union(allowances.rows[INSTALLATION_YEAR])
+    touched = Footprint(warehouse, INSTALLATION_YEAR, reports, allowances)
 
     def standing(state: UpsertTable, batch: Draft) -> DataFrame:
-        versions = warehouse.read(state.table, years).unionByName(batch.rows)
-        return state.combine(touched_by(versions, arrived, INSTALLATION_YEAR))
-
-    judged = shortfalls(
-        standing(MATCHED_ALLOWANCES, allowances), standing(MATCHED_REPORTS, reports)
-    )
-    kept = untouched_by(warehouse.read(SHORTFALLS, years), arrived, INSTALLATION_YEAR)
-    return warehouse.stage(SHORTFALLS, kept.unionByName(judged), years)
+        if not warehouse.has(state.table):
+            return batch.rows
+        return state.combine(touched.read(state.table).unionByName(batch.rows))
+
+    sides = standing(MATCHED_ALLOWANCES, allowances), standing(MATCHED_REPORTS, reports)
+    return touched.stage(SHORTFALLS, shortfalls(*sides))

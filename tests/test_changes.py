@@ -3,11 +3,20 @@ from dataclasses import replace
 import pytest
 
 from fluebook.functions.instants import instant
-from fluebook.jobs.changes import IncrementalMart, apply_changes
+from fluebook.jobs.changes import IncrementalMart, apply_changes, refresh_from_changes
+from fluebook.plans import marts
 from fluebook.queries.expected import expected_sql
 from fluebook.sources.dataset import Dataset
-from fluebook.tables import COUNTRY_CODES, COUNTRY_MART, EMISSIONS, INSTALLATIONS
-from tests.helpers import NOW, assert_same_table, frame, rows_of, run_sql, stored
+from fluebook.sources.scratch import materialize
+from fluebook.tables import (
+    ALLOWANCES,
+    COUNTRY_CODES,
+    COUNTRY_MART,
+    EMISSIONS,
+    INSTALLATIONS,
+    TOP_EMITTER_MART,
+)
+from tests.helpers import EARLIER, NOW, assert_same_table, failing, frame, rows_of, run_sql, stored
 
 CHANGES = (
     "change_id bigint, change_kind string, installation_id string, year int, "
@@ -23,10 +32,13 @@ def newest_first_and_then_again(changes):
 def test_batches_in_any_order_give_the_same_emissions(spark, warehouse, folders):
     data = Dataset(spark, folders["awkward"])
     first, *others = newest_first_and_then_again(data["emission_changes"])
+    warehouse.catalog.create_namespaces()
     apply_changes(warehouse, first, start_from=data["emissions"])
     for batch in others:
         current = apply_changes(warehouse, batch)
     assert_same_table(current, run_sql(folders["awkward"], expected_sql("changed_emissions")))
+    by_name = spark.table(f"{warehouse.catalog.namespace('staging')}.current_emissions")
+    assert_same_table(by_name, current)
     with pytest.raises(ValueError, match="started already"):
         apply_changes(warehouse, first, start_from=data["emissions"])
 
@@ -70,3 +82,47 @@ def test_corrections_leave_no_trace_in_the_totals(spark, warehouse):
         reloaded.apply(frame(spark, CHANGES, second))
     mart.start()
     assert rows_of(mart.apply(frame(spark, CHANGES, second)), *columns)[0] == (2019, 0.1, 1, None)
+
+
+def test_tiny_and_huge_amounts_give_exactly_the_mart_of_a_fresh_build(spark, warehouse):
+    amounts = [1e-11, 3e-11, 0.1234567890123, 1e15, 1e16]
+    reports = [("a", year, "x", tonnes, None) for year, tonnes in enumerate(amounts, 2015)]
+    register = stored(spark, INSTALLATIONS, [("a", "Plant", "DE", "Power", None, None)])
+    lookup, first = COUNTRY_CODES.empty(spark), stored(spark, EMISSIONS, reports[:1])
+    mart = IncrementalMart.of_countries(warehouse, first, register, lookup)
+    mart.start()
+    changes = [(number, "insert", *report) for number, report in enumerate(reports[1:])]
+    annual = marts.registered_totals(stored(spark, EMISSIONS, reports), register)
+    fresh = marts.country_emissions(annual, lookup)
+    assert rows_of(mart.apply(frame(spark, CHANGES, changes))) == rows_of(fresh)
+
+
+def test_refreshing_from_changes_survives_failures_repeats_and_reloads(spark, warehouse):
+    plants = [(f"p{n}", "Plant", "DE", "Power", None, None) for n in range(101)]
+    reports = [(f"p{n}", 2020, "x", 1.0 + n, None) for n in range(101)]
+    reports.append(("p0", 2010, "x", 1.0, None))
+    raw = {INSTALLATIONS: plants, EMISSIONS: reports, ALLOWANCES: [], COUNTRY_CODES: []}
+    for table, rows in raw.items():
+        warehouse.replace(table, stored(spark, table, rows))
+    other_year, alerts = warehouse.read(EMISSIONS, [2010]).inputFiles(), []
+
+    def last_of_the_top_after(changes, run_at):
+        refresh_from_changes(warehouse, changes, run_at, lambda *alert: alerts.append(alert))
+        return rows_of(warehouse.read(TOP_EMITTER_MART).where("rank_in_year = 100"))[0][0]
+
+    newer = [(8, "delete", "p100", 2020, "x", None, None)]
+    newer.append((9, "update", "p9", 2020, "x", 7.5, None))
+    batch = materialize(frame(spark, CHANGES, newer))
+    with pytest.raises(Exception, match="made-up task failure"):
+        last_of_the_top_after(failing(batch, "change_id"), NOW)
+    assert len(alerts) == 1 and warehouse.read(EMISSIONS).count() == len(reports)
+
+    assert last_of_the_top_after(batch, NOW) == "p0"
+    changed = warehouse.read(EMISSIONS)
+    late = frame(spark, CHANGES, [*newer, (1, "insert", "p100", 2020, "x", 500.0, None)])
+    assert last_of_the_top_after(late, EARLIER) == "p0"
+    assert_same_table(warehouse.read(EMISSIONS), changed)
+    assert warehouse.read(EMISSIONS, [2010]).inputFiles() == other_year
+
+    warehouse.replace(EMISSIONS, stored(spark, EMISSIONS, reports))
+    assert last_of_the_top_after(batch.limit(0), NOW) == "p1"

@@ -35,22 +35,27 @@ def test_only_a_tracked_change_opens_a_version(spark, warehouse):
     assert_same_table(history.update_history(warehouse, history.as_extract(after, NOW)), merged)
 
 
-def test_run_by_run_gives_the_same_history_as_all_at_once(spark, warehouse, folders):
+@pytest.mark.parametrize("order", ["0123456", "6543210", "2604153"])
+def test_runs_in_any_order_give_the_same_history_as_all_at_once(spark, warehouse, folders, order):
     extracts = Dataset(spark, folders["awkward"])["installation_extracts"]
-    for (run_at,) in rows_of(extracts.select("extracted_at").distinct()):
+    runs = rows_of(extracts.select("extracted_at").distinct())
+    for (run_at,) in (runs[int(number)] for number in order):
         history.update_history(warehouse, extracts.where(F.col("extracted_at") == instant(run_at)))
     expected = run_sql(folders["awkward"], expected_sql("installation_versions"))
     assert_same_table(warehouse.read(INSTALLATION_HISTORY).drop("version_no"), expected)
     assert_same_table(history.update_history(warehouse, extracts).drop("version_no"), expected)
 
 
-def test_a_failed_or_backdated_run_leaves_the_history_as_it_was(spark, warehouse, caplog):
+def test_a_failed_run_changes_nothing_and_a_backdated_one_is_slotted_in(spark, warehouse):
     extract = history.as_extract(register(spark, a=("x", 1.0)), NOW)
     first = history.update_history(warehouse, extract)
     changed = materialize(register(spark, a=("y", 1.0)))
     with pytest.raises(Exception, match="made-up task failure"):
         broken = history.as_extract(failing(changed, "sector"), NOW + timedelta(days=1))
         history.update_history(warehouse, broken)
-    backdated = history.as_extract(changed, EARLIER)
-    assert_same_table(history.update_history(warehouse, backdated), first)
-    assert "older than the history" in caplog.text
+    assert_same_table(warehouse.read(INSTALLATION_HISTORY), first)
+    backdated = history.update_history(warehouse, history.as_extract(changed, EARLIER))
+    assert rows_of(backdated, "version_no", "sector", "valid_from", "valid_to") == [
+        (1, "y", EARLIER, NOW),
+        (2, "x", NOW, None),
+    ]

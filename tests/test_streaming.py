@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from fluebook.jobs.changes import IncrementalMart
 from fluebook.plans.rejects import describe_entries
 from fluebook.queries.expected import expand, expected_sql
+from fluebook.sources.buckets import BUCKET
 from fluebook.sources.dataset import SCHEMAS, Dataset
 from fluebook.sources.warehouse import Warehouse
 from fluebook.streaming import change_log, register, rejects, reports
@@ -68,6 +69,9 @@ def expected(folders):
 def test_report_ingest(rough_run, warehouse, expected, folders):
     rough_run(lambda *inputs: reports.ingest_reports(*inputs, clock=lambda: NOW), "emission_feed")
     assert_same_table(reports.INGESTED_REPORTS.read(warehouse), expected("ingested_reports"))
+    reports.INGESTED_REPORTS.expose(warehouse)
+    by_name = f"{warehouse.catalog.namespace('staging')}.ingested_reports"
+    assert_same_table(warehouse.spark.table(by_name), expected("ingested_reports"))
     bad_rows = expand("SELECT * FROM ${unloadable_rows} WHERE source_table = 'raw.emissions'")
     entries = describe_entries(warehouse.read(REJECTED_ROWS)).drop("payload", "error")
     assert_same_table(entries, run_sql(folders["awkward"], bad_rows))
@@ -75,7 +79,8 @@ def test_report_ingest(rough_run, warehouse, expected, folders):
 
 def test_compliance_match(rough_run, warehouse, expected):
     rough_run(reports.match_compliance, "emission_feed", "allowance_feed")
-    assert_same_table(warehouse.read(reports.SHORTFALLS), expected("delivered_shortfalls"))
+    listed = warehouse.read(reports.SHORTFALLS).drop(BUCKET)
+    assert_same_table(listed, expected("delivered_shortfalls"))
 
 
 def test_sector_totals(spark, rough_run, warehouse, expected, folders):
@@ -102,7 +107,7 @@ def test_correction_sessions(rough_run, warehouse, expected):
 
 def test_register_changes(rough_run, warehouse, expected):
     rough_run(register.watch_register, "installation_extracts")
-    changes = warehouse.read(register.REGISTER_CHANGES).drop("extract_year")
+    changes = warehouse.read(register.REGISTER_CHANGES).drop(BUCKET)
     assert_same_table(changes, expected("register_changes"))
 
 
