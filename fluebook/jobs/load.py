@@ -6,11 +6,11 @@ from datetime import datetime
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fluebook.errors import FeedRejected
-from fluebook.jobs.quarantine import after_compaction, stage_rejects
+from fluebook.jobs.quarantine import after_compaction, stage_entries, unloadable_entries
 from fluebook.operators.constraints import (
     count_cell_violations,
     count_violations,
@@ -19,7 +19,8 @@ from fluebook.operators.constraints import (
 from fluebook.operators.parsing import parse_columns
 from fluebook.operators.validation import contract_for
 from fluebook.plans.deliveries import delivered_rows, with_lineage
-from fluebook.session import started
+from fluebook.session import in_parallel, started
+from fluebook.sources.csv_archive import archived_delivery
 from fluebook.sources.csv_files import read_csv
 from fluebook.sources.scratch import materialize
 from fluebook.sources.warehouse import Draft, Warehouse
@@ -27,6 +28,9 @@ from fluebook.tables import COUNTRY_CODES, Table, source_table
 
 logger = logging.getLogger(__name__)
 
+# How many of a feed's first rows are looked at to tell early that it has unloadable ones.
+_FIRST_LOOK = 1000
+
 
 def stage_checked(
     warehouse: Warehouse, table: Table, rows: DataFrame, partitions: Collection[int] | None = None
@@ -42,33 +46,51 @@ def load_feeds(
     run_at: datetime,
     strict: bool = False,
     marks_after: Callable[[str], Mapping[str, Any]] = lambda name: {},
+    unreadable: Mapping[str, DataFrame] | None = None,
 ) -> dict[str, int]:
     """Replace each feed's raw table with its standing rows, and return the row counts.
 
-    Unloadable rows go to the quarantine. With ``strict``, any failed check raises ``FeedRejected``
-    and keeps the old table.
+    Unloadable rows go to the quarantine, and so do the ``unreadable`` entries for what never became
+    a row of a feed. With ``strict``, any failure raises ``FeedRejected`` and keeps the old table.
 
     The tables are written side by side but published in order, each in one step with its rejects
     and with ``marks_after(name)``. A failure so keeps every table before it, and none after it.
     """
 
-    def stage_table(name: str) -> tuple[Draft, int]:
-        rows = with_lineage(delivered_rows(name, feeds[name]), run_at)
-        return stage_checked(warehouse, source_table(name), rows)
+    def stage(name: str) -> tuple[Draft, int, list[Draft]]:
+        draft, count, rejects = _stage_feed(warehouse, name, feeds[name], run_at)
+        if unreadable and name in unreadable and not unreadable[name].isEmpty():
+            rejects.append(stage_entries(warehouse, unreadable[name], run_at))
+        return draft, count, rejects
 
     counts = {}
-    with started(warehouse.spark, *(partial(stage_table, name) for name in feeds)) as writes:
-        all_rejects = stage_rejects(warehouse, feeds, run_at)
+    with started(warehouse.spark, *(partial(stage, name) for name in feeds)) as writes:
         for (name, feed), write in zip(feeds.items(), writes, strict=True):
-            rejects = [all_rejects[name]] if name in all_rejects else []
+            draft, counts[name], rejects = write.result()
             if strict:
                 _refuse_if_faulty(warehouse, name, feed, rejects)
-            draft, counts[name] = write.result()
             warehouse.publish(draft, *after_compaction(warehouse, rejects), marks=marks_after(name))
             logger.info("loaded %d rows into %s", counts[name], draft.table.qualified_name)
     return counts
 
 
+def load_archive(
+    warehouse: Warehouse,
+    archive: DataFrame,
+    name: str,
+    run_at: datetime,
+    strict: bool = False,
+    local_only: bool = True,
+) -> int:
+    """Replace a raw table with the best archived copy of each of its files; return the row count.
+
+    Every record of a chosen copy is loaded, superseded or quarantined, and a file without any copy
+    gets a quarantine entry of its own. With ``strict``, any entry keeps the old table.
+    """
+    feed, unreadable = archived_delivery(archive, name, local_only)
+    return load_feeds(warehouse, {name: feed}, run_at, strict, unreadable={name: unreadable})[name]
+
+
 def load_country_codes(warehouse: Warehouse, source: DataFrame | str) -> int:
     """Replace the country lookup with the given rows, or those of a headed CSV file.
 
@@ -97,6 +119,36 @@ def try_store_feed(warehouse: Warehouse, name: str, feed: DataFrame, run_at: dat
     return _store_if_sound(warehouse, table, rows, count_cell_violations(feed, delivered))
 
 
+def _stage_feed(
+    warehouse: Warehouse, name: str, feed: DataFrame, run_at: datetime
+) -> tuple[Draft, int, list[Draft]]:
+    """Stage a feed's table, count its rows, and stage its rejects. A sound feed is parsed once.
+
+    Writing the table counts the unloadable rows. If the feed's first rows hold one already, the
+    rejects are written alongside instead of waiting for that count.
+    """
+    tally = Observation()
+
+    def stage_table() -> tuple[Draft, int]:
+        rows = with_lineage(delivered_rows(name, feed, tally), run_at)
+        return stage_checked(warehouse, source_table(name), rows)
+
+    def stage_rejects() -> list[Draft]:
+        return [stage_entries(warehouse, unloadable_entries(name, feed), run_at)]
+
+    def rejects_if_any_in(rows: DataFrame) -> list[Draft]:
+        return [] if unloadable_entries(name, rows).isEmpty() else stage_rejects()
+
+    early = partial(rejects_if_any_in, feed.coalesce(1).limit(_FIRST_LOOK))
+    (draft, count), rejects = in_parallel(warehouse.spark, stage_table, early)
+    if not rejects and not count:
+        # Spark prunes a plan that turns out empty, and the tally with it.
+        rejects = rejects_if_any_in(feed)
+    elif not rejects and tally.get["unloadable"]:
+        rejects = stage_rejects()
+    return draft, count, rejects
+
+
 def _store_if_sound(
     warehouse: Warehouse, table: Table, rows: DataFrame, violations: DataFrame
 ) -> DataFrame:
@@ -115,6 +167,6 @@ def _refuse_if_faulty(
     faults = sorted(f"{column} {check}: {count}" for column, check, count in tally.collect())
     if rejects:
         warehouse.publish(*rejects)
-        faults.append(f"unloadable rows: {rejects[0].rows.count()}")
+        faults.append(f"unloadable rows: {sum(draft.rows.count() for draft in rejects)}")
     if faults:
         raise FeedRejected(f"the {name} feed was rejected ({', '.join(faults)})")

@@ -1,6 +1,6 @@
 """The dead-letter table: put rows into it, and take the sound ones out again."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -15,7 +15,7 @@ from fluebook.plans.rejects import recoverable_reports
 from fluebook.session import in_parallel
 from fluebook.sources.scratch import materialize
 from fluebook.sources.warehouse import Draft, Warehouse
-from fluebook.tables import EMISSIONS, REJECTED_ROWS, SOURCE_TABLES, Table, source_table
+from fluebook.tables import EMISSIONS, REJECTED_ROWS, Table, source_table
 
 RECOVERED_REPORTS = Table(
     "staging",
@@ -25,24 +25,47 @@ RECOVERED_REPORTS = Table(
     nullable=EMISSIONS.nullable,
 )
 
-_LANES_PER_SOURCE = 1 << 16
+# Every write reserves a range of ids, and deals them out in lanes that tasks count through alone.
+_IDS_PER_WRITE = 1 << 40
+_LANES = 1 << 14
+_LAST_RESERVED_ID = "quarantine_last_reserved_id"
+
+
+def unloadable_entries(name: str, feed: DataFrame) -> DataFrame:
+    """The ``source_table``, ``payload`` and ``error`` of every unloadable row of a feed."""
+    source = F.lit(source_table(name).qualified_name)
+    return contract_for(name).unloadable(feed).withColumn("source_table", source)
+
+
+def stage_entries(warehouse: Warehouse, entries: DataFrame, run_at: datetime) -> Draft:
+    """Stage entries under ids that no other write gets, whether or not it is ever published."""
+    highest_stored = 0
+    if warehouse.mark(_LAST_RESERVED_ID) is None and warehouse.has(REJECTED_ROWS):
+        highest_stored = warehouse.read(REJECTED_ROWS).agg(F.max("id")).first()[0] or 0
+    last_id = warehouse.update_mark(
+        _LAST_RESERVED_ID, lambda last: (last or highest_stored) + _IDS_PER_WRITE
+    )
+    place = F.row_number().over(Window.partitionBy("lane").orderBy("hash")).cast("bigint")
+    number = last_id - _IDS_PER_WRITE + 1 + (place - 1) * _LANES + F.col("lane")
+    exhausted = F.raise_error("too many entries for one write to the quarantine")
+    numbered = (
+        entries.withColumn("hash", F.xxhash64("payload"))
+        .withColumn("lane", F.pmod("hash", F.lit(_LANES)))
+        .withColumns({"id": number, "_loaded_at": instant(run_at)})
+        .withColumn("id", F.when(F.col("id") <= last_id, F.col("id")).otherwise(exhausted))
+    )
+    return warehouse.stage_append(REJECTED_ROWS, numbered)
 
 
 def stage_rejects(
     warehouse: Warehouse, feeds: Mapping[str, DataFrame], run_at: datetime
-) -> dict[str, Draft]:
+) -> list[Draft]:
     """Stage an entry per unloadable row, feed by feed. For a sound feed nothing is written."""
-    rejects = {
-        name: contract_for(name)
-        .unloadable(feed)
-        .withColumn("source_table", F.lit(source_table(name).qualified_name))
-        for name, feed in feeds.items()
-    }
-    return _stage_entries(warehouse, rejects, run_at)
+    return _stage_unless_empty(warehouse, map(unloadable_entries, feeds, feeds.values()), run_at)
 
 
 def after_compaction(warehouse: Warehouse, rejects: Collection[Draft]) -> list[Draft]:
-    """Staged ``rejects`` behind any compaction that is due, so that they stay the newest writes."""
+    """Staged ``rejects``, if there are any, with the compaction that is due."""
     return [*warehouse.stage_compaction(REJECTED_ROWS), *rejects] if rejects else []
 
 
@@ -62,7 +85,7 @@ def quarantine(
         row_as_json(rows.columns).alias("payload"),
         F.lit(error).alias("error"),
     )
-    return _publish(warehouse, _stage_entries(warehouse, {source: entries}, run_at))
+    return _publish(warehouse, _stage_unless_empty(warehouse, [entries], run_at))
 
 
 def replay_rejects(warehouse: Warehouse, rejected: DataFrame, emissions: DataFrame) -> DataFrame:
@@ -72,39 +95,18 @@ def replay_rejects(warehouse: Warehouse, rejected: DataFrame, emissions: DataFra
     return recovered
 
 
-def _stage_entries(
-    warehouse: Warehouse, sources: Mapping[str, DataFrame], run_at: datetime
-) -> dict[str, Draft]:
-    """Write the sources' entries side by side, with ids above all earlier ones.
-
-    Ids are dealt out in interleaved lanes, which tasks can count through independently. They rise
-    from one call to the next, so the highest is found without reading the whole quarantine.
-    """
-    last_id = 0
-    if warehouse.has(REJECTED_ROWS):
-        newest = warehouse.read_newest(REJECTED_ROWS, writes=len(SOURCE_TABLES))
-        last_id = newest.agg(F.max("id")).first()[0] or 0
-    lane_count = _LANES_PER_SOURCE * len(sources)
-
-    def stage(first_lane: int, entries: DataFrame) -> Draft | None:
-        if entries.isEmpty():
-            return None
-        place = F.row_number().over(Window.partitionBy("lane").orderBy("hash")).cast("bigint")
-        numbered = (
-            entries.withColumn("hash", F.xxhash64("payload"))
-            .withColumn("lane", first_lane + F.pmod("hash", F.lit(_LANES_PER_SOURCE)))
-            .withColumn("id", last_id + 1 + (place - 1) * lane_count + F.col("lane"))
-            .withColumn("_loaded_at", instant(run_at))
-        )
-        return warehouse.stage_append(REJECTED_ROWS, numbered)
-
-    writes = (partial(stage, n * _LANES_PER_SOURCE, of) for n, of in enumerate(sources.values()))
-    drafts = zip(sources, in_parallel(warehouse.spark, *writes), strict=True)
-    return {name: draft for name, draft in drafts if draft}
-
-
-def _publish(warehouse: Warehouse, drafts: Mapping[str, Draft]) -> DataFrame:
+def _stage_unless_empty(
+    warehouse: Warehouse, sources: Iterable[DataFrame], run_at: datetime
+) -> list[Draft]:
+    def stage(entries: DataFrame) -> Draft | None:
+        return None if entries.isEmpty() else stage_entries(warehouse, entries, run_at)
+
+    drafts = in_parallel(warehouse.spark, *(partial(stage, entries) for entries in sources))
+    return [draft for draft in drafts if draft]
+
+
+def _publish(warehouse: Warehouse, drafts: list[Draft]) -> DataFrame:
     if not drafts:
         return REJECTED_ROWS.empty(warehouse.spark)
-    warehouse.publish(*after_compaction(warehouse, drafts.values()))
-    return stack(draft.rows for draft in drafts.values())
+    warehouse.publish(*after_compaction(warehouse, drafts))
+    return stack(draft.rows for draft in drafts)

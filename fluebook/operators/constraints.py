@@ -29,7 +29,19 @@ def count_cell_violations(cells: DataFrame, table: Table) -> DataFrame:
 
 
 def require_constraints(rows: DataFrame, table: Table) -> int:
-    """Return the number of rows, or raise ``ConstraintViolation`` with all that is broken."""
+    """Return the number of rows, or raise ``ConstraintViolation`` with all that is broken.
+
+    Rows that have their types are first screened by a hash of the key, which is all that is
+    shuffled. Only if a hash repeats or a value is missing are the keys themselves compared.
+    """
+    if table.columns.items() <= dict(rows.dtypes).items():
+        incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in table.required))
+        screened = rows.groupBy(F.xxhash64(*table.key)).agg(
+            F.sum(F.when(incomplete, 2).otherwise(1)).alias("weight")
+        )
+        distinct, suspect = screened.agg(F.count("*"), F.count_if(F.col("weight") > 1)).first()
+        if not suspect:
+            return distinct
     report = count_violations(rows, table).collect()
     broken = [
         f"{line.constraint_kind} of {line.column_name} ({line.violations})"

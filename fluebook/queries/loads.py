@@ -11,10 +11,10 @@ from fluebook.plans import rejects
 from fluebook.plans.deliveries import delivered_rows
 from fluebook.queries import RUN_AT
 from fluebook.session import in_parallel
-from fluebook.sources import csv_archive, csv_export
+from fluebook.sources import csv_export
 from fluebook.sources.dataset import Dataset
 from fluebook.sources.jdbc import Database
-from fluebook.sources.scratch import materialize, scratch_folder
+from fluebook.sources.scratch import scratch_folder
 from fluebook.sources.warehouse import Warehouse
 from fluebook.tables import (
     ALLOWANCES,
@@ -52,8 +52,7 @@ def load_allowances(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_archived_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the emissions from the best archived copy of each file; returns the raw table."""
     archive, warehouse = Dataset(spark, data_dir)["source_files"], Warehouse.temporary(spark)
-    feed = materialize(csv_archive.archived_feed(archive, EMISSIONS.name, local_only=False))
-    load.load_feeds(warehouse, {EMISSIONS.name: feed}, RUN_AT)
+    load.load_archive(warehouse, archive, EMISSIONS.name, RUN_AT, local_only=False)
     return warehouse.read(EMISSIONS)
 
 
@@ -156,9 +155,9 @@ def database_roundtrip(
 
 def country_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the emission rows as one CSV folder per country; returns all folders read back."""
-    data, target = Dataset(spark, data_dir), scratch_folder(spark)
+    data, target = Dataset(spark, data_dir), f"{scratch_folder(spark)}/export"
     csv_export.export_by_country(data["emissions"], data["installations"], target)
-    return csv_export.read_export(spark, csv_export.current_export(spark, target))
+    return csv_export.read_export(spark, target)
 
 
 def _loaded(data: Dataset, table: Table) -> DataFrame:

@@ -5,13 +5,16 @@ Its columns are ``file_id`` (greater means fetched later), ``source_table``, ``f
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluebook.functions import csv_text
 from fluebook.functions.cells import to_text
+from fluebook.functions.text import row_as_json
 from fluebook.operators.parsing import computed_once
+from fluebook.operators.skew import spread_join
 from fluebook.sources.scratch import materialize
 from fluebook.tables import SOURCE_TABLES, source_table
 
@@ -84,17 +87,27 @@ def header_drift(archive: DataFrame) -> DataFrame:
     )
 
 
-def choose_copies(archive: DataFrame, local_only: bool = True) -> DataFrame:
+def choose_copies(
+    archive: DataFrame, local_only: bool = True, required: Sequence[str] = ()
+) -> DataFrame:
     """The copy to read for each file name: the newest usable live one, else the newest local one.
 
     Live copies are left aside unless ``local_only`` is switched off. ``origin`` is ``none`` if no
     copy is usable. Records are counted before the shuffle, so no file text is moved.
+
+    If columns are ``required``, a copy that has them all beats any that has not, and ``absent``
+    lists those that the chosen copy lacks.
     """
     origin = F.col("origin")
     live = (origin == "live") & F.lit(not local_only)
     eligible = _usable() & (live | (origin == "local"))
     record_count = F.greatest(F.size(csv_text.records(F.col("csv_text"))) - 1, F.lit(0))
-    copy = F.struct(live.alias("live"), "file_id", "origin", record_count.alias("record_count"))
+    fields = [live.alias("live"), "file_id", "origin", record_count.alias("record_count")]
+    if required:
+        header = F.coalesce(_header_names(csv_text.first_record(F.col("csv_text"))), F.array())
+        absent = F.array_join(F.array_except(F.lit(list(required)), header), ", ")
+        fields = [(absent == "").alias("complete"), *fields, absent.alias("absent")]
+    copy = F.struct(*fields)
     return (
         _known(archive)
         .withColumns({"copy": F.when(eligible, copy), "failed": live & ~_usable()})
@@ -107,6 +120,7 @@ def choose_copies(archive: DataFrame, local_only: bool = True) -> DataFrame:
             "chosen.file_id",
             "coalesce(chosen.record_count, 0L) AS record_count",
             "failed_downloads",
+            *(["chosen.absent"] if required else []),
         )
     )
 
@@ -119,24 +133,38 @@ def warn_of_failed_downloads(choices: DataFrame) -> None:
         logger.warning("downloads failed for %d files; %d have no live copy", files, not_live)
 
 
-def archived_feed(archive: DataFrame, table_name: str, local_only: bool = True) -> DataFrame:
-    """The chosen copies of one table's files as a feed, in the order in which they were fetched.
+def archived_delivery(
+    archive: DataFrame, table_name: str, local_only: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """The best copies of one table's files as a feed, and quarantine entries for all the rest.
 
-    A copy whose header lacks a column is left out with a warning; its cells would pass for missing.
+    The feed is in the order in which the copies were fetched. If every copy of a file lacks a
+    column, the best one's records become entries, since their cells would pass for missing. A file
+    without any usable copy becomes one entry.
     """
-    files = archive.where(F.col("source_table") == source_table(table_name).name)
-    choices = materialize(choose_copies(files, local_only))
+    table, columns = source_table(table_name), EXPECTED_COLUMNS[table_name]
+    files = archive.where(F.col("source_table") == table.name)
+    choices = materialize(choose_copies(files, local_only, required=columns))
     warn_of_failed_downloads(choices)
-    chosen = files.join(choices, "file_id", "left_semi")
-    blocked = materialize(header_drift(chosen).where("blocks_load").select("file_id").distinct())
-    if count := blocked.count():
-        logger.warning("left out %d %s files whose header lacks a column", count, table_name)
-    records = scan_files(chosen.join(blocked, "file_id", "left_anti"), table_name)
-    return records.join(choices.select("file_id", "file_name"), "file_id").select(
-        (F.col("file_id") * _MAX_RECORDS + F.col("record_no")).alias("line_no"),
-        *EXPECTED_COLUMNS[table_name],
-        F.col("file_name").alias("source_file"),
+    named = choices.selectExpr("file_id", "file_name AS source_file", "absent")
+    scanned = scan_files(files.join(choices, "file_id", "left_semi"), table_name)
+    sizes = choices.selectExpr("file_id", "record_count AS count")
+    first_line = F.coalesce(
+        F.try_multiply("file_id", F.lit(_MAX_RECORDS)),
+        F.raise_error("a file_id is too large to number the file's lines"),
+    )
+    records = spread_join(scanned, named, ["file_id"], spread_by=["record_no"], counts=sizes)
+    records = materialize(records.withColumn("line_no", first_line + F.col("record_no")))
+
+    as_feed = ["line_no", *columns, "source_file"]
+    incomplete = records.where("absent != ''").select(
+        row_as_json(as_feed).alias("payload"), F.expr("'header lacks ' || absent AS error")
+    )
+    missing = named.where("file_id IS NULL").select(
+        row_as_json(["source_file"]).alias("payload"), F.lit("no usable copy").alias("error")
     )
+    entries = incomplete.union(missing).withColumn("source_table", F.lit(table.qualified_name))
+    return records.where("absent = ''").select(as_feed), entries
 
 
 def _records(files: DataFrame, columns: list[str]) -> DataFrame:

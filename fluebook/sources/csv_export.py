@@ -1,15 +1,21 @@
 """Hand emission rows to national users: headed UTF-8 CSV files in one folder per country.
 
-Each export gets a numbered folder, ``<target>/export-000001/country=DE/``. The current export is
-the newest complete one, so a rerun replaces it in one step and a failed run changes nothing.
+A country's folder is always ``<target>/country=DE``. A rerun first writes all of its files beside
+the target, under ``<target>.versions``, and only then swaps the folders, so a failed run changes
+nothing. The replaced folders are kept there, out of the readers' sight.
 """
 
+from contextlib import ExitStack
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fluebook.operators.skew import spread_join
 from fluebook.sources.csv_files import DIALECT
 from fluebook.sources.files import Folder
 from fluebook.sources.warehouse import clustered_by
+from fluebook.tables import REPORT_KEY
 
 COLUMNS = {
     "installation_id": "string",
@@ -21,34 +27,37 @@ COLUMNS = {
     "verified_tonnes": "double",
     "reporting_date": "date",
 }
-_PREFIX = "export-"
+# A name may hold a line break, so no reader can split these files. They are kept small instead.
+ROWS_PER_FILE = 1_000_000
+_EXPORTED = "{country=*,_SUCCESS}"
 
 
-def export_by_country(emissions: DataFrame, installations: DataFrame, target: str) -> str:
-    """Export the rows of registered installations, and return the new export's folder."""
-    folder = Folder(emissions.sparkSession, target)
-    number = int((folder.last_name(f"{_PREFIX}[0-9]*") or "0").removeprefix(_PREFIX)) + 1
-    path = f"{folder.path}/{_PREFIX}{number:06d}"
+def export_by_country(
+    emissions: DataFrame, installations: DataFrame, target: str, rows_per_file: int = ROWS_PER_FILE
+) -> str:
+    """Replace the export in ``target`` with the rows of registered installations; return its path.
 
+    Anything else in the target is left alone.
+    """
     # The folder of an irregular code is named by its hash, so that "de" and "DE" stay apart even on
     # storage that ignores case.
     code = F.col("country_code")
     irregular = F.concat(F.lit("other-"), F.md5(code))
     country = F.when(code.rlike(r"\A[A-Z]{2}\z"), code).otherwise(irregular)
-    register = installations.withColumns({"installation_name": F.col("name"), "country": country})
-    rows = emissions.join(register, "installation_id").select(*COLUMNS, "country")
-    writer = clustered_by(rows, "country").write.partitionBy("country")
-    writer.options(**DIALECT).csv(path, header=True, quoteAll=True)
-    return path
-
+    register = installations.select(
+        "installation_id", "country_code", "sector", F.col("name").alias("installation_name")
+    )
+    joined = spread_join(emissions, register, ["installation_id"], spread_by=REPORT_KEY)
+    rows = clustered_by(joined.select(*COLUMNS, country.alias("country")), "country")
 
-def current_export(spark: SparkSession, target: str) -> str:
-    """The folder of the newest export that was written to its end."""
-    folder = Folder(spark, target)
-    for name in sorted(folder.names(f"{_PREFIX}[0-9]*"), reverse=True):
-        if folder.exists(f"{name}/_SUCCESS"):
-            return f"{folder.path}/{name}"
-    raise FileNotFoundError(f"{target} holds no complete export")
+    spark = emissions.sparkSession
+    live = Folder(spark, target)
+    versions = Folder(spark, f"{live.path}.versions")
+    fresh = Folder(spark, f"{versions.temporary_subfolder('unfinished')}/export")
+    writer = rows.write.partitionBy("country").options(**DIALECT, maxRecordsPerFile=rows_per_file)
+    writer.csv(fresh.path, header=True, quoteAll=True)
+    _swap(live, fresh, Folder(spark, f"{versions.path}/replaced-{uuid4().hex}"))
+    return live.path
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -57,3 +66,14 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.schema(schema).options(**DIALECT, recursiveFileLookup=True)
     # No text column is ever null, so an empty field there was empty text.
     return reader.csv(path, header=True, multiLine=True, mode="FAILFAST").fillna("")
+
+
+def _swap(live: Folder, fresh: Folder, replaced: Folder) -> None:
+    """Exchange the folders country by country, and put all back if one cannot be moved."""
+    with ExitStack() as undo:
+        for name in sorted({*live.names(_EXPORTED), *fresh.names(_EXPORTED)}, reverse=True):
+            for source, destination in ((live, replaced), (fresh, live)):
+                if source.exists(name):
+                    source.move(name, destination)
+                    undo.callback(destination.move, name, source)
+        undo.pop_all()

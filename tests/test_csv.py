@@ -9,16 +9,26 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from fluebook.errors import MissingColumns
+from fluebook.errors import FeedRejected, MissingColumns
 from fluebook.functions.cells import MISSING_TOKENS
+from fluebook.jobs.load import load_archive
 from fluebook.queries import feeds, loads
 from fluebook.queries.expected import expected_sql
 from fluebook.sources import csv_archive, csv_export, csv_files
 from fluebook.sources.csv_archive import EXPECTED_COLUMNS
 from fluebook.sources.dataset import Dataset
-from fluebook.tables import EMISSIONS, INSTALLATIONS
+from fluebook.tables import ALLOWANCES, EMISSIONS, INSTALLATIONS, REJECTED_ROWS
 from tests.awkward import SCHEMAS, csv_file, write_tables
-from tests.helpers import arrow_table, assert_same_table, failing, frame, rows_of, run_sql, stored
+from tests.helpers import (
+    NOW,
+    arrow_table,
+    assert_same_table,
+    failing,
+    frame,
+    rows_of,
+    run_sql,
+    stored,
+)
 
 HEADER = "installation_id,year,allocated_tonnes,surrendered_tonnes\n"
 all_tables = pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
@@ -95,18 +105,42 @@ def test_the_newest_usable_live_copy_is_chosen_before_any_local_one(spark, folde
 
 
 @all_tables
-def test_loading_the_archive_equals_loading_its_best_copies(spark, folders, tables, tmp_path):
-    columns, lines = EXPECTED_COLUMNS["emissions"], []
-    best = filter(None, map(best_copy, copies_by_name(folders[tables]).values()))
-    for file in sorted(best, key=lambda file: file["file_id"]):
+def test_loading_the_archive_loses_no_file(spark, warehouse, folders, tables, tmp_path):
+    columns, lines, set_aside, chosen = EXPECTED_COLUMNS["emissions"], [], [], []
+    for (table, name), copies in copies_by_name(folders[tables]).items():
+        complete = [c for c in copies if set(columns) <= set(parse(c["csv_text"] or "")[0])]
+        if table == "emissions" and complete:
+            chosen.append(best_copy(complete))
+        elif table == "emissions":
+            best = best_copy(copies)
+            set_aside += [(name,)] * (len(parse(best["csv_text"])[1]) if best else 1)
+    for file in sorted(chosen, key=lambda file: file["file_id"]):
         header, records = parse(file["csv_text"])
-        if file["source_table"] == "emissions" and set(columns) <= set(header):
-            lines += [(*cells(header, r, columns), None, None, file["file_name"]) for r in records]
+        lines += [(*cells(header, r, columns), None, None, file["file_name"]) for r in records]
     as_feed = arrow_table(SCHEMAS["emission_feed"], [(n, *line) for n, line in enumerate(lines)])
     pq.write_table(as_feed, f"{write_tables(tmp_path, empty=True)}/emission_feed.parquet")
     expected = run_sql(tmp_path, expected_sql("loaded_emissions"))
     assert_same_table(loads.load_archived_emissions(spark, folders[tables]), expected)
 
+    archive = Dataset(spark, folders[tables])["source_files"]
+    load_archive(warehouse, archive, "emissions", NOW, local_only=False)
+    entries = warehouse.read(REJECTED_ROWS).where("error RLIKE '^header lacks |^no usable copy'")
+    assert rows_of(entries.selectExpr("json_tuple(payload, 'source_file')")) == sorted(set_aside)
+
+
+@pytest.mark.parametrize("hopeless", [None, "year\n2020\n"])
+def test_a_complete_copy_wins_and_strictness_keeps_the_old_table(spark, warehouse, hopeless):
+    def load_strictly(*copies):
+        files = [(number, "allowances", *copy) for number, copy in enumerate(copies)]
+        archive = frame(spark, SCHEMAS["source_files"], files)
+        return load_archive(warehouse, archive, "allowances", NOW, strict=True, local_only=False)
+
+    sound = ("a.csv", "local", f"{HEADER}EU000001,2020,1,1\n")
+    assert load_strictly(sound, ("a.csv", "live", "year\n2020\n")) == 1
+    with pytest.raises(FeedRejected):
+        load_strictly(("b.csv", "live", hopeless))
+    assert warehouse.read(ALLOWANCES).count() == warehouse.read(REJECTED_ROWS).count() == 1
+
 
 def test_live_copies_are_off_by_default(spark, folders):
     choices = csv_archive.choose_copies(Dataset(spark, folders["awkward"])["source_files"])
@@ -140,16 +174,27 @@ def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "empty.csv").touch()
     for number in range(30):
         name = f"plants [{number:02d}]+ü%.csv"
-        text = csv_file(pick, "installations", complete=True)
+        text = csv_file(pick, "installations", complete=number % 2 == 0)
         (tmp_path / name).write_bytes(text.encode())
         header, records = parse(text)
-        for line_no, record in enumerate(records, number * csv_files.LINES_PER_FILE + 1):
+        for record_no, record in enumerate(records, 1):
             found = cells(header, record, EXPECTED_COLUMNS["installations"])
-            expected.append((line_no, *found, name))
+            expected.append((name, record_no, *found))
     scanned = csv_files.scan_folder(spark, "installations", str(tmp_path))
     assert rows_of(scanned) == expected
 
 
+@pytest.mark.parametrize("name", EXPECTED_COLUMNS)
+def test_a_folder_scans_like_the_archive_of_the_same_texts(spark, folders, tmp_path, name):
+    for file in archived(folders["sample"]):
+        if file["source_table"] == name:
+            (tmp_path / str(file["file_id"])).write_bytes((file["csv_text"] or "").encode())
+    from_archive = csv_archive.scan_files(Dataset(spark, folders["sample"])["source_files"], name)
+    columns = ["string(file_id) AS source_file", "record_no", *EXPECTED_COLUMNS[name]]
+    scanned = csv_files.scan_folder(spark, name, str(tmp_path))
+    assert_same_table(scanned, from_archive.selectExpr(*columns))
+
+
 def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path):
     for name in "ab":
         (tmp_path / name).write_text(HEADER + "".join(f'"{name}",{n},1,1\r\n' for n in range(500)))
@@ -162,13 +207,20 @@ def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path):
     assert len(read.inputFiles()) > 10, "each split should have been parsed by a task of its own"
 
 
-def test_wide_files_and_their_own_line_numbers_are_kept(spark, tmp_path):
+def test_wide_files_and_trusted_line_numbers_are_kept(spark, tmp_path):
     extra = [f"x.{number}" for number in range(20)]
     (tmp_path / "wide.csv").write_text(f"{','.join(extra)},line_no,year\n{'v,' * 20}70,2020\n")
-    read = csv_files.read_csv(spark, str(tmp_path), ["year"])
+    read = csv_files.read_csv(spark, str(tmp_path), ["year"], trusted=["line_no"])
     assert rows_of(read, "line_no", "year", "x.19") == [(70, "2020", "v")]
 
 
+def test_a_stray_line_number_is_an_ordinary_extra_column(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("line_no,year,source_file\nA-7,2020,b.csv\n")
+    read = csv_files.read_csv(spark, str(tmp_path), ["year"])
+    columns = "line_no", "source_file", "delivered_line_no", "delivered_source_file"
+    assert rows_of(read, *columns) == [(1, "a.csv", "A-7", "b.csv")]
+
+
 def test_a_file_without_a_required_column_is_named(spark, tmp_path):
     (tmp_path / "good.csv").write_text(HEADER)
     (tmp_path / "bad.csv").write_text(HEADER.replace("year", "Year"))
@@ -224,13 +276,20 @@ def test_any_name_and_amount_survives_the_export(spark, tmp_path):
 
 
 def test_a_rerun_replaces_the_export_and_a_failed_one_does_not(spark, folders, tmp_path):
-    data, target = Dataset(spark, folders["awkward"]), str(tmp_path)
+    data, target = Dataset(spark, folders["awkward"]), str(tmp_path / "export")
     emissions, register = data["emissions"], data["installations"]
-    with pytest.raises(FileNotFoundError):
-        csv_export.current_export(spark, target)
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / "_readme").write_text("not ours")
+
+    def exported_codes() -> list[str]:
+        files = (tmp_path / "export").rglob("*.csv")
+        return [record[3] for file in files for record in parse(file.read_bytes().decode())[1]]
+
     csv_export.export_by_country(emissions, register, target)
-    csv_export.export_by_country(emissions, register.where("country_code = 'DE'"), target)
+    german = [code for code in exported_codes() if code == "DE"]
+    csv_export.export_by_country(emissions, register.where("country_code = 'DE'"), target, 5)
     with pytest.raises(Exception, match="made-up task failure"):
         csv_export.export_by_country(failing(emissions, "year"), register, target)
-    current = csv_export.read_export(spark, csv_export.current_export(spark, target))
-    assert set(rows_of(current, "country_code")) == {("DE",)}
+    assert exported_codes() == german
+    assert len(list((tmp_path / "export" / "country=DE").glob("*.csv"))) >= len(german) / 5 > 1
+    assert (tmp_path / "export" / "_readme").exists()

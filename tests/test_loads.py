@@ -14,8 +14,9 @@ from fluebook.session import in_parallel
 from fluebook.sources.csv_files import read_feed
 from fluebook.sources.dataset import FEED_NAMES
 from fluebook.sources.scratch import materialize
-from fluebook.sources.warehouse import MAX_WRITES
+from fluebook.sources.warehouse import MAX_WRITES, Warehouse
 from fluebook.tables import ALLOWANCES, COUNTRY_CODES, EMISSIONS, REJECTED_ROWS, source_table
+from tests.event_log import measured
 from tests.helpers import (
     EARLIER,
     NOW,
@@ -193,6 +194,43 @@ def test_a_crowded_quarantine_is_compacted_and_its_ids_keep_rising(spark, wareho
     assert len({file.split("/")[-2] for file in entries.inputFiles()}) == 3
 
 
+def test_ids_stay_distinct_when_a_compaction_falls_between_the_feeds_of_a_load(spark, warehouse):
+    def earlier_entry(number):
+        entry = frame(spark, REJECTED_ROWS.ddl, [(number, "raw.emissions", "{}", "old", EARLIER)])
+        return warehouse.stage_append(REJECTED_ROWS, entry)
+
+    def rejects(name, count):
+        cells = (f"'?' AS {column}" for column in source_table(name).without_lineage().columns)
+        return spark.range(count).selectExpr("id AS line_no", *cells, "'f' AS source_file")
+
+    earlier = (partial(earlier_entry, number) for number in range(MAX_WRITES - 1))
+    warehouse.publish(*in_parallel(spark, *earlier))
+    for counts in ((30_000, 1, 1), (30_000, 30_000, 0)):
+        feeds = {name: rejects(name, n) for name, n in zip(FEED_NAMES, counts, strict=True)}
+        load.load_feeds(warehouse, feeds, NOW)
+    entries = warehouse.read(REJECTED_ROWS)
+    assert entries.select("id").distinct().count() == entries.count() == 90_001 + MAX_WRITES
+
+
+def test_ids_stay_distinct_for_two_jobs_that_stage_before_either_publishes(spark, warehouse):
+    jobs, sent = [warehouse, Warehouse(spark, warehouse.folder.path)], [NEGATIVE] * 50
+    delivery = {"emissions": feed(spark, "emissions", sent)}
+    staged = [quarantine.stage_rejects(job, delivery, NOW) for job in jobs]
+    for job, drafts in zip(jobs, staged, strict=True):
+        job.publish(*drafts)
+    assert len(set(rows_of(warehouse.read(REJECTED_ROWS), "id"))) == 100
+
+
+def test_a_sound_feed_is_parsed_once_and_a_fault_at_its_end_is_found(spark, warehouse, tmp_path):
+    reports = [(ONE, "2020", f"route {n % 100}", "1", None) for n in range(20_000)]
+    sound = materialize(feed(spark, "emissions", reports).coalesce(1))
+    with measured(spark, tmp_path) as work:
+        load.load_feeds(warehouse, {"emissions": sound}, NOW)
+    assert len(reports) < work.file_rows < 1.3 * len(reports) and not warehouse.has(REJECTED_ROWS)
+    load.load_feeds(warehouse, {"emissions": feed(spark, "emissions", [*reports, NEGATIVE])}, NOW)
+    assert warehouse.read(REJECTED_ROWS).count() == 1
+
+
 def test_only_strings_and_numbers_of_one_json_object_are_cells(spark):
     cases = {'{"a": 2019}': "2019", ' {"a": "true"}\n': "true", '{"a": 1, "a": 2}': "2"}
     others = ['{"a": true}', '{"a": [1]}', '{"A": 1}', "{'a': 1}", '{"a": 1}, {"a": 1}', "", "7"]
