@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fluebook.errors import DataQualityError
 from fluebook.functions.instants import in_utc
-from fluebook.jobs import build, merge, refresh
+from fluebook.jobs import build, changes, dashboard, merge, refresh
 from fluebook.jobs.alerts import alerting
-from fluebook.jobs.changes import IncrementalMart
 from fluebook.plans import audits, data_tests, rejects
 from fluebook.plans.outlook import Outlook
+from fluebook.plans.reports import Selection
 from fluebook.queries.registry import ready_made_runs
 from fluebook.session import build_session
 from fluebook.sources import csv_export, csv_files
@@ -90,6 +90,28 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{options.year} now has {count} rows")
 
 
+def _update(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply a batch of the change log to the raw emissions, the marts and the outlook."""
+    warehouse, batch = _warehouse(spark, options), Dataset(spark, options.input)["emission_changes"]
+    changes.refresh_from_changes(warehouse, batch, options.run_at)
+    _show(refresh.control_totals(warehouse), options)
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Answer the dashboard's pages from the stored marts."""
+    selection = Selection(options.years and tuple(options.years), options.country, options.sector)
+    warehouse = _warehouse(spark, options)
+    pages = dashboard.answer_pages(warehouse, selection, options.top_year, options.timeline_country)
+    for page in options.page or pages:
+        print(page)
+        if options.output:
+            pages[page].write.parquet(f"{options.output}/{page}")
+        if pages[page].isEmpty():
+            print("no row matches")
+        elif not options.output:
+            pages[page].show(options.rows, truncate=80)
+
+
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild views, history and marts from the raw tables as they are; print failed tests."""
     with alerting("build"):
@@ -140,6 +162,8 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, options)
     build.publish_names(warehouse)
     warehouse.expose(*_STREAMED_MARTS)
+    for upserted in (reports.INGESTED_REPORTS, changes.CURRENT_EMISSIONS):
+        upserted.expose(warehouse)
     _show(warehouse.catalog.query(options.statement, options.parameters), options)
 
 
@@ -165,11 +189,11 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     trigger = {"processingTime": options.every} if options.every else UNTIL_CAUGHT_UP
     if options.job == "sectors":
         raw = warehouse.read(EMISSIONS), warehouse.read(INSTALLATIONS)
-        changes = data.stream("emission_changes", options.files_per_batch)
-        mart = IncrementalMart.of_sectors(warehouse, *raw)
+        arriving = data.stream("emission_changes", options.files_per_batch)
+        mart = changes.IncrementalMart.of_sectors(warehouse, *raw)
         if options.after_reload:
             mart.start()
-        query = change_log.maintain_mart(changes, mart, trigger)
+        query = change_log.maintain_mart(arriving, mart, trigger)
     else:
         start, names = _STREAMS[options.job]
         inputs = (data.stream(name, options.files_per_batch) for name in names)
@@ -244,8 +268,17 @@ def _parser() -> argparse.ArgumentParser:
         "--resume", action="store_true", help="finish the last refresh instead of starting anew"
     )
     add(_backfill, warehouse, delivery).add_argument("year", type=int)
+    add(_update, warehouse, folder, output)
     add(_build, warehouse, strict, output)
 
+    report = add(_report, warehouse, output)
+    report.add_argument("--page", action="append", choices=list(dashboard.PAGES))
+    report.add_argument("--years", type=int, nargs=2, metavar=("FIRST", "LAST"))
+    report.add_argument("--country", action="append", default=[], help="may be given several times")
+    report.add_argument("--sector", action="append", default=[], help="may be given several times")
+    report.add_argument("--top-year", type=int, help="of the top emitters; default: the newest")
+    report.add_argument("--timeline-country", help="default: all")
+
     outlook = add(_outlook, warehouse)
     outlook.add_argument("--horizon", type=int, default=Outlook.horizon)
     outlook.add_argument("--min-history", type=int, default=Outlook.min_history)

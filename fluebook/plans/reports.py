@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fluebook.functions.ratios import percent_of
 from fluebook.operators.combining import stack_labelled
 from fluebook.operators.series import TOTAL, in_year_order
+from fluebook.plans.marts import TOP_EMITTER_COUNT
 
 # The year range that filters offer while the warehouse is empty.
 DEFAULT_YEARS = (2013, 2023)
@@ -16,15 +17,17 @@ DEFAULT_YEARS = (2013, 2023)
 
 @dataclass(frozen=True)
 class Selection:
-    """A reader's filters: an inclusive year range, and lists that select everything if empty."""
+    """A reader's filters: an inclusive year range and two lists. ``None`` or empty selects all."""
 
-    years: tuple[int, int] = DEFAULT_YEARS
+    years: tuple[int, int] | None = DEFAULT_YEARS
     countries: Sequence[str] = ()
     sectors: Sequence[str] = ()
 
     def apply(self, mart: DataFrame) -> DataFrame:
-        """Filter a mart by the years and by those lists for which it has a column."""
-        selected = mart.where(F.col("year").between(*self.years))
+        """Apply those filters for which a table has a column."""
+        selected = mart
+        if self.years and "year" in mart.columns:
+            selected = selected.where(F.col("year").between(*self.years))
         for column, choices in (("country_code", self.countries), ("sector", self.sectors)):
             if choices and column in mart.columns:
                 selected = selected.where(F.col(column).isin(*choices))
@@ -82,22 +85,25 @@ def sector_deep_dive(sector_mart: DataFrame, selection: Selection) -> DataFrame:
 def top_emitters_for_year(
     top_emitter_mart: DataFrame, year: int | None = None, count: int = 20
 ) -> DataFrame:
-    """The ``count`` largest emitters of a year, by default the newest."""
+    """The ``count`` largest emitters of a year, by default the newest, in rank order."""
+    if count > TOP_EMITTER_COUNT:
+        raise ValueError(f"the mart holds only the {TOP_EMITTER_COUNT} largest emitters of a year")
     leaders = top_emitter_mart.where(F.col("rank_in_year") <= count)
-    return _of_newest_year(leaders) if year is None else leaders.where(F.col("year") == year)
+    of_year = _of_newest_year(leaders) if year is None else leaders.where(F.col("year") == year)
+    return of_year.orderBy("rank_in_year").limit(count)
 
 
 def compliance_slice(compliance_mart: DataFrame, selection: Selection) -> DataFrame:
     """The selected compliance rows, with ``parity_max_tonnes``: where a chart's diagonal ends."""
-    selected = selection.apply(compliance_mart)
-    largest = selected.agg(F.max(F.greatest("allocated_tonnes", "surrendered_tonnes")))
-    return selected.withColumn("parity_max_tonnes", largest.scalar())
+    # The window holds one row per country and year.
+    largest = F.max(F.greatest("allocated_tonnes", "surrendered_tonnes")).over(Window.partitionBy())
+    return selection.apply(compliance_mart).withColumn("parity_max_tonnes", largest)
 
 
 def country_timeline(
     country_mart: DataFrame, forecast: DataFrame, anomalies: DataFrame, country: str | None = None
 ) -> DataFrame:
-    """Actuals, forecast and anomalies of one country, or of all, tagged by ``series``."""
+    """Actuals, forecast and anomalies of one country, or of all, by ``series`` and year."""
     key = ["country_code", "year"]
     parts = {
         "actual": country_mart.selectExpr(*key, f"{TOTAL} AS tonnes"),
@@ -108,7 +114,9 @@ def country_timeline(
     }
     measures = ["tonnes", "lower_band", "upper_band", "z_score", "severity"]
     timeline = stack_labelled("series", parts).select("country_code", "series", "year", *measures)
-    return timeline if country is None else timeline.where(F.col("country_code") == country)
+    if country is not None:
+        timeline = timeline.where(F.col("country_code") == country)
+    return timeline.orderBy("country_code", "series", "year")
 
 
 def filter_domains(sector_mart: DataFrame) -> DataFrame:

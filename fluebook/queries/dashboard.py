@@ -1,17 +1,36 @@
-"""The dashboard's questions. Each run builds the mart that it needs and then asks it."""
+"""The dashboard's questions. Each run builds as much of a mart as it needs and then asks it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
 
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from fluebook.jobs import build
+from fluebook.jobs.dashboard import PAGES, answer_pages
+from fluebook.operators.combining import stack_labelled
+from fluebook.operators.series import TOTAL
 from fluebook.plans import marts, reports
 from fluebook.plans.outlook import Outlook
 from fluebook.plans.reports import Selection
-from fluebook.queries import models
+from fluebook.queries import RUN_AT, models
 from fluebook.sources.dataset import Dataset
 from fluebook.sources.scratch import materialize
 from fluebook.sources.warehouse import Warehouse
 from fluebook.tables import SECTOR_MART
 
 OVERVIEW_RANGES = ((2013, 2023), (2005, 2020), (2020, 2020), (2090, 2095))
+REPORT_SELECTION = Selection(
+    (2015, 2022), ("DE", "FR", "IE"), ("Air Transport", "Electricity & Steam")
+)
+# The label, the year and the amount that each page shows of a row.
+_SHOWN = {
+    "overview_kpis": ("NULL", "latest_year", "total_mt"),
+    "latest_year_by_country": ("country_code", "year", TOTAL),
+    "sector_deep_dive": ("sector", "year", TOTAL),
+    "compliance_slice": ("country_code", "year", "compliance_gap_tonnes"),
+    "top_emitters_for_year": ("installation_id", "year", TOTAL),
+    "country_timeline": ("series", "year", "tonnes"),
+}
 
 COUNTRY_TOTALS_VIEW = """
     SELECT country_code, year, sum(total_emissions_tonnes) AS total_emissions_tonnes
@@ -53,14 +72,26 @@ def sector_deep_dive(
 
 def top_emitters_for_year(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """The 20 largest emitters of a year, by default the newest."""
-    return reports.top_emitters_for_year(models.top_emitters(spark, data_dir), year)
+    data = Dataset(spark, data_dir)
+    emissions, installations = data["emissions"], data["installations"]
+    if year is None:
+        last_years = emissions.groupBy("installation_id").agg(F.max("year").alias("year"))
+        newest = F.coalesce(F.max("year"), F.lit(reports.DEFAULT_YEARS[1]))
+        year = marts.with_register(last_years, installations).agg(newest).first()[0]
+    annual = marts.registered_totals(emissions.where(F.col("year") == year), installations)
+    return reports.top_emitters_for_year(marts.top_emitters(annual, installations), year)
 
 
 def compliance_slice(
     spark: SparkSession, data_dir: str, selection: Selection = Selection()
 ) -> DataFrame:
     """The selected rows of the compliance mart, with the end of the parity line."""
-    return reports.compliance_slice(models.compliance_gap(spark, data_dir), selection)
+    data, selection = Dataset(spark, data_dir), replace(selection, sectors=())
+    allowances, emissions, installations = (
+        selection.apply(data[name]) for name in ("allowances", "emissions", "installations")
+    )
+    mart = marts.compliance_gap(allowances, marts.installation_totals(emissions), installations)
+    return reports.compliance_slice(mart, selection)
 
 
 def country_timeline(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
@@ -72,7 +103,35 @@ def country_timeline(spark: SparkSession, data_dir: str, country: str | None = N
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years, countries and sectors that the filters offer."""
-    return reports.filter_domains(models.sector_trends(spark, data_dir))
+    data = Dataset(spark, data_dir)
+    years = data["emissions"].groupBy("installation_id").agg(F.collect_set("year").alias("years"))
+    cells = marts.with_register(years, data["installations"]).select(
+        "sector", "country_code", F.explode("years").alias("year")
+    )
+    return reports.filter_domains(materialize(cells.distinct()))
+
+
+def dashboard_report(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = REPORT_SELECTION,
+    top_year: int | None = 2013,
+    timeline_country: str | None = "ES",
+) -> DataFrame:
+    """Publish the marts and the outlook, and list what every dashboard page then shows."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    warehouse.publish(*build.stage_marts(warehouse, data))
+    build.publish_outlook(warehouse, RUN_AT)
+
+    def listed(page: str, rows: DataFrame) -> DataFrame:
+        label, year, amount = _SHOWN[page]
+        position = F.row_number().over(Window.orderBy(*PAGES[page]))
+        return rows.withColumn("position", position).selectExpr(
+            "position", f"string({label}) AS label", f"{year} AS year", f"{amount} AS amount"
+        )
+
+    answers = answer_pages(warehouse, selection, top_year, timeline_country)
+    return stack_labelled("query_name", {page: listed(page, answers[page]) for page in PAGES})
 
 
 def analyst_sql(

@@ -1,22 +1,28 @@
 """Properties of the query plans that decide whether they hold up on a large cluster."""
 
 import re
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
 from fluebook.operators.combining import touched_by
 from fluebook.operators.dedupe import flag_repeated, keep_latest_report
+from fluebook.operators.skew import spread_join
 from fluebook.plans import marts, staging
-from fluebook.plans.changes import deciding_versions, loaded_versions
+from fluebook.plans.changes import loaded_versions
 from fluebook.plans.data_tests import orphans
 from fluebook.plans.deliveries import report_revisions
 from fluebook.queries import analysis, dashboard, feeds, models, trends
+from fluebook.sources.csv_export import export_by_country
 from fluebook.sources.dataset import Dataset
 from fluebook.sources.scratch import materialize
 from fluebook.tables import COUNTRY_CODES, EMISSIONS, INSTALLATION_YEAR
+from tests.event_log import measured
+from tests.helpers import assert_same_table
 
 ROWS = 60_000
+PARTITIONS = 32
 
 
 def plan_of(rows) -> str:
@@ -40,15 +46,14 @@ def largest_shuffle_share(rows) -> float:
 
 @pytest.fixture(scope="module")
 def scaled(spark):
-    """A session in which small tables count as large: none is broadcast, and skew shows early."""
+    """A session in which small tables count as large: no broadcasts, and no merged tasks."""
     session = spark.newSession()
     settings = {
         "autoBroadcastJoinThreshold": "-1",
-        "shuffle.partitions": "32",
+        "shuffle.partitions": str(PARTITIONS),
         "maxMetadataStringLength": "1000",
         "adaptive.forceOptimizeSkewedJoin": "false",
-        "adaptive.advisoryPartitionSizeInBytes": "4k",
-        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "adaptive.coalescePartitions.enabled": "false",
     }
     for name, value in settings.items():
         session.conf.set(f"spark.sql.{name}", value)
@@ -88,15 +93,47 @@ def resent(skewed):
     return skewed["emissions"].withColumns({"activity_type": activity, "line_no": line_no})
 
 
-def test_row_level_joins_let_spark_split_the_hot_key(skewed):
-    emissions = skewed["emissions"]
-    touched = touched_by(loaded_versions(emissions), emissions, INSTALLATION_YEAR)
-    for rows in (
-        staging.staged("int_emissions_joined", skewed),
-        orphans(emissions, skewed["installations"].where("installation_id != 'EU000000'")),
-        deciding_versions(touched),
-    ):
-        assert "skew=true" in executed_plan_of(rows)
+def run_to_end(rows) -> None:
+    rows.write.format("noop").mode("append").save()
+
+
+def test_the_code_splits_the_hot_key_of_row_level_joins(scaled, skewed, resent, tmp_path):
+    emissions, register = skewed["emissions"], skewed["installations"]
+    jobs = {
+        "plain join": lambda: emissions.join(register, "installation_id"),
+        "joined": lambda: staging.emissions_joined(skewed),
+        "orphans": lambda: orphans(emissions, register.where("installation_id != 'EU000000'")),
+        "touched": lambda: touched_by(loaded_versions(emissions), emissions, INSTALLATION_YEAR),
+        "revisions": lambda: report_revisions(resent),
+    }
+    uneven = []
+    for name, job in jobs.items():
+        with measured(scaled, tmp_path) as work:
+            run_to_end(job())
+        large_stages = (rows for rows in work.shuffled_rows.values() if sum(rows) > ROWS / 10)
+        if any(max(rows) > 3 * sum(rows) / PARTITIONS for rows in large_stages):
+            uneven.append(name)
+    assert uneven == ["plain join"]
+
+
+def test_the_export_joins_evenly(scaled, skewed, tmp_path):
+    with measured(scaled, tmp_path) as work:
+        export_by_country(skewed["emissions"], skewed["installations"], str(tmp_path / "export"))
+    (joining,) = (rows for rows in work.shuffled_rows.values() if sum(rows) > ROWS)
+    assert max(joining) < 3 * median(joining)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_spread_join_equals_the_plain_join(scaled, how):
+    rows = scaled.range(3000).selectExpr("int(nullif(if(id % 2 = 0, id % 3, id), 2)) AS key", "id")
+    lookup = scaled.range(40).selectExpr("nullif(id div 2, 1) AS key", "id AS _salt")
+    spread = spread_join(rows, lookup, ["key"], how, spread_by=["id"])
+    assert_same_table(spread, rows.join(lookup, "key", how))
+
+
+def test_the_joined_emissions_equal_their_view(scaled, folders):
+    data = Dataset(scaled, folders["awkward"])
+    assert_same_table(staging.emissions_joined(data), staging.staged("int_emissions_joined", data))
 
 
 def test_no_task_receives_all_rows_of_the_hot_key(skewed, resent):
@@ -144,6 +181,19 @@ def test_report_filters_and_columns_reach_the_scan(scaled, folders):
     assert "struct<installation_id:string,year:int,verified_tonnes:double>" in plan
 
 
+def test_the_dashboard_reads_only_the_years_that_it_shows(scaled, folders):
+    def emission_scans(rows) -> list[str]:
+        return re.findall(r"FileScan.*/emissions\.parquet.*", plan_of(rows))
+
+    for year, pushed in ((2015, r"EqualTo\(year,2015\)"), (None, r"EqualTo\(year,\d+\)")):
+        leaders = dashboard.top_emitters_for_year(scaled, folders["sample"], year)
+        (scan,) = emission_scans(leaders)
+        ranks = [row.rank_in_year for row in leaders.collect()]
+        assert re.search(pushed, scan) and ranks == sorted(ranks) != []
+    (scan,) = emission_scans(dashboard.compliance_slice(scaled, folders["sample"]))
+    assert "GreaterThanOrEqual(year,2013)" in scan
+
+
 def test_a_year_filter_prunes_the_stored_partitions(spark, warehouse, folders):
     table = warehouse.replace(EMISSIONS, Dataset(spark, folders["awkward"])["emissions"])
     assert re.search(r"PartitionFilters: \[[^\]]*= 2020", plan_of(table.where("year = 2020")))

@@ -6,8 +6,9 @@ import pytest
 
 from fluebook import cli, tables
 from fluebook.errors import ConstraintViolation, DataTestsFailed
-from fluebook.jobs import build, refresh
+from fluebook.jobs import build, dashboard, refresh
 from fluebook.plans.outlook import Outlook
+from fluebook.plans.reports import Selection, top_emitters_for_year
 from fluebook.sources.dataset import Dataset
 from fluebook.sources.jdbc import Database
 from fluebook.sources.warehouse import Warehouse
@@ -73,7 +74,10 @@ def test_a_second_refresh_changes_no_count_and_opens_no_version(spark, site):
         (["freshness"], "pass"),
         (["rejects"], "payload"),
         (["backfill", "--input", "{site}", "2019"], "2019 now has 1 rows"),
-        (["export", "{site}/out"], "export-000001"),
+        (["export", "{site}/out"], "/out"),
+        (["report", "--years", "2016", "2017", "--page", "overview_kpis"], "|       2017|"),
+        (["report", "--top-year", "2015", "--country", "DE", "--sector", "Power"], "EU000001"),
+        (["report", "--country", "FR", "--page", "compliance_slice"], "no row matches"),
     ],
     ids=lambda value: value[0] if isinstance(value, list) else "",
 )
@@ -82,6 +86,21 @@ def test_commands(spark, site, capsys, arguments, printed):
     assert printed in capsys.readouterr().out
 
 
+def test_an_empty_warehouse_says_so(spark, tmp_path, caplog, folders):
+    assert command(spark, tmp_path, "report") == 0
+    assert "holds no data" in caplog.text
+    with pytest.raises(LookupError, match="load them first"):
+        command(spark, tmp_path, "update", "--input", folders["awkward"])
+
+
+def test_a_report_reads_marts_only(spark, site):
+    warehouse = Warehouse(spark, str(site / "warehouse"))
+    for rows in dashboard.answer_pages(warehouse, Selection(years=None)).values():
+        assert rows.count() and all("/mart/" in file for file in rows.inputFiles())
+    with pytest.raises(ValueError, match="only the 100 largest"):
+        top_emitters_for_year(warehouse.read(tables.TOP_EMITTER_MART), count=101)
+
+
 def test_a_streamed_table_can_be_queried_without_any_raw_table(spark, folders, tmp_path, capsys):
     prefix = "--namespace-prefix=streamed_"
     assert command(spark, tmp_path, "stream", "rejects", "--input", folders["awkward"]) == 0
@@ -146,12 +165,15 @@ def test_a_broken_refresh_is_finished_from_storage_alone(spark, warehouse, folde
     assert refresh.resume_refresh(warehouse, delivery) == {}
 
 
-def test_forecast_and_anomalies_are_published_together_or_not_at_all(spark, warehouse):
+def test_forecast_and_anomalies_are_published_together_or_not_at_all(spark, warehouse, caplog):
     def publish_history(years):
         totals = [(year, 10.0 + n**3) for n, year in enumerate(years)]
         rows = [("DE", None, None, *total, 1, None, None) for total in totals]
         warehouse.replace(tables.COUNTRY_MART, frame(spark, tables.COUNTRY_MART.ddl, rows))
 
+    publish_history(YEARS[:3])
+    assert build.publish_outlook(warehouse, EARLIER)["mart_emissions_forecast"] == 0
+    assert "skips 1 series with fewer than 4 years" in caplog.text
     publish_history(YEARS)
     counts = build.publish_outlook(warehouse, EARLIER, Outlook(horizon=2, threshold=0))
     assert counts == {"mart_emissions_forecast": 2, "mart_emissions_anomalies": 2}
