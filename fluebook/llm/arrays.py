@@ -38,6 +38,14 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), counts)
 
 
+def content_of(strings: pa.Array) -> np.ndarray:
+    """The bytes of some strings end to end, without a copy."""
+    strings = strings.cast(pa.large_binary())
+    _, offsets, content = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
+
+
 def chain_hash(state: np.ndarray, value: np.ndarray) -> np.ndarray:
     """The hashes of sequences with the hashes ``state`` after ``value`` is added to each."""
     mixed = state.view(np.uint64) * _SPREAD + value.view(np.uint64)
@@ -65,7 +73,9 @@ def row_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The ranges of ``counts[i]`` numbers from ``starts[i]``, end to end."""
-    return np.arange(counts.sum()) + np.repeat(starts - row_starts(counts), counts)
+    numbers = np.repeat(starts - row_starts(counts), counts)
+    numbers += np.arange(len(numbers))
+    return numbers
 
 
 def first_of_runs(values: np.ndarray) -> np.ndarray:

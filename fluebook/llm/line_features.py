@@ -6,7 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fluebook.llm.arrays import chain_hash, first_of_runs, row_numbers, row_sums, split_words
+from fluebook.llm.arrays import (
+    chain_hash,
+    content_of,
+    first_of_runs,
+    row_numbers,
+    row_sums,
+    split_words,
+)
 
 FEATURES = (
     "upper_case",
@@ -84,8 +91,7 @@ def _kind_counts(lines: pa.Array) -> np.ndarray:
     kind_of = np.zeros(256, np.uint8)
     for kind, characters in enumerate(_KINDS, 1):
         kind_of[list(characters.encode())] = kind
-    content = b"".join(lines.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
-    kinds = np.frombuffer(content.translate(kind_of.tobytes()), np.uint8)
+    kinds = np.frombuffer(content_of(lines).tobytes().translate(kind_of.tobytes()), np.uint8)
     places = np.flatnonzero(kinds)
     line = np.searchsorted(np.cumsum(pc.binary_length(lines)), places, side="right")
     cells = np.bincount(line * len(_KINDS) + kinds[places] - 1, minlength=len(lines) * len(_KINDS))

@@ -8,22 +8,31 @@ the least room that still holds it.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fluebook.llm.arrays import binary_array, ranges, row_numbers
+from fluebook.llm.arrays import (
+    binary_array,
+    content_of,
+    first_of_runs,
+    list_array,
+    ranges,
+    row_numbers,
+)
 from fluebook.llm.rows import text_or_empty
 from fluebook.llm.tasks import map_slices, supply_library
 from fluebook.llm.tokenizing import ID_TYPE, TextEncoder
 from fluebook.operators.skew import unused_name
-from fluebook.sources.scratch import materialize
 
-PIECES_PER_SHARD = 4096
+DOCUMENTS_PER_SHARD = 2048
+# Copies of one row share a shard. Its windows are closed after so many pieces, to bound memory.
+_MOST_HELD_PIECES = 4 * DOCUMENTS_PER_SHARD
 
 _PIECES = pa.schema(
     {
@@ -35,6 +44,10 @@ _PIECES = pa.schema(
     }
 )
 _PLACE = ("sequence_id", "offset")
+_SEQUENCES = """
+    sequence_id bigint, n_tokens bigint, ids binary,
+    pieces array<struct<offset bigint, length bigint, doc_id bigint, start bigint>>
+"""
 
 
 def pack_documents(
@@ -45,9 +58,34 @@ def pack_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Training sequences: ``cut_pieces``, then ``place_pieces``, then ``assemble_sequences``."""
+    """A row per training sequence: ``sequence_id``, ``n_tokens``, ``ids`` and ``pieces``.
+
+    ``ids`` holds little-endian 32-bit integers and is padded to the window, unless ``n_tokens`` is
+    a power of two. ``pieces`` lists what lies where, as ``cut_pieces`` and ``place_pieces`` say.
+    The ids are shuffled once.
+    """
+
+    def assemble(placed: pa.RecordBatch) -> pa.RecordBatch:
+        firsts = np.flatnonzero(placed["offset"].to_numpy() == 0)
+        sizes = np.add.reduceat(placed["length"].to_numpy(), firsts)
+        filled = np.split(content_of(placed["ids"]).view(ID_TYPE), np.cumsum(sizes)[:-1])
+        padding = np.full(window, pad_id, ID_TYPE)
+        padded = [
+            ids.tobytes() + (b"" if len(ids).bit_count() == 1 else padding[len(ids) :].tobytes())
+            for ids in filled
+        ]
+        places = placed.select(["offset", "length", "doc_id", "start"]).to_struct_array()
+        pieces = list_array(places, np.diff(firsts, append=len(placed)))
+        columns = [placed["sequence_id"].take(firsts), sizes, padded, pieces]
+        return pa.record_batch(columns, ["sequence_id", "n_tokens", "ids", "pieces"])
+
     pieces = cut_pieces(docs, encoder, window, id_col, text_col)
-    return assemble_sequences(place_pieces(pieces, window), window, pad_id)
+    return _pack(pieces, window, shards_for(docs), assemble, _SEQUENCES)
+
+
+def shards_for(docs: DataFrame) -> int:
+    """How many shards the pieces of these documents need. Each has one rest at most."""
+    return max(1, math.ceil(docs.count() / DOCUMENTS_PER_SHARD))
 
 
 def cut_pieces(
@@ -84,68 +122,63 @@ def cut_pieces(
     return map_slices(docs.select(doc_id, text_or_empty(text_col).alias("text")), cut, _PIECES)
 
 
-def place_pieces(
-    pieces: DataFrame, window: int, pieces_per_shard: int = PIECES_PER_SHARD
-) -> DataFrame:
+def place_pieces(pieces: DataFrame, window: int, shards: int) -> DataFrame:
     """Add the ``sequence_id`` of each piece and its ``offset`` there, gapless from 0.
 
     Pieces of equal length are taken in the order of ``doc_id`` and ``start``, so the result does
     not depend on how the input is partitioned. Other columns are carried along, except those with
     the added names. Sequence ids are unique but not consecutive.
     """
-    pieces = materialize(pieces.drop(*_PLACE))
-    shards = max(1, math.ceil(pieces.count() / pieces_per_shard))
+    pieces = pieces.drop(*_PLACE)
+    schema = StructType([*pieces.schema, *(StructField(name, LongType()) for name in _PLACE)])
+    return _pack(pieces, window, shards, lambda placed: placed, schema)
+
+
+def _pack(
+    pieces: DataFrame,
+    window: int,
+    shards: int,
+    finish: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: StructType | str,
+) -> DataFrame:
+    """What ``finish`` makes of batches of placed pieces that hold whole sequences in order."""
     shard_col = unused_name("shard", pieces)
 
-    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, windows = None, OpenWindows(window)
-        for batch in batches:
-            sequence_ids, offsets = [], []
-            lengths = batch["length"].tolist()
-            for shard, length in zip(batch[shard_col].tolist(), lengths, strict=True):
-                if shard != current:
-                    current, windows = shard, OpenWindows(window)
-                number, offset = windows.put(length)
-                sequence_ids.append(number * shards + shard)
-                offsets.append(offset)
-            batch = batch.drop_columns([shard_col])
-            for name, values in zip(_PLACE, (sequence_ids, offsets), strict=True):
-                batch = batch.append_column(name, pa.array(values, pa.int64()))
-            yield batch
+    def placed(run: pa.RecordBatch, shard: int, windows: "OpenWindows") -> pa.RecordBatch:
+        numbers, offsets = np.array([windows.put(length) for length in run["length"].tolist()]).T
+        run = run.drop_columns([shard_col]).append_column("sequence_id", numbers * shards + shard)
+        return run.append_column("offset", offsets)
+
+    def closed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        return finish(pa.concat_batches(held).sort_by([(name, "ascending") for name in _PLACE]))
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_shard = groupby(_runs(batches, shard_col), lambda run: run[shard_col][0].as_py())
+        for shard, runs in by_shard:
+            windows, held = OpenWindows(window), []
+            for run in runs:
+                held.append(placed(run, shard, windows))
+                if not windows.any_open() or sum(map(len, held)) > _MOST_HELD_PIECES:
+                    yield closed(held)
+                    held.clear()
+                    windows.close_all()
+            if held:
+                yield closed(held)
 
     supply_library(pieces.sparkSession)
-    schema = StructType([*pieces.schema, *(StructField(name, LongType()) for name in _PLACE)])
     return (
         pieces.withColumn(shard_col, F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards)))
         .repartition(shard_col)
         .sortWithinPartitions(shard_col, F.desc("length"), "doc_id", "start")
-        .mapInArrow(place, schema)
+        .mapInArrow(pack, schema)
     )
 
 
-def assemble_sequences(placed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
-    """A row per sequence: ``sequence_id``, ``n_tokens``, its padded ``ids`` and its ``pieces``."""
-    fields = ("offset", "length", "doc_id", "start")
-    # A sequence has at most ``window`` pieces.
-    sequences = placed.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"),
-        F.sort_array(F.collect_list(F.struct(*fields, "ids"))).alias("pieces"),
-    )
-    tokens = F.col("n_tokens")
-    pad = F.lit(np.array(pad_id, ID_TYPE).tobytes().hex())
-    padding = F.unhex(F.repeat(pad, (padded_length(tokens, window) - tokens).cast("int")))
-    filled = F.aggregate("pieces", F.lit(b""), lambda ids, piece: F.concat(ids, piece["ids"]))
-    return sequences.select(
-        "sequence_id",
-        "n_tokens",
-        F.concat(filled, padding).alias("ids"),
-        F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("pieces"),
-    )
-
-
-def padded_length(tokens: Column, window: int) -> Column:
-    """A sequence is padded to the window, unless its length is a power of two."""
-    return F.when(F.bit_count(tokens) == 1, tokens).otherwise(window)
+def _runs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever the value of ``column`` changes."""
+    for batch in batches:
+        firsts = np.flatnonzero(first_of_runs(batch[column].to_numpy())).tolist()
+        yield from (batch[start:end] for start, end in pairwise([*firsts, len(batch)]))
 
 
 class OpenWindows:
@@ -154,9 +187,15 @@ class OpenWindows:
     def __init__(self, window: int) -> None:
         self._window = window
         self._leaves = 1 << window.bit_length()
+        self._opened = 0
+        self.close_all()
+
+    def close_all(self) -> None:
         self._tree = [0] * (2 * self._leaves)
         self._with_room: dict[int, list[int]] = defaultdict(list)
-        self._opened = 0
+
+    def any_open(self) -> bool:
+        return self._tree[1] > 0
 
     def put(self, length: int) -> tuple[int, int]:
         """Put a piece into the tightest window, or a new one. Returns its number and the offset."""

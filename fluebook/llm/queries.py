@@ -57,13 +57,17 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 4,096 tokens."""
-    return packing_plan(_table(spark, data_dir, "documents"))
+    docs = _table(spark, data_dir, "documents")
+    pieces = packing.cut_pieces(docs, text_encoder(spark), WINDOW)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    described = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
+    return packing.place_pieces(described, WINDOW, packing.shards_for(docs))
 
 
 def token_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as compressed token files, and describe what is read back from them."""
     folder = scratch_folder(spark)
-    write_token_files(_table(spark, data_dir, "documents"), _encoder(spark), folder)
+    write_token_files(_table(spark, data_dir, "documents"), text_encoder(spark), folder)
     stored = read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -115,22 +119,15 @@ def quality_model(docs: DataFrame, data_dir: str) -> quality.LineField:
     return quality.fit_line_field(docs, labels.where(~_in_fold(0, of=5)))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The placed pieces of ``docs``, each with a checksum in place of its ids."""
-    pieces = packing.cut_pieces(docs, _encoder(docs.sparkSession), WINDOW)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    described = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return packing.place_pieces(described, WINDOW)
+def text_encoder(spark: SparkSession) -> TextEncoder:
+    """The tokenizer of these runs, from ``$TOKENIZER_DIR``."""
+    return TextEncoder.from_file(spark, TOKENIZER_FILE, END_ID)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _encoder(spark: SparkSession) -> TextEncoder:
-    return TextEncoder.from_file(spark, TOKENIZER_FILE, END_ID)
-
-
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of a document's id leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

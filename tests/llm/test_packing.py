@@ -35,6 +35,12 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, plain_ids, t
     ]
 
 
+def test_punctuation_after_any_character_is_encoded_as_in_the_whole_text(encoder, plain_ids):
+    points = [*range(0x3100), *range(0xF900, 0x12000)]
+    text = " ".join(f"A{chr(point)}'. {chr(point)}!" for point in points) + " <|ENDOFTEXT|>."
+    assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(text)
+
+
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(spark):
     encoder = TextEncoder.from_file(spark, "byte_bpe_50k.json", 50256)
     text = "Two  words\n and more"
@@ -77,13 +83,20 @@ def test_a_sequence_of_a_power_of_two_is_not_padded(spark, encoder):
 def test_shards_pack_tightly_and_alike_for_any_partitioning(spark, encoder):
     random = Random(0)
     docs = docs_of(spark, [(at, prose(random, random.randrange(60))) for at in range(1500)])
-    placed = place_pieces(cut_pieces(docs, encoder, 256), 256, pieces_per_shard=400).toArrow()
+    placed = place_pieces(cut_pieces(docs, encoder, 256), 256, shards=4).toArrow()
     lengths = sequence_lengths(records(placed))
     assert max(lengths) <= 256 and sum(lengths) > 0.98 * 256 * len(lengths)
-    again = place_pieces(cut_pieces(docs.repartition(5), encoder, 256), 256, pieces_per_shard=400)
+    again = place_pieces(cut_pieces(docs.repartition(5), encoder, 256), 256, shards=4)
     assert rows_of(again) == rows_of(placed)
 
 
+def test_masses_of_one_row_are_all_placed(spark, encoder):
+    docs = spark.range(30_000).selectExpr("7L AS doc_id", "'a b' AS text")
+    placed = records(place_pieces(cut_pieces(docs, encoder, 100), 100, shards=3))
+    lengths = sequence_lengths(placed)
+    assert len(placed) == 30_000 and max(lengths) == 99 and len(lengths) < 920
+
+
 def test_an_empty_table_and_a_piece_that_cannot_fit(spark, encoder):
     assert records(pack_documents(docs_of(spark, []), encoder, 8)) == []
     with pytest.raises(ValueError):

@@ -24,7 +24,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, sample_dir):
     first_of_group = [row["doc_id"] for row in records(brute_force(distinct, 5)) if row["kept"]]
     assert [at for at, _ in unlike] == first_of_group and len(unlike) < len(distinct)
     assert set(mixed) <= set(unlike) and set(Counter(mixed).values()) == {1, 2}
-    assert rows_of(results[-1].where("start = 0"), "doc_id") == [(at,) for at, _ in mixed]
+    pieces = results[-1].selectExpr("inline(pieces)")
+    assert rows_of(pieces.where("start = 0"), "doc_id") == [(at,) for at, _ in mixed]
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
@@ -33,5 +34,6 @@ def test_odd_rows_and_none(spark, tmp_path, rows):
     docs = arrow_table(columns, [(*row, None, None, None) for row in rows])
     pq.write_table(docs, tmp_path / "documents.parquet")
     pq.write_table(arrow_table("doc_id bigint, quality int", []), tmp_path / "labels.parquet")
-    packed = {row["doc_id"] for row in records(corpus_pipeline.run(spark, str(tmp_path)))}
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).selectExpr("inline(pieces)")
+    packed = {row["doc_id"] for row in records(pieces)}
     assert packed == ({None, 2, 3, 4, 6, 7, 9} if rows else set())
