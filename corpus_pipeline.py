@@ -6,7 +6,7 @@ A stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage be
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fluebook.llm import exact_dedup, mixing, near_dedup, quality, queries
+from fluebook.llm import exact_dedup, mixing, near_dedup, packing, quality, queries
 from fluebook.sources.scratch import materialize
 
 
@@ -33,8 +33,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every copy its place in a sequence of 4,096 tokens."""
-    return queries.packing_plan(docs)
+    """Tokenise every copy, and pack the ids into padded sequences of 4,096."""
+    return packing.pack_documents(docs, queries.text_encoder(spark), queries.WINDOW)
 
 
 STAGES = [
