@@ -18,6 +18,7 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +31,15 @@ from fluebook.llm.tasks import map_slices
 from fluebook.operators.skew import broadcast_if_few, spread_join
 from fluebook.sources.scratch import materialize
 
-# A node weighs its shingles and a fixed amount more, so a block has few nodes and little text.
-BLOCK_WEIGHT = 600_000
-_NODE_WEIGHT = 500
+# A node weighs the bytes of its text and a fixed amount more, so a block has few of either.
+BLOCK_WEIGHT = 3_000_000
+_NODE_WEIGHT = 2500
 
 _SKETCHED = pa.schema(
     {
         "handle": pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()}),
         "n_shingles": pa.int64(),
+        "weight": pa.int64(),
         "digest": pa.binary(),
         "sketch": pa.list_(pa.int64()),
     }
@@ -105,6 +107,7 @@ def _with_keepers(
         .agg(
             _first_handle().alias("handle"),
             F.first("sketch").alias("sketch"),
+            F.max("weight").alias("weight"),
             F.count("*").alias("count"),
         )
         .withColumn("node", F.monotonically_increasing_id())
@@ -117,7 +120,7 @@ def _with_keepers(
     sizes = components.groupBy("component").count()
     verdicts = spread_join(members, keepers, ["component"], spread_by=["node"], counts=sizes)
     verdicts = verdicts.select("digest", "keeper")
-    worded = rows.where("n_shingles > 0").drop("sketch")
+    worded = rows.where("n_shingles > 0").drop("sketch", "weight")
     linked = spread_join(worded, verdicts, ["digest"], spread_by=["handle"], counts=nodes)
     wordless = rows.where("n_shingles = 0").selectExpr("handle", "n_shingles", "handle AS keeper")
     return linked.drop("digest").unionByName(wordless)
@@ -128,6 +131,7 @@ def _sketch(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[dict]:
     yield {
         "handle": batch["handle"],
         "n_shingles": sets.sizes,
+        "weight": pc.binary_length(batch["text"]).to_numpy().astype(int) + _NODE_WEIGHT,
         "digest": [xxhash.xxh3_128_digest(sets[text].data) for text in range(len(batch))],
         "sketch": list_array(*sets.sketches(similarity.sketch_size)),
     }
@@ -166,19 +170,14 @@ def _candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("count", "run")))["run"].alias("runs"),
             F.mode("head", deterministic=True).alias("hub"),
         )
-        .join(nodes.select("node", "handle", "n_shingles"), "node")
+        .join(nodes.select("node", "handle", "weight", "n_shingles"), "node")
     )
     # Where sketches hold whole sets, each value that only one set has spoils so many runs at most.
     unspoilt = F.ceil(F.col("n_shingles") * (1 - length * (1 - similarity.threshold)) - 1e-9)
     surely_shared = F.greatest(F.least(unspoilt, F.lit(similarity.surely_shared(length))), F.lit(1))
     to_look_at = (F.size("runs") - surely_shared + 1).cast("int")
-    return shared.where(to_look_at > 0).select(
-        "node",
-        "handle",
-        (F.col("n_shingles") + _NODE_WEIGHT).alias("weight"),
-        "hub",
-        F.slice("runs", 1, to_look_at).alias("runs"),
-    )
+    shortest = F.slice("runs", 1, to_look_at).alias("runs")
+    return shared.where(to_look_at > 0).select("node", "handle", "weight", "hub", shortest)
 
 
 def _unsettled(members: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from fluebook.llm.arrays import (
     row_sums,
     split_words,
 )
+from fluebook.llm.tasks import text_slices
 
 _PADDING = np.iinfo(np.int64).max
 
@@ -82,20 +83,8 @@ class ShingleSets:
     """
 
     def __init__(self, texts: pa.Array, shingle_words: int) -> None:
-        words = split_words(pc.ascii_lower(texts))
-        hashes = words.hashes()[words.codes]
-        counts = np.minimum(words.counts, np.maximum(words.counts - shingle_words + 1, 1))
-        first_word = ranges(row_starts(words.counts), counts)
-        words_in_text = np.repeat(words.counts, counts)
-        shingles = np.zeros(len(first_word), np.int64)
-        for offset in range(shingle_words):
-            word = hashes.take(first_word + offset, mode="clip") * (offset < words_in_text)
-            shingles = chain_hash(shingles, word)
-        for start, end in pairwise([0, *np.cumsum(counts).tolist()]):
-            shingles[start:end].sort()
-        distinct = first_of_runs(shingles)
-        distinct[row_starts(counts)[counts > 0]] = True
-        self.values, self.sizes = shingles[distinct], row_sums(distinct, counts)
+        parts = (_shingle(texts[part], shingle_words) for part in text_slices(texts))
+        self.values, self.sizes = map(np.concatenate, zip(*parts, strict=True))
         self.starts = row_starts(self.sizes)
 
     def __getitem__(self, text: int) -> np.ndarray:
@@ -107,6 +96,23 @@ class ShingleSets:
         return self.values[ranges(self.starts, counts)], counts
 
 
+def _shingle(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    words = split_words(pc.ascii_lower(texts))
+    hashes = words.hashes()[words.codes]
+    counts = np.minimum(words.counts, np.maximum(words.counts - shingle_words + 1, 1))
+    first_word = ranges(row_starts(words.counts), counts)
+    words_in_text = np.repeat(words.counts, counts)
+    shingles = np.zeros(len(first_word), np.int64)
+    for offset in range(shingle_words):
+        word = hashes.take(first_word + offset, mode="clip") * (offset < words_in_text)
+        shingles = chain_hash(shingles, word)
+    for start, end in pairwise([0, *np.cumsum(counts).tolist()]):
+        shingles[start:end].sort()
+    distinct = first_of_runs(shingles)
+    distinct[row_starts(counts)[counts > 0]] = True
+    return shingles[distinct], row_sums(distinct, counts)
+
+
 def link_texts(texts: pa.Array, labels: np.ndarray, similarity: Similarity) -> np.ndarray:
     """Merge the labels of linked texts, all of which have words, into the smallest.
 

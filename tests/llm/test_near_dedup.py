@@ -60,7 +60,7 @@ def hard_corpus(width: int) -> list[tuple[int, str]]:
     return list(zip(random.sample(range(10**6), len(texts)), texts, strict=True))
 
 
-@pytest.mark.parametrize("width, percent, block_weight", [(2, 80, 20_000), (5, 60, 600_000)])
+@pytest.mark.parametrize("width, percent, block_weight", [(2, 80, 100_000), (5, 60, 3_000_000)])
 def test_no_link_is_lost(spark, no_broadcasts, width, percent, block_weight):
     rows, similarity = hard_corpus(width), Similarity(width, percent / 100)
     found = find_near_duplicates(docs_of(spark, rows), similarity, block_weight=block_weight)
@@ -69,7 +69,7 @@ def test_no_link_is_lost(spark, no_broadcasts, width, percent, block_weight):
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_odd_rows_and_none(spark, rows):
-    found = find_near_duplicates(docs_of(spark, rows), block_weight=20_000)
+    found = find_near_duplicates(docs_of(spark, rows), block_weight=100_000)
     assert_same_table(found, brute_force(rows, 5))
 
 
