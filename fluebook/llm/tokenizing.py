@@ -1,27 +1,33 @@
 """Turn texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import string
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fluebook.llm.arrays import ranges, row_starts, row_sums, split_words
+from fluebook.llm.arrays import binary_array, content_of, ranges, row_starts, row_sums, split_words
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of this many words, which takes about 90 MB.
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_WORD = 32
-_WORDS_PER_CALL = 2048
-# A tokenizer that encodes this text as it encodes its words alone does not look across spaces.
-_PROBE = " One  two\tit's\n\n3 45 ,. ́e ΣΣ \x0b中 文\r\n\x0cNew York 's of the end "
+# A worker remembers words until it has this many of their ids, in about 30 MB.
+_REMEMBERED_IDS = 3_000_000
+# Letters that punctuation may not be split from: those from U+0530 on can be newer than the
+# tokenizer's Unicode tables, and the dotted capital I ends in a mark once it is in lower case.
+_FIRST_UNSURE_LETTER, _DOTTED_I = "\u0530", "\u0130"
+# A tokenizer that encodes this text as it encodes its parts ignores case and white space.
+_PROBE = (
+    " One  TWO,\tit's\n\n3 45 ,. \u0301e \u03a3\u03a3. \x0b\u4e2d \u6587\r\n\x0c"
+    "New York 's Caf\u00e9!! dogs' of the end... "
+)
 
 
 @dataclass(frozen=True)
@@ -46,14 +52,21 @@ class TextEncoder:
 
 
 class _LoadedTokenizer:
-    """Encodes each distinct word only once, if the tokenizer discards white space anyway."""
+    """Encodes each distinct word only once, if that is sure to give the same ids.
+
+    That holds for a tokenizer which folds case, drops white space and splits punctuation off words.
+    Any other is given whole texts.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        probe = pa.array([_PROBE])
+        self._model = self._tokenizer.model
+        self._words = pa.array([], pa.string())
+        self._ids, self._sizes = np.empty(0, ID_TYPE), np.empty(0, np.int64)
+        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE, *special, *map(str.swapcase, special)])
         self._by_word = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,27 +81,52 @@ class _LoadedTokenizer:
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        spellings = words.spellings()
-        encoded = list(map(self._known.get, spellings))
-        unknown = [at for at, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            for at, ids in zip(places, self._learn([spellings[at] for at in places]), strict=True):
-                encoded[at] = ids
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        table, lengths = np.frombuffer(b"".join(encoded), ID_TYPE), sizes[words.codes]
-        ids = table[ranges(row_starts(sizes)[words.codes], lengths)]
+        parts = pa.concat_arrays(_stems_and_tails(words.vocabulary)).dictionary_encode()
+        in_order = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        ids, lengths = _spelt_out(*self._look_up(parts.dictionary), in_order)
+        ids, lengths = _spelt_out(ids, lengths[::2] + lengths[1::2], words.codes)
         return ids, row_sums(lengths, words.counts)
 
-    def _learn(self, words: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(found.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(found.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        encoded = [packed[start:end] for start, end in pairwise(bounds.tolist())]
-        if len(self._known) < _REMEMBERED_WORDS:
-            pairs = zip(words, encoded, strict=True)
-            self._known.update(pair for pair in pairs if len(pair[0]) <= _LONGEST_REMEMBERED_WORD)
-        return encoded
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words. Those met first, and so the common ones, are remembered."""
+        rows = np.full(len(words) + 1, -1)
+        places = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
+        rows[places] = np.arange(len(places))
+        unknown = np.flatnonzero(rows[:-1] < 0)
+        rows[unknown] = len(places) + np.arange(len(unknown))
+
+        new_words = words.take(unknown)
+        encoded = list(map(self._encode_word, new_words.to_numpy(zero_copy_only=False)))
+        ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(encoded), ID_TYPE)])
+        sizes = np.concatenate([self._sizes, np.fromiter(map(len, encoded), np.int64)])
+        if len(self._ids) < _REMEMBERED_IDS:
+            self._words = pa.concat_arrays([self._words, new_words.cast(pa.string())])
+            self._ids, self._sizes = ids, sizes
+        return _spelt_out(ids, sizes, rows[:-1])
+
+    def _encode_word(self, word: str) -> list[int]:
+        if word.isascii() and word.isalpha():
+            # Normalising and splitting would leave such a word as it is.
+            return [token.id for token in self._model.tokenize(word)]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
 
 
 _loaded = lru_cache(maxsize=1)(_LoadedTokenizer)
+
+
+def _stems_and_tails(words: pa.Array) -> list[pa.Array]:
+    """Words of letters in lower case, and the punctuation after them. Other words stay whole."""
+    stems = pc.ascii_rtrim(words, string.punctuation)
+    last_letter = pc.utf8_slice_codeunits(stems, -1)
+    sure = pc.and_(pc.less(last_letter, _FIRST_UNSURE_LETTER), pc.not_equal(last_letter, _DOTTED_I))
+    plain = pc.and_(pc.utf8_is_alpha(stems), sure)
+    stems = pc.if_else(plain, pc.ascii_lower(stems), words)
+    sizes, stem_sizes = (pc.binary_length(each).to_numpy() for each in (words, stems))
+    tail_bytes = content_of(words)[ranges(row_starts(sizes) + stem_sizes, sizes - stem_sizes)]
+    return [stems, binary_array(tail_bytes, sizes - stem_sizes).cast(stems.type)]
+
+
+def _spelt_out(ids: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ids of the chosen rows end to end, and how many each has."""
+    lengths = sizes.take(rows)
+    return ids.take(ranges(row_starts(sizes).take(rows), lengths)), lengths
