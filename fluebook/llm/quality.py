@@ -84,14 +84,15 @@ def fit_line_field(
     )
     chosen = texts.join(F.broadcast(bounded_sample(known, max_documents, "doc_id")), "doc_id")
     chosen = chosen.select(F.xxhash64("doc_id", "text").alias("turn"), "label", "text").distinct()
-    lines_so_far = F.sum(F.size("lengths")).over(Window.orderBy("turn"))
+    # The window runs over the sample only.
+    so_far = Window.orderBy("turn")
+    few_documents = F.count("*").over(so_far) <= max_documents
+    few_lines = F.sum(F.size("lengths")).over(so_far) <= max_lines
     examples = (
         map_slices(chosen, _describe_examples, _EXAMPLES)
         .where(F.size("lengths") <= max_lines)
-        .orderBy("turn")
-        .limit(max_documents)
-        .withColumn("lines_so_far", lines_so_far)
-        .where(F.col("lines_so_far") <= max_lines)
+        .withColumn("fits", few_documents & few_lines)
+        .where("fits")
     )
     return _train(examples.toArrow().sort_by("turn"), steps)
 

@@ -1,6 +1,5 @@
 """Shingle sets, their bottom-k sketches, and the exact linking of one task's documents."""
 
-import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -127,12 +126,12 @@ def link_texts(texts: pa.Array, labels: np.ndarray, similarity: Similarity) -> n
     lists = _InvertedLists(retained, counts)
     threshold = Fraction(similarity.threshold).limit_denominator(10_000)
     labels = labels.copy()
-    for text in np.flatnonzero(lists.values_shared() >= similarity.least_estimate * counts):
+    needed = np.ceil(similarity.least_estimate * counts - 1e-9)
+    for text in np.flatnonzero(lists.values_shared() >= needed):
         unlinked = labels != labels[text]
         if not unlinked[text:].any():
             continue
-        needed = math.ceil(similarity.least_estimate * counts[text])
-        others = np.flatnonzero(unlinked & (lists.overlaps(text) >= needed))
+        others = np.flatnonzero(unlinked & (lists.overlaps(text) >= needed[text]))
         if len(others):
             estimates = union_estimates(sketches[text, : counts[text]], sketches[others], size)
             others = others[estimates >= similarity.least_estimate]

@@ -5,6 +5,8 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from threading import Lock
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -24,20 +26,22 @@ from fluebook.sources.scratch import scratch_folder
 SLICE_BYTES = 3 << 20
 
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
+_SUPPLYING = Lock()
 
 
 def supply_library(spark: SparkSession) -> None:
     """Send this library to the executors, once, so that it need not be installed there."""
-    if spark.sparkContext in _SUPPLIED:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, module in _modules(files("fluebook"), "fluebook"):
-            archive.writestr(name, module.read_bytes())
-    folder = Folder(spark, scratch_folder(spark))
-    folder.create_file("fluebook-tasks.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/fluebook-tasks.zip")
-    _SUPPLIED.add(spark.sparkContext)
+    with _SUPPLYING:
+        if spark.sparkContext in _SUPPLIED:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for path, module in _modules(files("fluebook"), "fluebook"):
+                archive.writestr(path, module.read_bytes())
+        folder, name = Folder(spark, scratch_folder(spark)), f"fluebook-{uuid4().hex}.zip"
+        folder.create_file(name, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/{name}")
+        _SUPPLIED.add(spark.sparkContext)
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
