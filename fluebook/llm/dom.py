@@ -40,6 +40,7 @@ class Node:
     attributes: dict[str, str | None] = field(default_factory=dict)
     text: str = ""
     link_chars: int = 0
+    controls: int = 0
 
 
 def parse(html: str) -> list[Node]:
@@ -72,6 +73,8 @@ class _TreeBuilder(HTMLParser):
             self.handle_data(" ")
         elif tag == "hr":
             self.end_block()
+        elif tag in ("button", "input", "select", "textarea"):
+            self.nodes[self._open[-1][1]].controls += 1
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         attributes = dict(attrs)

@@ -29,9 +29,9 @@ WORD_GROUPS = {
     "edge": "banner bottom contentinfo copyright foot footer header legal masthead topbar",
     "side": "aside complementary popular rail recommended related side sidebar trending widget",
     "advert": "ad ads advert advertisement promo sponsor sponsored",
-    "notice": "alert consent cookie cookies gdpr modal newsletter notice popup signup subscribe",
+    "notice": "alert consent cookie cookies dialog gdpr modal newsletter notice popup subscribe",
     "comment": "comment comments discussion feedback replies reply respond responses",
-    "extra": "byline login meta search share sharing social tags",
+    "extra": "byline login meta search share sharing signup social tags",
 }
 
 _MARKS = [*(f"<{name}>" for name in TAG_GROUPS), *WORD_GROUPS]
@@ -74,7 +74,8 @@ class Forest:
         in_article = self.nearest(self.marked("<landmark>")) >= 0
         words = [group for group in WORD_GROUPS if group != "content"]
         named = self.marked("<header>", "<furniture>", "<form>", *words)
-        return named & ~(self.marked("<header>") & in_article)
+        heads_article = self.marked("<header>", "edge") & (in_article | self.marked("content"))
+        return named & ~(heads_article & (self.subtree_sums(self.marked("<title>")) > 0))
 
     def subtree_sums(self, values: np.ndarray) -> np.ndarray:
         sums = values.astype(float)
@@ -110,10 +111,19 @@ def describe_nodes(forest: Forest) -> np.ndarray:
         _ratio(in_paragraphs, chars),
         _ratio(chars, forest.subtree_sums(np.ones(len(nodes)))),
         titles,
+        forest.subtree_sums(np.array([node.controls for node in nodes]))[parent],
+        _ratio(forest.subtree_sums(np.array(["©" in node.text for node in nodes])), chars),
     ]
 
     chars_before = np.cumsum(forest.chars) - forest.chars
     place = [forest.depth, _ratio(chars_before - chars_before[forest.root], chars[forest.root])]
+    is_title = forest.marked("<title>")
+    titles_before = np.cumsum(is_title) - is_title
+    titled = forest.nearest(forest.child_sums(is_title) > 0)
+    place += [
+        titles[forest.root] - titles - (titles_before - titles_before[forest.root]),
+        np.where(titled < 0, -titles[forest.root], page_share[titled]),
+    ]
 
     children = forest.child_sums(np.ones(len(nodes)))
     # A text that fills its element alone has the siblings of that element.
@@ -129,6 +139,10 @@ def describe_nodes(forest: Forest) -> np.ndarray:
         link_density[holder],
         titles[holder],
     ]
+    # Comments and teasers come as records: several siblings that each have several parts.
+    has_parts = (children > 1) & ~forest.marked("<table>")
+    record = forest.nearest(has_parts & (forest.child_sums(has_parts)[parent] > 1) & (titles == 0))
+    siblings.append(np.where(record < 0, -1, forest.depth - forest.depth[record]))
 
     names = [forest.marked(group) for group in _MARKS]
     names += [forest.marked(f"<{group}>")[parent] for group in TAG_GROUPS]

@@ -25,6 +25,7 @@ class Layout:
         self._words = " ".join(blocks).split()
         self._semantic = random.random() < 0.5
         self._named_share = random.choice([0.5, 1, 1] if self._semantic else [0, 0.8, 1, 1])
+        self._paragraph_tag = "p" if random.random() < 0.85 else "div"
 
     def page(self) -> str:
         article = [self._article()] if self._random.random() < 0.95 else []
@@ -39,7 +40,11 @@ class Layout:
         self._random.shuffle(middle)
         top = self._some(0.6, self._notice, self._header, self._menu, self._advert)
         bottom = self._some(0.25, self._comments, self._form, self._notice)
-        return self._wrapped([*top, self._wrapped(middle), *bottom, *self._some(0.9, self._footer)])
+        bottom += self._some(0.9, self._footer)
+        if self._random.random() < 0.08:
+            rows = ("".join(f"<td>{part}</td>" for part in row) for row in (top, middle, bottom))
+            return f"<table><tr>{'<tr>'.join(rows)}</table>"
+        return self._wrapped([*top, self._wrapped(middle), *bottom])
 
     def _article(self) -> str:
         random = self._random
@@ -48,21 +53,28 @@ class Layout:
             body += self._some(0.06, self._subheading, self._list, self._table, self._quote)
             body.append(self._paragraph())
             body += self._some(0.03, self._advert, self._sidebar, self._notice)
+        if random.random() < 0.12:
+            size = random.randint(1, 3)
+            sections = ("".join(body[at : at + size]) for at in range(0, len(body), size))
+            body = [f"<section>{section}</section>" for section in sections]
         if random.random() < 0.4:
             body = [self._element("div", "content", body, "yes")]
         title = f"<h1>{self._phrase(1, 12)}</h1>"
-        if self._semantic and random.random() < 0.2:
-            title = f"<header>{title}{''.join(self._some(0.5, self._extra))}</header>"
-        head = random.choices([title, self._subheading(), ""], [8, 1, 1])
+        if random.random() < 0.2:
+            tag, byline = "header" if self._semantic else "div", self._some(0.5, self._extra)
+            name = random.choice(["", "article-header", "entry-header"])
+            title = f'<{tag} class="{name}">{title}{"".join(byline)}</{tag}>'
+        untagged_title = f"<div>{self._phrase(1, 12)}</div>"
+        head = random.choices([title, self._subheading(), untagged_title, ""], [15, 2, 2, 1])
         tail = self._some(0.15, self._extra, self._comments, self._form, self._footer)
         if random.random() < 0.15:
             return "".join([*map(_labelled_alone, filter(None, [*head, *body])), *tail])
         return self._element("article", "content", [*head, *body, *tail], "yes")
 
     def _paragraph(self) -> str:
-        text = escape(self._random.choice(self._blocks))
-        forms = [f"<p>{text}</p>", f"<p>{text} {self._link()}</p>", f"<div>{text}</div>", text]
-        return self._random.choices(forms, [20, 3, 1, 1])[0]
+        text, tag = escape(self._random.choice(self._blocks)), self._paragraph_tag
+        forms = [f"<{tag}>{text}</{tag}>", f"<{tag}>{text} {self._link()}</{tag}>", text]
+        return self._random.choices(forms, [20, 3, 1])[0]
 
     def _subheading(self) -> str:
         return f"<h2>{self._phrase(1, 8)}</h2>"
@@ -91,7 +103,8 @@ class Layout:
         return self._element("header", "edge", [name, *self._some(0.5, self._links, self._remark)])
 
     def _footer(self) -> str:
-        return self._element("footer", "edge", [self._remark(), *self._some(0.5, self._links)])
+        imprint = self._random.choice([self._remark(), f"&copy; {self._phrase()}"])
+        return self._element("footer", "edge", [imprint, *self._some(0.5, self._links)])
 
     def _sidebar(self) -> str:
         parts = self._some(0.6, self._subheading, self._links, self._remark, self._paragraph)
@@ -102,8 +115,8 @@ class Layout:
         return self._element("div", "advert", parts, or_else=[self._link()])
 
     def _notice(self) -> str:
-        parts = [self._remark(), *self._some(0.4, self._link)]
-        return self._element("div", "notice", parts, or_else=[])
+        parts = [self._remark(), *self._some(0.4, self._link, lambda: "<button></button>")]
+        return self._element("div", "notice", parts, or_else=[*parts, "<button></button>"])
 
     def _extra(self) -> str:
         parts = [self._random.choice([self._links(), self._phrase(2, 6)])]
@@ -120,7 +133,8 @@ class Layout:
             said = self._random.choice([said, self._element("div", "content", [said])])
             parts = [*self._some(0.6, lambda: f"<div>{self._phrase(1, 3)}</div>"), said]
             comments.append(self._random.choice([self._element(tag, group, parts), "".join(parts)]))
-        return self._element("div", group, comments, or_else=[])
+        signed = (f"<div><div>{self._phrase(1, 3)}</div>{each}</div>" for each in comments)
+        return self._element("div", group, comments, or_else=[self._subheading(), *signed])
 
     def _element(
         self, tag: str, group: str, parts: list[str], label: str = "no", or_else: list | None = None

@@ -38,6 +38,9 @@ LAYOUTS = {
     f"<div class='post-content'>{ARTICLE}</div><div class='sidebar'><p>{REMARK}</p></div>"
     "<div id='footer'>Printed on recycled pixels.</div>",
     "unnamed": f"<div>{LINKS}</div><div><div>{ARTICLE}</div><div>{LINKS}</div></div>",
+    "unnamed notice and comments": f"<div>Allow cookies? <button>Yes</button></div>{LINKS}"
+    f"<div>{ARTICLE}</div><div><h3>Replies</h3>{f'<div>A reader<p>{REMARK}</p></div>' * 3}</div>"
+    "<div>&copy; Daily Tide</div>",
     "comments": f"<article>{ARTICLE}<section id='comments'><h3>Replies</h3>"
     + f"<article class='comment'><div class='content'><p>{REMARK}</p></div></article>" * 5
     + "</section></article>",
