@@ -26,7 +26,7 @@ from fluebook.llm.arrays import (
     row_numbers,
 )
 from fluebook.llm.rows import text_or_empty
-from fluebook.llm.tasks import map_slices, supply_library
+from fluebook.llm.tasks import map_slices, prepare_executors
 from fluebook.llm.tokenizing import ID_TYPE, TextEncoder
 from fluebook.operators.skew import unused_name
 
@@ -164,8 +164,9 @@ def _pack(
                     windows.close_all()
             if held:
                 yield closed(held)
+            pa.default_memory_pool().release_unused()
 
-    supply_library(pieces.sparkSession)
+    prepare_executors(pieces.sparkSession)
     return (
         pieces.withColumn(shard_col, F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards)))
         .repartition(shard_col)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluebook.llm.arrays import first_of_runs, row_numbers
-from fluebook.llm.tasks import supply_library
+from fluebook.llm.tasks import prepare_executors
 from fluebook.sources.scratch import materialize
 
 SHARD_ROWS = 8192
@@ -73,7 +73,7 @@ def top_inner_products(
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, k, skip_own_id)
 
-    supply_library(queries.sparkSession)
+    prepare_executors(queries.sparkSession)
     queries = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     candidates = candidates.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     best_of_shards = (

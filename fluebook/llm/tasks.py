@@ -24,13 +24,20 @@ from fluebook.sources.scratch import scratch_folder
 
 # The working arrays for a slice of text take some thirty times its size.
 SLICE_BYTES = 3 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 _SUPPLYING = Lock()
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once, so that it need not be installed there."""
+def prepare_executors(spark: SparkSession) -> None:
+    """Send this library to the executors, once, so that it need not be installed there.
+
+    Unless the session limits the size of Arrow batches itself, they are limited to a slice. Each
+    batch is held several times over, outside the heap, and workers keep that memory afterwards.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
     with _SUPPLYING:
         if spark.sparkContext in _SUPPLIED:
             return
@@ -62,8 +69,9 @@ def map_slices(
             for part in text_slices(batch["text"]):
                 for columns in function(batch[part]):
                     yield pa.RecordBatch.from_pydict(columns, schema)
+        pa.default_memory_pool().release_unused()
 
-    supply_library(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     return rows.mapInArrow(run, from_arrow_schema(schema))
 
 
@@ -78,7 +86,7 @@ def annotate(
         parts = [pa.RecordBatch.from_pydict(columns, schema) for columns in results]
         return pa.Table.from_batches(parts, schema).to_struct_array().combine_chunks()
 
-    supply_library(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     name = unused_name("annotation", docs)
     annotated = docs.withColumn(name, annotation(text_or_empty(text_col)))
     return annotated.withColumns({field: F.col(name)[field] for field in schema.names}).drop(name)

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from fluebook.llm import range_coder
 from fluebook.llm.arrays import binary_array, row_starts
 from fluebook.llm.rows import text_or_empty
-from fluebook.llm.tasks import supply_library, text_slices
+from fluebook.llm.tasks import prepare_executors, text_slices
 from fluebook.llm.tokenizing import ID_TYPE, TextEncoder
 
 BLOCK_TOKENS = 2_000_000
@@ -99,7 +99,7 @@ def write_token_files(
             start += size
 
     spark = docs.sparkSession
-    supply_library(spark)
+    prepare_executors(spark)
     doc_id = F.col(id_col).cast("bigint").alias("doc_id")
     texts = docs.select(doc_id, text_or_empty(text_col).alias("text"))
     in_order = texts.withColumn("tie", F.xxhash64("text")).orderBy("doc_id", "tie").drop("tie")
@@ -126,7 +126,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 columns = [doc_ids, starts, counts, binary_array(ids, counts)]
                 yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
 
-    supply_library(spark)
+    prepare_executors(spark)
     parts = spark.read.schema(_PARTS).parquet(f"{folder}/parts")
     placed = _blocks(spark, folder).join(F.broadcast(parts), "part")
     blocks = placed.select((F.col("part_start") + F.col("start")).alias("start"), "block")
