@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,26 +62,41 @@ def model_inputs(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: warehouse.spark.table(full_name) for name, full_name in names.items()}
 
 
-def build_models(warehouse: Warehouse, run_at: datetime, strict: bool = False) -> DataFrame:
+def build_models(
+    warehouse: Warehouse, run_at: datetime, strict: bool = False, outlook: Outlook | None = None
+) -> DataFrame:
     """Rebuild the four marts, extend the history, run the data tests and return their results.
 
-    The marts are tested before anyone sees them, and published together. With ``strict`` a failed
-    test raises ``DataTestsFailed``; then only the results are stored and the old marts stay.
+    The marts are tested before anyone sees them, and published together, with their ``outlook`` if
+    one is given. With ``strict`` a failed test raises ``DataTestsFailed``; then only the results
+    are stored and the old marts stay.
     """
-    relations = model_inputs(warehouse)
+    relations, spark = model_inputs(warehouse), warehouse.spark
     tests = warehouse_tests(in_utc(run_at).date())
-    input_tests = [test for test in tests if test.relation in relations]
-    mart_tests = [test for test in tests if test.relation not in relations]
 
-    drafts, history, input_results = in_parallel(
-        warehouse.spark,
-        lambda: stage_marts(warehouse, relations),
+    def outcome_on(tested: Mapping[str, DataFrame]) -> pa.Table:
+        return run_tests([test for test in tests if test.relation in tested], tested).toArrow()
+
+    def stage_and_test_marts() -> tuple[list[Draft], pa.Table]:
+        drafts = stage_marts(warehouse, relations)
+        built = {draft.table.name: draft.rows for draft in drafts}
+        countries = built[COUNTRY_MART.name]
+        outcome, derived = in_parallel(
+            spark,
+            lambda: outcome_on(built),
+            lambda: stage_outlook(warehouse, countries, run_at, outlook) if outlook else [],
+        )
+        return [*drafts, *(draft for draft, _ in derived)], outcome
+
+    (drafts, of_marts), history, of_inputs = in_parallel(
+        spark,
+        stage_and_test_marts,
         lambda: stage_history(warehouse, as_extract(relations["installations"], run_at)),
-        lambda: materialize(run_tests(input_tests, relations)),
+        lambda: outcome_on(relations),
     )
-    mart_results = run_tests(mart_tests, {draft.table.name: draft.rows for draft in drafts})
-    outcome = input_results.unionByName(mart_results).withColumn("tested_at", instant(run_at))
-    results = warehouse.replace(DATA_TEST_RESULTS, outcome)
+    # The outcome has a row per test.
+    outcome = spark.createDataFrame(pa.concat_tables([of_inputs, of_marts])).coalesce(1)
+    results = warehouse.replace(DATA_TEST_RESULTS, outcome.withColumn("tested_at", instant(run_at)))
     if strict:
         require_passed(results)
     warehouse.publish(*drafts, *history)

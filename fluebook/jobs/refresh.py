@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from fluebook import tables
 from fluebook.functions.instants import in_utc
 from fluebook.jobs.alerts import Alert, alerting, log_alert
-from fluebook.jobs.build import build_models, publish_outlook
+from fluebook.jobs.build import build_models
 from fluebook.jobs.load import load_country_codes, load_feeds
 from fluebook.operators.combining import stack_labelled
+from fluebook.plans.outlook import Outlook
 from fluebook.session import in_parallel
 from fluebook.sources.warehouse import Warehouse
 
@@ -89,8 +90,8 @@ def resume_refresh(
         loaded, lookup = in_parallel(warehouse.spark, load_pending, load_lookup)
         counts = lookup | loaded
         if not plan["raw_only"]:
-            build_models(warehouse, run_at, plan["strict"])
-            counts |= publish_outlook(warehouse, run_at)
+            build_models(warehouse, run_at, plan["strict"], Outlook())
+            counts |= {table.name: warehouse.read(table).count() for table in tables.OUTLOOK_MARTS}
         warehouse.publish(marks={_UNFINISHED: None})
     return counts
 

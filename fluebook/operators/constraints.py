@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fluebook.errors import ConstraintViolation
 from fluebook.functions.cells import is_missing
+from fluebook.operators.dedupe import screen_keys
 from fluebook.operators.parsing import parsed, with_parsed
 from fluebook.tables import Table
 
@@ -32,17 +33,15 @@ def require_constraints(rows: DataFrame, table: Table) -> int:
     """Return the number of rows, or raise ``ConstraintViolation`` with all that is broken.
 
     Rows that have their types are first screened by a hash of the key, which is all that is
-    shuffled. Only if a hash repeats or a value is missing are the keys themselves compared.
+    shuffled. Only those whose hash repeats, or that miss a value, are then checked exactly.
     """
+    count, suspects = None, rows
     if table.columns.items() <= dict(rows.dtypes).items():
         incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in table.required))
-        screened = rows.groupBy(F.xxhash64(*table.key)).agg(
-            F.sum(F.when(incomplete, 2).otherwise(1)).alias("weight")
-        )
-        distinct, suspect = screened.agg(F.count("*"), F.count_if(F.col("weight") > 1)).first()
-        if not suspect:
-            return distinct
-    report = count_violations(rows, table).collect()
+        count, suspects = screen_keys(rows, table.key, incomplete)
+        if suspects is None:
+            return count
+    report = count_violations(suspects, table).collect()
     broken = [
         f"{line.constraint_kind} of {line.column_name} ({line.violations})"
         for line in report
@@ -50,7 +49,7 @@ def require_constraints(rows: DataFrame, table: Table) -> int:
     ]
     if broken:
         raise ConstraintViolation(f"{table.qualified_name} would break {', '.join(broken)}")
-    return report[0].row_count
+    return count or report[0].row_count
 
 
 def _tally(

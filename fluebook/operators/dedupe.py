@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +11,8 @@ from fluebook.tables import REPORT_KEY
 
 # Where the rows of one key must meet, they meet in chunks of this many consecutive line numbers.
 LINES_PER_CHUNK = 1 << 16
+# More repeated hashes than this are not worth listing. A trillion distinct keys give about 30,000.
+_MAX_SUSPECTS = 100_000
 
 
 def keep_greatest(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
@@ -43,6 +46,26 @@ def keep_latest_report(reports: DataFrame, position: str = "line_no") -> DataFra
     return keep_greatest(reports, REPORT_KEY, report_precedence(position))
 
 
+def screen_keys(
+    rows: DataFrame, key: Sequence[str], suspect: Column | bool = False
+) -> tuple[int, DataFrame | None]:
+    """Count the rows, and narrow down those that repeat a key or are ``suspect``, if any may be.
+
+    Only a 64-bit hash of each key is shuffled. The rows returned include all that are sought.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    doubtful = (F.count("*") > 1) | F.bool_or(F.lit(suspect))
+    keys = hashed.groupBy("_hash").agg(F.count("*").alias("rows"), doubtful.alias("doubtful"))
+    tally = keys.groupBy(F.when(F.col("doubtful"), F.col("_hash"))).agg(F.sum("rows"))
+    counts = dict(tally.take(_MAX_SUSPECTS + 1))
+    if len(counts) > _MAX_SUSPECTS:
+        return rows.count(), rows
+    if not (hashes := [value for value in counts if value is not None]):
+        return sum(counts.values()), None
+    listed = F.broadcast(rows.sparkSession.createDataFrame(pa.table({"_hash": hashes})))
+    return sum(counts.values()), hashed.join(listed, "_hash", "left_semi").drop("_hash")
+
+
 def line_chunk(lines_per_chunk: int = LINES_PER_CHUNK) -> Column:
     """A salt that keeps input order: a later line never falls into an earlier chunk."""
     return F.expr(f"line_no div {int(lines_per_chunk)}")

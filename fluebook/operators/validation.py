@@ -6,7 +6,7 @@ order, and ``source_file``.
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -132,7 +132,7 @@ class FeedContract:
 
         ``tally`` counts the ``unloadable`` rows on the way.
         """
-        unsound = _any_fails(self._checks(self.types))
+        unsound, _ = self._unsound_and_why
         rows = with_parsed(self._complete(feed), self.types)
         if tally:
             rows = rows.observe(tally, F.count_if(unsound).alias("unloadable"))
@@ -140,16 +140,15 @@ class FeedContract:
 
     def unloadable(self, feed: DataFrame) -> DataFrame:
         """All other rows, as a JSON ``payload`` and an ``error`` like ``year: range; ...``."""
+        unsound, why = self._unsound_and_why
+        rows = with_parsed(self._complete(feed), self.types).where(unsound)
+        return rows.select(row_as_json(feed.columns).alias("payload"), why.alias("error"))
+
+    @cached_property
+    def _unsound_and_why(self) -> tuple[Column, Column]:
         checks = self._checks(self.types)
         reasons = (F.when(check.fails, f"{check.column}: {check.name}") for check in checks)
-        return (
-            with_parsed(self._complete(feed), self.types)
-            .where(_any_fails(checks))
-            .select(
-                row_as_json(feed.columns).alias("payload"),
-                F.concat_ws("; ", *reasons).alias("error"),
-            )
-        )
+        return _any_fails(checks), F.concat_ws("; ", *reasons)
 
     def _complete(self, feed: DataFrame) -> DataFrame:
         absent = [name for name in ("line_no", *self.types) if name not in feed.columns]

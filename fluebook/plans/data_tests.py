@@ -6,7 +6,7 @@ Tests address raw tables, staging views and marts by name, through a mapping of
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from fluebook.errors import DataTestsFailed
 from fluebook.functions.text import row_as_json
 from fluebook.operators.combining import stack
+from fluebook.operators.dedupe import screen_keys
 from fluebook.operators.skew import spread_join
 from fluebook.operators.validation import ACCEPTED_COUNTRIES, FIRST_YEAR
+from fluebook.session import in_parallel
 from fluebook.sources.scratch import materialize
 from fluebook.tables import REPORT_KEY
 
@@ -91,7 +93,9 @@ def unique(relation: str, column: str) -> DataTest:
     """Offenders are the non-null values that repeat, each once with its ``count``."""
 
     def offenders(found: Relations) -> DataFrame:
-        counted = found[relation].where(F.isnotnull(column)).groupBy(column).count()
+        values = found[relation].select(column).where(F.isnotnull(column))
+        _, suspects = screen_keys(values, [column])
+        counted = (values.limit(0) if suspects is None else suspects).groupBy(column).count()
         return counted.where("count > 1")
 
     return DataTest(relation, column, "unique", offenders)
@@ -156,19 +160,23 @@ def run_tests(tests: Sequence[DataTest], relations: Relations) -> DataFrame:
     numbers = {test: F.lit(number).alias("test") for number, test in enumerate(tests)}
     one = F.lit(1).alias("count")
     row_tests: dict[str, list[DataTest]] = {}
-    failures = []
     for test in tests:
         if test.offends is not None:
             row_tests.setdefault(test.relation, []).append(test)
-        elif test.tally is not None:
-            failures.append(test.tally(relations).select(numbers[test], "count"))
-        else:
-            failures.append(test.offenders(relations).select(numbers[test], one))
+
+    def failures_of(test: DataTest) -> DataFrame:
+        if test.tally is not None:
+            return test.tally(relations).select(numbers[test], "count")
+        return test.offenders(relations).select(numbers[test], one)
+
+    spark = relations[tests[0].relation].sparkSession
+    others = (partial(failures_of, test) for test in tests if test.offends is None)
+    failures = in_parallel(spark, *others)
     for relation, sharing in row_tests.items():
         labels = {test: numbers[test] for test in sharing}
         failures.append(_per_failed_test(relations[relation], labels, "test").select("test", one))
 
-    every_test = failures[0].sparkSession.range(len(tests), numPartitions=1)
+    every_test = spark.range(len(tests), numPartitions=1)
     none_yet = every_test.selectExpr("id AS test", "0 AS count")
     counted = stack([none_yet, *failures]).groupBy("test").agg(F.sum("count").alias("failures"))
     names = {

@@ -39,12 +39,14 @@ def scan_files(
     """
     names = list(SOURCE_TABLES) if table_name is None else [source_table(table_name).name]
     columns = list(dict.fromkeys(column for name in names for column in EXPECTED_COLUMNS[name]))
-    files = archive.where(F.col("source_table").isin(names))
-    size = F.octet_length("csv_text")
     # CSV compresses so well that one input split can hold gigabytes of text; hence the rebalance.
-    small_files = files.where(size.between(1, large_file_bytes)).hint("rebalance", "file_id")
-    small = _records(small_files, columns)
-    large = _records(files.where(size > large_file_bytes), columns)
+    # Small and large files part only after it, so that they share one scan.
+    files = (
+        archive.where(F.col("source_table").isin(names) & _usable())
+        .hint("rebalance", "file_id")
+        .withColumn("large", computed_once(F.octet_length("csv_text") > large_file_bytes))
+    )
+    small, large = (_records(files.where(size), columns) for size in ("NOT large", "large"))
     values = {
         column: csv_text.unquote(F.expr(f"get(fields, places[{number}] - 1)"))
         for number, column in enumerate(columns)
