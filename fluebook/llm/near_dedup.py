@@ -6,7 +6,8 @@
    the values just before it in the sketch, so that a common shingle does not make a long list.
    Linked nodes share many such runs, so each may skip its longest lists.
 3. Every node meets the node with which it shares the most lists. That joins nearly all near
-   copies, in work proportional to their number.
+   copies, in work proportional to their number. Large components that still share lists are
+   mixed in the same way, for as long as that unites them.
 4. In the lists that still hold several components, each node outside the largest meets all others.
 
 Nodes meet in tiles of bounded size, where ``sketches.link_texts`` counts overlaps, filters them by
@@ -147,10 +148,16 @@ def _components(
     tiles = _Tiles(materialize(wanted), candidates, similarity, block_weight)
 
     members = candidates.select("node", "weight", F.col("node").alias("component"), "hub", "runs")
-    members = relabel(members, "component", tiles.components(tiles.around_hubs(members)), "node")
-    members = materialize(members)
-    rest = tiles.components(tiles.strays_against_all(_unsettled(members)))
-    return materialize(relabel(members.select("node", "component"), "component", rest, "node"))
+    cells, crowding = _around_hubs(members), math.inf
+    while True:
+        merges = tiles.components(tiles.in_blocks(cells))
+        members = materialize(relabel(members, "component", merges, "node"))
+        cells = _unsettled(members)
+        before, crowding = crowding, tiles.crowding(cells)
+        if not 0 < crowding < before / 2:
+            break
+    merges = tiles.components(tiles.strays_against_all(cells))
+    return materialize(relabel(members.select("node", "component"), "component", merges, "node"))
 
 
 def _candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -180,6 +187,13 @@ def _candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return shared.where(to_look_at > 0).select("node", "handle", "weight", "hub", shortest)
 
 
+def _around_hubs(members: DataFrame) -> DataFrame:
+    """Every member in the ``cell`` of its hub, and every hub in its own as well."""
+    hubs = members.join(members.select(F.col("hub").alias("node")).distinct(), "node")
+    at_home = hubs.where("hub != node").withColumn("cell", F.col("node"))
+    return materialize(members.withColumn("cell", F.col("hub")).unionByName(at_home).drop("runs"))
+
+
 def _unsettled(members: DataFrame) -> DataFrame:
     """The members of lists with several components, in the ``cell`` of each list's largest."""
     postings = members.select("node", "weight", "component", F.explode("runs").alias("run"))
@@ -213,13 +227,14 @@ class _Tiles:
         total = candidates.agg(F.sum("weight")).first()[0] or 1
         self._shared_tile = F.pmod(F.xxhash64("cell"), F.lit(math.ceil(total / self._small)))
 
-    def around_hubs(self, members: DataFrame) -> DataFrame:
-        """A cell per hub. A large one is dealt into blocks twice, which ties them together."""
-        hubs = members.join(members.select(F.col("hub").alias("node")).distinct(), "node")
-        cells = members.withColumn("cell", F.col("hub")).unionByName(
-            hubs.where("hub != node").withColumn("cell", F.col("node"))
-        )
-        cells = self._with_loads(materialize(cells.drop("runs")), load=F.sum("weight"))
+    def crowding(self, cells: DataFrame) -> int:
+        """The weight of the nodes outside their cell's component, where they exceed one block."""
+        strays = cells.where("component != cell").groupBy("cell").agg(F.sum("weight").alias("load"))
+        return strays.where(self._blocks("load") > 1).agg(F.sum("load")).first()[0] or 0
+
+    def in_blocks(self, cells: DataFrame) -> DataFrame:
+        """A tile per block. A large cell is dealt into blocks twice, which ties them together."""
+        cells = self._with_loads(cells, load=F.sum("weight"))
         blocks = self._blocks("load")
         deals = [F.xxhash64("cell", F.lit(deal), self._block(blocks, deal)) for deal in range(2)]
         tiles = F.slice(F.array(*deals), 1, F.least(blocks, F.lit(2)).cast("int"))

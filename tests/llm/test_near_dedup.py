@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from fluebook.llm import queries
+from fluebook.llm import near_dedup, queries
 from fluebook.llm.components import connected_components
 from fluebook.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from fluebook.llm.sketches import Similarity, union_estimates
@@ -73,6 +73,21 @@ def test_odd_rows_and_none(spark, rows):
     assert_same_table(found, brute_force(rows, 5))
 
 
+def test_a_large_group_of_near_copies_costs_a_few_tiles_per_member(spark, monkeypatch):
+    random, dealt, link = Random(0), [], near_dedup._Tiles.components
+
+    def counting(self, tiles):
+        dealt.append(tiles.count())
+        return link(self, tiles)
+
+    monkeypatch.setattr(near_dedup._Tiles, "components", counting)
+    originals = [prose(random, 100, 10**6) for _ in range(4)]
+    rows = [(at, edited(random, originals[at % 4], 2)) for at in range(6000)]
+    found = find_near_duplicates(docs_of(spark, rows), Similarity(2), block_weight=100_000)
+    assert set(rows_of(found, "component_id")) == {(0,), (1,), (2,), (3,)}
+    assert sum(dealt) < 6 * len(rows)
+
+
 def test_exactly_the_threshold_links(spark):
     rows = [(1, "a b c d e"), (2, "a b c d e f"), (3, "p q r s"), (4, "p q r s t")]
     found = find_near_duplicates(docs_of(spark, rows), Similarity(2, longest_run=1))
