@@ -121,7 +121,8 @@ def identify_languages(
 
     The whole text counts, however long. A text that is null or has no letter is ``und`` with
     score 0, as is every text if the model knows no language. Ties go to the first language in code
-    point order. Every row comes back once, and columns with the added names are replaced.
+    point order. Every row comes back once, repeated or not. Columns with the added names are
+    replaced, and an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return annotate(docs, text_col, lambda texts: shared.value.identify(texts), _VERDICT)

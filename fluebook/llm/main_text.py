@@ -72,7 +72,8 @@ def extract_main_text(model: BoostedTrees, pages: DataFrame, html_col: str = "ht
 
     The whole page is read, however long, deep or broken. Null or empty HTML, or a page without an
     article, gives the empty text. A node on which the odds are even is kept. Every row comes back
-    once, and a column with the added name is replaced.
+    once, repeated or not. A column with the added name is replaced, and an empty table gives an
+    empty result.
     """
 
     def extract(htmls: pa.Array) -> dict:

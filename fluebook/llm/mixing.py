@@ -32,7 +32,7 @@ class Mix:
 
 
 def word_count(text_col: str = "text") -> Column:
-    """The number of stretches without ASCII white space; 0 for null."""
+    """The number of stretches without ASCII white space in the whole text; 0 for null."""
     words = F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+"))
     return F.coalesce(words, F.lit(0)).cast("bigint")
 

@@ -101,7 +101,8 @@ def score_quality(model: LineField, docs: DataFrame, text_col: str = "text") ->
     """Add ``quality_score`` from 0 to 1, and ``line_scores`` for the lines that are not blank.
 
     All lines of a text count, however many. A null or empty text is scored as one blank line.
-    Every row comes back once, and columns with the added names are replaced.
+    Every row comes back once, repeated or not, and equal texts score alike. Columns with the added
+    names are replaced, and an empty table gives an empty result.
     """
     schema = pa.schema({"quality_score": pa.float64(), "line_scores": pa.list_(pa.float64())})
 
