@@ -2,6 +2,10 @@
 
 A stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the folder of the input tables. All but the last return the columns of ``docs``.
+
+Texts are taken whole, and a null text counts as empty. A null source is a source of its own, a null
+id loses every tie, and other columns pass through unchanged, whatever their names. Of repeated
+rows, one survives deduplication. An empty table passes through all stages and gives no sequences.
 """
 
 from pyspark.sql import DataFrame, SparkSession
