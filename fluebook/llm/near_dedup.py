@@ -9,6 +9,8 @@
    copies, in work proportional to their number. Large components that still share lists are
    mixed in the same way, for as long as that unites them.
 4. In the lists that still hold several components, each node outside the largest meets all others.
+   Where those are many, as around a widely shared passage, the nodes with too many shingles of
+   their own to reach the threshold are set aside first.
 
 Nodes meet in tiles of bounded size, where ``sketches.link_texts`` counts overlaps, filters them by
 the union-sketch estimate and verifies the rest exactly. No list is capped, and no pair of nodes is
@@ -24,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluebook.llm.arrays import list_array
+from fluebook.llm.arrays import list_array, row_numbers
 from fluebook.llm.components import connected_components, relabel
 from fluebook.llm.rows import text_or_empty, without_dropped
 from fluebook.llm.sketches import ShingleSets, Similarity, link_texts
@@ -35,6 +37,8 @@ from fluebook.sources.scratch import materialize
 # A node weighs the bytes of its text and a fixed amount more, so a block has few of either.
 BLOCK_WEIGHT = 3_000_000
 _NODE_WEIGHT = 2500
+# Comparing so many blocks with all others costs less than counting the shingles of their cells.
+_FEW_BLOCKS = 8
 
 _SKETCHED = pa.schema(
     {
@@ -45,6 +49,7 @@ _SKETCHED = pa.schema(
         "sketch": pa.list_(pa.int64()),
     }
 )
+_SHINGLES = pa.schema({"shingle": pa.int64(), "node": pa.int64(), "n": pa.int64()})
 
 
 def find_near_duplicates(
@@ -156,6 +161,8 @@ def _components(
         before, crowding = crowding, tiles.crowding(cells)
         if not 0 < crowding < before / 2:
             break
+    if crowding > _FEW_BLOCKS * block_weight:
+        cells = _unsettled(members.join(tiles.too_distinctive(cells), "node", "left_anti"))
     merges = tiles.components(tiles.strays_against_all(cells))
     return materialize(relabel(members.select("node", "component"), "component", merges, "node"))
 
@@ -232,6 +239,29 @@ class _Tiles:
         strays = cells.where("component != cell").groupBy("cell").agg(F.sum("weight").alias("load"))
         return strays.where(self._blocks("load") > 1).agg(F.sum("load")).first()[0] or 0
 
+    def too_distinctive(self, cells: DataFrame) -> DataFrame:
+        """The nodes with so many shingles that no other member has that they cannot be linked."""
+        words = self._similarity.shingle_words
+
+        def shingles(batch: pa.RecordBatch) -> Iterator[dict]:
+            sets = ShingleSets(batch["text"], words)
+            owner = row_numbers(sets.sizes)
+            node = batch["node"].take(owner)
+            yield {"shingle": sets.values, "node": node, "n": sets.sizes[owner]}
+
+        texts = self._texts.join(cells.select("node").distinct(), "node")
+        return (
+            map_slices(texts, shingles, _SHINGLES)
+            .groupBy("shingle")
+            .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("n").alias("n"))
+            .where("holders = 1")
+            .groupBy("node", "n")
+            .count()
+            .where(F.col("n") - F.col("count") + 1 <= F.col("n") * self._similarity.threshold)
+            .select("node")
+            .transform(materialize)
+        )
+
     def in_blocks(self, cells: DataFrame) -> DataFrame:
         """A tile per block. A large cell is dealt into blocks twice, which ties them together."""
         cells = self._with_loads(cells, load=F.sum("weight"))

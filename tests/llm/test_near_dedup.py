@@ -73,14 +73,31 @@ def test_odd_rows_and_none(spark, rows):
     assert_same_table(found, brute_force(rows, 5))
 
 
-def test_a_large_group_of_near_copies_costs_a_few_tiles_per_member(spark, monkeypatch):
-    random, dealt, link = Random(0), [], near_dedup._Tiles.components
+@pytest.fixture
+def dealt(monkeypatch) -> list[int]:
+    """How many texts are sent to tiles in each step."""
+    counts, link = [], near_dedup._Tiles.components
 
     def counting(self, tiles):
-        dealt.append(tiles.count())
+        counts.append(tiles.count())
         return link(self, tiles)
 
     monkeypatch.setattr(near_dedup._Tiles, "components", counting)
+    return counts
+
+
+def test_a_widely_shared_passage_does_not_make_all_its_texts_meet(spark, dealt):
+    random = Random(0)
+    passage = prose(random, 70)
+    rows = [(at, f"{passage} {prose(random, 35)}") for at in range(3000)]
+    rows += [(at + 3000, edited(random, text, 1)) for at, text in rows[:50]]
+    found = find_near_duplicates(docs_of(spark, rows), block_weight=100_000)
+    assert rows_of(found, "doc_id", "component_id") == [(at, at % 3000) for at, _ in rows]
+    assert sum(dealt) < 20 * len(rows)
+
+
+def test_a_large_group_of_near_copies_costs_a_few_tiles_per_member(spark, dealt):
+    random = Random(0)
     originals = [prose(random, 100, 10**6) for _ in range(4)]
     rows = [(at, edited(random, originals[at % 4], 2)) for at in range(6000)]
     found = find_near_duplicates(docs_of(spark, rows), Similarity(2), block_weight=100_000)
