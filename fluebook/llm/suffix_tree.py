@@ -36,7 +36,7 @@ from fluebook.sources.scratch import materialize
 
 _END = 0x5EED_0E0D_5EED_0E0D
 _ROOT = 0
-_BROADCAST_SHARE = 5e-7
+_BROADCAST_SHARE = 2e-7
 
 _COUNTS = pa.schema({"context": pa.int64(), "symbol": pa.int64(), "count": pa.int64()})
 _TOTALS = pa.struct(
