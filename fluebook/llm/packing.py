@@ -167,9 +167,10 @@ def _pack(
             pa.default_memory_pool().release_unused()
 
     prepare_executors(pieces.sparkSession)
+    tasks = min(shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
         pieces.withColumn(shard_col, F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards)))
-        .repartition(shard_col)
+        .repartitionById(tasks, (F.col(shard_col) % tasks).cast("int"))
         .sortWithinPartitions(shard_col, F.desc("length"), "doc_id", "start")
         .mapInArrow(pack, schema)
     )
