@@ -7,7 +7,7 @@ batches divide their tables into buckets of installations, and sort the files by
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluebook.operators.combining import stack, touched_by, untouched_by
@@ -18,8 +18,10 @@ BUCKET = "bucket"
 # Read once, when a warehouse gets its first bucketed table, and then kept with the warehouse.
 BUCKET_COUNT_SETTING = "spark.fluebook.buckets"
 DEFAULT_BUCKET_COUNT = 32
-# Up to this many ids are handed to the scan, which then skips the row groups of all others.
-MAX_LISTED_IDS = 2000
+# Up to this many ids are handed to the scan, which then skips the pages of all others.
+MAX_LISTED_IDS = 500
+# Of a longer list, Parquet's page index would use only the smallest and the largest value.
+_IDS_PER_LIST = 10
 
 
 def bucketed_table(
@@ -55,7 +57,7 @@ class Footprint:
         if not self._warehouse.has(table):
             return rows
         if len(self._some_ids) <= MAX_LISTED_IDS:
-            rows = rows.where(F.col("installation_id").isin(self._some_ids))
+            rows = rows.where(_is_one_of(self._some_ids))
         return touched_by(rows, self._keys, [name for name in self._key if name in table.columns])
 
     def stage(self, table: Table, rows: DataFrame) -> Draft:
@@ -68,3 +70,9 @@ class Footprint:
     def _some_ids(self) -> list[str]:
         ids = self._keys.select("installation_id").distinct()
         return [row.installation_id for row in ids.take(MAX_LISTED_IDS + 1)]
+
+
+def _is_one_of(ids: list[str]) -> Column:
+    if len(ids) <= _IDS_PER_LIST:
+        return F.col("installation_id").isin(ids)
+    return _is_one_of(ids[::2]) | _is_one_of(ids[1::2])

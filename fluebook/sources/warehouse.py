@@ -28,6 +28,8 @@ from fluebook.sources.scratch import scratch_folder
 from fluebook.tables import Table
 
 MAX_WRITES = 32
+# Sorted tables are read a few keys at a time, and a page is the least that a scan can skip.
+_ROWS_PER_SORTED_PAGE = 256
 _MANIFESTS = "_published"
 _ANY_WRITE_ID = "[0-9a-f]" * 32
 
@@ -135,6 +137,8 @@ class Warehouse:
         if table.sort_column:
             rows = rows.sortWithinPartitions(column, table.sort_column)
         writer = rows.write.partitionBy(column) if column else rows.write
+        if table.sort_column:
+            writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_SORTED_PAGE)
         writer.parquet(f"{self._base(table)}/{write_id}")
         parts = self.folder.names(f"{_home(table)}/{write_id}/{column}=*") if column else []
         folders = tuple(f"{write_id}/{part}" for part in parts) or (write_id,)

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fluebook.jobs.changes import IncrementalMart
-from fluebook.sources.buckets import BUCKET, BUCKET_COUNT_SETTING, with_bucket
+from fluebook.sources.buckets import (
+    BUCKET,
+    BUCKET_COUNT_SETTING,
+    Footprint,
+    bucketed_table,
+    with_bucket,
+)
 from fluebook.sources.dataset import Dataset
 from fluebook.sources.warehouse import Warehouse
 from fluebook.streaming import change_log, register, reports
@@ -64,6 +70,23 @@ def test_a_small_batch_costs_what_it_touches(spark, data_root, tmp_path, job, in
     assert 0 < work.file_rows - summaries < 0.4 * data[stored].count()
 
 
+def test_within_a_bucket_the_pages_of_other_installations_are_skipped(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BUCKET_COUNT_SETTING, "1")
+    warehouse, key = Warehouse(session, str(tmp_path / "warehouse")), ["installation_id"]
+    table = bucketed_table("state", "ids", {"installation_id": "string"}, key)
+
+    def ids(step: int):
+        numbers = session.range(100_000, 300_000, step)
+        return with_bucket(warehouse, numbers.selectExpr("string(id) AS installation_id"))
+
+    warehouse.replace(table, ids(1))
+    touched = Footprint(warehouse, key, warehouse.stage_append(table, ids(4000)))
+    with measured(session, tmp_path) as work:
+        assert len(rows_of(touched.read(table))) == 50
+    assert work.file_rows < 20_000
+
+
 def test_a_warehouse_keeps_the_bucket_count_that_it_began_with(spark, tmp_path):
     ids, other = spark.range(200).selectExpr("string(id) AS installation_id"), spark.newSession()
     other.conf.set(BUCKET_COUNT_SETTING, "3")
