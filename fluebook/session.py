@@ -22,8 +22,6 @@ _UNLESS_CONFIGURED = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join by hash instead of sorting wherever every partition of one side proves this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Emission rows compress well, so a shuffled megabyte can be several tasks' worth of rows.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
