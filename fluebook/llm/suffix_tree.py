@@ -1,24 +1,24 @@
 """Score texts with a probabilistic suffix tree over words.
 
 Tokens are the words of a text, with A-Z in lower case, and one end token, which also stands before
-the first word. They are told apart by 64-bit hashes.
+the first word. Tokens and runs of them, called grams, are told apart by 64-bit hashes.
 
 The root of the tree gives a token seen ``c`` times ``(c + 0.5) / (N + 0.5 * (V + 1))``. Below it,
-the tree grows one word further into the past per level. A context is a candidate if it precedes
-``min_share`` of all tokens, which bounds the tree's shape by ``1 / min_share`` nodes per level.
-Its next-token distribution is smoothed by moving one count of every token to the distribution of
-its parent, the context without its oldest word. It is retained if it diverges from that parent,
-or if a longer context that ends in it does. A token is scored in the longest retained suffix of
-what precedes it.
-
-The counts of tokens per context grow with the corpus and stay in Spark tables. Scoring broadcasts
-only entries that hold ``_BROADCAST_SHARE`` of all tokens and joins the others, so the broadcast is
+the tree grows one word further into the past per level. A context is a candidate if it is seen
+``min_count`` times, however large the corpus. Its next-token distribution is smoothed by moving
+one count of every token to the distribution of its parent, the context without its oldest word.
+It is retained if it diverges from that parent, or if a longer context that ends in it does. A token
+is scored in the longest retained suffix of what precedes it.
+
+The contexts and their counts grow with the corpus and stay in Spark tables. Scoring broadcasts
+only grams that hold ``_BROADCAST_SHARE`` of all tokens and joins the others, so the broadcast is
 bounded and no key of the join is hot.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -37,8 +37,15 @@ from fluebook.sources.scratch import materialize
 _END = 0x5EED_0E0D_5EED_0E0D
 _ROOT = 0
 _BROADCAST_SHARE = 2e-7
-
-_COUNTS = pa.schema({"context": pa.int64(), "symbol": pa.int64(), "count": pa.int64()})
+_SCREEN_CELLS = 1 << 22
+_GRAMS_PER_CELL = 4
+
+_TOKEN_COUNTS = pa.schema({"gram": pa.int64(), "count": pa.int64()})
+_COUNTS = pa.schema({"context": pa.int64(), "suffix": pa.int64(), "count": pa.int64()})
+_CONTEXTS = pa.schema(
+    dict.fromkeys(("context", "parent", "depth", "total", "distinct"), pa.int64())
+    | {"divergence": pa.float64()}
+)
 _TOTALS = pa.struct(
     {
         "n_tokens": pa.int64(),
@@ -48,31 +55,23 @@ _TOTALS = pa.struct(
     }
 )
 _SCORED = pa.schema(
-    {"doc_id": pa.int64(), "text_hash": pa.int64(), "entry": pa.int64(), "totals": _TOTALS}
+    {"doc_id": pa.int64(), "text_hash": pa.int64(), "gram": pa.int64(), "totals": _TOTALS}
 )
 
 
-@dataclass
-class Context:
-    """A node of the tree. ``symbols`` are token hashes, the latest first."""
-
-    number: int
-    symbols: tuple[int, ...]
-    total: int
-    distinct: int = 0
-    divergence: float = 0.0
-
-
 @dataclass(frozen=True)
 class SuffixTree:
     """A fitted model.
 
-    ``entries`` has a row per retained context and token. Its ``gain`` is what the token's log10
-    probability there exceeds that of a token which the context has not seen, all else being equal.
+    ``contexts`` has a row per retained context below the root, with its ``depth``, ``total``,
+    ``distinct`` followers and ``divergence``. ``grams`` has the ``weight`` that each occurrence of
+    a gram adds to a text's log10 probability, and for single tokens the ``base_weight`` that it
+    adds under the root alone.
     """
 
-    contexts: Sequence[Context]
-    entries: DataFrame
+    contexts: DataFrame
+    grams: DataFrame
+    max_depth: int
     train_tokens: int
     vocabulary_size: int
 
@@ -82,44 +81,45 @@ def fit_suffix_tree(
     text_col: str = "text",
     *,
     max_depth: int = 3,
-    min_share: float = 1e-4,
+    min_count: int = 2,
     min_divergence: float = 0.01,
 ) -> SuffixTree:
     """Learn a tree from all rows, with one pass over the texts per level.
 
     ``min_divergence`` is the Kullback-Leibler divergence from its parent, in nats, that a context
     needs. It is estimated by leaving each occurrence out in turn, so chance does not pass for it.
+    That takes two occurrences, so the default ``min_count`` admits all that can be tested.
     A null or empty text is the end token alone, and repeated rows each count. Without rows, the
     model gives every token the probability 1.
     """
     texts = docs.select(text_or_empty(text_col).alias("text"))
-    root = materialize(_count_followers(texts, [], 0))
+    root = _count_tokens(texts)
     tokens, vocabulary = root.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     probability = (F.col("count") + 0.5) / (tokens + 0.5 * (vocabulary + 1))
-    gain = F.log10(2 * F.col("count") + 1)
-    levels = [root.withColumns({"probability": probability, "gain": gain})]
-    contexts = {(): Context(_ROOT, (), tokens, vocabulary)}
+    entries = root.withColumns({"suffix": F.lit(_ROOT).cast("bigint"), "probability": probability})
 
-    least = max(2, min_share * tokens)
+    # With one count left out and one moved to the parent, a follower seen twice has none left.
+    # So a context diverges by more than 0 only if some token follows it three times.
+    repeats = 3 if min_divergence > 0 else 2
+    levels = []
     for depth in range(1, max_depth + 1):
-        candidates = _longer_contexts(levels[-1], list(contexts.values()), least)
-        if not candidates:
-            break
-        contexts |= {context.symbols: context for context in candidates}
-        parents = [contexts[context.symbols[:-1]].number for context in candidates]
-        counts = _count_followers(texts, list(contexts.values()), depth)
-        levels.append(_smooth_and_test(counts, candidates, parents, levels[-1]))
-
-    retained = {
-        symbols[:length]
-        for symbols, context in contexts.items()
-        if context.divergence >= min_divergence
-        for length in range(1, len(symbols) + 1)
-    }
-    tree = [context for symbols, context in contexts.items() if symbols in retained]
-    numbers = _per_context(docs, context=[_ROOT, *(context.number for context in tree)])
-    entries = stack(level.select("context", "symbol", "count", "gain") for level in levels)
-    return SuffixTree(tree, entries.join(numbers, "context", "left_semi"), tokens, vocabulary)
+        entries = _smooth(_count_followers(texts, entries, depth), entries, min_count, repeats)
+        levels.append(entries)
+
+    contexts = docs.sparkSession.createDataFrame(_CONTEXTS.empty_table())
+    gain = F.log10(2 * F.col("count") + 1)
+    terms = [root.withColumns({"weight": gain, "base_weight": gain})]
+    for depth, entries in reversed(list(enumerate(levels, 1))):
+        children = contexts.where(F.col("depth") == depth + 1)
+        retained = _retain(_divergences(entries), children, min_divergence)
+        contexts = contexts.unionByName(retained.withColumn("depth", F.lit(depth)))
+        followers = entries.join(retained, "context", "left_semi")
+        terms.append(_terms(followers, "gram", "count", "gain"))
+    left_over = contexts.withColumn("left_over", F.log10(F.col("distinct") / F.col("total")))
+    terms.append(_terms(left_over, "context", "total", "left_over"))
+    sums = (F.sum(name).alias(name) for name in ("weight", "base_weight"))
+    grams = materialize(stack(terms).groupBy("gram").agg(F.max("count").alias("count"), *sums))
+    return SuffixTree(contexts, grams, max_depth, tokens, vocabulary)
 
 
 def score_texts(
@@ -132,30 +132,30 @@ def score_texts(
     the end token alone. Repeated rows and null or repeated ids each get their own result, other
     columns are ignored, and an empty table gives an empty result.
     """
-    is_root = (F.col("context") == _ROOT).alias("is_root")
-    entry = F.col("symbol").bitwiseXOR(F.col("context")).alias("entry")
     is_common = F.col("count") >= _BROADCAST_SHARE * model.train_tokens
-    common = model.entries.where(is_common).select(entry, "gain").toArrow()
+    common = model.grams.where(is_common).drop("count").toArrow()
+    rare = model.grams.where(~is_common).drop("count")
     unseen = math.log10(0.5 / (model.train_tokens + 0.5 * (model.vocabulary_size + 1)))
-    scorer = docs.sparkSession.sparkContext.broadcast(_Scorer(model.contexts, common, unseen))
+    scorer = docs.sparkSession.sparkContext.broadcast(
+        _Scorer(common, _Screen(rare), unseen, model.max_depth)
+    )
 
     doc_id = F.col(id_col).cast("bigint").alias("doc_id")
     texts = docs.select(doc_id, text_or_empty(text_col).alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     partial = map_slices(texts, lambda batch: scorer.value.score(batch), _SCORED)
-    rare = model.entries.where(~is_common).select(entry, is_root, "gain")
-    from_rare_entries = {
+    from_rare_grams = {
         "n_tokens": F.lit(0),
-        "n_known": F.col("is_root").cast("bigint"),
-        "base_score": F.when(F.col("is_root"), F.col("gain")),
-        "score": F.col("gain"),
+        "n_known": F.col("base_weight").isNotNull().cast("bigint"),
+        "base_score": F.col("base_weight"),
+        "score": F.col("weight"),
     }
     sums = (
         F.sum(F.coalesce(F.col("totals")[name], added)).alias(name)
-        for name, added in from_rare_entries.items()
+        for name, added in from_rare_grams.items()
     )
     summed = (
-        partial.join(rare, "entry", "left")
+        partial.join(rare, "gram", "left")
         .groupBy("doc_id", "text_hash")
         .agg(F.count("totals").alias("copies"), *sums)
     )
@@ -168,75 +168,92 @@ def score_texts(
     )
 
 
-def _per_context(like: DataFrame, **columns: list[int]) -> DataFrame:
-    """A broadcast table with a row per context, whose number ``min_share`` bounds."""
-    table = pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})
-    return F.broadcast(like.sparkSession.createDataFrame(table))
+def _count_tokens(texts: DataFrame) -> DataFrame:
+    def count(batch: pa.RecordBatch) -> Iterator[dict]:
+        tokens = _Tokens.of(batch["text"])
+        yield {"gram": tokens.alphabet, "count": np.bincount(tokens.codes)}
 
+    partial = map_slices(texts, count, _TOKEN_COUNTS)
+    return materialize(partial.groupBy("gram").agg(F.sum("count").alias("count")))
 
-def _longer_contexts(level: DataFrame, known: list[Context], least: float) -> list[Context]:
-    """A context and a token that often follows it make a context of the next level."""
-    continues = (F.col("symbol") != _END) | (F.col("context") == _ROOT)
-    frequent = level.where((F.col("count") >= least) & continues)
-    rows = sorted(frequent.select("context", "symbol", "count").collect())
-    return [
-        Context(number, (symbol, *known[context].symbols), count)
-        for number, (context, symbol, count) in enumerate(rows, len(known))
-    ]
 
+def _count_followers(texts: DataFrame, above: DataFrame, depth: int) -> DataFrame:
+    """The repeated grams of a context of one depth and a token, and how often each is seen.
 
-def _count_followers(texts: DataFrame, contexts: list[Context], depth: int) -> DataFrame:
-    """How often each token follows each context of one depth."""
-    shape = texts.sparkSession.sparkContext.broadcast(_Shape(contexts))
+    ``context`` is the gram without its last token and ``suffix`` the gram without its first. Both
+    must be entries of the level above. A token seen once in a context gives its only count to the
+    parent, and so needs no entry.
+    """
+    screen = texts.sparkSession.sparkContext.broadcast(_Screen(above))
 
     def count(batch: pa.RecordBatch) -> Iterator[dict]:
-        tokens = _Tokens.of(batch["text"])
-        places, context = list(shape.value.descend(tokens))[depth]
-        size = len(tokens.alphabet)
-        pairs, counts = np.unique(context * size + tokens.codes[places], return_counts=True)
-        yield {"context": pairs // size, "symbol": tokens.alphabet[pairs % size], "count": counts}
+        *_, (shorter, _), (grams, whole) = _Tokens.of(batch["text"]).grams(depth)
+        listed = screen.value.may_hold(shorter)
+        places = np.flatnonzero(whole & listed & np.roll(listed, 1))
+        _, firsts, counts = np.unique(grams[places], return_index=True, return_counts=True)
+        context, suffix = shorter[places[firsts] - 1], shorter[places[firsts]]
+        # Equal contexts side by side compress better in the shuffle.
+        order = np.argsort(context)
+        yield {"context": context[order], "suffix": suffix[order], "count": counts[order]}
 
     partial = map_slices(texts, count, _COUNTS)
-    return partial.groupBy("context", "symbol").agg(F.sum("count").alias("count"))
-
-
-def _smooth_and_test(
-    counts: DataFrame, candidates: list[Context], parents: list[int], above: DataFrame
-) -> DataFrame:
-    """The entries of one level. Fills in the candidates' ``distinct`` and ``divergence``.
-
-    A token seen once gives its only count to the parent, and so needs no entry.
-    """
-    numbers = [context.number for context in candidates]
-    inherited = above.selectExpr("context AS parent", "symbol", "probability AS inherited")
-    entries = materialize(
-        counts.where("count > 1")
-        .join(_per_context(counts, context=numbers, parent=parents), "context")
-        .join(inherited, ["parent", "symbol"])
-        .drop("parent")
+    summed = partial.groupBy("context", "suffix").agg(F.sum("count").alias("count"))
+    repeated = materialize(summed.where("count > 1"))
+    screen.unpersist()
+    return repeated
+
+
+def _smooth(counts: DataFrame, above: DataFrame, min_count: int, repeats: int) -> DataFrame:
+    """The entries of one level, for the candidates that some token follows ``repeats`` times."""
+
+    @F.arrow_udf("bigint")
+    def gram_of(context: pa.Array, suffix: pa.Array) -> pa.Array:
+        return pa.array(chain_hash(context.to_numpy(), suffix.to_numpy()))
+
+    count, total = F.col("count"), F.col("total")
+    candidates = above.selectExpr("gram AS context", "suffix AS parent", "count AS total")
+    sizes = (
+        counts.groupBy("context")
+        .agg(F.sum(count - 1).alias("kept"), F.max(count).alias("most"))
+        .where(F.col("most") >= repeats)
+        .join(candidates.where(total >= min_count), "context")
+        .select("context", "parent", "total", (total - F.col("kept")).alias("distinct"))
+        .transform(materialize)
     )
-    count, total, distinct = F.col("count"), F.col("total"), F.col("distinct")
-    kept_counts = dict(entries.groupBy("context").agg(F.sum(count - 1)).collect())
-    for context in candidates:
-        context.distinct = context.total - kept_counts.get(context.number, 0)
-    sizes = {name: [getattr(each, name) for each in candidates] for name in ("total", "distinct")}
-    entries = entries.join(_per_context(counts, context=numbers, **sizes), "context")
+    inherited = above.selectExpr("gram AS suffix", "probability AS inherited")
+    entries = counts.join(sizes, "context").join(inherited, "suffix")
+    entries = materialize(entries.withColumn("gram", gram_of("context", "suffix")))
 
-    ratio_without_one = ((count - 2) / F.col("inherited") + distinct) / (total - 1)
-    evidence = entries.groupBy("context").agg(F.sum(count), F.sum(count * F.ln(ratio_without_one)))
-    repeated = {number: sums for number, *sums in evidence.collect()}
-    for context in candidates:
-        occurrences, log_ratio = repeated.get(context.number, (0, 0.0))
-        if seen_once := context.total - occurrences:
-            log_ratio += seen_once * math.log((context.distinct - 1) / (context.total - 1))
-        context.divergence = log_ratio / context.total
-
-    from_parent = distinct * F.col("inherited")
+    from_parent = F.col("distinct") * F.col("inherited")
     smoothed = count - 1 + from_parent
     gain = F.log10(smoothed / from_parent)
     return entries.withColumns({"probability": smoothed / total, "gain": gain})
 
 
+def _divergences(entries: DataFrame) -> DataFrame:
+    """A row per context of one level, with its ``divergence`` from its parent."""
+    count, total, distinct = F.col("count"), F.col("total"), F.col("distinct")
+    ratio_without_one = ((count - 2) / F.col("inherited") + distinct) / (total - 1)
+    seen_once = total - F.sum(count)
+    of_single = F.when(seen_once > 0, seen_once * F.ln((distinct - 1) / (total - 1))).otherwise(0)
+    divergence = (F.sum(count * F.ln(ratio_without_one)) + of_single) / total
+    contexts = entries.groupBy("context", "parent", "total", "distinct")
+    return contexts.agg(divergence.alias("divergence"))
+
+
+def _retain(tested: DataFrame, children: DataFrame, min_divergence: float) -> DataFrame:
+    """The contexts of one level that diverge or have a retained child."""
+    parents = children.groupBy(F.col("parent").alias("context")).agg(F.count("*").alias("children"))
+    needed = (F.col("divergence") >= min_divergence) | F.col("children").isNotNull()
+    return materialize(tested.join(parents, "context", "left").where(needed).drop("children"))
+
+
+def _terms(rows: DataFrame, gram: str, count: str, weight: str) -> DataFrame:
+    """Parts of the weights of grams that play no role under the root alone."""
+    terms = rows.select(gram, count, weight, F.lit(None).cast("double"))
+    return terms.toDF("gram", "count", "weight", "base_weight")
+
+
 class _Tokens(NamedTuple):
     """Tokens as ``codes`` into ``alphabet``, of which ``counts[i]`` belong to text ``i``."""
 
@@ -250,69 +267,80 @@ class _Tokens(NamedTuple):
         codes = np.insert(words.codes, np.cumsum(words.counts), len(words.vocabulary))
         return cls(np.append(words.hashes(), _END), codes, words.counts + 1)
 
+    def grams(self, max_depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each depth from 0: the gram that ends in each token, and if it lies in one text."""
+        words_before = ranges(np.zeros_like(self.counts), self.counts)
+        grams = self.alphabet[self.codes]
+        for depth in range(max_depth + 1):
+            if depth:
+                # The token before a text is the end of another; before the first, that of the last.
+                grams = chain_hash(np.roll(grams, 1), grams)
+            yield grams, words_before >= depth - 1
+
+
+class _Screen:
+    """A Bloom filter of a table's grams, which spares a join most of the rows that find nothing.
+
+    It passes every gram of the table. Its size is bounded, so for a very large table it passes
+    more of the others too, which costs time and changes no result.
+    """
+
+    _BIT_SHIFTS, _CELL_SHIFT = (0, 6, 12), 18
+
+    def __init__(self, table: DataFrame) -> None:
+        size = min(_SCREEN_CELLS, table.count() // _GRAMS_PER_CELL + 1)
+        cell = F.pmod(F.shiftright("gram", self._CELL_SHIFT), F.lit(size)).cast("int")
+        bits = (F.expr(f"shiftleft(1L, int((gram >> {by}) & 63))") for by in self._BIT_SHIFTS)
+        mask = F.bit_or(reduce(lambda some, more: some.bitwiseOR(more), bits))
+        filled = table.groupBy(cell.alias("cell")).agg(mask.alias("mask")).toArrow()
+        self._cells = np.zeros(size, np.int64)
+        self._cells[filled["cell"].to_numpy()] = filled["mask"].to_numpy()
 
-class _Shape:
-    """The contexts of a tree without their distributions, for finding each token's suffixes."""
-
-    def __init__(self, contexts: Sequence[Context]) -> None:
-        self._levels = []
-        for depth in range(1, max((len(each.symbols) for each in contexts), default=0) + 1):
-            level = [each for each in contexts if len(each.symbols) == depth]
-            keys = np.zeros(len(level), np.int64)
-            for symbols in np.array([each.symbols for each in level]).T:
-                keys = chain_hash(keys, symbols)
-            self._levels.append((pd.Index(keys), np.array([each.number for each in level])))
-
-    def descend(self, tokens: _Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each depth from the root: the tokens whose past is in the tree, and its number."""
-        symbols = tokens.alphabet[tokens.codes]
-        words_before = ranges(np.zeros_like(tokens.counts), tokens.counts)
-        places, keys = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
-        yield places, np.full(len(symbols), _ROOT)
-        for depth, (index, numbers) in enumerate(self._levels):
-            # The token before a text is the end of another; before the first, that of the last.
-            keys = chain_hash(keys, symbols.take(places - depth - 1, mode="wrap"))
-            found = index.get_indexer(keys)
-            inside = (found >= 0) & (words_before[places] >= depth)
-            places, keys = places[inside], keys[inside]
-            yield places, numbers[found[inside]]
+    def may_hold(self, grams: np.ndarray) -> np.ndarray:
+        mask = reduce(np.bitwise_or, (1 << ((grams >> by) & 63) for by in self._BIT_SHIFTS))
+        return self._cells[(grams >> self._CELL_SHIFT) % len(self._cells)] & mask == mask
 
 
 class _Scorer:
-    """Sums what the broadcast part of a model knows of each text, and names the entries it lacks.
+    """Sums what the broadcast part of a model knows of each text, and names the grams it lacks.
 
     The log probability in a token's longest suffix is a sum along the path to it from the root:
-    each context adds the log of the share that it leaves to its parent, and the token's gain.
+    each context adds the log of the share that it leaves to its parent, and the token's gain over
+    one that the context has not seen. The first is part of the context's weight, and the second
+    part of the weight of the gram that context and token make.
     """
 
-    def __init__(self, contexts: Sequence[Context], common: pa.Table, unseen: float) -> None:
-        self._shape = _Shape(contexts)
-        self._entries, self._gains = pd.Index(common["entry"].to_numpy()), common["gain"].to_numpy()
-        self._left_over = np.full(max((each.number for each in contexts), default=0) + 1, unseen)
-        for context in contexts:
-            self._left_over[context.number] = math.log10(context.distinct / context.total)
+    def __init__(self, common: pa.Table, rare: _Screen, unseen: float, max_depth: int) -> None:
+        self._common = pd.Index(common["gram"].to_numpy())
+        self._weights = common["weight"].to_numpy()
+        self._base_weights = common["base_weight"].fill_null(0).to_numpy()
+        self._rare, self._unseen, self._max_depth = rare, unseen, max_depth
 
     def score(self, batch: pa.RecordBatch) -> Iterator[dict]:
         tokens = _Tokens.of(batch["text"])
         text_of, size = row_numbers(tokens.counts), len(batch)
-        sums, hits = [], []
-        for places, context in self._shape.descend(tokens):
-            text, entry = text_of[places], tokens.alphabet[tokens.codes[places]] ^ context
-            found = self._entries.get_indexer(entry)
+        places, score = np.arange(len(text_of)), tokens.counts * self._unseen
+        for depth, (grams, whole) in enumerate(tokens.grams(self._max_depth)):
+            places = places[whole[places]]
+            text, gram = text_of[places], grams[places]
+            found = self._common.get_indexer(gram)
             known = found >= 0
-            terms = self._left_over[context]
-            terms[known] += self._gains[found[known]]
-            sums.append(np.bincount(text, terms, size))
-            hits.append(np.bincount(text[known], minlength=size))
-            asking = batch.select(["doc_id", "text_hash"]).take(text[~known])
-            yield self._rows(asking, entry[~known], pa.nulls(len(asking), _TOTALS))
-        columns = [tokens.counts, hits[0], sums[0], np.sum(sums, axis=0)]
-        # The totals need no entry, only a key that spreads them evenly over the join's tasks.
+            if not depth:
+                hits = np.bincount(text[known], minlength=size)
+                base = score + np.bincount(text[known], self._base_weights[found[known]], size)
+            score += np.bincount(text[known], self._weights[found[known]], size)
+            asked = ~known & self._rare.may_hold(gram)
+            asking = batch.select(["doc_id", "text_hash"]).take(text[asked])
+            yield self._rows(asking, gram[asked], pa.nulls(len(asking), _TOTALS))
+            # A gram has a weight only if its suffix has one.
+            places = places[known | asked]
+        columns = [tokens.counts, hits, base, score]
+        # The totals need no gram, only a key that spreads them evenly over the join's tasks.
         doc_ids = batch["doc_id"].fill_null(0).to_numpy()
         anywhere = chain_hash(batch["text_hash"].to_numpy(), doc_ids)
         yield self._rows(batch, anywhere, pa.StructArray.from_arrays(columns, type=_TOTALS))
 
     @staticmethod
-    def _rows(texts: pa.RecordBatch, entry: np.ndarray, totals: pa.Array) -> dict:
+    def _rows(texts: pa.RecordBatch, gram: np.ndarray, totals: pa.Array) -> dict:
         handle = {name: texts[name] for name in ("doc_id", "text_hash")}
-        return handle | {"entry": entry, "totals": totals}
+        return handle | {"gram": gram, "totals": totals}

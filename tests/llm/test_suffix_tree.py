@@ -79,9 +79,9 @@ def test_scores_equal_a_plain_model_however_much_is_broadcast(spark, monkeypatch
     random = Random(0)
     training = [(at, patterned(random)) for at in range(100, 250)] + odd_rows()[:11]
     scored = [(at, patterned(random)) for at in range(300, 320)] + odd_rows()
-    model = fit_suffix_tree(docs_of(spark, training), min_share=0.002)
     plain = PlainTree([text for _, text in training], 3, 0.002)
-    assert Counter(len(each.symbols) for each in model.contexts) == Counter(
+    model = fit_suffix_tree(docs_of(spark, training), min_count=math.ceil(0.002 * plain.totals[()]))
+    assert Counter(each["depth"] for each in records(model.contexts)) == Counter(
         len(past) for past in plain.tree if past
     )
     assert ("c", "b", "a") in plain.tree
@@ -89,6 +89,31 @@ def test_scores_equal_a_plain_model_however_much_is_broadcast(spark, monkeypatch
     assert_same_table(score_texts(model, docs_of(spark, scored)), expected)
 
 
+@pytest.mark.parametrize("screen_cells", [1, 1 << 22])
+def test_every_repeated_context_is_tested_however_full_the_screen(spark, monkeypatch, screen_cells):
+    monkeypatch.setattr(suffix_tree, "_BROADCAST_SHARE", 0.002)
+    monkeypatch.setattr(suffix_tree, "_SCREEN_CELLS", screen_cells)
+    random = Random(0)
+    training = [(at, patterned(random)) for at in range(100, 250)] + odd_rows()[:12]
+    scored = [(at, patterned(random)) for at in range(300, 320)] + odd_rows()
+    model = fit_suffix_tree(docs_of(spark, training))
+    plain = PlainTree([text for _, text in training], 3, 0)
+    assert Counter((each["depth"], each["total"]) for each in records(model.contexts)) == Counter(
+        (len(past), plain.totals[past]) for past in plain.tree if past
+    )
+    expected = arrow_table(SCORES, [plain.row(*row) for row in scored])
+    assert_same_table(score_texts(model, docs_of(spark, scored)), expected)
+
+
+def test_a_rare_context_is_not_crowded_out_by_other_text(spark):
+    rare = [(1, "a b c one"), (2, "x b c two")]
+    training = rare * 5 + [(3, "filler " * 200_000)]
+    plain = PlainTree([text for _, text in training], 3, 0)
+    assert ("c", "b", "a") in plain.tree
+    scores = score_texts(fit_suffix_tree(docs_of(spark, training)), docs_of(spark, rare))
+    assert_same_table(scores, arrow_table(SCORES, [plain.row(*row) for row in rare]))
+
+
 def test_every_state_of_the_plain_model_is_a_distribution():
     random = Random(0)
     plain = PlainTree([patterned(random) for _ in range(50)], 3, 0.002)
@@ -100,7 +125,8 @@ def test_every_state_of_the_plain_model_is_a_distribution():
 def test_contexts_that_tell_nothing_are_not_retained(spark):
     random = Random(0)
     texts = [(at, " ".join(random.choices("abcd", k=5000))) for at in range(20)]
-    assert len(fit_suffix_tree(docs_of(spark, texts), min_share=0.001).contexts) == 0
+    model = fit_suffix_tree(docs_of(spark, texts), min_count=math.ceil(0.001 * 20 * 5001))
+    assert model.contexts.count() == 0
 
 
 def test_empty_tables(spark):
