@@ -9,7 +9,7 @@ hits to be expected from false positives are taken off, and the highest count de
 import math
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -31,6 +31,7 @@ MAX_LANGUAGES = 512
 _LENGTHS = (3, 4)
 _PROBES = 3
 _SLOTS_PER_NGRAM = 8
+_BLOCK_SLOTS = 1 << 20
 _OTHER, _MARK, _LETTER = range(3)
 
 _COUNTS = pa.schema({"language": pa.string(), "ngram": pa.int64(), "count": pa.int64()})
@@ -77,13 +78,14 @@ def fit_language_filters(
     text_col: str = "text",
     lang_col: str = "lang",
     *,
-    min_share: float = 1e-5,
     min_ratio: float = 0.25,
 ) -> LanguageFilters:
     """Count the n-grams of all rows that have a language, and build the filters.
 
-    A language's filter takes an n-gram that makes up ``min_share`` of its n-grams, which bounds
-    the filter's size, unless that is under ``min_ratio`` of its share in another language.
+    Every n-gram, however rare, enters the filter of the language in which its share is highest,
+    and of each in which it has ``min_ratio`` of that share. With 0, a filter holds all n-grams seen
+    in its language, but those of a large corpus are too much alike to tell the languages apart.
+    The filters are sized for the language with the most n-grams, and filled block by block.
     Repeated rows each count. Raises if there are more than ``MAX_LANGUAGES`` languages.
     """
     language = F.col(lang_col).cast("string").alias("language")
@@ -95,23 +97,33 @@ def fit_language_filters(
         raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} different values")
 
     highest = F.max("share").over(Window.partitionBy("ngram"))
-    typical = (
+    typical = materialize(
         counts.join(F.broadcast(totals), "language")
         .withColumn("share", F.col("count") / F.col("total"))
-        .where(F.col("share") >= min_share)
         .withColumn("highest", highest)
         .where(F.col("share") >= min_ratio * F.col("highest"))
     )
-    size = 1 << math.ceil(math.log2(_SLOTS_PER_NGRAM / min_share))
-
-    def fill(members: pa.Table) -> pa.Table:
-        bits = np.zeros(size, bool)
-        bits[np.concatenate(_probes(members["ngram"].to_numpy(), size))] = True
-        packed = np.packbits(bits).tobytes()
-        return pa.table({"language": members["language"][:1], "bits": [packed]})
-
-    filled = typical.groupBy("language").applyInArrow(fill, "language string, bits binary")
-    return _sliced(dict(sorted(filled.collect())), size)
+    (most,) = typical.groupBy("language").count().agg(F.max("count")).first()
+    size = max(_BLOCK_SLOTS, 1 << math.ceil(math.log2(_SLOTS_PER_NGRAM * (most or 1))))
+
+    def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for slots in _probes(batch["ngram"].to_numpy(), size):
+                block, slot = np.divmod(slots, _BLOCK_SLOTS)
+                yield pa.record_batch({"language": batch["language"], "block": block, "slot": slot})
+
+    def fill(probed: pa.Table) -> pa.Table:
+        bits = np.zeros(_BLOCK_SLOTS, bool)
+        bits[probed["slot"].to_numpy()] = True
+        packed = pa.array([np.packbits(bits).tobytes()])
+        return probed.select(["language", "block"])[:1].append_column("bits", packed)
+
+    filled = (
+        typical.mapInArrow(probe, "language string, block bigint, slot bigint")
+        .groupBy("language", "block")
+        .applyInArrow(fill, "language string, block bigint, bits binary")
+    )
+    return _sliced(filled.collect(), size)
 
 
 def identify_languages(
@@ -128,13 +140,16 @@ def identify_languages(
     return annotate(docs, text_col, lambda texts: shared.value.identify(texts), _VERDICT)
 
 
-def _sliced(filters: dict[str, bytes], size: int) -> LanguageFilters:
-    slots, rates = np.zeros((size, math.ceil(len(filters) / 8)), np.uint8), []
-    for number, packed in enumerate(filters.values()):
+def _sliced(blocks: list[tuple[str, int, bytes]], size: int) -> LanguageFilters:
+    languages = sorted({language for language, _, _ in blocks})
+    slots = np.zeros((size, math.ceil(len(languages) / 8)), np.uint8)
+    filled = np.zeros(len(languages))
+    for language, block, packed in blocks:
+        number, first = languages.index(language), block * _BLOCK_SLOTS
         bits = np.unpackbits(np.frombuffer(packed, np.uint8))
-        slots[:, number // 8] |= bits << number % 8
-        rates.append(bits.mean() ** _PROBES)
-    return LanguageFilters(list(filters), slots, np.array(rates))
+        slots[first : first + _BLOCK_SLOTS, number // 8] |= bits << number % 8
+        filled[number] += bits.sum()
+    return LanguageFilters(languages, slots, (filled / size) ** _PROBES)
 
 
 def _probes(ngrams: np.ndarray, size: int) -> list[np.ndarray]:

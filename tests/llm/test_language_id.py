@@ -5,7 +5,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from fluebook.llm import queries
+from fluebook.llm import language_id, queries
+from fluebook.llm.arrays import split_words
 from fluebook.llm.language_id import LanguageFilters, fit_language_filters, identify_languages
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import docs_of, odd_rows, records, with_clashing_columns
@@ -20,6 +21,10 @@ def invented(language: int, random: Random, words: int) -> str:
     return " ".join("".join(random.choices(syllables, k=2)) for _ in range(words))
 
 
+def masks_of(model: LanguageFilters, text: str) -> np.ndarray:
+    return model.masks(language_id._ngrams(split_words(pa.array([text])))[0])[:, 0]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     random = Random(0)
@@ -50,6 +55,22 @@ def test_a_crowded_filter_does_not_win_by_its_false_positives(model):
     assert uncorrected.identify(texts)["lang_pred"].tolist() == ["l00", "l00"]
 
 
+def test_a_word_seen_once_in_much_text_names_its_language(spark):
+    rows = [("cdcd", "first"), ("abab " * 100_000 + "xyz", "second")]
+    model = fit_language_filters(frame(spark, LABELLED, rows))
+    assert set(masks_of(model, "xyz")) == {0b10}
+    assert model.identify(pa.array(["xyz"]))["lang_pred"].tolist() == ["second"]
+
+
+def test_the_filters_grow_with_the_distinct_ngrams(spark):
+    # Made-up words of random Chinese characters.
+    random, letters = Random(0), [chr(point) for point in range(0x4E00, 0x5E00)]
+    text = " ".join("".join(random.choices(letters, k=6)) for _ in range(20_000))
+    model = fit_language_filters(frame(spark, LABELLED, [(text, "rich")]))
+    assert masks_of(model, text).all()
+    assert len(model.slots) > 1 << 20 and model.false_positive_rates[0] < 0.031
+
+
 def test_odd_rows(spark, model):
     rows = odd_rows() + [(20, "12 ½ !? ́ 🙂"), (21, "中")]
     found = records(identify_languages(model, docs_of(spark, rows)))
