@@ -44,10 +44,8 @@ _PIECES = pa.schema(
     }
 )
 _PLACE = ("sequence_id", "offset")
-_SEQUENCES = """
-    sequence_id bigint, n_tokens bigint, ids binary,
-    pieces array<struct<offset bigint, length bigint, doc_id bigint, start bigint>>
-"""
+_PIECE_FIELDS = ("offset", "length", "doc_id", "start")
+_SEQUENCES = "sequence_id bigint, n_tokens bigint, ids binary, pieces array<struct<{}>>"
 
 
 def pack_documents(
@@ -57,13 +55,16 @@ def pack_documents(
     pad_id: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
+    *,
+    with_doc_tokens: bool = False,
 ) -> DataFrame:
     """A row per training sequence: ``sequence_id``, ``n_tokens``, ``ids`` and ``pieces``.
 
     ``ids`` holds little-endian 32-bit integers and is padded to the window, unless ``n_tokens`` is
     a power of two. ``pieces`` lists what lies where, as ``cut_pieces`` and ``place_pieces`` say.
-    The ids are shuffled once.
+    ``with_doc_tokens`` adds the length of each piece's document. The ids are shuffled once.
     """
+    fields = [*_PIECE_FIELDS, "doc_tokens"] if with_doc_tokens else [*_PIECE_FIELDS]
 
     def assemble(placed: pa.RecordBatch) -> pa.RecordBatch:
         firsts = np.flatnonzero(placed["offset"].to_numpy() == 0)
@@ -74,13 +75,14 @@ def pack_documents(
             ids.tobytes() + (b"" if len(ids).bit_count() == 1 else padding[len(ids) :].tobytes())
             for ids in filled
         ]
-        places = placed.select(["offset", "length", "doc_id", "start"]).to_struct_array()
+        places = placed.select(fields).to_struct_array()
         pieces = list_array(places, np.diff(firsts, append=len(placed)))
         columns = [placed["sequence_id"].take(firsts), sizes, padded, pieces]
         return pa.record_batch(columns, ["sequence_id", "n_tokens", "ids", "pieces"])
 
     pieces = cut_pieces(docs, encoder, window, id_col, text_col)
-    return _pack(pieces, window, shards_for(docs), assemble, _SEQUENCES)
+    schema = _SEQUENCES.format(", ".join(f"{name} bigint" for name in fields))
+    return _pack(pieces, window, shards_for(docs), assemble, schema)
 
 
 def shards_for(docs: DataFrame) -> int:

@@ -13,7 +13,7 @@ from fluebook.llm.exact_dedup import find_exact_duplicates
 from fluebook.llm.near_dedup import find_near_duplicates
 from fluebook.llm.sketches import Similarity
 from fluebook.llm.token_files import read_token_files, write_token_files
-from fluebook.llm.tokenizing import TextEncoder
+from fluebook.llm.tokenizing import ID_TYPE, TextEncoder
 from fluebook.sources.scratch import materialize, scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -56,12 +56,17 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of every document lies in sequences of 4,096 tokens."""
+    """Pack all documents into sequences of 4,096 tokens, and describe each piece found there."""
     docs = _table(spark, data_dir, "documents")
-    pieces = packing.cut_pieces(docs, text_encoder(spark), WINDOW)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    described = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return packing.place_pieces(described, WINDOW, packing.shards_for(docs))
+    sequences = packing.pack_documents(docs, text_encoder(spark), WINDOW, with_doc_tokens=True)
+
+    def with_checksum(piece: Column) -> Column:
+        first, size = piece["offset"] * ID_TYPE.itemsize, piece["length"] * ID_TYPE.itemsize
+        return piece.withField("ids_crc32", F.crc32(F.substring("ids", first + 1, size)))
+
+    return sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum))).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def token_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fluebook.llm import queries
+from fluebook.llm import packing, queries
 from fluebook.llm.packing import OpenWindows, cut_pieces, pack_documents, place_pieces
 from fluebook.llm.tokenizing import TextEncoder
 from tests.helpers import rows_of
@@ -113,3 +114,19 @@ def test_the_run_covers_every_document(spark, sample_dir, plain_ids):
         assert piece["ids_crc32"] == zlib.crc32(own[piece["start"] :][: piece["length"]])
     lengths = sequence_lengths(pieces)
     assert sum(lengths) == sum(map(len, ids.values())) > 0.99 * 4096 * len(lengths)
+
+
+def test_the_run_takes_its_checksums_from_the_packed_ids(spark, tmp_path, monkeypatch, plain_ids):
+    def blanked(*args, **options):
+        # Damage made up for the test: every packed id becomes 0.
+        return pack_documents(*args, **options).withColumn("ids", F.lit(bytes(4 * 4096)))
+
+    monkeypatch.setattr(packing, "pack_documents", blanked)
+    docs_of(spark, odd_rows()).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = queries.packed_pieces(spark, str(tmp_path))
+    totals = [(doc_id, len(plain_ids(text))) for doc_id, text in odd_rows()]
+    assert Counter(rows_of(pieces, "doc_id", "start", "doc_tokens", "ids_crc32")) == Counter(
+        (doc_id, at, total, zlib.crc32(bytes(4 * min(4096, total - at))))
+        for doc_id, total in totals
+        for at in range(0, total, 4096)
+    )
