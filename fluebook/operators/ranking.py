@@ -20,6 +20,21 @@ def top_per_group(
     return rows.withColumn(rank, F.row_number().over(best_first)).where(F.col(rank) <= count)
 
 
+def with_place(rows: DataFrame, value: str, place: str) -> DataFrame:
+    """Add the column ``place``: how many distinct values are smaller than the row's, if it has one.
+
+    Each task numbers one range of the values, and only the sizes of the ranges are added up.
+    """
+    ordered = rows.select(value).dropna().distinct().orderBy(value)
+    numbers = {"_range": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
+    numbered = materialize(ordered.withColumns(numbers))
+    ranges = numbered.groupBy("_range").agg(F.count("*").alias("n"), F.min("_number").alias("low"))
+    before = F.sum("n").over(Window.orderBy("_range")) - F.col("n")
+    shifts = ranges.select("_range", (before - F.col("low")).alias("_shift"))
+    places = numbered.join(F.broadcast(shifts), "_range")
+    return rows.join(places.select(value, F.expr("_number + _shift").alias(place)), value, "left")
+
+
 def ranks_of(
     chosen: DataFrame, rows: DataFrame, group: str, value: str, tie_break: str
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from fluebook.functions import csv_text
 from fluebook.functions.cells import to_text
 from fluebook.functions.text import row_as_json
 from fluebook.operators.parsing import computed_once
+from fluebook.operators.ranking import with_place
 from fluebook.operators.skew import spread_join
 from fluebook.sources.scratch import materialize
 from fluebook.tables import SOURCE_TABLES, source_table
@@ -27,6 +28,7 @@ EXPECTED_COLUMNS = {
 LARGE_FILE_BYTES = 8 << 20
 # A text value holds less than 2 GiB, and a record takes at least two bytes.
 _MAX_RECORDS = 1 << 30
+_MAX_FILES = (1 << 63) // _MAX_RECORDS
 
 
 def scan_files(
@@ -148,13 +150,10 @@ def archived_delivery(
     files = archive.where(F.col("source_table") == table.name)
     choices = materialize(choose_copies(files, local_only, required=columns))
     warn_of_failed_downloads(choices)
-    named = choices.selectExpr("file_id", "file_name AS source_file", "absent")
+    named = _with_file_no(choices.selectExpr("file_id", "file_name AS source_file", "absent"))
     scanned = scan_files(files.join(choices, "file_id", "left_semi"), table_name)
     sizes = choices.selectExpr("file_id", "record_count AS count")
-    first_line = F.coalesce(
-        F.try_multiply("file_id", F.lit(_MAX_RECORDS)),
-        F.raise_error("a file_id is too large to number the file's lines"),
-    )
+    first_line = F.col("file_no") * _MAX_RECORDS
     records = spread_join(scanned, named, ["file_id"], spread_by=["record_no"], counts=sizes)
     records = materialize(records.withColumn("line_no", first_line + F.col("record_no")))
 
@@ -169,6 +168,16 @@ def archived_delivery(
     return records.where("absent = ''").select(as_feed), entries
 
 
+def _with_file_no(files: DataFrame) -> DataFrame:
+    """Add a ``file_no`` in the order of the ids that leaves room in 64 bits for a record number.
+
+    It is the id itself if all ids are that small, so that a line number tells its file.
+    """
+    if files.where(~F.col("file_id").between(-_MAX_FILES, _MAX_FILES - 1)).isEmpty():
+        return files.withColumn("file_no", F.col("file_id").cast("bigint"))
+    return materialize(with_place(files, "file_id", "file_no"))
+
+
 def _records(files: DataFrame, columns: list[str]) -> DataFrame:
     """A row per data record, with the ``places`` of the columns in its file's header."""
     places = F.transform(F.lit(columns), lambda column: F.array_position("header", column))

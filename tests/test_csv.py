@@ -17,6 +17,7 @@ from fluebook.queries.expected import expected_sql
 from fluebook.sources import csv_archive, csv_export, csv_files
 from fluebook.sources.csv_archive import EXPECTED_COLUMNS
 from fluebook.sources.dataset import Dataset
+from fluebook.sources.warehouse import Warehouse
 from fluebook.tables import ALLOWANCES, EMISSIONS, INSTALLATIONS, REJECTED_ROWS
 from tests.awkward import SCHEMAS, csv_file, write_tables
 from tests.helpers import (
@@ -142,6 +143,22 @@ def test_a_complete_copy_wins_and_strictness_keeps_the_old_table(spark, warehous
     assert warehouse.read(ALLOWANCES).count() == warehouse.read(REJECTED_ROWS).count() == 1
 
 
+def test_later_files_win_whatever_the_size_of_their_ids(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    warehouse = Warehouse(session, str(tmp_path))
+    ids = [-(2**63), -5, 7, 2**33 - 1, 2**33, 10**11, 10**11 + 1, 2**62, 2**63 - 1]
+    files = [(8, "allowances", "failed.csv", "local", None)]
+    for at, file_id in enumerate(ids):
+        lines = f"EU00000{at},2020,{at},0\nEU00000{at},2020,{at},1\nEU00000{at + 1},2020,9,9\n"
+        files.append((file_id, "allowances", f"{9 - at}.csv", "local", HEADER + lines))
+    load_archive(warehouse, frame(session, SCHEMAS["source_files"], files), "allowances", NOW)
+    columns = "installation_id", "allocated_tonnes", "surrendered_tonnes"
+    expected = [(f"EU00000{at}", at, 1) for at in range(9)] + [("EU000009", 9, 9)]
+    assert rows_of(warehouse.read(ALLOWANCES), *columns) == expected
+    assert rows_of(warehouse.read(REJECTED_ROWS), "error") == [("no usable copy",)]
+
+
 def test_live_copies_are_off_by_default(spark, folders):
     choices = csv_archive.choose_copies(Dataset(spark, folders["awkward"])["source_files"])
     assert set(rows_of(choices, "origin", "failed_downloads")) == {("local", 0), ("none", 0)}
