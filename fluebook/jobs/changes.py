@@ -179,7 +179,9 @@ def _stage_outlook_of(warehouse: Warehouse, drafts: list[Draft], run_at: datetim
 def _stage_changed_emissions(state: rollups.RollupState, batch: Draft, run_at: datetime) -> Draft:
     """The raw emissions of the years in which the batch holds a version newer than any seen."""
     warehouse = state.warehouse
-    known = Footprint(warehouse, REPORT_KEY, batch).read(state.versions.table)
+    # A version as it was loaded is older than any change, so only earlier changes are compared.
+    nearby = Footprint(warehouse, REPORT_KEY, batch).read_around(state.versions.table)
+    known = nearby.where("last_change_id IS NOT NULL")
     seen = known.groupBy(*REPORT_KEY).agg(F.max("last_change_id").alias("seen_id"))
     compared = batch.rows.join(seen, REPORT_KEY, "left")
     news = materialize(compared.where("seen_id IS NULL OR last_change_id > seen_id"))

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fluebook.operators.combining import stack
 from fluebook.operators.series import TOTAL
 from fluebook.plans import changes as log
 from fluebook.plans import marts
@@ -31,8 +32,12 @@ from fluebook.tables import (
     Table,
 )
 
-# The rows of some buckets: ``annual`` totals with their labels, and the raw tables by name.
+# The rows of some buckets: ``annual`` totals with their labels, the ``installations``, and the
+# allowances ``granted`` per country and year.
 Inputs = Mapping[str, DataFrame]
+# Kept with each annual total, so that a batch need not join all totals with all allowances.
+_ALLOWANCE_ROWS = "allowance_rows"
+_AMOUNTS = ("allocated_tonnes", "surrendered_tonnes")
 
 
 @dataclass(frozen=True)
@@ -55,6 +60,21 @@ def _totals(*labels: str) -> Callable[[Inputs], DataFrame]:
     return lambda inputs: marts.totals_by(inputs["annual"], BUCKET, *labels)
 
 
+def _granted(allowances: DataFrame, register: DataFrame) -> DataFrame:
+    """The allowances per bucket, country and year, which no change of emissions moves."""
+    groups = marts.with_register(allowances, register).groupBy(BUCKET, *COMPLIANCE_MART.key)
+    return groups.agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
+
+
+def _compliance(inputs: Inputs) -> DataFrame:
+    covered = inputs["annual"].where(F.col(_ALLOWANCE_ROWS) > 0)
+    verified = F.coalesce(F.sum(F.col(TOTAL) * F.col(_ALLOWANCE_ROWS)), F.lit(0.0))
+    groups = stack([inputs["granted"], covered]).groupBy(BUCKET, *COMPLIANCE_MART.key)
+    amounts = (F.sum(name).alias(name) for name in _AMOUNTS)
+    sums = groups.agg(*amounts, verified.alias("verified_tonnes"))
+    return sums.withColumn("compliance_gap_tonnes", F.expr("allocated_tonnes - verified_tonnes"))
+
+
 def countries(lookup: DataFrame) -> Rollup:
     """The country mart, with names and populations from ``lookup``."""
     names = (*COUNTRY_MART.key, TOTAL, "installation_count")
@@ -70,12 +90,7 @@ TOP_EMITTERS = Rollup(
     lambda of: marts.top_emitters(of["annual"], of["installations"], within=[BUCKET]),
     lambda leaders: marts.ranked_emitters(leaders.drop("rank_in_year")),
 )
-COMPLIANCE = Rollup(
-    COMPLIANCE_MART,
-    COMPLIANCE_MART,
-    lambda of: marts.compliance_gap(of["allowances"], of["annual"], of["installations"], [BUCKET]),
-    _summed(COMPLIANCE_MART),
-)
+COMPLIANCE = Rollup(COMPLIANCE_MART, COMPLIANCE_MART, _compliance, _summed(COMPLIANCE_MART))
 
 
 class RollupState:
@@ -93,8 +108,12 @@ class RollupState:
         self._copies = {
             "installations": state("register", INSTALLATIONS, "installation_id", "name", *labels)
         }
+        self._granted = None
         if COMPLIANCE in rollups:
-            self._copies["allowances"] = state("allowances", ALLOWANCES.without_lineage())
+            self._copies["allowances"] = state("allowances", ALLOWANCES, *INSTALLATION_YEAR)
+            self._granted = state("granted", COMPLIANCE_MART, *COMPLIANCE_MART.key, *_AMOUNTS)
+            counted = {**self._annual.columns, _ALLOWANCE_ROWS: "bigint"}
+            self._annual = replace(self._annual, columns=counted)
         self._summaries = {each: state(f"for_{each.mart.name}", each.like) for each in rollups}
 
     def stage_start(self, raw: Inputs) -> list[Draft]:
@@ -105,9 +124,13 @@ class RollupState:
 
         def stage_totals() -> list[Draft]:
             tables = {"annual": self._annual, **self._copies}
-            annual = marts.registered_totals(raw[EMISSIONS.name], raw[INSTALLATIONS.name])
-            rows = {**raw, "annual": annual}
-            writes = (partial(stage, table, rows[name]) for name, table in tables.items())
+            rows = {**raw, "annual": self._annual_of(raw)}
+            writes = [partial(stage, table, rows[name]) for name, table in tables.items()]
+            if self._granted:
+                allowances = with_bucket(self.warehouse, raw[ALLOWANCES.name])
+                granted = _granted(allowances, raw[INSTALLATIONS.name])
+                tables["granted"] = self._granted
+                writes.append(partial(self.warehouse.stage, self._granted, granted))
             drafts = in_parallel(self.warehouse.spark, *writes)
             inputs = {name: draft.rows for name, draft in zip(tables, drafts, strict=True)}
             return drafts + self._stage_marts(inputs, None)
@@ -119,17 +142,28 @@ class RollupState:
     def stage_changes(self, changes: DataFrame) -> list[Draft]:
         """Stage the effect of a batch. The first draft holds its newest version of each report."""
         warehouse, versions = self.warehouse, log.changed_versions(changes)
+        if self._granted and not warehouse.has(self._granted):
+            raise RuntimeError(f"the state {self.name} lacks the allowance totals; start it again")
         drafts = self.versions.stage(warehouse, with_bucket(warehouse, versions))
         touched = Footprint(warehouse, INSTALLATION_YEAR, drafts[0])
         if not (buckets := touched.buckets):
             return drafts
         known = touched.read(self.versions.table).unionByName(drafts[0].rows)
         standing = log.deciding_versions(known).where("verified_tonnes IS NOT NULL")
-        totals = marts.registered_totals(standing, touched.read(self._copies["installations"]))
-        annual = touched.stage(self._annual, totals)
-        inputs = {name: warehouse.read(table, buckets) for name, table in self._copies.items()}
+        theirs = {name: touched.read(table) for name, table in self._copies.items()}
+        annual = touched.stage(self._annual, self._annual_of({**theirs, EMISSIONS.name: standing}))
+        fixed = {"installations": self._copies["installations"], "granted": self._granted}
+        inputs = {name: warehouse.read(table, buckets) for name, table in fixed.items() if table}
         return [*drafts, annual, *self._stage_marts({**inputs, "annual": annual.rows}, buckets)]
 
+    def _annual_of(self, raw: Inputs) -> DataFrame:
+        totals = marts.installation_totals(raw[EMISSIONS.name])
+        if self._granted:
+            accounts = raw[ALLOWANCES.name].groupBy(*INSTALLATION_YEAR)
+            counts = accounts.agg(F.count("*").alias(_ALLOWANCE_ROWS))
+            totals = totals.join(counts, INSTALLATION_YEAR, "left")
+        return marts.with_register(totals, raw[INSTALLATIONS.name])
+
     def _stage_marts(self, inputs: Inputs, buckets: Collection[int] | None) -> list[Draft]:
         warehouse = self.warehouse
 

@@ -6,7 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluebook.operators.skew import spread_join
+from fluebook.operators.skew import fits_broadcast, spread_join, unused_name
+
+# The cells of 64 bits in a filter of keys. Half of the other rows pass it at twenty million keys.
+_FILTER_CELLS = 1 << 19
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -22,9 +25,36 @@ def stack_labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
 def touched_by(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of every key that occurs in ``batch``. A hot key is spread over many tasks."""
     keys = batch.select(*key).distinct()
+    if _needs_filter(rows, keys):
+        rows, _ = _split_by_filter(rows, batch, key)
     return spread_join(rows, keys, key, "left_semi", spread_by=rows.columns).select(rows.columns)
 
 
 def untouched_by(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that ``touched_by`` leaves out, of a table that has few rows per key."""
-    return rows.join(batch.select(*key).distinct(), list(key), "left_anti").select(rows.columns)
+    keys = batch.select(*key).distinct()
+    doubtful, *clear = _split_by_filter(rows, batch, key) if _needs_filter(rows, keys) else [rows]
+    return stack([doubtful.join(keys, list(key), "left_anti").select(rows.columns), *clear])
+
+
+def _needs_filter(rows: DataFrame, keys: DataFrame) -> bool:
+    """Whether a join would shuffle all ``rows``, and equal keys of both sides hash alike."""
+    return rows.select(keys.columns).dtypes == keys.dtypes and not fits_broadcast(keys)
+
+
+def _split_by_filter(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> list[DataFrame]:
+    """The rows whose key may be in ``batch``, and those whose key is not. None is shuffled.
+
+    A Bloom filter of bounded size is broadcast in place of the keys. The fuller it is, the more
+    rows remain in doubt, which costs time and changes no result.
+    """
+    cell, mask = unused_name("cell", rows), unused_name("mask", rows)
+    hashed, one = F.xxhash64(*key), F.lit(1).cast("bigint")
+    place = F.pmod(F.shiftright(hashed, 12), F.lit(_FILTER_CELLS))
+    shifts = (F.shiftright(hashed, by).bitwiseAND(63).cast("int") for by in (0, 6))
+    low, high = (F.call_function("shiftleft", one, shift) for shift in shifts)
+    bits = low.bitwiseOR(high)
+    cells = batch.groupBy(place.alias(cell)).agg(F.bit_or(bits).alias(mask))
+    marked = rows.withColumn(cell, place).join(F.broadcast(cells), cell, "left")
+    passes = F.col(mask).bitwiseAND(bits).eqNullSafe(bits)
+    return [marked.where(condition).select(rows.columns) for condition in (passes, ~passes)]

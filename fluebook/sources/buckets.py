@@ -53,13 +53,18 @@ class Footprint:
 
     def read(self, table: Table) -> DataFrame:
         """The published rows of the touched keys, as far as the table has the key's columns."""
-        rows = self._warehouse.read(table, self.buckets)
+        rows = self.read_around(table)
         if not self._warehouse.has(table):
             return rows
-        if len(self._some_ids) <= MAX_LISTED_IDS:
-            rows = rows.where(_is_one_of(self._some_ids))
         return touched_by(rows, self._keys, [name for name in self._key if name in table.columns])
 
+    def read_around(self, table: Table) -> DataFrame:
+        """The published rows of the touched keys, and those others that a scan cannot skip."""
+        rows = self._warehouse.read(table, self.buckets)
+        if self._warehouse.has(table) and len(self._some_ids) <= MAX_LISTED_IDS:
+            return rows.where(_is_one_of(self._some_ids))
+        return rows
+
     def stage(self, table: Table, rows: DataFrame) -> Draft:
         """Stage the touched buckets, with ``rows`` in place of all rows of the touched keys."""
         kept = untouched_by(self._warehouse.read(table, self.buckets), self._keys, self._key)

@@ -6,7 +6,8 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from fluebook.operators.combining import touched_by
+from fluebook.operators import combining
+from fluebook.operators.combining import touched_by, untouched_by
 from fluebook.operators.dedupe import flag_repeated, keep_latest_report
 from fluebook.operators.skew import spread_join
 from fluebook.plans import marts, staging
@@ -116,6 +117,23 @@ def test_the_code_splits_the_hot_key_of_row_level_joins(scaled, skewed, resent,
     assert uneven == ["plain join"]
 
 
+@pytest.mark.parametrize("cut", [touched_by, untouched_by])
+def test_a_batch_too_large_to_broadcast_shuffles_few_other_rows(scaled, tmp_path, cut):
+    with measured(scaled, tmp_path) as work:
+        run_to_end(cut(scaled.range(ROWS), scaled.range(0, ROWS, 100), ["id"]))
+    assert sum(map(sum, work.shuffled_rows.values())) < ROWS / 10
+
+
+@pytest.mark.parametrize("cells", [1, 8, 1 << 19])
+def test_a_full_filter_of_keys_changes_no_row(scaled, monkeypatch, cells):
+    monkeypatch.setattr(combining, "_FILTER_CELLS", cells)
+    key = ["nullif(id % 700, 7) AS a", "nullif(string(id % 2), '0') AS b"]
+    rows, batch = scaled.range(2000).selectExpr("id", *key), scaled.range(0, 900, 7).selectExpr(key)
+    for cut, how in ((touched_by, "left_semi"), (untouched_by, "left_anti")):
+        plain = rows.join(batch, ["a", "b"], how).select(rows.columns)
+        assert_same_table(cut(rows, batch, ["a", "b"]), plain)
+
+
 def test_the_export_joins_evenly(scaled, skewed, tmp_path):
     with measured(scaled, tmp_path) as work:
         export_by_country(skewed["emissions"], skewed["installations"], str(tmp_path / "export"))
