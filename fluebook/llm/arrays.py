@@ -10,6 +10,9 @@ import xxhash
 # Two large odd constants, whose products spread every input bit over the whole word.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _SCRAMBLE = np.uint64(0xBF58476D1CE4E5B9)
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# Words up to this many bytes are hashed side by side, and longer ones one by one.
+_SHORT_WORD = 64
 
 
 class Words(NamedTuple):
@@ -38,6 +41,31 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), counts)
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word that ``split_words`` finds, and how many words each text has.
+
+    No word is copied or looked up, so this is the quicker way where spellings are not needed.
+    """
+    lines = pc.binary_join_element_wise(texts, *(pa.scalar(s, texts.type) for s in (" " * 8, "")))
+    content = content_of(lines)
+    in_word = (content != ord(" ")) & ((content < ord("\t")) | (content > ord("\r")))
+    edges = np.flatnonzero(np.diff(in_word, prepend=False))
+    starts, sizes = edges[::2].copy(), edges[1::2] - edges[::2]
+    eight_from = np.ndarray(max(len(content) - 7, 0), "<u8", content, strides=1)
+
+    hashes = chain_hash(sizes, eight_from[starts] & _FIRST_BYTES.take(sizes, mode="clip"))
+    longer = np.flatnonzero(sizes > 8)
+    for done in range(8, _SHORT_WORD, 8):
+        left = sizes[longer] - done
+        piece = eight_from[starts[longer] + done] & _FIRST_BYTES.take(left, mode="clip")
+        hashes[longer] = chain_hash(hashes[longer], piece)
+        longer = longer[left > 8]
+    whole = (xxhash.xxh3_64_intdigest(content[starts[at] :][: sizes[at]]) for at in longer)
+    hashes[longer] = np.fromiter(whole, np.uint64, len(longer)).view(np.int64)
+    ends = np.cumsum(pc.binary_length(lines).to_numpy())
+    return hashes, np.diff(np.searchsorted(starts, ends), prepend=0)
+
+
 def content_of(strings: pa.Array) -> np.ndarray:
     """The bytes of some strings end to end, without a copy."""
     strings = strings.cast(pa.large_binary())

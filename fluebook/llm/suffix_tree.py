@@ -11,14 +11,17 @@ It is retained if it diverges from that parent, or if a longer context that ends
 is scored in the longest retained suffix of what precedes it.
 
 The contexts and their counts grow with the corpus and stay in Spark tables. Scoring broadcasts
-only grams that hold ``_BROADCAST_SHARE`` of all tokens and joins the others, so the broadcast is
-bounded and no key of the join is hot.
+only grams that hold ``_BROADCAST_SHARE`` of all tokens and looks the others up shard by shard, so
+the broadcast is bounded. What is as numerous as the tokens themselves is shuffled in parcels.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -27,36 +30,43 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from fluebook.llm.arrays import chain_hash, ranges, row_numbers, split_words
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from fluebook.llm.arrays import (
+    binary_array,
+    chain_hash,
+    first_of_runs,
+    hash_words,
+    ranges,
+    row_numbers,
+)
+from fluebook.llm.parcels import Parcels, Records, sum_by
 from fluebook.llm.rows import repeat_rows, text_or_empty
-from fluebook.llm.tasks import map_slices
+from fluebook.llm.tasks import map_slices, prepare_executors
 from fluebook.operators.combining import stack
-from fluebook.sources.scratch import materialize
+from fluebook.sources.scratch import Store, materialize, shuffles_released, working_tables
 
 _END = 0x5EED_0E0D_5EED_0E0D
 _ROOT = 0
 _BROADCAST_SHARE = 2e-7
 _SCREEN_CELLS = 1 << 22
 _GRAMS_PER_CELL = 4
+_SHARDS_PER_TASK = 2
+# Texts are scored in as many parts as keep the shuffle on disk to this many grams per token.
+_QUESTIONS_PER_TOKEN = 0.4
 
 _TOKEN_COUNTS = pa.schema({"gram": pa.int64(), "count": pa.int64()})
-_COUNTS = pa.schema({"context": pa.int64(), "suffix": pa.int64(), "count": pa.int64()})
+_COUNTS = pa.schema(dict.fromkeys(("gram", "context", "suffix", "count"), pa.int64()))
 _CONTEXTS = pa.schema(
     dict.fromkeys(("context", "parent", "depth", "total", "distinct"), pa.int64())
     | {"divergence": pa.float64()}
 )
-_TOTALS = pa.struct(
-    {
-        "n_tokens": pa.int64(),
-        "n_known": pa.int64(),
-        "base_score": pa.float64(),
-        "score": pa.float64(),
-    }
-)
-_SCORED = pa.schema(
-    {"doc_id": pa.int64(), "text_hash": pa.int64(), "gram": pa.int64(), "totals": _TOTALS}
-)
+# A handle is a hash of a row's id and text, under which the parts of its score come together.
+_QUESTION = {"gram": np.int64, "handle": np.int64}
+_SUMS = {"n_known": np.int64, "base_score": np.float64, "score": np.float64}
+_ANSWER = {"handle": np.int64} | _SUMS
+_ANSWERS = pa.schema({name: pa.from_numpy_dtype(kind) for name, kind in _ANSWER.items()})
+_TOTALS = pa.schema([*_ANSWERS, *((name, pa.int64()) for name in ("doc_id", "n_tokens", "asked"))])
 
 
 @dataclass(frozen=True)
@@ -92,34 +102,39 @@ def fit_suffix_tree(
     A null or empty text is the end token alone, and repeated rows each count. Without rows, the
     model gives every token the probability 1.
     """
-    texts = docs.select(text_or_empty(text_col).alias("text"))
-    root = _count_tokens(texts)
-    tokens, vocabulary = root.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    probability = (F.col("count") + 0.5) / (tokens + 0.5 * (vocabulary + 1))
-    entries = root.withColumns({"suffix": F.lit(_ROOT).cast("bigint"), "probability": probability})
-
-    # With one count left out and one moved to the parent, a follower seen twice has none left.
-    # So a context diverges by more than 0 only if some token follows it three times.
-    repeats = 3 if min_divergence > 0 else 2
-    levels = []
-    for depth in range(1, max_depth + 1):
-        entries = _smooth(_count_followers(texts, entries, depth), entries, min_count, repeats)
-        levels.append(entries)
-
-    contexts = docs.sparkSession.createDataFrame(_CONTEXTS.empty_table())
-    gain = F.log10(2 * F.col("count") + 1)
-    terms = [root.withColumns({"weight": gain, "base_weight": gain})]
-    for depth, entries in reversed(list(enumerate(levels, 1))):
-        children = contexts.where(F.col("depth") == depth + 1)
-        retained = _retain(_divergences(entries), children, min_divergence)
-        contexts = contexts.unionByName(retained.withColumn("depth", F.lit(depth)))
-        followers = entries.join(retained, "context", "left_semi")
-        terms.append(_terms(followers, "gram", "count", "gain"))
-    left_over = contexts.withColumn("left_over", F.log10(F.col("distinct") / F.col("total")))
-    terms.append(_terms(left_over, "context", "total", "left_over"))
-    sums = (F.sum(name).alias(name) for name in ("weight", "base_weight"))
-    grams = materialize(stack(terms).groupBy("gram").agg(F.max("count").alias("count"), *sums))
-    return SuffixTree(contexts, grams, max_depth, tokens, vocabulary)
+    spark, texts = docs.sparkSession, docs.select(text_or_empty(text_col).alias("text"))
+    with shuffles_released(spark), ExitStack() as unfinished:
+        root = _count_tokens(texts)
+        tokens, vocabulary = root.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        share = (F.col("count") + 0.5) / (tokens + 0.5 * (vocabulary + 1))
+        entries = root.withColumns({"suffix": F.lit(_ROOT).cast("bigint"), "probability": share})
+
+        # With one count left out and one moved to the parent, a follower seen twice has none left.
+        # So a context diverges by more than 0 only if some token follows it three times.
+        repeats = 3 if min_divergence > 0 else 2
+        levels = []
+        for depth in range(1, max_depth + 1):
+            level = unfinished.enter_context(ExitStack())
+            for_level = level.enter_context(working_tables(spark))
+            candidates = entries.where(F.col("count") >= max(min_count, repeats))
+            with working_tables(spark) as for_now:
+                counts = _count_followers(texts, candidates, entries, depth, tokens, for_now)
+                sizes = for_now(_sizes(counts, candidates, repeats))
+                entries = _smooth(counts, sizes, entries, for_level)
+            levels.append((depth, entries, level))
+
+        contexts, grams = [spark.createDataFrame(_CONTEXTS.empty_table())], []
+        for depth, entries, level in reversed(levels):
+            children = contexts[-1]
+            with level:
+                retained = _retain(_divergences(entries), children, min_divergence)
+                followers = entries.join(retained, "context", "left_semi")
+                grams.append(_weights(_terms(followers, "gram", "count", "gain"), children))
+            contexts.append(retained.withColumn("depth", F.lit(depth)))
+        gain = F.log10(2 * F.col("count") + 1)
+        singles = root.withColumns({"weight": gain, "base_weight": gain})
+        grams.append(_weights(singles, contexts[-1]))
+    return SuffixTree(stack(contexts), stack(grams), max_depth, tokens, vocabulary)
 
 
 def score_texts(
@@ -132,32 +147,41 @@ def score_texts(
     the end token alone. Repeated rows and null or repeated ids each get their own result, other
     columns are ignored, and an empty table gives an empty result.
     """
+    spark, doc_id = docs.sparkSession, F.col(id_col).cast("bigint").alias("doc_id")
+    texts = docs.select(doc_id, text_or_empty(text_col).alias("text"))
+    texts = texts.withColumn("handle", F.xxhash64(F.isnull("doc_id"), "doc_id", "text"))
     is_common = F.col("count") >= _BROADCAST_SHARE * model.train_tokens
-    common = model.grams.where(is_common).drop("count").toArrow()
     rare = model.grams.where(~is_common).drop("count")
     unseen = math.log10(0.5 / (model.train_tokens + 0.5 * (model.vocabulary_size + 1)))
-    scorer = docs.sparkSession.sparkContext.broadcast(
-        _Scorer(common, _Screen(rare), unseen, model.max_depth)
-    )
 
-    doc_id = F.col(id_col).cast("bigint").alias("doc_id")
-    texts = docs.select(doc_id, text_or_empty(text_col).alias("text"))
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    partial = map_slices(texts, lambda batch: scorer.value.score(batch), _SCORED)
-    from_rare_grams = {
-        "n_tokens": F.lit(0),
-        "n_known": F.col("base_weight").isNotNull().cast("bigint"),
-        "base_score": F.col("base_weight"),
-        "score": F.col("weight"),
-    }
-    sums = (
-        F.sum(F.coalesce(F.col("totals")[name], added)).alias(name)
-        for name, added in from_rare_grams.items()
-    )
+    with shuffles_released(spark):
+        common = model.grams.where(is_common).drop("count").toArrow()
+        scorer = spark.sparkContext.broadcast(
+            _Scorer(common, _Screen(rare), unseen, model.max_depth)
+        )
+        totals = materialize(map_slices(texts, lambda batch: scorer.value.totals(batch), _TOTALS))
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        questions = Parcels(_QUESTION, rare.count(), _SHARDS_PER_TASK * tasks)
+        to_ask, tokens = (n or 0 for n in totals.agg(F.sum("asked"), F.sum("n_tokens")).first())
+        parts = math.ceil(to_ask / (_QUESTIONS_PER_TOKEN * max(tokens, model.train_tokens, 1)))
+        answers = Parcels(_ANSWER, to_ask // max(parts, 1))
+
+        def ask(batch: pa.RecordBatch) -> Iterator[dict]:
+            asked = scorer.value.questions(batch)
+            yield questions.pack(asked["gram"], asked)
+
+        from_rare_grams = []
+        for part in range(parts):
+            some = texts.where(F.pmod("handle", F.lit(parts)) == part)
+            found = _look_up(map_slices(some, ask, questions.schema), rare, questions, answers)
+            from_rare_grams.append(materialize(answers.map_shards(found, _sum_answers, _ANSWERS)))
+        scorer.destroy()
+
+    sums = (F.sum(name).alias(name) for name in ("n_tokens", *_SUMS))
     summed = (
-        partial.join(rare, "gram", "left")
-        .groupBy("doc_id", "text_hash")
-        .agg(F.count("totals").alias("copies"), *sums)
+        stack([totals, *from_rare_grams])
+        .groupBy("handle")
+        .agg(F.max("doc_id").alias("doc_id"), F.count("n_tokens").alias("copies"), *sums)
     )
     return repeat_rows(summed, "copies", "copy").selectExpr(
         "doc_id",
@@ -170,64 +194,69 @@ def score_texts(
 
 def _count_tokens(texts: DataFrame) -> DataFrame:
     def count(batch: pa.RecordBatch) -> Iterator[dict]:
-        tokens = _Tokens.of(batch["text"])
-        yield {"gram": tokens.alphabet, "count": np.bincount(tokens.codes)}
+        grams, counts = np.unique(_Tokens.of(batch["text"]).hashes, return_counts=True)
+        yield {"gram": grams, "count": counts}
 
     partial = map_slices(texts, count, _TOKEN_COUNTS)
     return materialize(partial.groupBy("gram").agg(F.sum("count").alias("count")))
 
 
-def _count_followers(texts: DataFrame, above: DataFrame, depth: int) -> DataFrame:
+def _count_followers(
+    texts: DataFrame, candidates: DataFrame, above: DataFrame, depth: int, tokens: int, store: Store
+) -> DataFrame:
     """The repeated grams of a context of one depth and a token, and how often each is seen.
 
-    ``context`` is the gram without its last token and ``suffix`` the gram without its first. Both
-    must be entries of the level above. A token seen once in a context gives its only count to the
-    parent, and so needs no entry.
+    ``context`` is the gram without its last token and must be among the candidates. ``suffix`` is
+    the gram without its first and must be an entry of the level above. A token seen once in a
+    context gives its only count to the parent, and so needs no entry.
     """
-    screen = texts.sparkSession.sparkContext.broadcast(_Screen(above))
+    screens = texts.sparkSession.sparkContext.broadcast((_Screen(candidates), _Screen(above)))
+    parcels = Parcels({"context": np.int64, "suffix": np.int64, "count": np.int32}, tokens)
 
     def count(batch: pa.RecordBatch) -> Iterator[dict]:
         *_, (shorter, _), (grams, whole) = _Tokens.of(batch["text"]).grams(depth)
-        listed = screen.value.may_hold(shorter)
-        places = np.flatnonzero(whole & listed & np.roll(listed, 1))
-        _, firsts, counts = np.unique(grams[places], return_index=True, return_counts=True)
-        context, suffix = shorter[places[firsts] - 1], shorter[places[firsts]]
+        contexts, suffixes = screens.value
+        places = np.flatnonzero(whole & np.roll(contexts.may_hold(shorter), 1))
+        places = places[suffixes.may_hold(shorter[places])]
+        _, seen = sum_by(grams[places], {"at": places, "count": np.ones_like(places)}, "count")
         # Equal contexts side by side compress better in the shuffle.
-        order = np.argsort(context)
-        yield {"context": context[order], "suffix": suffix[order], "count": counts[order]}
-
-    partial = map_slices(texts, count, _COUNTS)
-    summed = partial.groupBy("context", "suffix").agg(F.sum("count").alias("count"))
-    repeated = materialize(summed.where("count > 1"))
-    screen.unpersist()
-    return repeated
+        order = np.argsort(shorter[seen["at"] - 1])
+        at, counts = seen["at"][order], seen["count"][order]
+        counted = {"context": shorter[at - 1], "suffix": shorter[at], "count": counts}
+        yield parcels.pack(grams[at], counted)
 
+    def add_up(counted: Records) -> Records:
+        grams, sums = sum_by(chain_hash(counted["context"], counted["suffix"]), counted, "count")
+        repeated = np.flatnonzero(sums["count"] > 1)
+        return {name: values[repeated] for name, values in (sums | {"gram": grams}).items()}
 
-def _smooth(counts: DataFrame, above: DataFrame, min_count: int, repeats: int) -> DataFrame:
-    """The entries of one level, for the candidates that some token follows ``repeats`` times."""
+    counts = store(parcels.map_shards(map_slices(texts, count, parcels.schema), add_up, _COUNTS))
+    screens.destroy()
+    return counts
 
-    @F.arrow_udf("bigint")
-    def gram_of(context: pa.Array, suffix: pa.Array) -> pa.Array:
-        return pa.array(chain_hash(context.to_numpy(), suffix.to_numpy()))
 
-    count, total = F.col("count"), F.col("total")
-    candidates = above.selectExpr("gram AS context", "suffix AS parent", "count AS total")
-    sizes = (
+def _sizes(counts: DataFrame, candidates: DataFrame, repeats: int) -> DataFrame:
+    """``total`` and ``distinct`` of the candidates that some token follows ``repeats`` times."""
+    contexts = candidates.selectExpr("gram AS context", "suffix AS parent", "count AS total")
+    return (
         counts.groupBy("context")
-        .agg(F.sum(count - 1).alias("kept"), F.max(count).alias("most"))
+        .agg(F.sum(F.col("count") - 1).alias("kept"), F.max("count").alias("most"))
         .where(F.col("most") >= repeats)
-        .join(candidates.where(total >= min_count), "context")
-        .select("context", "parent", "total", (total - F.col("kept")).alias("distinct"))
-        .transform(materialize)
+        .join(contexts, "context")
+        .select("context", "parent", "total", (F.col("total") - F.col("kept")).alias("distinct"))
     )
+
+
+def _smooth(counts: DataFrame, sizes: DataFrame, above: DataFrame, store: Store) -> DataFrame:
+    """The entries of one level, for the contexts in ``sizes``."""
     inherited = above.selectExpr("gram AS suffix", "probability AS inherited")
-    entries = counts.join(sizes, "context").join(inherited, "suffix")
-    entries = materialize(entries.withColumn("gram", gram_of("context", "suffix")))
+    # Joining by context last leaves its rows together, so they are stored and grouped cheaply.
+    entries = store(counts.join(inherited, "suffix").join(sizes, "context"))
 
     from_parent = F.col("distinct") * F.col("inherited")
-    smoothed = count - 1 + from_parent
+    smoothed = F.col("count") - 1 + from_parent
     gain = F.log10(smoothed / from_parent)
-    return entries.withColumns({"probability": smoothed / total, "gain": gain})
+    return entries.withColumns({"probability": smoothed / F.col("total"), "gain": gain})
 
 
 def _divergences(entries: DataFrame) -> DataFrame:
@@ -254,23 +283,73 @@ def _terms(rows: DataFrame, gram: str, count: str, weight: str) -> DataFrame:
     return terms.toDF("gram", "count", "weight", "base_weight")
 
 
+def _weights(terms: DataFrame, contexts: DataFrame) -> DataFrame:
+    """The grams of one length: their ``terms``, and what those that are contexts leave over."""
+    if contexts.isEmpty():
+        return materialize(terms)
+    left_over = contexts.withColumn("left_over", F.log10(F.col("distinct") / F.col("total")))
+    terms = terms.unionByName(_terms(left_over, "context", "total", "left_over"))
+    sums = (F.sum(name).alias(name) for name in ("weight", "base_weight"))
+    return materialize(terms.groupBy("gram").agg(F.max("count").alias("count"), *sums))
+
+
+def _look_up(asked: DataFrame, grams: DataFrame, questions: Parcels, answers: Parcels) -> DataFrame:
+    """Parcels of what the grams that were asked for add to each handle.
+
+    A task holds one shard of the grams at a time and lets the questions stream past it, so its
+    memory does not depend on how often a gram is asked for.
+    """
+
+    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            shard, asks = batch["shard"].to_numpy(), np.asarray(batch["known"].is_null())
+            starts = np.flatnonzero(first_of_runs(shard) | first_of_runs(asks))
+            for start, end in pairwise([*starts, len(batch)]):
+                yield (shard[start], asks[start]), batch[start:end]
+
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {}
+        for (shard, asks), run in groupby(runs(batches), itemgetter(0)):
+            if not asks:
+                known = pa.chunked_array([rows["known"] for _, rows in run])
+                held = {shard: _Weights(pa.Table.from_struct_array(known))}
+            elif shard in held:
+                for _, rows in run:
+                    wanted = questions.unpack(rows)
+                    found, added = held[shard].find(wanted["gram"])
+                    sums = _sum_answers(added | {"handle": wanted["handle"][found]})
+                    packed = answers.pack(sums["handle"], sums)
+                    yield pa.RecordBatch.from_pydict(packed, answers.schema)
+            pa.default_memory_pool().release_unused()
+
+    shard = F.pmod("gram", F.lit(questions.shards)).cast("int").alias("shard")
+    return (
+        stack([asked, grams.select(shard, F.struct("*").alias("known"))])
+        .repartition("shard")
+        .sortWithinPartitions(2 * F.col("shard") + F.isnull("known").cast("int"))
+        .mapInArrow(answer, from_arrow_schema(answers.schema))
+    )
+
+
+def _sum_answers(answers: Records) -> Records:
+    return sum_by(answers["handle"], answers, *_SUMS)[1]
+
+
 class _Tokens(NamedTuple):
-    """Tokens as ``codes`` into ``alphabet``, of which ``counts[i]`` belong to text ``i``."""
+    """The ``hashes`` of some tokens, of which ``counts[i]`` belong to text ``i``."""
 
-    alphabet: np.ndarray
-    codes: np.ndarray
+    hashes: np.ndarray
     counts: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_Tokens":
-        words = split_words(pc.ascii_lower(texts))
-        codes = np.insert(words.codes, np.cumsum(words.counts), len(words.vocabulary))
-        return cls(np.append(words.hashes(), _END), codes, words.counts + 1)
+        words, counts = hash_words(pc.ascii_lower(texts))
+        return cls(np.insert(words, np.cumsum(counts), _END), counts + 1)
 
     def grams(self, max_depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each depth from 0: the gram that ends in each token, and if it lies in one text."""
         words_before = ranges(np.zeros_like(self.counts), self.counts)
-        grams = self.alphabet[self.codes]
+        grams = self.hashes
         for depth in range(max_depth + 1):
             if depth:
                 # The token before a text is the end of another; before the first, that of the last.
@@ -286,19 +365,62 @@ class _Screen:
     """
 
     _BIT_SHIFTS, _CELL_SHIFT = (0, 6, 12), 18
+    _STRIPES = pa.schema({"first": pa.int32(), "cells": pa.binary()})
 
     def __init__(self, table: DataFrame) -> None:
-        size = min(_SCREEN_CELLS, table.count() // _GRAMS_PER_CELL + 1)
-        cell = F.pmod(F.shiftright("gram", self._CELL_SHIFT), F.lit(size)).cast("int")
-        bits = (F.expr(f"shiftleft(1L, int((gram >> {by}) & 63))") for by in self._BIT_SHIFTS)
-        mask = F.bit_or(reduce(lambda some, more: some.bitwiseOR(more), bits))
-        filled = table.groupBy(cell.alias("cell")).agg(mask.alias("mask")).toArrow()
+        count = table.count()
+        size = min(_SCREEN_CELLS, count // _GRAMS_PER_CELL + 1)
+        parcels = Parcels({"cell": np.int32, "mask": np.int64}, count)
+        step = parcels.shards
+
+        def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                cells, masks = _Screen._bits(batch["gram"].to_numpy(), size)
+                packed = parcels.pack(cells, {"cell": cells, "mask": masks})
+                yield pa.RecordBatch.from_pydict(packed, parcels.schema)
+
+        def fill(bits: Records) -> dict:
+            first = bits["cell"][0] % step
+            cells = np.zeros(len(range(first, size, step)), np.int64)
+            np.bitwise_or.at(cells, bits["cell"] // step, bits["mask"])
+            return {"first": [first], "cells": binary_array(cells, [len(cells)])}
+
+        prepare_executors(table.sparkSession)
+        dealt = table.select("gram").mapInArrow(deal, from_arrow_schema(parcels.schema))
         self._cells = np.zeros(size, np.int64)
-        self._cells[filled["cell"].to_numpy()] = filled["mask"].to_numpy()
+        for first, cells in parcels.map_shards(dealt, fill, self._STRIPES).collect():
+            self._cells[first::step] = np.frombuffer(cells, np.int64)
 
     def may_hold(self, grams: np.ndarray) -> np.ndarray:
-        mask = reduce(np.bitwise_or, (1 << ((grams >> by) & 63) for by in self._BIT_SHIFTS))
-        return self._cells[(grams >> self._CELL_SHIFT) % len(self._cells)] & mask == mask
+        cells, masks = self._bits(grams, len(self._cells))
+        return self._cells[cells] & masks == masks
+
+    @classmethod
+    def _bits(cls, grams: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        masks = reduce(np.bitwise_or, (1 << ((grams >> by) & 63) for by in cls._BIT_SHIFTS))
+        return (grams >> cls._CELL_SHIFT) % size, masks
+
+
+class _Weights:
+    """Some rows of a model's ``grams``, in memory."""
+
+    def __init__(self, grams: pa.Table) -> None:
+        # Grams of different lengths are stored apart, so a hash can stand for two of them.
+        sums = [(name, "sum") for name in ("weight", "base_weight")]
+        grams = grams.group_by("gram", use_threads=False).aggregate(sums)
+        self._grams = pd.Index(grams["gram"].to_numpy())
+        self._adds = {
+            "n_known": grams["base_weight_sum"].is_valid().to_numpy(),
+            "base_score": grams["base_weight_sum"].fill_null(0).to_numpy(),
+            "score": grams["weight_sum"].to_numpy(),
+        }
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, Records]:
+        """Which of the grams are here, and what each of those adds to the sums of its text."""
+        rows = self._grams.get_indexer(grams)
+        found = rows >= 0
+        rows = rows[found]
+        return found, {name: values[rows] for name, values in self._adds.items()}
 
 
 class _Scorer:
@@ -311,36 +433,40 @@ class _Scorer:
     """
 
     def __init__(self, common: pa.Table, rare: _Screen, unseen: float, max_depth: int) -> None:
-        self._common = pd.Index(common["gram"].to_numpy())
-        self._weights = common["weight"].to_numpy()
-        self._base_weights = common["base_weight"].fill_null(0).to_numpy()
-        self._rare, self._unseen, self._max_depth = rare, unseen, max_depth
-
-    def score(self, batch: pa.RecordBatch) -> Iterator[dict]:
+        self._common, self._rare = _Weights(common), rare
+        self._unseen, self._max_depth = unseen, max_depth
+
+    def totals(self, batch: pa.RecordBatch) -> Iterator[dict]:
+        """Each text's sums without its rare grams, and how many of those are to be ``asked``."""
+        tokens, size = _Tokens.of(batch["text"]), len(batch)
+        sums = {name: np.zeros(size, np.int64) for name in ("n_known", "asked")}
+        sums |= {name: tokens.counts * self._unseen for name in ("base_score", "score")}
+        text_of = row_numbers(tokens.counts)
+        for known, added, asked, _ in self._walk(tokens):
+            for name, values in added.items():
+                sums[name] += np.bincount(text_of[known], values, size).astype(_SUMS[name])
+            sums["asked"] += np.bincount(text_of[asked], minlength=size)
+        names = {name: batch[name] for name in ("doc_id", "handle")}
+        yield names | sums | {"n_tokens": tokens.counts}
+
+    def questions(self, batch: pa.RecordBatch) -> Records:
+        """The grams that may be rare ones of the model, text by text."""
         tokens = _Tokens.of(batch["text"])
-        text_of, size = row_numbers(tokens.counts), len(batch)
-        places, score = np.arange(len(text_of)), tokens.counts * self._unseen
-        for depth, (grams, whole) in enumerate(tokens.grams(self._max_depth)):
+        found = [(asked, grams) for *_, asked, grams in self._walk(tokens)]
+        places, grams = map(np.concatenate, zip(*found, strict=True))
+        order = np.argsort(places, kind="stable")
+        handles = np.repeat(batch["handle"].to_numpy(), tokens.counts)
+        return {"gram": grams[order], "handle": handles[places[order]]}
+
+    def _walk(self, tokens: _Tokens) -> Iterator[tuple]:
+        """Per depth: the places of common grams, what they add, and the places and grams to ask."""
+        places = np.arange(len(tokens.hashes))
+        for grams, whole in tokens.grams(self._max_depth):
             places = places[whole[places]]
-            text, gram = text_of[places], grams[places]
-            found = self._common.get_indexer(gram)
-            known = found >= 0
-            if not depth:
-                hits = np.bincount(text[known], minlength=size)
-                base = score + np.bincount(text[known], self._base_weights[found[known]], size)
-            score += np.bincount(text[known], self._weights[found[known]], size)
-            asked = ~known & self._rare.may_hold(gram)
-            asking = batch.select(["doc_id", "text_hash"]).take(text[asked])
-            yield self._rows(asking, gram[asked], pa.nulls(len(asking), _TOTALS))
+            gram = grams[places]
+            known, added = self._common.find(gram)
+            asked = ~known
+            asked[~known] = self._rare.may_hold(gram[asked])
+            yield places[known], added, places[asked], gram[asked]
             # A gram has a weight only if its suffix has one.
             places = places[known | asked]
-        columns = [tokens.counts, hits, base, score]
-        # The totals need no gram, only a key that spreads them evenly over the join's tasks.
-        doc_ids = batch["doc_id"].fill_null(0).to_numpy()
-        anywhere = chain_hash(batch["text_hash"].to_numpy(), doc_ids)
-        yield self._rows(batch, anywhere, pa.StructArray.from_arrays(columns, type=_TOTALS))
-
-    @staticmethod
-    def _rows(texts: pa.RecordBatch, gram: np.ndarray, totals: pa.Array) -> dict:
-        handle = {name: texts[name] for name in ("doc_id", "text_hash")}
-        return handle | {"gram": gram, "totals": totals}

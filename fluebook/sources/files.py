@@ -1,5 +1,7 @@
 """Small file operations on whatever storage Spark is configured for (HDFS, object store, disk)."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -73,6 +75,15 @@ class Folder:
         self._storage.deleteOnExit(made)
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def working_subfolder(self, prefix: str) -> Iterator[str]:
+        """A ``temporary_subfolder`` that is removed as soon as the block ends."""
+        made = self.temporary_subfolder(prefix)
+        try:
+            yield made
+        finally:
+            self._storage.delete(self._path_of(made), True)
+
     def _locate(self, name: str):
         return self._path_of(f"{self.path}/{name}")
 

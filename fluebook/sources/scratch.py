@@ -1,12 +1,19 @@
 """Working files on shared storage, so that the loss of an executor loses none of them."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fluebook.session import is_local
 from fluebook.sources.files import Folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
@@ -20,10 +27,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     knows their true size: it broadcasts them in a join only if they are small enough, and can
     split a skewed partition of the other side if they are not.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    return _written(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """A ``materialize`` for rows that are not needed after the block, which removes their files."""
+    with Folder(spark, _shared_root(spark)).working_subfolder("fluebook") as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid4().hex}")
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files when it ends, unless the session says otherwise.
+
+    By default they stay until a garbage collection, so those of a long job's steps pile up.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:

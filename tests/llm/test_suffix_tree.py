@@ -1,13 +1,17 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from fluebook.llm import queries, suffix_tree
+from fluebook.llm import parcels, queries, suffix_tree
+from fluebook.llm.arrays import hash_words, split_words
 from fluebook.llm.suffix_tree import fit_suffix_tree, score_texts
+from tests.event_log import measured
 from tests.helpers import arrow_table, assert_same_table
 from tests.llm.corpus import docs_of, odd_rows, prose, records, words_of
 
@@ -114,6 +118,51 @@ def test_a_rare_context_is_not_crowded_out_by_other_text(spark):
     assert_same_table(scores, arrow_table(SCORES, [plain.row(*row) for row in rare]))
 
 
+def test_scores_do_not_depend_on_shards_or_batches(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_BROADCAST_SHARE", 0.002)
+    monkeypatch.setattr(parcels, "RECORDS_PER_SHARD", 50)
+    session, random = spark.newSession(), Random(0)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rows = [(at, patterned(random)) for at in range(100)]
+    plain = PlainTree([text for _, text in rows[:80]], 3, 0)
+    scores = score_texts(fit_suffix_tree(docs_of(session, rows[:80])), docs_of(session, rows))
+    assert_same_table(scores, arrow_table(SCORES, [plain.row(*row) for row in rows]))
+
+
+def test_no_row_is_shuffled_per_token_and_no_working_file_stays(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(suffix_tree, "_BROADCAST_SHARE", 2.0)
+    session, random, scratch = spark.newSession(), Random(0), tmp_path / "scratch"
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", str(scratch))
+    words = [f"w{number}" for number in range(8)]
+    docs = docs_of(session, [(at, " ".join(random.choices(words, k=5000))) for at in range(40)])
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {file for root in blocks.localDirsString() for file in Path(root).glob("*/shuffle*")}
+
+    before = shuffle_files()
+    with measured(session, tmp_path) as work:
+        model = fit_suffix_tree(docs)
+        needed = {Path(file).parent.parent.name for file in model.grams.inputFiles()}
+        needed |= {Path(file).parent.parent.name for file in model.contexts.inputFiles()}
+        others = [f for f in scratch.rglob("*.parquet") if f.parent.parent.name not in needed]
+        scores = score_texts(model, docs)
+        left_behind = sum(file.stat().st_size for file in shuffle_files() - before)
+        assert sum(row["n_known"] for row in records(scores)) == model.train_tokens
+    assert sum(map(sum, work.shuffled_rows.values())) < model.train_tokens / 2
+    assert sum(pq.read_metadata(file).num_rows for file in others) <= model.vocabulary_size
+    assert left_behind < model.train_tokens
+
+
+def test_words_of_any_length_have_equal_hashes_only_if_they_are_equal():
+    words = ["x" * size + end for size in range(80) for end in ("a", "b", "\0", "\x1f", "é")]
+    texts = pa.array(["left out", " ".join(words), "", "\t\n", "\x0b\x0c\r".join(words), "a"])[1:]
+    (hashes, counts), split = hash_words(texts), split_words(texts)
+    assert counts.tolist() == split.counts.tolist()
+    assert len(set(zip(hashes, split.codes, strict=True))) == len(set(hashes)) == len(words)
+
+
 def test_every_state_of_the_plain_model_is_a_distribution():
     random = Random(0)
     plain = PlainTree([patterned(random) for _ in range(50)], 3, 0.002)
