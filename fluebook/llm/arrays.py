@@ -83,6 +83,20 @@ def chain_hash(state: np.ndarray, value: np.ndarray) -> np.ndarray:
     return mixed.view(np.int64)
 
 
+def modulo(hashes: np.ndarray, divisor: int) -> np.ndarray:
+    """``hashes % divisor`` by way of a division, which NumPy does much more quickly."""
+    return hashes - hashes // divisor * divisor
+
+
+def rough_order(hashes: np.ndarray) -> np.ndarray:
+    """The places of 64-bit hashes, ordered by all but the lowest bits that a place takes up.
+
+    Sorting the hashes with their places in those bits is several times quicker than ``argsort``.
+    """
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    return np.sort(hashes & ~low_bits | np.arange(len(hashes))) & low_bits
+
+
 def row_starts(counts: np.ndarray) -> np.ndarray:
     """Where each row begins when rows of these lengths lie end to end."""
     return np.cumsum(counts) - counts

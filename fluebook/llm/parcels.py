@@ -4,14 +4,15 @@ A row per record costs Spark more time and space than the record itself. So a ta
 for one shard into one row, a parcel, and Spark groups the parcels by ``shard``.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fluebook.llm.arrays import binary_array, content_of, first_of_runs
+from fluebook.llm.arrays import binary_array, content_of, first_of_runs, modulo, rough_order
+from fluebook.llm.tasks import prepare_executors
 
 # There are as many shards as it takes for each to hold about this many records.
 RECORDS_PER_SHARD = 1 << 19
@@ -29,7 +30,7 @@ class Parcels:
 
     def pack(self, hashes: np.ndarray, records: Records) -> dict:
         """The columns of a parcel per shard. A record's shard is its hash modulo ``shards``."""
-        shard = (hashes % self.shards).astype(np.min_scalar_type(self.shards))
+        shard = modulo(hashes, self.shards).astype(np.min_scalar_type(self.shards))
         order = np.argsort(shard, kind="stable")
         sizes = np.bincount(shard)
         filled = np.flatnonzero(sizes)
@@ -38,6 +39,23 @@ class Parcels:
             for name, kind in self._types.items()
         }
 
+    def pack_rows(
+        self, rows: DataFrame, function: Callable[[Records], tuple[np.ndarray, Records]]
+    ) -> DataFrame:
+        """Parcels of the hashes and records that ``function`` makes of the columns of ``rows``.
+
+        They are computed much more quickly within ``tasks.narrow_rows``.
+        """
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for table in _gathered(batches):
+                columns = {name: table[name].to_numpy() for name in table.column_names}
+                yield pa.RecordBatch.from_pydict(self.pack(*function(columns)), self.schema)
+                pa.default_memory_pool().release_unused()
+
+        prepare_executors(rows.sparkSession)
+        return rows.mapInArrow(run, from_arrow_schema(self.schema))
+
     def unpack(self, parcels: pa.RecordBatch) -> Records:
         return {name: content_of(parcels[name]).view(kind) for name, kind in self._types.items()}
 
@@ -57,10 +75,31 @@ class Parcels:
 
 def sum_by(keys: np.ndarray, records: Records, *summed: str) -> tuple[np.ndarray, Records]:
     """The distinct keys and a record for each. Fields not ``summed`` must follow from the key."""
-    order = np.argsort(keys)
+    order = rough_order(keys)
+    # A stable sort has little to do where the keys are nearly in order.
+    order = order[np.argsort(keys[order], kind="stable")]
     starts = np.flatnonzero(first_of_runs(keys[order]))
     firsts = order[starts]
     return keys[firsts], {
         name: np.add.reduceat(values[order], starts) if name in summed else values[firsts]
         for name, values in records.items()
     }
+
+
+def end_to_end(parts: Iterable[Records]) -> Records:
+    """The records of one or more parts with the same fields."""
+    parts = list(parts)
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """About a shard's worth of rows at a time, since small batches would make small parcels."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= RECORDS_PER_SHARD:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)

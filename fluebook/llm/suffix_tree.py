@@ -28,7 +28,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -37,12 +37,14 @@ from fluebook.llm.arrays import (
     chain_hash,
     first_of_runs,
     hash_words,
+    modulo,
     ranges,
+    rough_order,
     row_numbers,
 )
-from fluebook.llm.parcels import Parcels, Records, sum_by
+from fluebook.llm.parcels import Parcels, Records, end_to_end, sum_by
 from fluebook.llm.rows import repeat_rows, text_or_empty
-from fluebook.llm.tasks import map_slices, prepare_executors
+from fluebook.llm.tasks import map_slices, narrow_rows
 from fluebook.operators.combining import stack
 from fluebook.sources.scratch import Store, materialize, shuffles_released, working_tables
 
@@ -54,6 +56,10 @@ _GRAMS_PER_CELL = 4
 _SHARDS_PER_TASK = 2
 # Texts are scored in as many parts as keep the shuffle on disk to this many grams per token.
 _QUESTIONS_PER_TOKEN = 0.4
+# A guess that sizes parts and shards before the texts are split. No result depends on it.
+_BYTES_PER_TOKEN = 6
+# The working arrays for this much text stay in a core's cache.
+_PIECE_BYTES = 1 << 18
 
 _TOKEN_COUNTS = pa.schema({"gram": pa.int64(), "count": pa.int64()})
 _COUNTS = pa.schema(dict.fromkeys(("gram", "context", "suffix", "count"), pa.int64()))
@@ -63,10 +69,12 @@ _CONTEXTS = pa.schema(
 )
 # A handle is a hash of a row's id and text, under which the parts of its score come together.
 _QUESTION = {"gram": np.int64, "handle": np.int64}
-_SUMS = {"n_known": np.int64, "base_score": np.float64, "score": np.float64}
+_WEIGHT = {"gram": np.int64, "n_known": np.int8, "base_score": np.float64, "score": np.float64}
+_SUMS = {"n_tokens": np.int64, "n_known": np.int64, "base_score": np.float64, "score": np.float64}
 _ANSWER = {"handle": np.int64} | _SUMS
 _ANSWERS = pa.schema({name: pa.from_numpy_dtype(kind) for name, kind in _ANSWER.items()})
-_TOTALS = pa.schema([*_ANSWERS, *((name, pa.int64()) for name in ("doc_id", "n_tokens", "asked"))])
+# The kinds of parcel that meet in a shard, in the order in which they are read there.
+_WEIGHTS, _QUESTIONS, _ANSWERED = range(3)
 
 
 @dataclass(frozen=True)
@@ -151,37 +159,49 @@ def score_texts(
     texts = docs.select(doc_id, text_or_empty(text_col).alias("text"))
     texts = texts.withColumn("handle", F.xxhash64(F.isnull("doc_id"), "doc_id", "text"))
     is_common = F.col("count") >= _BROADCAST_SHARE * model.train_tokens
-    rare = model.grams.where(~is_common).drop("count")
+    common, rare = (_adds(model.grams.where(which)) for which in (is_common, ~is_common))
     unseen = math.log10(0.5 / (model.train_tokens + 0.5 * (model.vocabulary_size + 1)))
 
-    with shuffles_released(spark):
-        common = model.grams.where(is_common).drop("count").toArrow()
-        scorer = spark.sparkContext.broadcast(
-            _Scorer(common, _Screen(rare), unseen, model.max_depth)
-        )
-        totals = materialize(map_slices(texts, lambda batch: scorer.value.totals(batch), _TOTALS))
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        questions = Parcels(_QUESTION, rare.count(), _SHARDS_PER_TASK * tasks)
-        to_ask, tokens = (n or 0 for n in totals.agg(F.sum("asked"), F.sum("n_tokens")).first())
-        parts = math.ceil(to_ask / (_QUESTIONS_PER_TOKEN * max(tokens, model.train_tokens, 1)))
-        answers = Parcels(_ANSWER, to_ask // max(parts, 1))
+    with shuffles_released(spark), working_tables(spark) as for_now:
+        rows = materialize(texts.select("handle", "doc_id", F.octet_length("text").alias("size")))
+        tokens = math.ceil(rows.agg(F.sum(F.col("size") / _BYTES_PER_TOKEN + 1)).first()[0] or 0)
+        screen = _Screen(rare)
+        to_ask = tokens * _questions_per_token(model, is_common, screen)
+        parts = math.ceil(to_ask / (_QUESTIONS_PER_TOKEN * max(tokens, model.train_tokens, 1))) or 1
+        shards = _SHARDS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        weights, questions = (Parcels(each, screen.count, shards) for each in (_WEIGHT, _QUESTION))
+        answers = Parcels(_ANSWER, tokens // parts)
+        mixed = pa.unify_schemas([questions.schema, answers.schema, pa.schema({"kind": pa.int8()})])
+
+        known = common.toArrow()
+        known = _Weights({name: known[name].to_numpy() for name in _WEIGHT})
+        scorer = spark.sparkContext.broadcast(_Scorer(known, screen, unseen, model.max_depth))
 
         def ask(batch: pa.RecordBatch) -> Iterator[dict]:
-            asked = scorer.value.questions(batch)
-            yield questions.pack(asked["gram"], asked)
-
-        from_rare_grams = []
+            sums, asked = scorer.value.score(batch)
+            for kind, packed in (
+                (_QUESTIONS, questions.pack(asked["gram"], asked)),
+                (_ANSWERED, answers.pack(sums["handle"], sums)),
+            ):
+                kinds = np.full(len(packed["shard"]), kind, np.int8)
+                absent = dict.fromkeys(mixed.names, pa.nulls(len(kinds), pa.binary()))
+                yield absent | packed | {"kind": kinds}
+
+        with narrow_rows(spark):
+            rare = for_now(weights.pack_rows(rare, lambda grams: (grams["gram"], grams)))
+        scored = []
         for part in range(parts):
             some = texts.where(F.pmod("handle", F.lit(parts)) == part)
-            found = _look_up(map_slices(some, ask, questions.schema), rare, questions, answers)
-            from_rare_grams.append(materialize(answers.map_shards(found, _sum_answers, _ANSWERS)))
+            both = stack([map_slices(some, ask, mixed), rare.withColumn("kind", F.lit(_WEIGHTS))])
+            found = _look_up(both, weights, questions, answers)
+            scored.append(materialize(answers.map_shards(found, _sum_answers, _ANSWERS)))
         scorer.destroy()
 
-    sums = (F.sum(name).alias(name) for name in ("n_tokens", *_SUMS))
+    sums = (F.sum(name).alias(name) for name in _SUMS)
     summed = (
-        stack([totals, *from_rare_grams])
+        stack([rows, *scored])
         .groupBy("handle")
-        .agg(F.max("doc_id").alias("doc_id"), F.count("n_tokens").alias("copies"), *sums)
+        .agg(F.max("doc_id").alias("doc_id"), F.count("size").alias("copies"), *sums)
     )
     return repeat_rows(summed, "copies", "copy").selectExpr(
         "doc_id",
@@ -194,7 +214,8 @@ def score_texts(
 
 def _count_tokens(texts: DataFrame) -> DataFrame:
     def count(batch: pa.RecordBatch) -> Iterator[dict]:
-        grams, counts = np.unique(_Tokens.of(batch["text"]).hashes, return_counts=True)
+        hashes = [_Tokens.of(piece["text"]).hashes for piece in _pieces(batch)]
+        grams, counts = np.unique(np.concatenate(hashes), return_counts=True)
         yield {"gram": grams, "count": counts}
 
     partial = map_slices(texts, count, _TOKEN_COUNTS)
@@ -210,20 +231,28 @@ def _count_followers(
     the gram without its first and must be an entry of the level above. A token seen once in a
     context gives its only count to the parent, and so needs no entry.
     """
-    screens = texts.sparkSession.sparkContext.broadcast((_Screen(candidates), _Screen(above)))
+    # Every token is an entry of the root.
+    screens = _Screen(candidates), _Screen(above) if depth > 1 else None
+    screens = texts.sparkSession.sparkContext.broadcast(screens)
     parcels = Parcels({"context": np.int64, "suffix": np.int64, "count": np.int32}, tokens)
 
-    def count(batch: pa.RecordBatch) -> Iterator[dict]:
-        *_, (shorter, _), (grams, whole) = _Tokens.of(batch["text"]).grams(depth)
+    def screened(piece: _Tokens) -> Records:
+        *_, (shorter, _), (grams, whole) = piece.grams(depth)
         contexts, suffixes = screens.value
-        places = np.flatnonzero(whole & np.roll(contexts.may_hold(shorter), 1))
-        places = places[suffixes.may_hold(shorter[places])]
-        _, seen = sum_by(grams[places], {"at": places, "count": np.ones_like(places)}, "count")
-        # Equal contexts side by side compress better in the shuffle.
-        order = np.argsort(shorter[seen["at"] - 1])
-        at, counts = seen["at"][order], seen["count"][order]
-        counted = {"context": shorter[at - 1], "suffix": shorter[at], "count": counts}
-        yield parcels.pack(grams[at], counted)
+        at = np.flatnonzero(whole & np.roll(contexts.may_hold(shorter), 1))
+        if suffixes:
+            at = at.compress(suffixes.may_hold(shorter[at]))
+        return {"gram": grams[at], "context": shorter[at - 1], "suffix": shorter[at]}
+
+    def count(batch: pa.RecordBatch) -> Iterator[dict]:
+        seen = end_to_end(screened(_Tokens.of(piece["text"])) for piece in _pieces(batch))
+        # Equal contexts side by side compress better in the shuffle. The few equal grams that
+        # this order leaves apart are added up in their shard.
+        order = rough_order(seen["context"] ^ (seen["gram"] & ((1 << 42) - 1)))
+        starts = np.flatnonzero(first_of_runs(seen["gram"][order]))
+        firsts, counts = order[starts], np.diff(starts, append=len(order))
+        counted = {name: values[firsts] for name, values in seen.items()} | {"count": counts}
+        yield parcels.pack(counted["gram"], counted)
 
     def add_up(counted: Records) -> Records:
         grams, sums = sum_by(chain_hash(counted["context"], counted["suffix"]), counted, "count")
@@ -293,8 +322,25 @@ def _weights(terms: DataFrame, contexts: DataFrame) -> DataFrame:
     return materialize(terms.groupBy("gram").agg(F.max("count").alias("count"), *sums))
 
 
-def _look_up(asked: DataFrame, grams: DataFrame, questions: Parcels, answers: Parcels) -> DataFrame:
-    """Parcels of what the grams that were asked for add to each handle.
+def _adds(grams: DataFrame) -> DataFrame:
+    """What each occurrence of these grams of a model adds to the sums of its text."""
+    return grams.select(
+        "gram",
+        F.isnotnull("base_weight").cast("tinyint").alias("n_known"),
+        F.coalesce("base_weight", F.lit(0.0)).alias("base_score"),
+        F.col("weight").alias("score"),
+    )
+
+
+def _questions_per_token(model: SuffixTree, is_common: Column, rare: "_Screen") -> float:
+    """About how many grams are looked up per token, in texts like those of the training."""
+    occurrences = model.grams.agg(F.sum("count"), F.sum(F.when(~is_common, F.col("count"))))
+    in_model, of_rare = ((n or 0) / max(model.train_tokens, 1) for n in occurrences.first())
+    return of_rare + rare.false_share() * (model.max_depth + 1 - in_model)
+
+
+def _look_up(mixed: DataFrame, weights: Parcels, questions: Parcels, answers: Parcels) -> DataFrame:
+    """Parcels of answers: those in ``mixed``, and what the grams asked for add to each handle.
 
     A task holds one shard of the grams at a time and lets the questions stream past it, so its
     memory does not depend on how often a gram is asked for.
@@ -302,39 +348,52 @@ def _look_up(asked: DataFrame, grams: DataFrame, questions: Parcels, answers: Pa
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
         for batch in batches:
-            shard, asks = batch["shard"].to_numpy(), np.asarray(batch["known"].is_null())
-            starts = np.flatnonzero(first_of_runs(shard) | first_of_runs(asks))
+            shard, kind = batch["shard"].to_numpy(), batch["kind"].to_numpy()
+            starts = np.flatnonzero(first_of_runs(shard) | first_of_runs(kind))
             for start, end in pairwise([*starts, len(batch)]):
-                yield (shard[start], asks[start]), batch[start:end]
+                yield (shard[start], kind[start]), batch[start:end]
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = {}
-        for (shard, asks), run in groupby(runs(batches), itemgetter(0)):
-            if not asks:
-                known = pa.chunked_array([rows["known"] for _, rows in run])
-                held = {shard: _Weights(pa.Table.from_struct_array(known))}
+        for (shard, kind), run in groupby(runs(batches), itemgetter(0)):
+            if kind == _WEIGHTS:
+                known = pa.concat_batches([rows for _, rows in run])
+                held = {shard: _Weights(weights.unpack(known))}
+            elif kind == _ANSWERED:
+                yield from (rows.select(answers.schema.names) for _, rows in run)
             elif shard in held:
                 for _, rows in run:
                     wanted = questions.unpack(rows)
                     found, added = held[shard].find(wanted["gram"])
-                    sums = _sum_answers(added | {"handle": wanted["handle"][found]})
+                    sums = _sum_runs(wanted["handle"].compress(found), added)
                     packed = answers.pack(sums["handle"], sums)
                     yield pa.RecordBatch.from_pydict(packed, answers.schema)
             pa.default_memory_pool().release_unused()
 
-    shard = F.pmod("gram", F.lit(questions.shards)).cast("int").alias("shard")
     return (
-        stack([asked, grams.select(shard, F.struct("*").alias("known"))])
-        .repartition("shard")
-        .sortWithinPartitions(2 * F.col("shard") + F.isnull("known").cast("int"))
+        mixed.repartition("shard")
+        .sortWithinPartitions("shard", "kind")
         .mapInArrow(answer, from_arrow_schema(answers.schema))
     )
 
 
+def _sum_runs(handles: np.ndarray, added: Records) -> Records:
+    """An answer for each run of one handle. A text's questions lie together in their parcel."""
+    starts = np.flatnonzero(first_of_runs(handles))
+    sums = {name: np.add.reduceat(added[name], starts, dtype=_SUMS[name]) for name in added}
+    return sums | {"handle": handles[starts], "n_tokens": np.zeros_like(starts)}
+
+
 def _sum_answers(answers: Records) -> Records:
     return sum_by(answers["handle"], answers, *_SUMS)[1]
 
 
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive stretches of a slice, with ``_PIECE_BYTES`` on average. No text is cut."""
+    step = len(batch) * _PIECE_BYTES // batch.nbytes + 1
+    return (batch[first : first + step] for first in range(0, len(batch), step))
+
+
 class _Tokens(NamedTuple):
     """The ``hashes`` of some tokens, of which ``counts[i]`` belong to text ``i``."""
 
@@ -368,16 +427,14 @@ class _Screen:
     _STRIPES = pa.schema({"first": pa.int32(), "cells": pa.binary()})
 
     def __init__(self, table: DataFrame) -> None:
-        count = table.count()
-        size = min(_SCREEN_CELLS, count // _GRAMS_PER_CELL + 1)
-        parcels = Parcels({"cell": np.int32, "mask": np.int64}, count)
+        self.count = table.count()
+        size = min(_SCREEN_CELLS, self.count // _GRAMS_PER_CELL + 1)
+        parcels = Parcels({"cell": np.int32, "mask": np.int64}, self.count)
         step = parcels.shards
 
-        def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cells, masks = _Screen._bits(batch["gram"].to_numpy(), size)
-                packed = parcels.pack(cells, {"cell": cells, "mask": masks})
-                yield pa.RecordBatch.from_pydict(packed, parcels.schema)
+        def deal(grams: Records) -> tuple[np.ndarray, Records]:
+            cells, masks = _Screen._bits(grams["gram"], size)
+            return cells, {"cell": cells, "mask": masks}
 
         def fill(bits: Records) -> dict:
             first = bits["cell"][0] % step
@@ -385,41 +442,43 @@ class _Screen:
             np.bitwise_or.at(cells, bits["cell"] // step, bits["mask"])
             return {"first": [first], "cells": binary_array(cells, [len(cells)])}
 
-        prepare_executors(table.sparkSession)
-        dealt = table.select("gram").mapInArrow(deal, from_arrow_schema(parcels.schema))
+        dealt = parcels.pack_rows(table.select("gram"), deal)
+        with narrow_rows(table.sparkSession):
+            stripes = parcels.map_shards(dealt, fill, self._STRIPES).collect()
         self._cells = np.zeros(size, np.int64)
-        for first, cells in parcels.map_shards(dealt, fill, self._STRIPES).collect():
+        for first, cells in stripes:
             self._cells[first::step] = np.frombuffer(cells, np.int64)
 
     def may_hold(self, grams: np.ndarray) -> np.ndarray:
         cells, masks = self._bits(grams, len(self._cells))
         return self._cells[cells] & masks == masks
 
+    def false_share(self) -> float:
+        """About which share of the grams that are not in the table passes."""
+        numbers = np.arange(1 << 16)
+        return float(self.may_hold(chain_hash(numbers, numbers)).mean())
+
     @classmethod
     def _bits(cls, grams: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         masks = reduce(np.bitwise_or, (1 << ((grams >> by) & 63) for by in cls._BIT_SHIFTS))
-        return (grams >> cls._CELL_SHIFT) % size, masks
+        return modulo(grams >> cls._CELL_SHIFT, size), masks
 
 
 class _Weights:
     """Some rows of a model's ``grams``, in memory."""
 
-    def __init__(self, grams: pa.Table) -> None:
+    def __init__(self, grams: Records) -> None:
+        adds = {name: values for name, values in grams.items() if name != "gram"}
         # Grams of different lengths are stored apart, so a hash can stand for two of them.
-        sums = [(name, "sum") for name in ("weight", "base_weight")]
-        grams = grams.group_by("gram", use_threads=False).aggregate(sums)
-        self._grams = pd.Index(grams["gram"].to_numpy())
-        self._adds = {
-            "n_known": grams["base_weight_sum"].is_valid().to_numpy(),
-            "base_score": grams["base_weight_sum"].fill_null(0).to_numpy(),
-            "score": grams["weight_sum"].to_numpy(),
-        }
+        hashes, self._adds = sum_by(grams["gram"], adds, *adds)
+        self._adds["n_known"] = self._adds["n_known"] > 0
+        self._grams = pd.Index(hashes)
 
     def find(self, grams: np.ndarray) -> tuple[np.ndarray, Records]:
         """Which of the grams are here, and what each of those adds to the sums of its text."""
         rows = self._grams.get_indexer(grams)
         found = rows >= 0
-        rows = rows[found]
+        rows = rows.compress(found)
         return found, {name: values[rows] for name, values in self._adds.items()}
 
 
@@ -432,41 +491,38 @@ class _Scorer:
     part of the weight of the gram that context and token make.
     """
 
-    def __init__(self, common: pa.Table, rare: _Screen, unseen: float, max_depth: int) -> None:
-        self._common, self._rare = _Weights(common), rare
+    def __init__(self, common: _Weights, rare: _Screen, unseen: float, max_depth: int) -> None:
+        self._common, self._rare = common, rare
         self._unseen, self._max_depth = unseen, max_depth
 
-    def totals(self, batch: pa.RecordBatch) -> Iterator[dict]:
-        """Each text's sums without its rare grams, and how many of those are to be ``asked``."""
-        tokens, size = _Tokens.of(batch["text"]), len(batch)
-        sums = {name: np.zeros(size, np.int64) for name in ("n_known", "asked")}
+    def score(self, batch: pa.RecordBatch) -> tuple[Records, Records]:
+        """Each text's sums without its rare grams, and text by text the grams that may be such."""
+        sums, asked = zip(*map(self._score_piece, _pieces(batch)), strict=True)
+        return end_to_end(sums), end_to_end(asked)
+
+    def _score_piece(self, piece: pa.RecordBatch) -> tuple[Records, Records]:
+        tokens, handles = _Tokens.of(piece["text"]), piece["handle"].to_numpy()
+        sums = {"handle": handles, "n_tokens": tokens.counts, "n_known": np.zeros_like(handles)}
         sums |= {name: tokens.counts * self._unseen for name in ("base_score", "score")}
-        text_of = row_numbers(tokens.counts)
-        for known, added, asked, _ in self._walk(tokens):
+        text_of, to_ask = row_numbers(tokens.counts), []
+        for known, added, asked, grams in self._walk(tokens):
+            texts = text_of[known]
             for name, values in added.items():
-                sums[name] += np.bincount(text_of[known], values, size).astype(_SUMS[name])
-            sums["asked"] += np.bincount(text_of[asked], minlength=size)
-        names = {name: batch[name] for name in ("doc_id", "handle")}
-        yield names | sums | {"n_tokens": tokens.counts}
-
-    def questions(self, batch: pa.RecordBatch) -> Records:
-        """The grams that may be rare ones of the model, text by text."""
-        tokens = _Tokens.of(batch["text"])
-        found = [(asked, grams) for *_, asked, grams in self._walk(tokens)]
-        places, grams = map(np.concatenate, zip(*found, strict=True))
-        order = np.argsort(places, kind="stable")
-        handles = np.repeat(batch["handle"].to_numpy(), tokens.counts)
-        return {"gram": grams[order], "handle": handles[places[order]]}
+                sums[name] += np.bincount(texts, values, len(piece)).astype(_SUMS[name])
+            to_ask.append((text_of[asked], grams))
+        texts, grams = map(np.concatenate, zip(*to_ask, strict=True))
+        order = np.argsort(texts, kind="stable")
+        return sums, {"gram": grams[order], "handle": handles[texts[order]]}
 
     def _walk(self, tokens: _Tokens) -> Iterator[tuple]:
         """Per depth: the places of common grams, what they add, and the places and grams to ask."""
-        places = np.arange(len(tokens.hashes))
+        going_on = np.ones(len(tokens.hashes), bool)
         for grams, whole in tokens.grams(self._max_depth):
-            places = places[whole[places]]
-            gram = grams[places]
-            known, added = self._common.find(gram)
-            asked = ~known
-            asked[~known] = self._rare.may_hold(gram[asked])
-            yield places[known], added, places[asked], gram[asked]
+            places = np.flatnonzero(going_on & whole)
+            found, added = self._common.find(grams[places])
+            others = places.compress(~found)
+            passed = self._rare.may_hold(grams[others])
+            asked = others.compress(passed)
+            yield places.compress(found), added, asked, grams[asked]
             # A gram has a weight only if its suffix has one.
-            places = places[known | asked]
+            going_on[others] = passed

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from threading import Lock
@@ -25,6 +26,9 @@ from fluebook.sources.scratch import scratch_folder
 # The working arrays for a slice of text take some thirty times its size.
 SLICE_BYTES = 3 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_NO_BYTE_LIMIT = str(2**31 - 1)
+_NARROW_ROW_BYTES = 32
 
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 _SUPPLYING = Lock()
@@ -51,6 +55,30 @@ def prepare_executors(spark: SparkSession) -> None:
         _SUPPLIED.add(spark.sparkContext)
 
 
+@contextmanager
+def narrow_rows(spark: SparkSession) -> Iterator[None]:
+    """Limit Arrow batches by their rows alone, for actions that send Python a few numbers a row.
+
+    Under a limit in bytes, Spark measures the batch after every row, which for such rows takes
+    several times as long as sending them. The session's settings are restored after the block.
+    """
+    prepare_executors(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING) == _NO_BYTE_LIMIT:
+        yield
+        return
+    before = {key: spark.conf.get(key, None) for key in (_BATCH_BYTES_SETTING, _BATCH_ROWS_SETTING)}
+    spark.conf.set(_BATCH_ROWS_SETTING, SLICE_BYTES // _NARROW_ROW_BYTES)
+    spark.conf.set(_BATCH_BYTES_SETTING, _NO_BYTE_LIMIT)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive stretches of about ``SLICE_BYTES``. No text is cut."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)

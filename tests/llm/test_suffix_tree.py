@@ -4,13 +4,15 @@ from collections import Counter, defaultdict
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from fluebook.llm import parcels, queries, suffix_tree
-from fluebook.llm.arrays import hash_words, split_words
+from fluebook.llm.arrays import hash_words, modulo, split_words
 from fluebook.llm.suffix_tree import fit_suffix_tree, score_texts
+from fluebook.llm.tasks import SLICE_BYTES, narrow_rows
 from tests.event_log import measured
 from tests.helpers import arrow_table, assert_same_table
 from tests.llm.corpus import docs_of, odd_rows, prose, records, words_of
@@ -155,6 +157,53 @@ def test_no_row_is_shuffled_per_token_and_no_working_file_stays(spark, monkeypat
     assert left_behind < model.train_tokens
 
 
+def test_scoring_splits_each_text_once_and_shuffles_no_row_per_gram(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(suffix_tree, "_BROADCAST_SHARE", 2.0)
+    random, words = Random(0), [f"w{number}" for number in range(2000)]
+    texts = [" ".join(random.choices(words, k=500)) for _ in range(10)] * 4
+    rows, plain = list(enumerate(texts)), PlainTree(texts, 3, 0)
+    docs = docs_of(spark, rows)
+    model = fit_suffix_tree(docs)
+    split, map_slices = spark.sparkContext.accumulator(0), suffix_tree.map_slices
+
+    def counting_slices(table, function, schema):
+        def counted(batch):
+            split.add(len(batch))
+            return function(batch)
+
+        return map_slices(table, counted, schema)
+
+    monkeypatch.setattr(suffix_tree, "map_slices", counting_slices)
+    with measured(spark, tmp_path) as work:
+        scores = score_texts(model, docs).toArrow()
+    assert_same_table(scores, arrow_table(SCORES, [plain.row(*row) for row in rows]))
+    assert split.value == len(rows)
+    assert sum(map(sum, work.shuffled_rows.values())) < model.grams.count() / 4
+
+
+def test_narrow_rows_come_in_bounded_batches_and_leave_the_session_as_it_was(spark):
+    session, prefix = spark.newSession(), "spark.sql.execution.arrow"
+    session.conf.set(f"{prefix}.maxBytesPerBatch", "1000")
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    with narrow_rows(session):
+        found = session.range(500_000, numPartitions=1).mapInArrow(sizes, "size bigint").collect()
+    assert 10_000 < max(size for (size,) in found) <= SLICE_BYTES
+    assert session.conf.get(f"{prefix}.maxBytesPerBatch") == "1000"
+    assert session.conf.get(f"{prefix}.maxRecordsPerBatch", None) is None
+
+
+@pytest.mark.parametrize("size", [0, 1, 1024, 5000])
+def test_keys_that_differ_in_few_bits_are_summed_and_dealt_exactly(size):
+    close = [start + step for start in (-(2**63), -4, 2**40, 2**63 - 8) for step in range(8)]
+    keys = np.array(Random(0).choices(close, k=size), np.int64)
+    distinct, sums = parcels.sum_by(keys, {"count": np.ones_like(keys)}, "count")
+    assert list(zip(distinct, sums["count"], strict=True)) == sorted(Counter(keys).items())
+    assert modulo(keys, 177).tolist() == [key % 177 for key in keys.tolist()]
+
+
 def test_words_of_any_length_have_equal_hashes_only_if_they_are_equal():
     words = ["x" * size + end for size in range(80) for end in ("a", "b", "\0", "\x1f", "é")]
     texts = pa.array(["left out", " ".join(words), "", "\t\n", "\x0b\x0c\r".join(words), "a"])[1:]
